@@ -1,0 +1,57 @@
+"""Character references and link resolution for HTML directory listings."""
+
+import html
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_SCHEME = r"[A-Za-z][A-Za-z0-9+.-]*:"
+_ORIGIN_PATH_REST = rf"(?s)\A((?:{_SCHEME})?(?://[^/?#]*)?)([^?#]*)(.*)"
+
+
+def unescaped(text: Column) -> Column:
+    """The text with HTML character references such as ``&amp;`` and ``&#233;`` decoded.
+
+    Spark has no table of named references, so texts that hold an ampersand, and only those,
+    are handed to Python.
+    """
+
+    @F.arrow_udf("string")
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([value and html.unescape(value) for value in texts.to_pylist()], pa.string())
+
+    return F.coalesce(decode(F.when(text.contains("&"), text)), text)
+
+
+def joined_url(base: Column, link: Column) -> Column:
+    """Attach a full, root-relative or relative link to its page's address (RFC 3986, section 5.2.2)."""
+
+    def up_to(pattern: str) -> Column:
+        return F.regexp_extract(base, rf"\A{pattern}", 0)
+
+    origin = F.regexp_extract(base, _ORIGIN_PATH_REST, 1)
+    folder = F.regexp_replace(F.regexp_extract(base, _ORIGIN_PATH_REST, 2), r"/[^/]*\z", "")
+    inherited = (
+        F.when(link.rlike(rf"\A{_SCHEME}"), "")
+        .when(link.startswith("//"), up_to(_SCHEME))
+        .when(link.startswith("/"), origin)
+        .when(link.startswith("?"), up_to("[^?#]*"))
+        .when(link.rlike(r"\A(#|\z)"), up_to("[^#]*"))
+        .otherwise(F.concat(origin, folder, F.lit("/")))
+    )
+    return F.concat(inherited, link)
+
+
+def without_dot_segments(url: Column) -> Column:
+    """Resolve ``.`` and ``..`` in an address's path (RFC 3986, section 5.2.4)."""
+    origin, path, rest = (F.regexp_extract(url, _ORIGIN_PATH_REST, group) for group in (1, 2, 3))
+    segments = F.split(F.substr(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), F.lit(2)), "/")
+    walked = F.aggregate(
+        segments,
+        F.lit(""),
+        lambda so_far, segment: F.when(segment == ".", so_far)
+        .when(segment == "..", F.regexp_replace(so_far, r"/[^/]*\z", ""))
+        .otherwise(F.concat(so_far, F.lit("/"), segment)),
+    )
+    return F.when(url.contains("/.") & path.startswith("/"), F.concat(origin, walked, rest)).otherwise(url)

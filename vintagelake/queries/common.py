@@ -1,0 +1,56 @@
+"""Cleaned views of a data folder's input tables, shared by the queries."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES, Dataset, belongs_to
+from vintagelake.plans import lookups, observations, populations, silver
+from vintagelake.sources.downloads import versions
+from vintagelake.sources.inputs import read_input
+
+INPUT_NAMES = {
+    ALL_DATA: "all_data",
+    CURRENT_DATA: "current_data",
+    SERIES: "series_catalog",
+    POPULATION: "population_snapshots",
+}
+
+
+def delivered(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+    """The unchecked rows of each dataset, with its bronze column names."""
+    tables = {dataset: read_input(spark, data_dir, name) for dataset, name in INPUT_NAMES.items() if dataset in datasets}
+    if len(tables) < len(datasets):
+        tables |= lookups.split(read_input(spark, data_dir, "code_lookups"), "_rescued_data", "source_file")
+    return {dataset: tables[dataset] for dataset in datasets}
+
+
+def releases(spark: SparkSession, data_dir: str, **key: str) -> DataFrame:
+    """The valid, typed rows of all full-history versions, optionally of one ``series_id`` or ``period``.
+
+    Delivered text is padded, so the choice is made by a substring test, which Parquet can apply.
+    """
+    rows = read_input(spark, data_dir, "all_data")
+    for column, value in key.items():
+        rows = rows.filter(F.col(column).contains(value))
+    return observations.releases(rows)
+
+
+def current_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookups.current(read_input(spark, data_dir, "code_lookups"))
+
+
+def current_populations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return populations.current(read_input(spark, data_dir, "population_snapshots"))
+
+
+def current_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return silver.from_delivered(SERIES, read_input(spark, data_dir, "series_catalog"))
+
+
+def downloaded(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset]) -> DataFrame:
+    """The successfully downloaded versions of the datasets' files."""
+    return versions(read_input(spark, data_dir, "downloads").filter(belongs_to(datasets)))

@@ -1,0 +1,42 @@
+"""The nine Parquet input tables of a data folder, each stored as ``<name>.parquet``."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES
+from vintagelake.storage.folder import Folder
+from vintagelake.storage.lake import STATE_SCHEMA
+
+_FETCH = "url string, fetched_at timestamp, http_status int"
+
+SCHEMAS = {
+    # Rows of delivered file versions, neither checked nor cleaned.
+    "all_data": f"{ALL_DATA.bronze_schema}, landed_at timestamp",
+    "current_data": f"{CURRENT_DATA.bronze_schema}, landed_at timestamp",
+    "series_catalog": f"{SERIES.bronze_schema}, landed_at timestamp",
+    "population_snapshots": f"{POPULATION.bronze_schema}, landed_at timestamp",
+    "code_lookups": (
+        "kind string, code string, label string, abbr string, display_level string, selectable string, "
+        "sort_sequence string, _rescued_data string, source_file string, landed_at timestamp"
+    ),
+    # What the sync jobs meet: the stored state and the servers' answers.
+    "ingest_state": STATE_SCHEMA,
+    "listing_pages": f"listing_id bigint, {_FETCH}, html string",
+    "downloads": f"download_id bigint, file_name string, last_modified timestamp, {_FETCH}, body string",
+    "api_responses": f"response_id bigint, {_FETCH}, body string",
+}
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read an input table with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{Folder(spark, data_dir).pattern}/{name}.parquet")
+
+
+def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    """Read an input table as a stream of its Parquet files, oldest first."""
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    # Written as a pattern, the path may be a single file as well as a folder.
+    return reader.parquet(f"{Folder(spark, data_dir).pattern}/{{{name}.parquet}}")

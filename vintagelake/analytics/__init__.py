@@ -1 +1,5 @@
-"""Reports and models over cleaned observations, their versions and populations."""
+"""Reports and models.
+
+Arguments are named for the table they take: ``current`` is silver observations, ``delivered`` is bronze
+or unchecked rows of all versions, and ``lookups``, ``series`` and ``populations`` are those silver tables.
+"""

@@ -1,21 +1,21 @@
 """Checks that look across rows and tables, for faults that no row rule can see."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelake.functions.codes import ID_LAYOUT, INDEX, code_of, packed_key, unpacked_key
+from vintagelake.functions.codes import ID_LAYOUT, INDEX, PERIOD_NUMBER, code_of
 from vintagelake.functions.evaluation import computed_once
-from vintagelake.functions.stamps import with_stamp
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import observations
-from vintagelake.plans.observations import DECIMALS, QUARTER_COLUMNS
+from vintagelake.plans.observations import DECIMALS, KEY, QUARTER_COLUMNS
+
 
+def missing_labels(keys: DataFrame, lookups: DataFrame) -> DataFrame:
+    """Codes in series ids that have no lookup row (no_row) or an empty label (no_label), and their reach.
 
-def missing_labels(released: DataFrame, lookups: DataFrame) -> DataFrame:
-    """Codes in series ids that have no lookup row (no_row) or an empty label (no_label), and their reach."""
-    per_series = _periods_present(released).groupBy("series_id").agg(F.expr("sum(bit_count(periods)) AS observed"))
+    ``keys`` are typed observation rows. A key counts once, so they need not be deduplicated.
+    """
+    per_series = _periods_present(keys).groupBy("series_id").agg(F.expr("sum(bit_count(periods)) AS observed"))
     codes = F.explode(F.create_map(*(part for kind in ID_LAYOUT for part in (F.lit(kind), code_of(kind)))))
     used = (
         per_series.select(codes.alias("kind", "code"), "observed")
@@ -42,10 +42,13 @@ def code_mismatches(series: DataFrame) -> DataFrame:
     return series.select("series_id", F.inline(F.array(*pairs))).filter("NOT decoded <=> stored")
 
 
-def coverage(released: DataFrame, series: DataFrame) -> DataFrame:
-    """Each series' declared years beside the observed ones, and the quarters missing in between."""
+def coverage(keys: DataFrame, series: DataFrame) -> DataFrame:
+    """Each series' declared years beside the observed ones, and the quarters missing in between.
+
+    ``keys`` are typed observation rows. A key counts once, so they need not be deduplicated.
+    """
     observed = (
-        _periods_present(observations.quarterly(released))
+        _periods_present(observations.quarterly(keys))
         .groupBy("series_id")
         .agg(
             F.min("year").alias("first_year"),
@@ -70,26 +73,22 @@ def coverage(released: DataFrame, series: DataFrame) -> DataFrame:
 
 
 def disagreements(recent: DataFrame, history: DataFrame) -> DataFrame:
-    """Keys whose current values differ between the releases of the recent-years and full-history files.
+    """Keys whose values differ between the silver tables of the recent-years and the full-history files.
 
-    A series is compared from its first recent year onward. Both sides are deduplicated and paired
-    in one aggregate; the window after it sees at most 50,000 keys per series.
+    A series is compared from its first recent year onward. One shuffle by series serves both the
+    pairing and that bound; it brings together at most 50,000 rows from each side.
     """
-    both = with_stamp(union_all([recent.withColumn("recent", F.lit(True)), history.withColumn("recent", F.lit(False))]))
-    paired = (
-        both.groupBy(packed_key().alias("key"))
-        .agg(
-            F.expr("max(if(recent, struct(stamp, value), NULL)).value AS current_value"),
-            F.expr("max(if(recent, NULL, struct(stamp, value))).value AS all_value"),
-        )
-        .select(unpacked_key("key"), "current_value", "all_value")
-    )
+    sides = [recent.selectExpr(*KEY, "value AS current_value"), history.selectExpr(*KEY, "value AS all_value")]
     first_year = F.expr("min(if(current_value IS NULL, NULL, year))").over(Window.partitionBy("series_id"))
     return (
-        paired.withColumn("first_year", first_year)
+        union_all(sides)
+        .repartition("series_id")
+        .groupBy(*KEY)
+        .agg(F.expr("max(current_value) AS current_value"), F.expr("max(all_value) AS all_value"))
+        .withColumn("first_year", first_year)
         .filter("year >= first_year AND NOT current_value <=> all_value")
         .selectExpr(
-            *observations.KEY,
+            *KEY,
             """CASE WHEN all_value IS NULL THEN 'only_current' WHEN current_value IS NULL THEN 'only_all'
                     ELSE 'differs' END AS status""",
             "current_value",
@@ -98,27 +97,31 @@ def disagreements(recent: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def annual_average_gaps(released: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def annual_average_gaps(current: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """Complete years of index series whose published annual average is not the mean of the quarters."""
-    years = observations.by_year(observations.current(released.filter(code_of("duration") == INDEX)))
     mean = f"({' + '.join(QUARTER_COLUMNS)}) / 4"
-    return years.selectExpr(
-        "series_id",
-        "year",
-        "annual_average AS annual_value",
-        f"round({mean}, {DECIMALS}) AS quarter_mean",
-        f"round(annual_average - {mean}, {DECIMALS}) AS gap",
-    ).filter(F.abs("gap") > tolerance)
+    return (
+        observations.by_year(current.filter(code_of("duration") == INDEX))
+        .selectExpr(
+            "series_id",
+            "year",
+            "annual_average AS annual_value",
+            f"round({mean}, {DECIMALS}) AS quarter_mean",
+            f"round(annual_average - {mean}, {DECIMALS}) AS gap",
+        )
+        .filter(F.abs("gap") > tolerance)
+    )
 
 
-def outliers(released: DataFrame, factor: float = 10, min_quarters: int = 12) -> DataFrame:
+def outliers(current: DataFrame, factor: float = 10, min_quarters: int = 12) -> DataFrame:
     """Quarterly values further from their series' median than ``factor`` times the median distance.
 
     Medians are exact. Four-digit years limit a series to 40,000 current quarters, so its values fit
     in one array however often it was republished.
     """
     series = (
-        observations.current(observations.quarterly(released))
+        observations.quarterly(current)
+        .repartition("series_id")
         .groupBy("series_id")
         .agg(F.collect_list(F.struct("year", "period", "value")).alias("points"))
         .filter(F.size("points") >= min_quarters)
@@ -133,17 +136,17 @@ def outliers(released: DataFrame, factor: float = 10, min_quarters: int = 12) ->
         .withColumn("median_distance", computed_once(middle))
         .filter("median_distance > 0")
         .withColumn("allowed", F.round(F.col("median_distance") * factor, DECIMALS))
-        .select("*", F.posexplode("distances").alias("index", "distance"))
+        .selectExpr("*", "posexplode(distances) AS (index, distance)")
         .filter("distance > allowed")
         .withColumn("point", F.expr("points[index]"))
-        .select("series_id", "point.*", "median_value", "median_distance")
+        .selectExpr("series_id", "point.*", "median_value", "median_distance")
     )
 
 
-def _periods_present(released: DataFrame) -> DataFrame:
-    """Per series and year, a bit for each period that was ever released; no values need comparing for that."""
+def _periods_present(keys: DataFrame) -> DataFrame:
+    """Per series and year, a bit for each period that occurs."""
     return (
-        released.withColumn("number", F.expr("try_cast(substring(period, 3) AS INT)"))
+        keys.withColumn("number", F.expr(PERIOD_NUMBER))
         .groupBy("series_id", "year")
         .agg(
             F.expr("bit_or(shiftleft(1, number)) AS periods"),

@@ -1,60 +1,56 @@
 """What the kept versions of the data files tell about revisions and removals.
 
-All functions take delivered rows. Unless noted, they use the valid rows of versions with a stamp,
-and where a version holds a key more than once, its greatest value.
+Unless noted, these use the valid rows of versions with a stamp, and where a version holds a key more
+than once, its greatest value.
 """
 
-from __future__ import annotations
-
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.functions.codes import packed_key, unpacked_key
 from vintagelake.functions.stamps import with_stamp, without_json_suffix, without_stamp
 from vintagelake.operators.combine import union_all
-from vintagelake.operators.latest import keep_greatest
 from vintagelake.operators.timeline import Timeline
-from vintagelake.plans import observations
-from vintagelake.plans.observations import DECIMALS
+from vintagelake.plans import observations, versions
+from vintagelake.plans.observations import DECIMALS, KEY, PERIOD_COLUMNS
 from vintagelake.storage.scratch import materialize
 
-# A series with more rows than this has its keys' histories split into blocks of time.
-CROWDED_ROWS = 2_000_000
+# A series' year with more versions than this has its history split into blocks of time.
+CROWDED_VERSIONS = 100_000
 
-# No more series than this can each hold a thousandth of all rows; smaller ones cannot skew a stage.
-CROWDED_SERIES = 1_000
+_YEAR = ["series_id", "year"]
+_VALUES = tuple(PERIOD_COLUMNS.values())
 
 
 def as_of(delivered: DataFrame, moment: datetime) -> DataFrame:
     """The observations as the publisher had released them before ``moment``, whenever they landed."""
-    return observations.newest(_stamped(delivered).filter(F.col("stamp") < moment))
+    return observations.newest(with_stamp(observations.releases(delivered)).filter(F.col("stamp") < moment))
+
 
+def value_history(delivered: DataFrame, crowded_versions: int = CROWDED_VERSIONS) -> DataFrame:
+    """Each value that an observation has had, numbered, with ``valid_from`` and ``valid_to`` (null if current).
 
-def value_history(delivered: DataFrame, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
-    """Each value that an observation has had, numbered, with ``valid_from`` and ``valid_to`` (null if current)."""
-    sizes = delivered.groupBy(F.trim("series_id").alias("series_id")).count().dropna()
-    largest = sizes.filter(F.col("count") > crowded_rows).orderBy(F.desc("count")).take(CROWDED_SERIES)
-    crowded = F.col("series_id").isin([row.series_id for row in largest])
-    stamped = _stamped(delivered)
-    parts = [_runs(stamped.filter(~crowded), Timeline(["key"], ["stamp"]))]
-    if largest:
-        parts.append(_runs(stamped.filter(crowded), Timeline.by_time(["key"], "stamp")))
-    return union_all(parts)
+    Most keys have a few versions and take one window each. Crowded ones are spread over many tasks.
+    """
+    held = versions.contents(delivered).filter("stamp IS NOT NULL")
+    crowded = held.groupBy(*_YEAR).count().filter(f"count > {crowded_versions}")
+    if crowded.isEmpty():
+        return _runs(held.repartition(*_YEAR), Timeline(KEY, ["stamp"]))
+    usual = _runs(held.join(crowded, _YEAR, "left_anti").repartition(*_YEAR), Timeline(KEY, ["stamp"]))
+    return usual.unionByName(_runs(held.join(crowded, _YEAR, "left_semi"), Timeline.by_time(KEY, "stamp")))
 
 
 def revision_summary(delivered: DataFrame) -> DataFrame:
     """Per series, how many keys moved between their first and latest release, and by how much."""
-    ends = (
-        _stamped(delivered)
-        .groupBy(packed_key().alias("key"))
-        .agg(F.expr("min(struct(stamp, -value AS negated)) AS first"), F.expr("max(struct(stamp, value)) AS last"))
-    )
     size = f"if(first.stamp < last.stamp, abs(round(last.value + first.negated, {DECIMALS})), NULL)"
     return (
-        ends.select(unpacked_key("key"), F.expr(size).alias("size"))
+        with_stamp(observations.releases(delivered))
+        .filter("stamp IS NOT NULL")
+        .groupBy(*KEY)
+        .agg(F.expr("min(struct(stamp, -value AS negated)) AS first"), F.expr("max(struct(stamp, value)) AS last"))
+        .selectExpr("series_id", f"{size} AS size")
         .groupBy("series_id")
         .agg(
             F.count("*").alias("key_count"),
@@ -69,62 +65,75 @@ def revision_summary(delivered: DataFrame) -> DataFrame:
 def version_diff(delivered: DataFrame) -> DataFrame:
     """Per version of a file, the keys added, removed, changed and unchanged since the version before.
 
-    Each row is sent to its own version as the new value and to the next as the old one, so the
-    comparison is a plain aggregate and no file's history is ever sorted in one place.
+    Each version is joined to its successor year by year, so no file's history is ever in one task.
     """
-    versions = _versions(delivered)
-    sides = """stack(2, version, value, double(NULL), next.version, double(NULL), value) AS (compared, new, old)"""
-    counts = (
-        _keyed_values(delivered)
-        .join(versions, "source_file")
-        .selectExpr("key", sides)
-        .filter("compared IS NOT NULL")
-        .groupBy("key", "compared")
-        .agg(F.max("new").alias("new"), F.max("old").alias("old"))
-        .groupBy(F.col("compared").alias("version"))
+    held = versions.with_next_stamp(versions.contents(delivered))
+    values = f"struct({', '.join(_VALUES)})"
+    own = held.filter("stamp IS NOT NULL").selectExpr("stamp", *_YEAR, "file_name", f"{values} AS own")
+    earlier = held.filter("next_stamp IS NOT NULL").selectExpr(
+        "next_stamp AS stamp", *_YEAR, "file_name", f"{values} AS earlier", "stamp AS previous_stamp"
+    )
+    pairs = ", ".join(f"own.{column}, earlier.{column}" for column in _VALUES)
+    return (
+        own.join(earlier, ["stamp", *_YEAR, "file_name"], "full")
+        .selectExpr("*", f"stack({len(_VALUES)}, {pairs}) AS (new, old)")
+        .groupBy("file_name", "stamp")
         .agg(
-            F.expr("count_if(old IS NULL) AS added"),
-            F.expr("count_if(new IS NULL) AS removed"),
+            F.expr("max(previous_stamp) AS previous_stamp"),
+            F.expr("count_if(new IS NOT NULL AND old IS NULL) AS added"),
+            F.expr("count_if(new IS NULL AND old IS NOT NULL) AS removed"),
             F.expr("count_if(new != old) AS changed"),
             F.expr("count_if(new = old) AS unchanged"),
         )
     )
-    previous = versions.selectExpr("next.version", "stamp AS previous_stamp")
-    return (
-        versions.join(previous, "version", "left")
-        .join(counts, "version")
-        .select("file_name", "stamp", "previous_stamp", "added", "removed", "changed", "unchanged")
-    )
 
 
 def deleted_observations(delivered: DataFrame) -> DataFrame:
     """Keys that a file once held and its newest version lacks, with their last value and when they went."""
-    held = (
-        _keyed_values(delivered)
-        .join(_versions(delivered), "source_file")
-        .selectExpr("key", "file_name", "value AS last_value", "stamp AS last_seen", "next.stamp AS removed_at")
+    return (
+        _last_in_each_file(delivered)
+        .filter("next_stamp IS NOT NULL")
+        .selectExpr("file_name", *KEY, "value AS last_value", "stamp AS last_seen", "next_stamp AS removed_at")
     )
+
+
+def standing_observations(delivered: DataFrame) -> DataFrame:
+    """The current observations without those that every file that once held them has withdrawn.
+
+    A key known only from versions without a stamp cannot be judged, and stays.
+    """
     return (
-        keep_greatest(held, ["key", "file_name"], ["last_seen", "last_value"])
-        .filter("removed_at IS NOT NULL")
-        .select("file_name", unpacked_key("key"), "last_value", "last_seen", "removed_at")
+        _last_in_each_file(delivered)
+        .groupBy(*KEY)
+        .agg(
+            F.expr("max(struct(stamp, value)) AS newest"),
+            F.expr("bool_or(next_stamp IS NULL) FILTER (WHERE stamp IS NOT NULL) AS standing"),
+        )
+        .filter("standing IS NOT FALSE")
+        .selectExpr(*KEY, "newest.value", "newest.stamp")
     )
 
 
-def version_inventory(tables: Mapping[str, DataFrame], json_tables: tuple[str, ...] = ()) -> DataFrame:
-    """Every version in the named tables, over all rows, with its stamp, its ``version_no`` and its size.
+def delivered_versions(tables: Mapping[str, DataFrame], json_tables: Collection[str] = ()) -> DataFrame:
+    """Every version in the named tables, over all rows, with its stamp, its size and when it first landed.
 
     In ``json_tables`` the stamp stands before a closing ``.json``.
     """
-    deliveries = union_all(
-        rows.groupBy("source_file", "landed_at").count().withColumn("table_name", F.lit(name))
-        for name, rows in tables.items()
+    arrivals = union_all(
+        rows.select(F.lit(name).alias("table_name"), "source_file", "landed_at") for name, rows in tables.items()
     )
-    files = deliveries.groupBy("table_name", "source_file").agg(
-        F.sum("count").alias("row_count"), F.count("*").alias("deliveries"), F.min("landed_at").alias("first_landed")
+    files = arrivals.groupBy("table_name", "source_file").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("landed_at").alias("deliveries"),
+        F.min("landed_at").alias("first_landed"),
     )
     bare = F.when(F.col("table_name").isin(*json_tables), without_json_suffix()).otherwise(F.col("source_file"))
-    files = materialize(with_stamp(files, bare).withColumn("file_name", without_stamp(bare)))
+    return with_stamp(files, bare).withColumn("file_name", without_stamp(bare))
+
+
+def version_inventory(files: DataFrame) -> DataFrame:
+    """:func:`delivered_versions` with each one's ``version_no`` in its file's history; null without a stamp."""
+    files = materialize(files)
     stamps = files.select("table_name", "file_name", "stamp").dropna().distinct()
     numbered = Timeline.by_time(["table_name", "file_name"], "stamp").with_position(stamps, "version_no")
     return files.join(numbered, stamps.columns, "left").selectExpr(
@@ -139,28 +148,21 @@ def version_inventory(tables: Mapping[str, DataFrame], json_tables: tuple[str, .
     )
 
 
-def _stamped(delivered: DataFrame) -> DataFrame:
-    return with_stamp(observations.releases(delivered)).filter("stamp IS NOT NULL")
-
-
-def _keyed_values(delivered: DataFrame) -> DataFrame:
-    return observations.releases(delivered).select("source_file", packed_key().alias("key"), "value")
-
-
-def _versions(delivered: DataFrame) -> DataFrame:
-    """The stamped files with valid rows: a short ``version`` id, and the ``next`` one's id and stamp."""
-    files = with_stamp(observations.releases(delivered).select("source_file").distinct()).filter("stamp IS NOT NULL")
-    files = materialize(files.withColumns({"file_name": without_stamp(), "version": F.monotonically_increasing_id()}))
-    linked = Timeline.by_time(["file_name"], "stamp").with_next(
-        files.withColumn("own", F.struct("version", "stamp")), "own", "next"
+def _last_in_each_file(delivered: DataFrame) -> DataFrame:
+    """Per key and file, the ``stamp`` and ``value`` of the last version that holds it, and the ``next_stamp``."""
+    last = (
+        F.expr(f"max(struct(stamp, {column} AS value, next_stamp)) FILTER (WHERE {column} IS NOT NULL) AS {column}")
+        for column in _VALUES
     )
-    return materialize(linked.drop("own"))
+    years = versions.with_next_stamp(versions.contents(delivered)).groupBy(*_YEAR, "file_name").agg(*last)
+    return observations.stacked(years, "last").selectExpr("file_name", *KEY, "last.*")
 
 
-def _runs(stamped: DataFrame, timeline: Timeline) -> DataFrame:
+def _runs(held: DataFrame, timeline: Timeline) -> DataFrame:
     stored = materialize if timeline.block else lambda rows: rows
-    values = stored(stamped.groupBy(packed_key().alias("key"), "stamp").agg(F.max("value").alias("value")))
+    per_stamp = held.groupBy(*_YEAR, "stamp").agg(*(F.expr(f"max({column}) AS {column}") for column in _VALUES))
+    values = stored(observations.stacked(per_stamp, "value"))
     changes = stored(timeline.with_previous(values, "value", "before").filter("NOT value <=> before"))
-    return timeline.with_next(timeline.with_position(changes, "revision_no"), "stamp", "valid_to").select(
-        unpacked_key("key"), F.col("revision_no").cast("int"), "value", F.col("stamp").alias("valid_from"), "valid_to"
+    return timeline.with_next(timeline.with_position(changes, "revision_no"), "stamp", "valid_to").selectExpr(
+        *KEY, "int(revision_no) AS revision_no", "value", "stamp AS valid_from", "valid_to"
     )

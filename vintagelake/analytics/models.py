@@ -1,11 +1,9 @@
-"""Trends, forecasts and clusters of the series, computed from the valid releases of their observations."""
-
-from __future__ import annotations
+"""Trends, forecasts and clusters of the series, computed from their current observations."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.functions.codes import CHANGE_ON_QUARTER, INDEX, QUARTERS, SEASONALLY_ADJUSTED, code_of
+from vintagelake.functions.codes import CHANGE_ON_QUARTER, INDEX, PERIOD_NUMBER, QUARTERS, SEASONALLY_ADJUSTED, code_of
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.operators import kmeans
 from vintagelake.plans import observations
@@ -18,10 +16,10 @@ WINDOW_QUARTERS = 4 * WINDOW_YEARS
 PROFILE_DECIMALS = 10
 
 
-def trends(released: DataFrame, origin_year: int = 2015, min_quarters: int = 8) -> DataFrame:
+def trends(current: DataFrame, origin_year: int = 2015, min_quarters: int = 8) -> DataFrame:
     """The least-squares line through each series' quarters: slope per year, value at the origin, and fit."""
     return (
-        observations.current(observations.quarterly(released))
+        observations.quarterly(current)
         .withColumn("time", F.expr(f"{_quarters_since(origin_year)} / 4"))
         .groupBy("series_id")
         .agg(
@@ -34,7 +32,7 @@ def trends(released: DataFrame, origin_year: int = 2015, min_quarters: int = 8)
     )
 
 
-def forecasts(released: DataFrame, year: int) -> DataFrame:
+def forecasts(current: DataFrame, year: int) -> DataFrame:
     """Forecast the quarters of ``year`` for index series that have all quarters of the four years before.
 
     The model is a random walk from the last quarter. Its drift is the median change on the year
@@ -43,9 +41,9 @@ def forecasts(released: DataFrame, year: int) -> DataFrame:
     was published, which the forecast never sees.
     """
     last = WINDOW_QUARTERS - 1
-    wide = _quarters_side_by_side(released.filter(code_of("duration") == INDEX), year - WINDOW_YEARS, year)
+    wide = _quarters_side_by_side(current.filter(code_of("duration") == INDEX), year - WINDOW_YEARS, year)
     yearly_changes = [f"v{quarter} - v{quarter - 4}" for quarter in range(4, WINDOW_QUARTERS)]
-    steps = [[f"v{quarter} - v{quarter - 1}" for quarter in range(season or 4, WINDOW_QUARTERS, 4)] for season in range(4)]
+    steps = [[f"v{at} - v{at - 1}" for at in range(season or 4, WINDOW_QUARTERS, 4)] for season in range(4)]
     fitted = wide.select(
         "*",
         F.expr(f"{_median(yearly_changes)} / 4 AS drift"),
@@ -54,7 +52,8 @@ def forecasts(released: DataFrame, year: int) -> DataFrame:
     )
 
     def quarter_row(ahead: int) -> str:
-        swing = f"{' + '.join(f'step{season}' for season in range(ahead))} - {ahead} * (step0 + step1 + step2 + step3) / 4"
+        climbed = " + ".join(f"step{season}" for season in range(ahead))
+        swing = f"{climbed} - {ahead} * (step0 + step1 + step2 + step3) / 4"
         return f"""struct('{QUARTERS[ahead - 1]}' AS period,
                           v{last} + {ahead} * drift + if(adjusted, 0, {swing}) AS forecast,
                           v{last + ahead - 4} AS baseline, v{last + ahead} AS actual)"""
@@ -63,13 +62,13 @@ def forecasts(released: DataFrame, year: int) -> DataFrame:
     return rows.withColumn("forecast", F.expr("if(abs(forecast) < double('inf'), forecast, baseline)"))
 
 
-def clusters(released: DataFrame, last_year: int, count: int = 6) -> DataFrame:
+def clusters(current: DataFrame, last_year: int, count: int = 6) -> DataFrame:
     """Group the adjusted quarter-on-quarter series by the shape of their four years up to ``last_year``.
 
     A cluster is named after its smallest series id. ``distance`` runs from a series' standardised
     profile to its cluster's mean profile.
     """
-    changes = released.filter((code_of("seasonal") == SEASONALLY_ADJUSTED) & (code_of("duration") == CHANGE_ON_QUARTER))
+    changes = current.filter((code_of("seasonal") == SEASONALLY_ADJUSTED) & (code_of("duration") == CHANGE_ON_QUARTER))
     values = [f"v{quarter}" for quarter in range(WINDOW_QUARTERS)]
     variance = f"({' + '.join(f'({value} - mean) * ({value} - mean)' for value in values)}) / {WINDOW_QUARTERS}"
     profile = ", ".join(f"round(({value} - mean) / spread, {PROFILE_DECIMALS})" for value in values)
@@ -90,15 +89,15 @@ def clusters(released: DataFrame, last_year: int, count: int = 6) -> DataFrame:
 
 
 def _quarters_since(year: int) -> str:
-    return f"((year - {year}) * 4 + int(substring(period, 3)) - 1)"
+    return f"((year - {year}) * 4 + {PERIOD_NUMBER} - 1)"
 
 
-def _quarters_side_by_side(released: DataFrame, first_year: int, last_year: int) -> DataFrame:
+def _quarters_side_by_side(current: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """One row per series with the years' quarters as ``v0``, ``v1`` ...; the first sixteen are all there."""
-    in_range = observations.quarterly(released).filter(F.col("year").between(first_year, last_year))
     quarters = range(4 * (last_year - first_year + 1))
     return (
-        observations.current(in_range)
+        observations.quarterly(current)
+        .filter(F.col("year").between(first_year, last_year))
         .withColumn("quarter", F.expr(_quarters_since(first_year)))
         .groupBy("series_id")
         .agg(*(F.expr(f"max(if(quarter = {quarter}, value, NULL)) AS v{quarter}") for quarter in quarters))

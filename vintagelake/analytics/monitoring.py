@@ -1,33 +1,33 @@
 """Watch the sources and the growth of bronze."""
 
-from __future__ import annotations
-
-import math
 from datetime import date
 
-from pyspark.sql import DataFrame
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import DELIMITED, belongs_to, file_type_of
-from vintagelake.functions.codes import packed_key
-from vintagelake.functions.utc import utc_date
+from vintagelake.functions.utc import utc_date, utc_month, whole_seconds
 from vintagelake.plans import observations
 from vintagelake.sources import listings
 from vintagelake.sources.downloads import SUCCEEDED
+from vintagelake.storage.scratch import materialize
 
 # The longest quarter of a year.
 RELEASE_DAYS = 92
 
+# Two daily runs should be enough to pick up any version.
+DELIVERY_HOURS = 48
+
 # Sketches of 2**14 registers have a standard error below one percent.
 SKETCH_BITS = 14
 
 
 def download_sizes(downloads: DataFrame, pages: DataFrame) -> DataFrame:
     """Set each successful download's bytes beside its listed size: complete, short, long or unlisted."""
-    announced = listings.entries(pages).groupBy("file_name", "last_modified").agg(F.max("size_bytes").alias("listed_bytes"))
+    version = ["file_name", "last_modified"]
+    announced = listings.entries(pages).groupBy(*version).agg(F.max("size_bytes").alias("listed_bytes"))
     received = downloads.filter(SUCCEEDED).withColumn("body_bytes", F.octet_length("body").cast("bigint"))
-    return received.join(announced, ["file_name", "last_modified"], "left").selectExpr(
+    return received.join(announced, version, "left").selectExpr(
         "download_id",
         "file_name",
         "body_bytes",
@@ -37,6 +37,24 @@ def download_sizes(downloads: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
+def download_reliability(downloads: DataFrame) -> DataFrame:
+    """Per file type: attempts that got no body or an error, and versions that a retry saved or that never came."""
+    per_version = downloads.groupBy("file_name", whole_seconds("last_modified")).agg(
+        F.expr("count(*) AS attempts"),
+        F.expr(f"count_if({SUCCEEDED}) AS successes"),
+        F.expr("count_if(http_status != 200) AS refused"),
+        F.expr(f"min_by(({SUCCEEDED}) IS TRUE, download_id) AS came_at_once"),
+    )
+    return per_version.groupBy(file_type_of().alias("file_type")).agg(
+        F.expr("sum(attempts) AS attempts"),
+        F.expr("sum(attempts - successes - refused) AS unanswered"),
+        F.expr("sum(refused) AS refused"),
+        F.expr("count(*) AS versions"),
+        F.expr("count_if(successes > 0 AND NOT came_at_once) AS recovered_versions"),
+        F.expr("count_if(successes = 0) AS missing_versions"),
+    )
+
+
 def removed_files(state: DataFrame, pages: DataFrame) -> DataFrame:
     """State rows whose file is no longer listed, with the time it was ``last_listed_at``, if ever."""
     sightings = listings.entries(pages).groupBy("file_name").agg(F.max("fetched_at").alias("last_listed_at"))
@@ -67,19 +85,38 @@ def freshness(state: DataFrame, today: date, allowed_days: int = RELEASE_DAYS) -
     return state.select("file_name", "last_modified", age.alias("age_days"), status.alias("status"))
 
 
+def delivery_delays(files: DataFrame, allowed_hours: float = DELIVERY_HOURS) -> DataFrame:
+    """Per table and UTC month of release, the hours from a version's stamp to its first landing.
+
+    ``files`` is the result of :func:`vintagelake.analytics.history.delivered_versions`.
+    """
+    return (
+        files.filter("stamp IS NOT NULL")
+        .withColumn("hours", F.expr("(unix_seconds(first_landed) - unix_seconds(stamp)) / 3600"))
+        .groupBy("table_name", utc_month("stamp").alias("month"))
+        .agg(
+            F.expr("count(*) AS versions"),
+            F.expr("avg(hours) AS mean_hours"),
+            F.expr("max(hours) AS max_hours"),
+            F.expr(f"count_if(hours > {allowed_hours}) AS overdue_versions"),
+        )
+    )
+
+
 def monthly_growth(delivered: DataFrame) -> DataFrame:
     """Per UTC month of arrival, valid rows (exact) and distinct keys (estimated), each also as a running total.
 
-    One pass builds a fixed-size sketch per month; running totals merge those, one row per month.
+    One pass builds a fixed-size sketch per month. The running totals merge those, one row per month.
     """
+    sketch = F.hll_sketch_agg(F.xxhash64(*observations.KEY), SKETCH_BITS)
     months = (
         observations.releases(delivered)
-        .groupBy(F.trunc(utc_date("landed_at"), "month").alias("first_day"))
-        .agg(F.count("*").alias("row_count"), F.hll_sketch_agg(packed_key(), SKETCH_BITS).alias("keys"))
+        .groupBy(F.trunc(utc_date("landed_at"), "month"))
+        .agg(utc_month(F.min("landed_at")).alias("month"), F.count("*").alias("row_count"), sketch.alias("keys"))
     )
-    so_far = Window.orderBy("first_day").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
     return months.select(
-        F.date_format("first_day", "yyyy-MM").alias("month"),
+        "month",
         "row_count",
         F.sum("row_count").over(so_far).alias("total_rows"),
         F.hll_sketch_estimate("keys").alias("key_count"),
@@ -87,17 +124,13 @@ def monthly_growth(delivered: DataFrame) -> DataFrame:
     )
 
 
-def heavy_series(delivered: DataFrame, share: float = 0.001) -> DataFrame:
-    """Every series with at least ``share`` of the valid rows, and none with less than half of that.
+def heavy_series(delivered: DataFrame, one_in: int = 1000) -> DataFrame:
+    """The series that hold at least one in every ``one_in`` valid rows.
 
-    A frequent-items sketch of m counters is off by at most 3.5 / m of all rows. It is sized for an
-    error below a quarter of ``share``, so one pass with no shuffle by series is enough.
+    A file lists a series' rows together, so partial counts shrink the shuffle about as well as a
+    frequent-items sketch would. They also need no single task to merge them, and the result is exact.
     """
-    reported, counters = math.ceil(2 / share), math.ceil(16 / share)
-    summary = observations.releases(delivered).selectExpr(
-        f"approx_top_k(series_id, {reported}, {counters}) AS top", "count(*) AS total_rows"
-    )
-    return (
-        summary.selectExpr("inline(top) AS (series_id, estimated_rows)", "total_rows")
-        .filter(F.col("estimated_rows") >= 0.75 * share * F.col("total_rows"))
-    )
+    per_series = observations.releases(delivered).groupBy("series_id")
+    counts = materialize(per_series.agg(F.count("*").alias("estimated_rows")))
+    totalled = counts.withColumn("total_rows", counts.select(F.sum("estimated_rows")).scalar())
+    return totalled.filter(f"estimated_rows * {one_in} >= total_rows")

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from vintagelake.functions.codes import code_of
 from vintagelake.operators.timeline import Timeline
 
-_TREE_SCHEMA = "sector_code string, parent_code string, root_code string, depth int, own_series bigint, total_series bigint"
+_TREE_SCHEMA = (
+    "sector_code string, parent_code string, root_code string, depth int, own_series bigint, total_series bigint"
+)
 
 
 def rollup(lookups: DataFrame, series: DataFrame) -> DataFrame:

@@ -1,6 +1,4 @@
-"""Reports on the series, computed from the valid releases of their observations."""
-
-from __future__ import annotations
+"""Reports on the series, computed from their current observations."""
 
 from collections.abc import Mapping
 
@@ -15,18 +13,17 @@ from vintagelake.plans.observations import QUARTER_COLUMNS
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
-def labelled(released: DataFrame, lookups: DataFrame) -> DataFrame:
+def labelled(current: DataFrame, lookups: DataFrame) -> DataFrame:
     """Every current observation with its id decoded and all codes, and its period, in words."""
-    wide = with_label(with_series_labels(observations.current(released), lookups), lookups, "period", "period")
+    wide = with_label(with_series_labels(current, lookups), lookups, "period", "period")
     return wide.select(*observations.KEY, "value", *gold.CODE_COLUMNS, *gold.TEXT_COLUMNS, "period_name")
 
 
-def footnote_usage(released: DataFrame, lookups: DataFrame) -> DataFrame:
+def footnote_usage(current: DataFrame, lookups: DataFrame) -> DataFrame:
     """Per footnote code and period, the current observations and the series that carry it."""
     codes = "array_distinct(array_remove(split(footnote_codes, ' *, *'), ''))"
     usage = (
-        observations.current(released, "footnote_codes")
-        .filter("footnote_codes != ''")
+        current.filter("footnote_codes != ''")
         .selectExpr("series_id", "period", f"explode({codes}) AS footnote_code")
         .groupBy("footnote_code", "period")
         .agg(F.count("*").alias("observation_count"), F.count_distinct("series_id").alias("series_count"))
@@ -36,11 +33,11 @@ def footnote_usage(released: DataFrame, lookups: DataFrame) -> DataFrame:
     )
 
 
-def annual_average_effect(released: DataFrame) -> DataFrame:
+def annual_average_effect(current: DataFrame) -> DataFrame:
     """The series whose best year changes if the annual average is wrongly added to the quarters."""
     inflated = observations.sum_of(*QUARTER_COLUMNS, "annual_average")
     return (
-        observations.by_year(observations.current(released))
+        observations.by_year(current)
         .groupBy("series_id")
         .agg(F.expr("max(struct(total, year)) AS sound"), F.expr(f"max(struct({inflated} AS total, year)) AS inflated"))
         .filter("sound.total IS NOT NULL AND sound.year != inflated.year")
@@ -54,12 +51,12 @@ def annual_average_effect(released: DataFrame) -> DataFrame:
     )
 
 
-def top_by_measure(released: DataFrame, lookups: DataFrame, places: int = 3) -> DataFrame:
+def top_by_measure(current: DataFrame, lookups: DataFrame, places: int = 3) -> DataFrame:
     """Per measure, duration and year, the complete series-years with the highest totals.
 
     Spark cuts each task's rows to ``places`` per group before the shuffle, so a large group is no burden.
     """
-    years = observations.by_year(observations.current(observations.quarterly(released))).filter("quarter_count = 4")
+    years = observations.by_year(current).filter("quarter_count = 4")
     group = ("measure_code", "duration_code", "year")
     ranking = Window.partitionBy(*group).orderBy(F.desc("total"), "series_id")
     top = (
@@ -72,13 +69,13 @@ def top_by_measure(released: DataFrame, lookups: DataFrame, places: int = 3) ->
     )
 
 
-def index_growth(released: DataFrame) -> DataFrame:
+def index_growth(current: DataFrame) -> DataFrame:
     """Each index value's growth on the year before, beside the percent change that was published for it.
 
     An index and its percent series differ only in the last character of their id, so both are
     brought together by one shuffle, in groups of at most 10,000 years.
     """
-    related = observations.current(released.filter(code_of("duration").isin(INDEX, CHANGE_ON_YEAR)))
+    related = current.filter(code_of("duration").isin(INDEX, CHANGE_ON_YEAR))
     is_index = code_of("duration") == INDEX
     paired = (
         related.withColumn("family", F.substring("series_id", 1, 10))
@@ -103,12 +100,12 @@ def index_growth(released: DataFrame) -> DataFrame:
     )
 
 
-def value_quantiles(released: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:
+def value_quantiles(current: DataFrame, quantiles: Mapping[str, float] = QUANTILES, accuracy: int = 1000) -> DataFrame:
     """Per measure and duration, quantiles of the current quarterly values, within 1 / ``accuracy`` in rank."""
     group = decoded("measure", "duration")
     estimates = F.percentile_approx("value", list(quantiles.values()), accuracy)
     return (
-        observations.current(observations.quarterly(released))
+        observations.quarterly(current)
         .withColumns(group)
         .groupBy(*group)
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))

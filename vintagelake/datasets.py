@@ -1,7 +1,5 @@
 """The eleven modelled datasets: their files, columns, keys, row rules and silver types."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -9,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from vintagelake.functions.codes import PERIODS, SERIES_ID_PATTERN
-from vintagelake.functions.text import as_integer, is_number, is_one_of, matches, without_placeholder
+from vintagelake.functions.text import as_integer, is_number, is_one_of, literals, matches, quoted, without_placeholder
 
 NO_RESCUED_DATA = {"no_rescued_data": "_rescued_data IS NULL"}
 
@@ -48,6 +46,11 @@ class Dataset:
     def rules(self) -> dict[str, str]:
         return {**NO_RESCUED_DATA, **self.formats}
 
+    @property
+    def cleaned(self) -> dict[str, str]:
+        """SQL for each silver column of a delimited dataset."""
+        return {column: self.conversions.get(column, f"trim({column})") for column in self.columns}
+
     @property
     def bronze_columns(self) -> list[str]:
         return [*(column for column in self.columns if column not in self.unstored), "_rescued_data", "source_file"]
@@ -55,7 +58,7 @@ class Dataset:
     @property
     def bronze_schema(self) -> str:
         """Everything stays text: inferring types would turn the code ``01`` into the number 1."""
-        return ", ".join(f"`{column}` {self.nested_types.get(column, 'string')}" for column in self.bronze_columns)
+        return ", ".join(f"{quoted(name)} {self.nested_types.get(name, 'string')}" for name in self.bronze_columns)
 
 
 def _observations(name: str, file_type: str, description: str) -> Dataset:
@@ -71,6 +74,7 @@ def _observations(name: str, file_type: str, description: str) -> Dataset:
             "period_format": is_one_of("period", PERIODS),
             "value_numeric": is_number("value"),
         },
+        conversions={"year": "try_cast(year AS INT)", "value": "try_cast(value AS DOUBLE)"},
     )
 
 
@@ -168,7 +172,7 @@ POPULATION = Dataset(
     key=("nation_id", "year"),
     formats={
         "has_data": "size(data) > 0",
-        "expected_columns": f"sort_array(columns) = sort_array(array{POPULATION_FIELDS})",
+        "expected_columns": f"sort_array(columns) = sort_array(array({literals(POPULATION_FIELDS)}))",
     },
     nested_types={
         "annotations": "map<string,string>",
@@ -196,7 +200,7 @@ def belongs_to(datasets: Sequence[Dataset], file_name: Column | str = "file_name
 def dataset_of(file_name: Column | str = "file_name") -> Column:
     """A struct with the ``name`` and expected ``header`` of a file's dataset; null if it is unmodelled."""
     entries = ", ".join(
-        f"{dataset.file_type!r}, struct({dataset.name!r} AS name, array{tuple(dataset.header)} AS header)"
+        f"'{dataset.file_type}', struct('{dataset.name}' AS name, array({literals(dataset.header)}) AS header)"
         for dataset in DELIMITED
     )
     return F.try_element_at(F.expr(f"map({entries})"), file_type_of(file_name))

@@ -1,7 +1,5 @@
 """The codes packed into a series id, and the periods of a year."""
 
-from __future__ import annotations
-
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -11,6 +9,9 @@ QUARTERS = ("Q01", "Q02", "Q03", "Q04")
 ANNUAL_AVERAGE = "Q05"
 PERIODS = (*QUARTERS, ANNUAL_AVERAGE)
 
+# SQL for the number, 1 to 5, of a row's period.
+PERIOD_NUMBER = "try_cast(substring(period, 3) AS INT)"
+
 # Values of the duration code.
 CHANGE_ON_YEAR = "1"
 CHANGE_ON_QUARTER = "2"
@@ -48,26 +49,3 @@ def code_of(kind: str, series_id: Column | str = "series_id") -> Column:
 def decoded(*kinds: str) -> dict[str, Column]:
     """The code columns of the given kinds (default: all five), ready for ``withColumns``."""
     return {ID_LAYOUT[kind].column: code_of(kind) for kind in kinds or ID_LAYOUT}
-
-
-def packed_key() -> Column:
-    """A valid ``series_id``, ``year`` and ``period`` as one 64-bit number.
-
-    Spark radix-sorts and shuffles a single long about three times faster than these three columns.
-    In decimal the number reads: 1 if unadjusted, the id's eight digits, the year, the period's digit.
-    """
-    return F.expr(
-        """(if(startswith(series_id, 'PRU'), 100000000L, 0L) + try_cast(substring(series_id, 4) AS BIGINT)) * 100000
-           + year * 10 + try_cast(substring(period, 3) AS INT)"""
-    )
-
-
-def unpacked_key(key: str) -> Column:
-    """Generate the columns ``series_id``, ``year`` and ``period`` from a :func:`packed_key`."""
-    return F.expr(
-        f"""inline(array(struct(
-            concat(if({key} >= 10000000000000, 'PRU', 'PRS'), lpad(string({key} DIV 100000 % 100000000), 8, '0'))
-                AS series_id,
-            int({key} DIV 10 % 10000) AS year,
-            get(array{PERIODS}, int({key} % 10) - 1) AS period)))"""
-    )

@@ -1,7 +1,5 @@
 """Version stamps: the UTC time in a closing ``_yyyyMMdd_HHmmss`` of a landed file's name."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 

@@ -4,26 +4,39 @@ They are returned as SQL text so that datasets can declare their rules without a
 Malformed input gives null or false, never an error, with ANSI mode on or off.
 """
 
-NUMBER_PATTERN = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-INTEGER_PATTERN = r"[+-]?+[0-9]++"
+import re
+from collections.abc import Iterable
+
+NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+INTEGER_PATTERN = r"[+-]?[0-9]+"
 
 # Doubles hold every whole number below this; larger ones are converted through decimals.
 _EXACT_DOUBLES = 2**53
 
 
 def quoted(name: str) -> str:
-    """A column name that is safe in SQL and ``col`` whatever characters it holds."""
+    """A name that is safe in SQL and ``col`` whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
 
 
+def literal(text: str) -> str:
+    """Any text as a SQL string. Braces are escaped too, since Spark would substitute ``${name}``."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """SQL strings separated by commas, for ``IN (...)`` and ``array(...)``."""
+    return ", ".join(map(literal, texts))
+
+
 def matches(text: str, pattern: str) -> str:
     """The whole text, apart from surrounding spaces, matches ``pattern``."""
-    return rf"{text} RLIKE r'\A *+{pattern} *+\z'"
+    return rf"trim({text}) RLIKE r'\A(?:{pattern})\z'"
 
 
-def is_one_of(text: str, values: tuple[str, ...]) -> str:
+def is_one_of(text: str, values: Iterable[str]) -> str:
     """The trimmed text equals one of ``values``."""
-    return f"trim({text}) IN ({', '.join(map(repr, values))})"
+    return f"trim({text}) IN ({literals(values)})"
 
 
 def is_number(text: str) -> str:
@@ -47,4 +60,4 @@ def as_whole_number(text: str) -> str:
 
 def without_placeholder(text: str, placeholder: str = "-") -> str:
     """The trimmed text, or null where the publisher wrote its mark for "none"."""
-    return f"nullif(trim({text}), {placeholder!r})"
+    return f"nullif(trim({text}), {literal(placeholder)})"

@@ -1,7 +1,5 @@
 """Calendar arithmetic in UTC, whatever time zone the session is set to."""
 
-from __future__ import annotations
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,6 +17,11 @@ def utc_text(moment: Column | str) -> Column:
     return F.timestamp_add("SECOND", F.unix_seconds(moment), epoch).cast("string")
 
 
+def utc_month(moment: Column | str) -> Column:
+    """The UTC month of a timestamp as ``yyyy-MM``."""
+    return F.substring(utc_date(moment).cast("string"), 1, 7)
+
+
 def whole_seconds(moment: Column | str) -> Column:
     """A timestamp without its fraction of a second."""
     return F.timestamp_seconds(F.unix_seconds(moment))

@@ -3,13 +3,8 @@
 MLlib's k-means promises neither, and its seeds depend on how the rows are partitioned.
 """
 
-from __future__ import annotations
-
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_CANDIDATES = 512
@@ -24,23 +19,24 @@ def cluster(points: DataFrame, k: int, unsettled_share: float = 0.005) -> DataFr
 
     There are ``k`` clusters, or one per distinct point if that is fewer. Passes over the data repeat
     until at most ``unsettled_share`` of the rows lie nearer to another cluster's mean, so ``points``
-    should be stored. A pass returns only one sum per cluster.
+    should be stored. A pass returns only one row per cluster.
     """
-    used = means = _seeds(points, k)
-    if not len(used):
+    centres = means = _seeds(points, k)
+    count = len(centres)
+    if count == 0:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
     for passes in range(MAX_PASSES):
-        sizes, sums, moved = _lloyd_pass(points, used, means)
-        if passes and len(used) == len(means) and moved <= unsettled_share * sizes.sum():
-            return points.withColumn("_fit", _assignment(used, means)).select(*points.columns, "_fit.*")
-        filled = sizes > 0
-        used, means = means[filled], (sums[filled] / sizes[filled, None]).round(CENTRE_DECIMALS)
-        means = _with_farthest_points(points, means, len(filled))
+        next_means, moved_share = _reassign(points, centres, means)
+        if passes and len(centres) == count and moved_share <= unsettled_share:
+            assigned = _with_nearest(points, centres, "cluster")
+            return assigned.withColumn("distance", F.expr(f"sqrt({_squared_distances(means)}[cluster])"))
+        centres = means[sorted(next_means)]
+        means = _refilled(points, np.array([next_means[number] for number in sorted(next_means)]), count)
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
 def _seeds(points: DataFrame, k: int) -> np.ndarray:
-    """Greedy k-means++ among the distinct points with the smallest hashes, a sample that never varies."""
+    """Greedy k-means++ among the distinct points with the smallest hashes, a choice that never varies."""
     sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").take(SEED_CANDIDATES)
     candidates = np.array([row.point for row in sample])
     if len(candidates) <= k:
@@ -55,39 +51,36 @@ def _seeds(points: DataFrame, k: int) -> np.ndarray:
     return candidates[chosen]
 
 
-def _lloyd_pass(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
-    """Assign points to ``centres``: each one's count and sum, and how many sat elsewhere ``before``."""
-    count, width = centres.shape
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((count, width + 2))
-        for batch in batches:
-            matrix = batch["point"].flatten().to_numpy().reshape(-1, width)
-            old, new = (((matrix[:, None] - some) ** 2).sum(axis=2).argmin(axis=1) for some in (before, centres))
-            np.add.at(totals, new, np.column_stack([np.ones(len(new)), old != new, matrix]))
-        yield pa.record_batch({"cell": np.arange(totals.size), "amount": totals.ravel()})
-
-    cells = points.select("point").mapInArrow(tally, "cell bigint, amount double").groupBy("cell").sum("amount")
-    totals = np.array([amount for _, amount in sorted(cells.collect())]).reshape(count, -1)
-    return totals[:, 0], totals[:, 2:], int(totals[:, 1].sum())
+def _reassign(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[dict[int, np.ndarray], float]:
+    """Assign points to ``centres``: the mean of each one's points, and the share that sat elsewhere ``before``."""
+    mean = ", ".join(f"avg(point[{axis}])" for axis in range(centres.shape[1]))
+    groups = (
+        _with_nearest(_with_nearest(points, before, "old"), centres, "new")
+        .groupBy("new")
+        .agg(F.expr(f"array({mean}) AS mean"), F.expr("count(*) AS size"), F.expr("count_if(old != new) AS moved"))
+        .collect()
+    )
+    means = {group.new: np.round(group.mean, CENTRE_DECIMALS) for group in groups}
+    return means, sum(group.moved for group in groups) / sum(group.size for group in groups)
 
 
-def _with_farthest_points(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
-    """Refill emptied clusters with the points that lie farthest from every remaining centre."""
+def _refilled(points: DataFrame, centres: np.ndarray, count: int) -> np.ndarray:
+    """Replace emptied clusters by the points that lie farthest from every remaining centre."""
     while len(centres) < count:
-        farthest = points.select(F.max(F.struct(_assignment(centres, centres)["distance"], "point"))).first()[0]
-        centres = np.vstack([centres, farthest.point])
+        farthest = points.selectExpr(f"max(struct(array_min({_squared_distances(centres)}), point)).point").first()
+        centres = np.vstack([centres, farthest[0]])
     return centres
 
 
-def _assignment(centres: np.ndarray, means: np.ndarray) -> Column:
-    """A struct of the nearest centre's number and the distance to the mean of the same number."""
+def _with_nearest(points: DataFrame, centres: np.ndarray, name: str) -> DataFrame:
+    return (
+        points.withColumn("_gaps", F.expr(_squared_distances(centres)))
+        .withColumn(name, F.expr("int(array_position(_gaps, array_min(_gaps))) - 1"))
+        .drop("_gaps")
+    )
 
-    @F.arrow_udf("cluster int, distance double")
-    def assign(points: pa.Array) -> pa.Array:
-        matrix = points.flatten().to_numpy().reshape(-1, centres.shape[1])
-        nearest = ((matrix[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
-        distance = np.linalg.norm(matrix - means[nearest], axis=1)
-        return pa.StructArray.from_arrays([nearest.astype("int32"), distance], ["cluster", "distance"])
 
-    return assign("point")
+def _squared_distances(centres: np.ndarray) -> str:
+    listed = ", ".join("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres.tolist())
+    squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
+    return f"transform(array({listed}), centre -> aggregate({squares}, 0D, (total, square) -> total + square))"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.functions.stamps import with_stamp
+from vintagelake.functions.text import quoted
 
 
 def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -15,15 +16,11 @@ def keep_greatest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) ->
     It is an aggregate, so a task sends at most one row per key however hot that key is.
     """
     ranking = [*order, *(column for column in rows.columns if column not in (*key, *order))]
-    best = rows.groupBy(*key).agg(F.max(F.struct(*ranking)).alias("_best"))
-    return best.select(*(column if column in key else f"_best.{column}" for column in rows.columns))
-
-
-def newest_cleaned(
-    rows: DataFrame, columns: Sequence[str], key: Sequence[str], conversions: Mapping[str, str]
-) -> DataFrame:
-    """Trim ``columns``, or apply their SQL ``conversions``, and keep each key's row from the newest file."""
-    cleaned = with_stamp(rows).selectExpr(
-        *(f"{conversions.get(column, f'trim({column})')} AS {column}" for column in columns), "stamp"
-    )
-    return keep_greatest(cleaned, key, ["stamp"]).drop("stamp")
+    best = rows.groupBy(*key).agg(F.expr(f"max(struct({', '.join(map(quoted, ranking))})) AS _best"))
+    return best.selectExpr(*(("" if column in key else "_best.") + quoted(column) for column in rows.columns))
+
+
+def newest_cleaned(rows: DataFrame, cleaned: Mapping[str, str], key: Sequence[str]) -> DataFrame:
+    """Compute the ``cleaned`` columns from their SQL, and keep each key's row from the newest ``source_file``."""
+    values = (f"{value} AS {quoted(column)}" for column, value in cleaned.items())
+    return keep_greatest(with_stamp(rows).selectExpr(*values, "stamp"), key, ["stamp"]).drop("stamp")

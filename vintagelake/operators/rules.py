@@ -3,13 +3,16 @@
 A rule is a name and a SQL condition. A row breaks it unless the condition is true, so null fails.
 """
 
-from __future__ import annotations
-
+import logging
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.text import literal
+
+logger = logging.getLogger(__name__)
+
 Rules = Mapping[str, str]
 
 
@@ -22,10 +25,6 @@ class RuleViolation(Exception):
         super().__init__(f"update of {table} stopped, broken rules: {', '.join(self.rules)}. {detail}".strip())
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def not_null(*columns: str) -> dict[str, str]:
     """One rule ``<column>_not_null`` for each column."""
     return {f"{column}_not_null": f"{column} IS NOT NULL" for column in columns}
@@ -41,16 +40,21 @@ def breaks(rules: Rules) -> Column:
     return ~keeps(rules).eqNullSafe(True)
 
 
-def violation_bits(rules: Rules) -> Column:
-    """The rules that a row breaks as one number, which ``bit_or`` merges in constant space."""
+def rule_bits(rules: Rules) -> dict[str, int]:
+    """The bit that stands for each rule in :func:`violation_bits`, by ascending name."""
     if len(rules) > 63:
         raise ValueError("at most 63 rules can be checked together")
-    return F.expr(" + ".join(f"if({rules[name]}, 0L, {1 << bit}L)" for bit, name in enumerate(sorted(rules))))
+    return {name: 1 << place for place, name in enumerate(sorted(rules))}
+
+
+def violation_bits(rules: Rules) -> Column:
+    """The rules that a row breaks as one number, which ``bit_or`` merges in constant space."""
+    return F.expr(" | ".join(f"if({rules[name]}, 0L, {bit}L)" for name, bit in rule_bits(rules).items()))
 
 
 def rule_names(bits: str, rules: Rules) -> Column:
     """The names, ascending, that a column of :func:`violation_bits` stands for."""
-    names = (f"if({bits} & {1 << bit}L != 0, {_literal(name)}, NULL)" for bit, name in enumerate(sorted(rules)))
+    names = (f"if({bits} & {bit}L != 0, {literal(name)}, NULL)" for name, bit in rule_bits(rules).items())
     return F.expr(f"array_compact(array({', '.join(names)}))")
 
 
@@ -72,23 +76,28 @@ def enforce(rows: DataFrame, rules: Rules) -> DataFrame:
     partition id, which keeps the optimizer from moving it past any other filter.
     """
     checks = " ".join(
-        f"WHEN ({condition}) IS NOT TRUE THEN raise_error({_literal(f'broken rule: {name}')})"
+        f"WHEN ({condition}) IS NOT TRUE THEN raise_error({literal(f'broken rule: {name}')})"
         for name, condition in rules.items()
     )
     return rows.filter(f"CASE {checks} ELSE spark_partition_id() >= 0 END")
 
 
-def stop_on_violations(table: str, rejected: DataFrame) -> None:
-    """Raise :class:`RuleViolation` if there are ``rejected`` rows, with an example file for each rule."""
+def report_violations(table: str, rejected: DataFrame, strict: bool = False, example: str = "source_file") -> None:
+    """Warn about the ``broken_rules`` of ``rejected`` rows or, in strict mode, raise :class:`RuleViolation`.
+
+    The message has one count and one ``example`` (SQL) per rule, however many rows there are.
+    """
     per_rule = (
-        rejected.select(F.explode("broken_rules").alias("rule"), "source_file")
+        rejected.selectExpr("explode(broken_rules) AS rule", f"{example} AS example")
         .groupBy("rule")
-        .agg(F.count("*").alias("cases"), F.min("source_file").alias("example"))
+        .agg(F.expr("count(*) AS cases"), F.expr("min(example) AS example"))
         .collect()
     )
-    if per_rule:
-        detail = "; ".join(f"{row.rule}: {row.cases} times, as in {row.example}" for row in sorted(per_rule))
+    detail = "; ".join(f"{row.rule}: {row.cases} times, as in {row.example}" for row in sorted(per_rule))
+    if per_rule and strict:
         raise RuleViolation(table, [row.rule for row in per_rule], detail)
+    if per_rule:
+        logger.warning("kept out of %s: %s", table, detail)
 
 
 def judge_groups(rows: DataFrame, rules: Rules, group: str) -> DataFrame:
@@ -112,7 +121,7 @@ def count_violations(rows: DataFrame, rules: Rules) -> DataFrame:
         *(F.expr(f"count_if(({condition}) IS NOT TRUE) AS bad_{n}") for n, condition in enumerate(rules.values())),
     )
     per_rule = ", ".join(
-        f"""struct({_literal(name)} AS rule, coalesce(sum(checked), 0) AS checked_rows,
+        f"""struct({literal(name)} AS rule, coalesce(sum(checked), 0) AS checked_rows,
                    coalesce(sum(bad_{n}), 0) AS violations, count_if(bad_{n} > 0) AS failing_files)"""
         for n, name in enumerate(rules)
     )

@@ -46,6 +46,8 @@ class Timeline:
 
     def with_next(self, rows: DataFrame, column: str, name: str) -> DataFrame:
         """Add the value that a never-null ``column`` has in the row after; null in a key's last row."""
+        if self.block is None:
+            return rows.withColumn(name, F.lead(column).over(self._window(self.key, self.order)))
         return self.reversed().with_previous(rows, column, name)
 
     def with_earlier_max(self, rows: DataFrame, value: Column, name: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keyed merges of new rows into existing ones."""
+"""Keyed merges of new rows into existing ones, which Parquet tables have no ``MERGE`` statement for."""
 
 from collections.abc import Sequence
 
@@ -7,32 +7,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vintagelake.functions.text import quoted
+from vintagelake.operators.combine import union_all
 
 
 def align(rows: DataFrame, schema: StructType) -> DataFrame:
     """Give rows the columns, order and types of ``schema``; columns that they lack become null."""
-    present = set(rows.columns)
-    return rows.selectExpr(
-        *(
-            f"CAST({quoted(field.name) if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
-            f" AS {quoted(field.name)}"
-            for field in schema
+    return rows.selectExpr(*casts(schema, rows.columns))
+
+
+def casts(schema: StructType, present: Sequence[str] = ()) -> list[str]:
+    """SQL for each column of ``schema``: a cast of the ``present`` column of that name, or of null."""
+    return [
+        f"CAST({quoted(field.name) if field.name in present else 'NULL'} AS {field.dataType.simpleString()})"
+        f" AS {quoted(field.name)}"
+        for field in schema
+    ]
+
+
+def upsert(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    when_matched: str = "offered",
+    partition_by: str | None = None,
+) -> DataFrame:
+    """The target with the source merged in, and each row's ``merge_action``: updated, inserted or kept.
+
+    Each side holds at most one row per key. ``when_matched`` is SQL over the structs ``stored`` and
+    ``offered``, which hold the other columns; by default the source row wins whole, nulls included.
+    ``partition_by`` names a key column that the one shuffle should partition the result by.
+    """
+    row = f"struct({', '.join(quoted(column) for column in target.columns if column not in key)})"
+    stored = target.selectExpr(*key, f"{row} AS stored")
+    offered = align(source, target.schema).selectExpr(*key, f"{row} AS offered")
+    sides = union_all([stored, offered])
+    return (
+        (sides.repartition(partition_by) if partition_by else sides)
+        .groupBy(*key)
+        .agg(F.expr("first(stored, true) AS stored"), F.expr("first(offered, true) AS offered"))
+        .selectExpr(
+            "*",
+            """CASE WHEN stored IS NULL THEN 'inserted' WHEN offered IS NULL THEN 'kept'
+                    ELSE 'updated' END AS merge_action""",
         )
+        .selectExpr("*", f"if(merge_action = 'updated', {when_matched}, coalesce(stored, offered)) AS merged")
+        .selectExpr(*(name if name in key else f"merged.{quoted(name)}" for name in target.columns), "merge_action")
     )
-
-
-def upsert(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Replace matched target rows whole, nulls included, and add the unmatched source rows.
-
-    The source must hold at most one row per key, and keys must not be null.
-    """
-    source = align(source, target.schema)
-    return source.unionByName(target.join(source, list(key), "left_anti"))
-
-
-def upsert_actions(target: DataFrame, source: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per key, the ``action`` that :func:`upsert` takes: updated, inserted or kept."""
-    stored = target.select(*key, F.lit(True).alias("_stored"))
-    offered = source.select(*key, F.lit(True).alias("_offered"))
-    action = F.when(F.col("_offered").isNull(), "kept").when(F.col("_stored"), "updated").otherwise("inserted")
-    return stored.join(offered, list(key), "full").select(*key, action.alias("action"))

@@ -1,87 +1,71 @@
-"""Who may read which layer, and SQL names for the tables they may read.
+"""Who may read which layer.
 
 Open-source Spark has no ``GRANT``; access is decided by the storage. Grants are kept in a table and
-applied as ACLs to the layer folders where the file system has ACLs (HDFS, ABFS). Elsewhere they only
-decide what :func:`reader_session` shows, and the storage's own policy has to mirror them.
+applied to the layer folders as ACLs or, without those, as the folders' group and mode. Where the storage
+takes neither, they only decide what :func:`reader_session` shows, and its own policy has to mirror them.
 """
 
-from __future__ import annotations
-
+import logging
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelake.storage.folder import Folder
-from vintagelake.storage.lake import LAYERS, Lake
+from vintagelake.plans import catalog
+from vintagelake.storage.lake import AUDIT, LAYERS, Lake
 from vintagelake.storage.table import Table
 
-ANALYSTS = "analysts"
+logger = logging.getLogger(__name__)
 
+ANALYSTS = "analysts"
 
-def create_views(lake: Lake, layers: Sequence[str] = LAYERS) -> list[str]:
-    """Make the layers' tables, as they are now, readable in SQL as ``<layer>_<name>``; return the names."""
-    views = {f"{layer}_{name}": table for layer in layers for name, table in lake.tables(layer).items()}
-    for view, table in views.items():
-        table.read().createOrReplaceTempView(view)
-    return list(views)
 
+def grant_read(lake: Lake, group: str = ANALYSTS, layer: str = "gold") -> set[str]:
+    """Let a group read all present and future tables of one layer, and close what is granted to nobody.
 
-def grant_read(lake: Lake, group: str = ANALYSTS, layer: str = "gold") -> None:
-    """Let a group read all present and future tables of one layer. Granting twice changes nothing."""
-    if layer not in LAYERS or not re.fullmatch(r"[\w.@-]+", group):
+    Granting twice changes nothing. Returns the layers for which the storage enforces the grants.
+    """
+    if layer not in LAYERS or not re.fullmatch(r"\w[\w.@-]*", group):
         raise ValueError(f"cannot grant layer {layer!r} to group {group!r}")
-    if layer not in readable_layers(lake, group):
-        _grants(lake).append(lake.spark.sql("SELECT :group AS group_name, :layer AS layer", dict(group=group, layer=layer)))
-    apply_grants(lake)
-
-
-def readable_layers(lake: Lake, group: str) -> list[str]:
-    """The layers that were granted to a group."""
-    granted = _grants(lake).read().filter(F.col("group_name") == group)
-    return sorted(row.layer for row in granted.take(len(LAYERS)))
+    grants = list_grants(lake)
+    if (group, layer) not in grants:
+        grants.append((group, layer))
+        _grants(lake).append(lake.spark.sql("SELECT ? AS group_name, ? AS layer", [group, layer]))
+    readers = {name: [reader for reader, granted in grants if granted == name] for name in (*LAYERS, AUDIT)}
+    enforced = {name for name, groups in readers.items() if (lake.root / name).share_with(groups)}
+    for name in readers.keys() - enforced:
+        logger.warning("the storage did not take the readers %s of %s; set them in its own policy", readers[name], name)
+    return enforced
 
 
-def apply_grants(lake: Lake) -> bool:
-    """Bring the folders' ACLs in line with the grants; return False if the file system has none.
-
-    Once there is a grant, every layer and the audit tables are closed to everyone but their owners.
-    A group may pass through the root and list and read its layers, and can write nowhere.
-    """
-    if not lake.root.has_acls:
-        return False
-    grants = _grants(lake).read().collect()
-    if grants:
-        for name in (*LAYERS, "audit"):
-            readers = [f"group:{row.group_name}:r-x" for row in grants if row.layer == name]
-            _set_acl(lake.root / name, ["other::---", *readers, *(f"default:{entry}" for entry in readers)])
-        _set_acl(lake.root, sorted({f"group:{row.group_name}:--x" for row in grants}))
-    return True
+def list_grants(lake: Lake) -> list[tuple[str, str]]:
+    """Every group and layer that :func:`grant_read` was called with."""
+    table = _grants(lake)
+    return sorted(map(tuple, table.read().collect())) if table.exists() else []
 
 
 def reader_session(lake: Lake, group: str = ANALYSTS) -> SparkSession:
-    """A separate SQL session whose only tables are read-only views of the group's layers."""
+    """A separate SQL session whose only views are those of the group's layers."""
     session = lake.spark.newSession()
-    create_views(Lake(session, lake.root.path), readable_layers(lake, group))
+    layers = [layer for reader, layer in list_grants(lake) if reader == group]
+    catalog.create_views(Lake(session, lake.root.path), layers)
     return session
 
 
-def access_matrix(lake: Lake, tables: DataFrame, group: str = ANALYSTS) -> DataFrame:
-    """Add to rows of ``layer`` and ``table_name`` what the group can do, as seen from its own session."""
+def grant_and_report(lake: Lake, group: str = ANALYSTS) -> DataFrame:
+    """Grant gold to a group, then list every table with the ``access`` that the group's own session has.
+
+    ``enforced_by`` is storage where the file system backs that up, else session.
+    """
+    enforced = grant_read(lake, group)
     visible = [view.viewName for view in reader_session(lake, group).sql("SHOW VIEWS").collect()]
-    readable = F.concat_ws("_", "layer", "table_name").isin(visible)
-    return tables.select(
+    return catalog.count_rows(lake, LAYERS).select(
         F.lit(group).alias("group_name"),
         "*",
-        F.when(readable, "read").otherwise("none").alias("access"),
-        F.lit("file_system_acl" if lake.root.has_acls else "session_views").alias("enforced_by"),
+        F.when(F.concat_ws("_", "layer", "table_name").isin(visible), "read").otherwise("none").alias("access"),
+        F.when(F.col("layer").isin(enforced), "storage").otherwise("session").alias("enforced_by"),
     )
 
 
 def _grants(lake: Lake) -> Table:
     return lake.audit("grants", "group_name string, layer string")
-
-
-def _set_acl(folder: Folder, entries: Sequence[str]) -> None:
-    folder.create().modify_acl(",".join(entries))

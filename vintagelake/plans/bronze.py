@@ -1,7 +1,5 @@
 """Bronze: load every landed file once, whole or not at all, into its dataset's append-only table."""
 
-from __future__ import annotations
-
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,22 +11,22 @@ from pyspark.sql import functions as F
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
 from vintagelake.functions.stamps import without_stamp
 from vintagelake.operators.combine import union_all
-from vintagelake.operators.rules import RuleViolation, passing
-from vintagelake.session import run_together, scoped_settings
+from vintagelake.operators.rules import RuleViolation, passing, report_violations
+from vintagelake.session import cached, parallelism, run_together
 from vintagelake.sources import delimited, snapshots
 from vintagelake.sources.delimited import HEADER_RULE, Headers
 from vintagelake.sources.landing import rewrite_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
-from vintagelake.storage.table import Progress, Table
+from vintagelake.storage.table import Draft, Progress, Table
 from vintagelake.streaming.runner import catch_up
 
 logger = logging.getLogger(__name__)
 
-# Bounds a batch, and with it the list of accepted file names that is broadcast to its lines.
-FILES_PER_BATCH = 100_000
+# A batch is cached between being judged and being stored, so its size follows that of the cluster.
+BATCH_BYTES_PER_TASK = 256 * 2**20
 
-# More new columns than this in one batch are a broken delivery, not schema drift.
+# More new columns than this in one batch are a broken delivery, not schema drift, and stop the load.
 MAX_ADDED_COLUMNS = 1_000
 
 LOG_SCHEMA = (
@@ -36,6 +34,9 @@ LOG_SCHEMA = (
     "added_columns array<string>, line_count bigint, bad_lines bigint, broken_rules array<string>"
 )
 
+_FILE_AND_COLUMNS = """concat(source_file, if(expected <=> actual, '',
+    concat(' (expected columns: ', expected, '; actual columns: ', coalesce(actual, 'none'), ')')))"""
+
 
 def load(
     lake: Lake,
@@ -43,32 +44,28 @@ def load(
     *,
     headers: Headers = Headers.EXACT,
     strict: bool = False,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_bytes: int | None = None,
 ) -> None:
     """Append the landed files that bronze has not seen, with one stream per dataset, side by side.
 
-    A file with a wrong header or a bad line adds nothing and is listed by :func:`rejected_files`.
-    In strict mode it raises ``RuleViolation`` instead, and is tried again by the next load.
-    Rows become visible only when all streams have caught up, so a failed load publishes nothing.
+    A file with a wrong header or a bad line adds nothing, is warned about and is listed by
+    :func:`rejected_files`. In strict mode it raises ``RuleViolation`` instead, and the next load tries
+    it again. Rows become visible only when all streams have caught up, so a failed load publishes nothing.
     """
-    loads = [_Load(lake, dataset, headers, strict, min(files_per_batch, FILES_PER_BATCH)) for dataset in datasets]
-    # By default Spark lists with one task per folder, and there is a folder per file name.
-    listing_tasks = str(lake.spark.sparkContext.defaultParallelism)
-    with scoped_settings(lake.spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks}):
-        run_together(lake.spark, (one.run for one in loads))
+    batch_bytes = batch_bytes or BATCH_BYTES_PER_TASK * parallelism(lake.spark)
+    run_together(lake.spark, (_Load(lake, dataset, headers, strict, batch_bytes).run for dataset in datasets))
     run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
 
 
 def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """The verdict on every file that was read. Spark does not read files of zero bytes."""
-    logs = run_together(lake.spark, (_log(lake, dataset).read for dataset in datasets))
-    return union_all(logs).drop("header_position")
+    """The verdict on every file that was read."""
+    return union_all(_log(lake, dataset).read() for dataset in datasets).drop("header_position")
 
 
 def rejected_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The files that did not load, with their broken rules and the expected and actual column names."""
     rejected = load_log(lake, datasets).filter("size(broken_rules) > 0")
-    return rejected.select("dataset", "source_file", "broken_rules", "expected", "actual")
+    return rejected.select("dataset", "source_file", "broken_rules", "line_count", "bad_lines", "expected", "actual")
 
 
 def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
@@ -79,31 +76,34 @@ def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
 
 
 def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
-    """Remove the bad lines from landed files, in place, so that a stopped strict load can resume.
+    """Take the bad lines out of landed files, in place, so that a stopped strict load can resume.
 
-    Files with a wrong header need a person and are left alone. The removed lines are returned and
-    kept in the audit table ``<dataset>_removed_lines``.
+    Files with a wrong header need a person and are left alone. Repaired files end their lines in LF.
+    The lines taken out are returned, and are first saved in the audit table ``<dataset>_removed_lines``.
     """
-    lines = delimited.split_lines(delimited.read_lines(lake.spark.read, lake.landed_files, dataset))
-    offending = delimited.judge_files(lines, dataset, Headers.EXACT).filter("drift = 'none' AND bad_lines > 0")
+    if not lake.landed_files.exists():
+        return _removed_lines(lake, dataset).read().limit(0)
+    lines = delimited.to_lines(delimited.read_text(lake.spark.read, lake.landed_files, dataset))
+    verdicts = delimited.judge_files(lines, dataset, Headers.EXACT)
+    offending = materialize(verdicts.filter("drift = 'none' AND bad_lines > 0").select("source_file"))
     # Stored first, because a task that is retried must not read files that are already rewritten.
-    own_lines = materialize(
-        delimited.check_lines(lines.join(materialize(offending.select("source_file")), "source_file"), dataset).select(
-            "source_file", "position", "line", "bits"
-        )
-    )
+    own_lines = materialize(delimited.check_lines(lines.join(offending, "source_file"), dataset))
     heads = own_lines.filter("bits IS NOT NULL").groupBy("source_file").agg(F.min("position").alias("head"))
     marked = own_lines.join(heads, "source_file").selectExpr("*", "(bits != 0 AND position != head) IS TRUE AS bad")
-    removed = lake.audit(f"{dataset.name}_removed_lines").append(marked.filter("bad").select("source_file", "line"))
+    removed = _removed_lines(lake, dataset).append(marked.filter("bad").select("source_file", "line"))
     kept = marked.filter("NOT bad").withColumn("landed_path", F.concat(without_stamp(), F.lit("/"), "source_file"))
     rewrite_files(kept, lake.landed_files)
-    return removed
+    return removed.rows
 
 
 def _log(lake: Lake, dataset: Dataset) -> Table:
     return lake.audit(f"{dataset.name}_loads", LOG_SCHEMA)
 
 
+def _removed_lines(lake: Lake, dataset: Dataset) -> Table:
+    return lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
+
+
 @dataclass(frozen=True)
 class _Load:
     """One dataset's stream. Each batch is judged file by file first, and then the good files are stored."""
@@ -112,50 +112,53 @@ class _Load:
     dataset: Dataset
     headers: Headers
     strict: bool
-    files_per_batch: int
+    batch_bytes: int
+
+    @property
+    def table(self) -> Table:
+        return self.lake.bronze(self.dataset)
+
+    @property
+    def log(self) -> Table:
+        return _log(self.lake, self.dataset)
 
     def run(self) -> None:
+        self.table.create()
         # With the default age limit, a late file could be skipped and a repaired one read twice.
-        reader = self.lake.spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        reader = self.lake.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
         if self.dataset is POPULATION:
-            stream, handle = snapshots.read_documents(reader, self.lake.landed_responses.create()), self._snapshots
+            catch_up(snapshots.read_documents(reader, self.lake.landed_responses.create()), self.table, self._documents)
         else:
-            stream, handle = delimited.read_lines(reader, self.lake.landed_files, self.dataset), self._lines
-        table = self.lake.bronze(self.dataset)
-        table.create()
-        catch_up(stream, table, partial(handle, table))
-
-    def _lines(self, table: Table, batch: DataFrame, progress: Progress) -> None:
-        lines = delimited.split_lines(batch)
-        verdicts = self._record(delimited.judge_files(lines, self.dataset, self.headers), progress)
-        accepted = verdicts.filter("size(broken_rules) = 0").select("source_file", "header_position", "added_columns")
-        added = self._added_columns(accepted) if self.headers is Headers.ADDITIVE else []
-        rows = delimited.data_rows(lines, accepted if added else F.broadcast(accepted), self.dataset, added)
-        table.append(rows, progress, hold=True)
-
-    def _snapshots(self, table: Table, batch: DataFrame, progress: Progress) -> None:
-        parsed = snapshots.parse_snapshots(batch).persist()
-        try:
-            self._record(snapshots.judge_snapshots(parsed), progress)
-            table.append(passing(parsed, POPULATION.rules), progress, hold=True)
-        finally:
-            parsed.unpersist()
-
-    def _record(self, verdicts: DataFrame, progress: Progress) -> DataFrame:
-        log = _log(self.lake, self.dataset)
-        draft = log.draft(verdicts.withColumn("dataset", F.lit(self.dataset.name)))
-        if self.strict:
-            self._stop_if_rejected(draft.read())
-        return log.append(draft, progress)
-
-    def _stop_if_rejected(self, verdicts: DataFrame) -> None:
-        first = F.min(F.struct("source_file", "broken_rules", "expected", "actual"))
-        count, file = verdicts.filter("size(broken_rules) > 0").agg(F.count("*"), first).first()
-        if count:
-            detail = f"{file.source_file} is the first of {count} rejected files."
-            if HEADER_RULE in file.broken_rules or "expected_columns" in file.broken_rules:
-                detail += f" Expected columns: {file.expected}. Actual columns: {file.actual}."
-            raise RuleViolation(f"bronze {self.dataset.name}", file.broken_rules, detail)
+            catch_up(delimited.read_text(reader, self.lake.landed_files, self.dataset), self.table, self._lines)
+
+    def _lines(self, batch: DataFrame, progress: Progress) -> None:
+        with cached(delimited.to_lines(batch)) as lines:
+            files = union_all([lines, self._empty_files()])
+            verdicts = self._draft_verdicts(delimited.judge_files(files, self.dataset, self.headers))
+            accepted = verdicts.rows.filter("size(broken_rules) = 0")
+            added = self._added_columns(accepted) if self.headers is Headers.ADDITIVE else []
+            self._store(delimited.data_rows(lines, accepted, self.dataset, added), verdicts, progress)
+
+    def _documents(self, batch: DataFrame, progress: Progress) -> None:
+        with cached(snapshots.parse_snapshots(batch)) as parsed:
+            verdicts = self._draft_verdicts(snapshots.judge_snapshots(parsed))
+            self._store(passing(parsed, POPULATION.rules), verdicts, progress)
+
+    def _empty_files(self) -> DataFrame:
+        """Spark reads no row from a file of zero bytes, so those yet to be judged are found by their receipts."""
+        empty = self.lake.landing_log.read().filter("landed_bytes = 0")
+        names = empty.selectExpr("substring_index(landed_path, '/', -1) AS source_file")
+        return names.join(self.log.read(), "source_file", "left_anti") if self.log.exists() else names
+
+    def _draft_verdicts(self, verdicts: DataFrame) -> Draft:
+        return self.log.draft(verdicts.withColumn("dataset", F.lit(self.dataset.name)))
+
+    def _store(self, rows: DataFrame, verdicts: Draft, progress: Progress) -> None:
+        rejected = verdicts.rows.filter("size(broken_rules) > 0")
+        report = partial(report_violations, f"bronze {self.dataset.name}", rejected, self.strict, _FILE_AND_COLUMNS)
+        _, written = run_together(self.lake.spark, [report, partial(self.table.draft, rows)])
+        self.log.append(verdicts, progress)
+        self.table.append(written, progress, hold=True)
 
     def _added_columns(self, accepted: DataFrame) -> list[str]:
         counts = accepted.select(F.explode("added_columns").alias("name")).groupBy("name").count()

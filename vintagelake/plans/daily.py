@@ -1,20 +1,27 @@
 """The daily job: from the two sources to the published gold tables."""
 
-from __future__ import annotations
-
-import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vintagelake.plans import access, bronze, refresh, responses, sync
 from vintagelake.session import run_together
+from vintagelake.sources import web
 from vintagelake.sources.delimited import Headers
 from vintagelake.sources.listings import listed_files
 from vintagelake.storage.lake import Lake
 
-logger = logging.getLogger(__name__)
+
+@dataclass(frozen=True)
+class Sources:
+    """What the two sources say: directory ``pages``, a way to ``fetch`` files, and population ``answers``."""
+
+    pages: DataFrame
+    fetch: sync.Fetch
+    answers: DataFrame
 
 
 @dataclass(frozen=True)
@@ -30,45 +37,52 @@ class DailyReport:
         """Every landed file that bronze has refused, in this run or before."""
         return bronze.rejected_files(self.lake)
 
-    def log(self) -> None:
-        """Warn about each kind of problem that occurred."""
-        problems = {
-            "downloads failed": self.failed_downloads,
-            "population responses were rejected": self.rejected_responses,
-            "landed files are rejected by bronze": self.rejected_files,
-        }
-        for problem, count in zip(problems, run_together(self.lake.spark, (rows.count for rows in problems.values()))):
-            if count:
-                logger.warning("%d %s; see the audit tables in %s", count, problem, self.lake.root.path)
-
 
 def run_daily(
     lake: Lake,
-    pages: DataFrame,
-    fetch: sync.Fetch,
-    answers: DataFrame,
+    sources: Sources,
     *,
     headers: Headers = Headers.EXACT,
     strict: bool = False,
+    readers: str | None = None,
 ) -> DailyReport:
-    """Sync files and populations side by side, refresh all layers and renew the readers' access.
+    """Sync files and populations side by side, refresh all layers and let the group ``readers`` read gold.
 
-    ``pages`` are the fetched directory listings and ``answers`` the population service's responses.
-    In strict mode a failed download, a rejected response or a broken rule stops the run before
-    silver or gold change. Every step records its progress, so after any stop, just run it again.
+    Failed downloads, rejected responses and rejected files are warned about and returned. In strict
+    mode any of them stops the run before silver or gold change. Every step records its progress, so
+    after any stop, just run it again.
     """
+
+    def sync_files() -> DataFrame:
+        return sync.sync_files(lake, listed_files(sources.pages), sources.fetch, strict=strict).failed
+
+    def sync_populations() -> DataFrame:
+        return responses.report_rejected(responses.land_responses(lake, sources.answers), strict)
+
     lake.set_up()
-    synced, landed = run_together(
-        lake.spark,
-        [
-            lambda: sync.sync_files(lake, listed_files(pages), fetch, strict=strict),
-            partial(responses.land_responses, lake, answers),
-        ],
-    )
-    report = DailyReport(lake, synced.failed, landed.filter("outcome NOT IN ('landed', 'overwritten')"))
-    if strict and (rejected := report.rejected_responses.first()):
-        raise sync.SyncFailed(f"population response {rejected.response_id} was rejected: {rejected.outcome}")
+    report = DailyReport(lake, *run_together(lake.spark, [sync_files, sync_populations]))
     refresh.refresh(lake, headers=headers, strict=strict)
-    access.apply_grants(lake)
-    report.log()
+    if readers:
+        access.grant_read(lake, readers)
     return report
+
+
+def ask_servers(
+    lake: Lake, client: web.WebClient, directories: Sequence[str], populations: Sequence[str], *, strict: bool = False
+) -> Sources:
+    """Fetch the directory pages and the population answers now; files are fetched when the sync wants them.
+
+    A directory that doesn't answer would look like one without news, so it is reported here.
+    """
+
+    def ask(urls: Sequence[str], id_column: str) -> DataFrame:
+        wanted = lake.spark.range(1).select(F.explode(F.lit(list(urls)).cast("array<string>")).alias("url"))
+        return web.fetch(wanted, client, id_column)
+
+    pages, answers = run_together(
+        lake.spark, [partial(ask, directories, "listing_id"), partial(ask, populations, "response_id")]
+    )
+    silent = pages.filter("NOT http_status <=> 200")
+    sync.report_failures("directories that did not answer", silent.select("url"), strict)
+    fetch = partial(web.fetch, client=client, id_column="download_id")
+    return Sources(pages.withColumnRenamed("body", "html"), fetch, answers)

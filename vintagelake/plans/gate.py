@@ -1,23 +1,24 @@
 """Two ways to keep bad rows out of a table: block whole files, or quarantine single rows."""
 
-from __future__ import annotations
-
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vintagelake.operators.rules import Rules, failing, judge_groups, passing
+from vintagelake.operators.rules import Rules, failing, judge_groups, passing, report_violations
 from vintagelake.session import run_together
 from vintagelake.storage.table import Table
 
 
 def publish_clean_files(delivered: DataFrame, rules: Rules, target: Table, log: Table) -> DataFrame:
-    """Append to ``target`` only the files in which every row keeps every rule.
+    """Append to ``target`` only the files in which every row keeps every rule, and warn about the others.
 
     Returns the verdict on each file, which is also appended to ``log``.
     """
-    verdicts = log.append(judge_groups(delivered, rules, "source_file"))
-    target.append(delivered.join(verdicts.filter("bad_rows > 0"), "source_file", "left_anti").select(delivered.columns))
+    verdicts = log.append(judge_groups(delivered, rules, "source_file")).rows
+    blocked = verdicts.filter("bad_rows > 0")
+    clean = delivered.join(blocked, "source_file", "left_anti").select(delivered["*"])
+    report = partial(report_violations, target.folder.name, blocked)
+    run_together(delivered.sparkSession, [partial(target.append, clean), report])
     return verdicts
 
 
@@ -28,6 +29,6 @@ def publish_clean_rows(delivered: DataFrame, rules: Rules, target: Table, quaran
     """
     writes = [partial(target.draft, passing(delivered, rules)), partial(quarantine.draft, failing(delivered, rules))]
     good, bad = run_together(delivered.sparkSession, writes)
-    quarantined = quarantine.append(bad)
+    quarantine.append(bad)
     target.append(good)
-    return quarantined
+    return bad.rows

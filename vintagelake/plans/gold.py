@@ -1,16 +1,13 @@
-"""Gold: the three published answers, as DataFrame code and as SQL statements."""
-
-from __future__ import annotations
+"""Gold: the three published answers, built from silver."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from importlib import resources
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.datasets import ALL_DATA, LABEL_COLUMNS, LOOKUPS, POPULATION, Dataset
-from vintagelake.functions.codes import ID_LAYOUT
+from vintagelake.datasets import ALL_DATA, BY_NAME, LABEL_COLUMNS, POPULATION, Dataset
+from vintagelake.functions.codes import ID_LAYOUT, PERIODS, QUARTERS
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.latest import keep_greatest
 from vintagelake.plans import lookups, observations
@@ -25,6 +22,7 @@ SERIES_ID = "PRS30006032"
 PERIOD = "Q01"
 PROGRAM_COLUMNS = {"survey_code": "PR", "survey_abbreviation": "Major Sector Productivity and Costs Index"}
 
+ID_LOOKUPS = tuple(BY_NAME[kind] for kind in ID_LAYOUT)
 CODE_COLUMNS = tuple(part.column for part in ID_LAYOUT.values())
 TEXT_COLUMNS = tuple(LABEL_COLUMNS[kind] for kind in ID_LAYOUT)
 
@@ -47,10 +45,10 @@ def best_years(current: DataFrame, *, with_annual_average: bool = False) -> Data
 
     ``with_annual_average`` adds the fifth period as well. That inflates totals and is for exploration.
     """
-    if with_annual_average:
-        total = observations.sum_of(*observations.QUARTER_COLUMNS, "annual_average")
-        return best_of(observations.by_year(current).selectExpr("series_id", "year", f"{total} AS total"))
-    return best_of(observations.by_year(observations.quarterly(current)).select("series_id", "year", "total"))
+    periods = PERIODS if with_annual_average else QUARTERS
+    total = observations.sum_of(*(observations.PERIOD_COLUMNS[period] for period in periods))
+    years = observations.by_period(current, "value", periods=periods)
+    return best_of(years.selectExpr("series_id", "year", f"{total} AS total"))
 
 
 def labelled(best: DataFrame, current_lookups: DataFrame) -> DataFrame:
@@ -71,8 +69,8 @@ def series_population(
     years allow 10,000, are broadcast into an inner join, and the years without a match are added.
     """
     values = current.filter((F.col("series_id") == series_id) & (F.col("period") == period))
-    values = values.select(*observations.KEY, "value")
-    figures = populations.filter("year BETWEEN 0 AND 9999").select("year", "population")
+    values = values.filter(observations.POSSIBLE_YEAR).select(*observations.KEY, "value")
+    figures = populations.filter(observations.POSSIBLE_YEAR).select("year", "population")
     matched = figures.join(F.broadcast(values), "year")
     unmatched = values.join(F.broadcast(figures.select("year").distinct()), "year", "left_anti")
     return union_all([matched, unmatched]).select(*observations.KEY, "population", "value")
@@ -90,11 +88,6 @@ class Answer:
     def table(self, lake: Lake) -> Table:
         return lake.table("gold", self.name, self.description)
 
-    @property
-    def statement(self) -> str:
-        """The same table as Spark SQL over the views ``silver_<name>``."""
-        return (resources.files(__package__) / "gold_statements" / f"{self.name}.sql").read_text()
-
 
 POPULATION_STATS = Answer(
     "population_stats",
@@ -105,8 +98,8 @@ POPULATION_STATS = Answer(
 BEST_YEAR = Answer(
     "best_year",
     "The year with the highest sum of quarters for every series, with readable labels",
-    (ALL_DATA, *LOOKUPS),
-    lambda silver: labelled(best_years(silver[ALL_DATA]), lookups.combine({kind: silver[kind] for kind in LOOKUPS})),
+    (ALL_DATA, *ID_LOOKUPS),
+    lambda silver: labelled(best_years(silver[ALL_DATA]), lookups.combine({kind: silver[kind] for kind in ID_LOOKUPS})),
 )
 SERIES_POPULATION = Answer(
     "series_population",
@@ -115,3 +108,4 @@ SERIES_POPULATION = Answer(
     lambda silver: series_population(silver[ALL_DATA], silver[POPULATION]),
 )
 ANSWERS = (POPULATION_STATS, BEST_YEAR, SERIES_POPULATION)
+INPUTS = (ALL_DATA, *ID_LOOKUPS, POPULATION)

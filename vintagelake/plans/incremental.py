@@ -1,17 +1,19 @@
 """Keep silver and gold current by merging in what is new, instead of recomputing them."""
 
-from __future__ import annotations
-
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.plans import gold, observations
+from vintagelake.storage.keyed import KeyedTable
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
-from vintagelake.storage.table import KeyedTable
+
+_BETTER_RELEASE = """if(
+    struct(offered.stamp, offered.value) > struct(stored.stamp, stored.value),
+    struct(offered.value, offered.stamp, stored.inserted_batch, offered.written_batch),
+    stored)"""
 
 
 def merged_observations(lake: Lake) -> KeyedTable:
@@ -22,6 +24,7 @@ def merged_observations(lake: Lake) -> KeyedTable:
         "series_id string, year int, period string, value double, stamp timestamp, "
         "inserted_batch int, written_batch int",
         "Current observations, with the batches that first and last wrote each",
+        bucket_by=["series_id"],
     )
 
 
@@ -43,33 +46,24 @@ def merge_batch(table: KeyedTable, delivered: DataFrame, batch: int) -> None:
     """
     offered = observations.newest(with_stamp(observations.releases(delivered)))
     changes = offered.withColumns({"inserted_batch": F.lit(batch), "written_batch": F.lit(batch)})
-    table.merge(changes, _keep_better, {"batch": batch})
+    table.merge(changes, _BETTER_RELEASE, {"batch": batch})
+
+
+def store_best_years(table: KeyedTable, delivered: DataFrame) -> None:
+    """Upsert the best year of every series in ``delivered``, which must hold their whole history."""
+    _upsert_best_years(table, observations.releases(delivered))
 
 
 def refresh_best_years(table: KeyedTable, delivered: DataFrame, arrived: DataFrame) -> DataFrame:
     """Recompute and upsert the best year of the series that ``arrived`` names; return those series.
 
     ``delivered`` holds all rows, old and new: a revision can lower the best year, so a touched
-    series needs its whole history, while the others are dropped before the first shuffle.
+    series needs its whole history, while the others are dropped before they are deduplicated.
     """
     touched = materialize(observations.releases(arrived).select("series_id").distinct())
-    history = delivered.withColumn("series_id", F.trim("series_id")).join(touched, "series_id", "left_semi")
-    store_best_years(table, history)
+    _upsert_best_years(table, observations.releases(delivered).join(touched, "series_id", "left_semi"))
     return touched
 
 
-def store_best_years(table: KeyedTable, delivered: DataFrame) -> None:
-    """Upsert the best year of every series in ``delivered``, which must hold their whole history."""
-    table.merge(gold.best_years(observations.current(observations.quarterly(observations.releases(delivered)))))
-
-
-def _keep_better(stored: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    old = stored.selectExpr(*key, "struct(stamp, value) AS old", "inserted_batch", "written_batch")
-    new = changes.selectExpr(*key, "struct(stamp, value) AS new", "written_batch AS batch")
-    return old.join(new, list(key), "full").selectExpr(
-        *key,
-        "greatest(old, new).value AS value",
-        "greatest(old, new).stamp AS stamp",
-        "coalesce(inserted_batch, batch) AS inserted_batch",
-        "if(old IS NULL OR new > old, batch, written_batch) AS written_batch",
-    )
+def _upsert_best_years(table: KeyedTable, released: DataFrame) -> None:
+    table.merge(gold.best_years(observations.current(released, periods=QUARTERS)))

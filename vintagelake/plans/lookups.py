@@ -4,12 +4,9 @@ They exist in two shapes: seven tables with their own column names, as stored in
 and one combined table with ``kind``, ``code``, ``label``, ``abbr`` and the outline columns.
 """
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vintagelake.datasets import (
     CODE_PATTERNS,
@@ -21,7 +18,7 @@ from vintagelake.datasets import (
     Dataset,
 )
 from vintagelake.functions.codes import ID_LAYOUT, decoded
-from vintagelake.functions.text import matches
+from vintagelake.functions.text import literals, matches
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.latest import newest_cleaned
 from vintagelake.operators.rules import passing
@@ -30,7 +27,7 @@ COMBINED_COLUMNS = ("kind", "code", "label", "abbr", *OUTLINE_COLUMNS)
 
 COMBINED_RULES = {
     **NO_RESCUED_DATA,
-    "known_kind": f"kind IN {tuple(CODE_PATTERNS)}",
+    "known_kind": f"kind IN ({literals(CODE_PATTERNS)})",
     **{
         f"{kind}_code_format": f"kind != '{kind}' OR {matches('code', pattern)}"
         for kind, pattern in CODE_PATTERNS.items()
@@ -40,39 +37,42 @@ COMBINED_RULES = {
 
 def current(delivered: DataFrame) -> DataFrame:
     """One cleaned row per kind and code of a combined table, from the newest valid version."""
-    return newest_cleaned(passing(delivered, COMBINED_RULES), COMBINED_COLUMNS, ["kind", "code"], OUTLINE_CONVERSIONS)
+    cleaned = {column: OUTLINE_CONVERSIONS.get(column, f"trim({column})") for column in COMBINED_COLUMNS}
+    return newest_cleaned(passing(delivered, COMBINED_RULES), cleaned, ["kind", "code"])
 
 
 def split(combined: DataFrame, *carried: str) -> dict[Dataset, DataFrame]:
     """The seven tables that a combined table holds, each with its own column names."""
-    return {
-        lookup: combined.filter(F.col("kind") == lookup.name)
-        .withColumnsRenamed(_own_names(lookup))
-        .select(*lookup.columns, *carried)
-        for lookup in LOOKUPS
-    }
+
+    def own_table(lookup: Dataset) -> DataFrame:
+        shared = _shared_names(lookup)
+        columns = (f"{shared.get(column, column)} AS {column}" for column in lookup.columns)
+        return combined.filter(f"kind = '{lookup.name}'").selectExpr(*columns, *carried)
+
+    return {lookup: own_table(lookup) for lookup in LOOKUPS}
 
 
 def combine(tables: Mapping[Dataset, DataFrame], *carried: str) -> DataFrame:
     """The inverse of :func:`split`; columns that a kind lacks are null."""
-    parts = (
-        rows.withColumnsRenamed({own: shared for shared, own in _own_names(lookup).items()}).withColumn(
-            "kind", F.lit(lookup.name)
-        )
-        for lookup, rows in tables.items()
-    )
-    return union_all(parts).select(*COMBINED_COLUMNS, *carried)
+
+    def shared_form(lookup: Dataset, rows: DataFrame) -> DataFrame:
+        own = {_shared_names(lookup).get(column, column): column for column in lookup.columns}
+        values = {**own, "kind": f"'{lookup.name}'"}
+        return rows.selectExpr(*(f"{values.get(column, 'NULL')} AS {column}" for column in COMBINED_COLUMNS), *carried)
+
+    return union_all(shared_form(lookup, rows) for lookup, rows in tables.items())
 
 
 def with_label(rows: DataFrame, lookups: DataFrame, kind: str, code_column: str) -> DataFrame:
     """Add the label of ``code_column`` from the current combined ``lookups``; null if there is none.
 
-    The number of codes is bounded but the length of labels is not, so there is no broadcast hint:
-    Spark broadcasts a lookup when its size is under the session's threshold and otherwise shuffles,
-    splitting skewed codes.
+    Every kind is joined to the same relation, which Spark therefore computes once. The number of codes
+    is bounded but the length of labels is not, so there is no broadcast hint: Spark broadcasts it when
+    its size is under the session's threshold and otherwise shuffles, splitting skewed codes.
     """
-    labels = lookups.filter(f"kind = '{kind}'").selectExpr(f"code AS {code_column}", f"label AS {LABEL_COLUMNS[kind]}")
-    return rows.join(labels, code_column, "left")
+    labels = lookups.selectExpr("concat_ws(' ', kind, code) AS _code", f"label AS {LABEL_COLUMNS[kind]}")
+    coded = rows.selectExpr("*", f"concat('{kind} ', {code_column}) AS _code")
+    return coded.join(labels, "_code", "left").drop("_code")
 
 
 def with_series_labels(rows: DataFrame, lookups: DataFrame, *kinds: str) -> DataFrame:
@@ -83,5 +83,5 @@ def with_series_labels(rows: DataFrame, lookups: DataFrame, *kinds: str) -> Data
     return labelled
 
 
-def _own_names(lookup: Dataset) -> dict[str, str]:
-    return {"code": f"{lookup.name}_code", "label": LABEL_COLUMNS[lookup.name], "abbr": f"{lookup.name}_abbr"}
+def _shared_names(lookup: Dataset) -> dict[str, str]:
+    return {f"{lookup.name}_code": "code", LABEL_COLUMNS[lookup.name]: "label", f"{lookup.name}_abbr": "abbr"}

@@ -1,70 +1,90 @@
 """From delivered observation rows to one current value per series, year and period."""
 
-from __future__ import annotations
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import ALL_DATA
-from vintagelake.functions.codes import ANNUAL_AVERAGE, QUARTERS, packed_key, unpacked_key
+from vintagelake.functions.codes import ANNUAL_AVERAGE, PERIODS, QUARTERS
+from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import with_stamp
-from vintagelake.operators.latest import keep_greatest
-from vintagelake.operators.rules import passing
+from vintagelake.functions.text import literals
+from vintagelake.operators.rules import keeps
 
-KEY = ("series_id", "year", "period")
-
-# The full-history and the recent-years files have the same columns and rules.
+# The full-history and the recent-years files have the same columns, key and rules.
+KEY = ALL_DATA.key
 RULES = ALL_DATA.rules
 
+# Years have four digits. That limits a series to 10,000 years and 50,000 current observations.
+POSSIBLE_YEAR = "year BETWEEN 0 AND 9999"
+
 # Sums and differences are rounded to this many decimals, so that binary noise never decides a tie.
 DECIMALS = 6
 
-QUARTER_COLUMNS = tuple(quarter.lower() for quarter in QUARTERS)
+# What each period's column is called where a year is one row.
+PERIOD_COLUMNS = {**{quarter: quarter.lower() for quarter in QUARTERS}, ANNUAL_AVERAGE: "annual_average"}
+QUARTER_COLUMNS = tuple(PERIOD_COLUMNS[quarter] for quarter in QUARTERS)
 
 
 def typed(bronze: DataFrame) -> DataFrame:
     """Trim and convert rows that are known to keep the rules; other columns pass through."""
-    return bronze.withColumns(
-        {
-            "series_id": F.trim("series_id"),
-            "year": F.expr("try_cast(year AS INT)"),
-            "period": F.trim("period"),
-            "value": F.expr("try_cast(value AS DOUBLE)"),
-            "footnote_codes": F.trim("footnote_codes"),
-        }
-    )
+    return bronze.withColumns({column: F.expr(value) for column, value in ALL_DATA.cleaned.items()})
 
 
 def releases(delivered: DataFrame) -> DataFrame:
-    """Every valid row of every version, typed. Filters on the result still reach the scan."""
-    return typed(passing(delivered, RULES))
+    """Every valid row of every version, typed.
+
+    The rules are the costly part of the scan. They are kept apart from later filters, which Spark
+    therefore applies first.
+    """
+    return typed(delivered.withColumn("_valid", computed_once(keeps(RULES))).filter("_valid").drop("_valid"))
+
 
+def newest(stamped: DataFrame, *carried: str, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """Per key the ``stamp``, ``value`` and ``carried`` columns that are greatest, in that order.
 
-def newest(stamped: DataFrame, *carried: str) -> DataFrame:
-    """Per key the ``stamp``, ``value`` and ``carried`` columns that are greatest, in that order."""
-    packed = stamped.select(packed_key().alias("key"), "stamp", "value", *carried)
-    return keep_greatest(packed, ["key"], ["stamp", "value"]).select(unpacked_key("key"), "value", *carried, "stamp")
+    A year's periods share one row in the shuffle. That makes it several times smaller and leaves the
+    result partitioned by series and year, so that yearly sums need no second shuffle. It is an
+    aggregate, so a task sends one row per year however often a series was republished.
+    """
+    years = by_period(stamped, f"struct({', '.join(('stamp', 'value', *carried))})", periods=periods)
+    return stacked(years, "release").selectExpr(*KEY, *(f"release.{name}" for name in ("value", *carried, "stamp")))
 
 
-def current(released: DataFrame, *carried: str) -> DataFrame:
-    """The current value of each key: from the newest version that has it, the greatest on ties.
+def current(released: DataFrame, *carried: str, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """The current value of each key in ``periods``: from the newest version that has it, the greatest on ties.
 
     A key that newer versions dropped survives, and a version without a usable stamp is the oldest.
-    To work on part of the keys, filter ``released`` rather than the result.
+    Filters on the result's ``series_id`` and ``year`` reach the scan.
     """
-    return newest(with_stamp(released), *carried).drop("stamp")
+    return newest(with_stamp(released), *carried, periods=periods).drop("stamp")
 
 
 def quarterly(rows: DataFrame) -> DataFrame:
     """Leave out the annual averages, which the publisher lists as a fifth period."""
-    return rows.filter(F.col("period") != ANNUAL_AVERAGE)
+    return rows.filter(f"period != '{ANNUAL_AVERAGE}'")
+
+
+def by_period(rows: DataFrame, value: str, *group: str, periods: Sequence[str] = PERIODS) -> DataFrame:
+    """One row per series, year and ``group``, with each period's greatest ``value`` (SQL) in its own column."""
+    chosen = rows if periods == PERIODS else rows.filter(f"period IN ({literals(periods)})")
+    greatest = (f"max({value}) FILTER (WHERE period = '{period}') AS {PERIOD_COLUMNS[period]}" for period in periods)
+    return chosen.groupBy("series_id", "year", *group).agg(*map(F.expr, greatest))
+
+
+def stacked(years: DataFrame, name: str) -> DataFrame:
+    """Undo :func:`by_period`: a row per non-null period column. Unlike ``unpivot`` it keeps the partitioning."""
+    present = {period: column for period, column in PERIOD_COLUMNS.items() if column in years.columns}
+    pairs = ", ".join(f"'{period}', {column}" for period, column in present.items())
+    others = (column for column in years.columns if column not in present.values())
+    rows = years.selectExpr(*others, f"stack({len(present)}, {pairs}) AS (period, {name})")
+    return rows.filter(f"{name} IS NOT NULL")
 
 
 def by_year(observations: DataFrame) -> DataFrame:
     """One row per series and year: ``q01`` to ``q04``, ``annual_average``, ``quarter_count`` and ``total``."""
-    columns = {**dict(zip(QUARTERS, QUARTER_COLUMNS)), ANNUAL_AVERAGE: "annual_average"}
-    periods = (F.expr(f"max(if(period = '{period}', value, NULL)) AS {name}") for period, name in columns.items())
-    return with_total(observations.groupBy("series_id", "year").agg(*periods))
+    return with_total(by_period(observations, "value"))
 
 
 def with_total(years: DataFrame) -> DataFrame:

@@ -27,16 +27,15 @@ def records(snapshots: DataFrame, *carried: str) -> DataFrame:
     return parsed.selectExpr("source_file", "index + 1 AS record_no", "typed.*", *carried)
 
 
-def newest(snapshots: DataFrame) -> DataFrame:
-    """The winning valid record of each nation and year, with its snapshot's ``stamp``."""
+def valid_records(snapshots: DataFrame) -> DataFrame:
+    """The records that keep their rules, of the snapshots that keep theirs, each with its snapshot's ``stamp``."""
     stamped = with_stamp(passing(snapshots, POPULATION.rules), without_json_suffix())
-    valid = passing(records(stamped, "stamp"), RECORD_RULES)
-    return winners(valid.select(*POPULATION.key, "nation", "population", "stamp"))
+    return passing(records(stamped, "stamp"), RECORD_RULES).selectExpr(*POPULATION.key, "nation", "population", "stamp")
 
 
-def winners(candidates: DataFrame) -> DataFrame:
-    """The newest snapshot wins, then the greatest population, then the greatest name."""
-    return keep_greatest(candidates, POPULATION.key, ["stamp", "population", "nation"])
+def newest(snapshots: DataFrame) -> DataFrame:
+    """Each nation's and year's valid record with the newest ``stamp``, then the greatest population and name."""
+    return keep_greatest(valid_records(snapshots), POPULATION.key, ["stamp", "population", "nation"])
 
 
 def current(snapshots: DataFrame) -> DataFrame:

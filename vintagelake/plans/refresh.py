@@ -1,20 +1,17 @@
 """Bring bronze, silver and gold up to date, in dependency order."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
-from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import passing
 from vintagelake.plans import bronze, gold, populations, silver
 from vintagelake.session import run_together
 from vintagelake.sources.delimited import Headers
 from vintagelake.storage.lake import Lake
-from vintagelake.storage.table import Draft, Progress, Table
+from vintagelake.storage.table import Draft, Progress
 
 
 def refresh(
@@ -28,7 +25,8 @@ def refresh(
     """Load the newly landed files and rebuild what depends on them.
 
     ``full`` first discards bronze and its progress, so that all kept versions are read again, as is
-    needed after bronze's schema or rules have changed. Raw files are never touched.
+    needed after bronze's schema or rules have changed. Raw files are never touched. Rows that came
+    from :func:`import_history` have no raw files and must be imported again afterwards.
     """
     if full:
         bronze.start_over(lake, datasets)
@@ -49,11 +47,13 @@ def rebuild(lake: Lake, datasets: Sequence[Dataset] = DATASETS, *, strict: bool
         table, progress = lake.silver(dataset), {dataset.name: versions[dataset]}
         if table.pointer().includes(progress):
             return table.read()
-        draft = silver.draft(lake, dataset, silver.from_bronze(dataset, lake.bronze(dataset).read()))
-        pending.append((draft, progress))
+        loaded = lake.bronze(dataset).read()
+        writes = [partial(silver.draft, lake, dataset, silver.from_bronze(dataset, loaded))]
         if dataset is POPULATION:
-            silver.set_aside(lake, dataset.name, populations.rejected(lake.bronze(dataset).read()), strict)
-        return draft.read()
+            writes.append(partial(silver.set_aside, lake, dataset.name, populations.rejected(loaded), strict))
+        draft, *_ = run_together(lake.spark, writes)
+        pending.append((draft, progress))
+        return draft.rows
 
     def build_gold(answer: gold.Answer, tables: Mapping[Dataset, DataFrame]) -> None:
         table, progress = answer.table(lake), {dataset.name: versions[dataset] for dataset in answer.inputs}
@@ -73,21 +73,3 @@ def import_history(lake: Lake, delivered: Mapping[Dataset, DataFrame]) -> None:
         lake.bronze(dataset).append(passing(rows, dataset.rules).select(*dataset.bronze_columns), {"history": 0})
 
     run_together(lake.spark, (partial(add, dataset, rows) for dataset, rows in delivered.items()))
-
-
-def count_rows(lake: Lake, layers: Sequence[str] = ("bronze", "silver", "gold")) -> DataFrame:
-    """One row per stored table: ``layer``, ``table_name``, ``description`` and ``row_count``."""
-
-    def tally(number: int, table: Table) -> tuple[DataFrame, str]:
-        return table.read().selectExpr(f"{number} AS number"), table.pointer().description
-
-    stored = [(layer, name, table) for layer in layers for name, table in lake.tables(layer).items()]
-    tallies = run_together(lake.spark, (partial(tally, number, table) for number, (*_, table) in enumerate(stored)))
-    names = lake.spark.createDataFrame(
-        [(number, layer, name, tallies[number][1]) for number, (layer, name, _) in enumerate(stored)],
-        "number int, layer string, table_name string, description string",
-    )
-    counts = union_all([names.select("number").limit(0), *(rows for rows, _ in tallies)]).groupBy("number").count()
-    return names.join(counts, "number", "left").selectExpr(
-        "layer", "table_name", "description", "coalesce(count, 0) AS row_count"
-    )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from vintagelake.functions.documents import is_json
 from vintagelake.functions.stamps import stamped
 from vintagelake.operators.timeline import Timeline
+from vintagelake.plans.sync import report_failures
 from vintagelake.sources.landing import write_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
@@ -30,7 +31,15 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         "landed_bytes AS size_bytes",
         "error",
     )
-    return lake.audit("response_landings").append(outcomes)
+    return lake.audit("response_landings").append(outcomes).rows
+
+
+def report_rejected(outcomes: DataFrame, strict: bool = False) -> DataFrame:
+    """The outcomes of :func:`land_responses` that are failures, after warning about them or, if strict, raising."""
+    rejected = outcomes.filter("outcome NOT IN ('landed', 'overwritten')")
+    names = rejected.selectExpr("format_string('%d (%s)', response_id, outcome) AS name")
+    report_failures("population responses that were rejected", names, strict)
+    return rejected
 
 
 def land_changed_responses(lake: Lake, responses: DataFrame) -> DataFrame:
@@ -52,30 +61,26 @@ def land_changed_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     digests = materialize(accepted.join(known, "response_id", "left_anti").unionByName(copies))
 
     requests = Timeline.by_time(["url"], "fetched_at", "response_id")
-    compared = materialize(
-        requests.with_previous(digests, "sha256", "before").selectExpr(
-            "*", "NOT (fresh AND sha256 <=> before) AS written"
-        )
-    )
+    neighbours = requests.with_previous(digests, "sha256", "before")
+    compared = materialize(neighbours.selectExpr("*", "NOT (fresh AND sha256 <=> before) AS written"))
     traced = requests.with_earlier_max(compared, F.expr("if(written, struct(fetched_at, response_id), NULL)"), "copy")
 
     name = _file_name(F.expr("concat('population.', response_id)")).alias("landed_path")
     receipts = _write(lake, responses, compared.filter("fresh AND written").select("response_id", name))
     decisions = traced.filter("fresh").join(receipts.select("response_id", "error"), "response_id", "left")
-    return log.append(
-        decisions.selectExpr(
-            "response_id",
-            "url",
-            "fetched_at",
-            "sha256",
-            "if(error IS NULL, written, raise_error(error)) AS written",
-            "if(written, response_id, copy.response_id) AS copy_id",
-        )
+    checked = decisions.selectExpr(
+        "response_id",
+        "url",
+        "fetched_at",
+        "sha256",
+        "if(error IS NULL, written, raise_error(error)) AS written",
+        "if(written, response_id, copy.response_id) AS copy_id",
     )
+    return log.append(checked).rows
 
 
 def _rejection() -> Column:
-    return F.when(~F.col("http_status").eqNullSafe(200), "http_error").when(~is_json(F.col("body")), "not_json")
+    return F.when(F.expr("NOT http_status <=> 200"), "http_error").when(~is_json(F.col("body")), "not_json")
 
 
 def _file_name(prefix: Column) -> Column:
@@ -83,4 +88,6 @@ def _file_name(prefix: Column) -> Column:
 
 
 def _write(lake: Lake, responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    return write_files(responses.select("response_id", "body").join(chosen, "response_id"), lake.landed_populations)
+    # Bodies compress so well that their size on disk would tempt Spark to broadcast them.
+    bodies = responses.select("response_id", "body").hint("merge")
+    return write_files(bodies.join(chosen, "response_id"), lake.landed_populations)

@@ -1,14 +1,16 @@
 """Expire old file versions from bronze without changing any current observation."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.functions.codes import packed_key
-from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import with_stamp, without_stamp
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.timeline import Timeline
-from vintagelake.plans import observations
+from vintagelake.plans import versions
+from vintagelake.plans.observations import PERIOD_COLUMNS
+from vintagelake.session import run_together
 from vintagelake.storage.scratch import materialize
 from vintagelake.storage.table import Table
 
@@ -21,22 +23,13 @@ def decide(delivered: DataFrame, recent: int = RECENT_VERSIONS) -> DataFrame:
     Kept are versions without a stamp (keep_unstamped), each file's ``recent`` newest (keep_recent)
     and those that still hold the newest release of some observation (keep_needed). The rest expire.
     """
-    counted = delivered.groupBy("source_file").agg(F.count("*").alias("row_count"))
-    files = materialize(with_stamp(counted).withColumn("file_name", without_stamp()))
-    stamped = files.filter("stamp IS NOT NULL")
-    ranked = Timeline.by_time(["file_name"], "stamp").reversed().with_position(stamped, "age_rank")
-
-    newest_in_file = (
-        observations.releases(delivered)
-        .select("source_file", computed_once(packed_key()).alias("key"))
-        .join(stamped, "source_file")
-        .groupBy("key", "file_name")
-        .agg(F.max("stamp").alias("stamp"))
+    counted = with_stamp(delivered.groupBy("source_file").agg(F.count("*").alias("row_count")))
+    files, held = run_together(
+        delivered.sparkSession, [partial(materialize, counted), partial(versions.contents, delivered)]
     )
-    newest = newest_in_file.groupBy("key").agg(F.max("stamp").alias("stamp"))
-    suppliers = newest_in_file.join(newest, ["key", "stamp"]).selectExpr("file_name", "stamp", "true AS supplies")
-
-    judged = ranked.join(suppliers.distinct(), ["file_name", "stamp"], "left")
+    stamped = files.filter("stamp IS NOT NULL").withColumn("file_name", without_stamp())
+    ranked = Timeline.by_time(["file_name"], "stamp").reversed().with_position(stamped, "age_rank")
+    judged = ranked.join(_suppliers(held), "source_file", "left")
     return union_all([judged, files.filter("stamp IS NULL")]).selectExpr(
         "source_file",
         "row_count",
@@ -48,7 +41,18 @@ def decide(delivered: DataFrame, recent: int = RECENT_VERSIONS) -> DataFrame:
 
 def expire_versions(delivered: DataFrame, target: Table, log: Table, recent: int = RECENT_VERSIONS) -> DataFrame:
     """Replace ``target`` by the rows of the kept versions; append the decisions to ``log`` and return them."""
-    decisions = log.append(decide(delivered, recent))
+    decisions = log.append(decide(delivered, recent)).rows
     expired = decisions.filter("decision = 'expire'")
-    target.replace(delivered.join(expired, "source_file", "left_anti").select(delivered.columns))
+    target.replace(delivered.join(expired, "source_file", "left_anti").select(delivered["*"]))
     return decisions
+
+
+def _suppliers(held: DataFrame) -> DataFrame:
+    """The versions in which some observation has its newest stamp."""
+    columns = PERIOD_COLUMNS.values()
+    newest = held.groupBy("series_id", "year").agg(
+        *(F.expr(f"max(stamp) FILTER (WHERE {column} IS NOT NULL) AS newest_{column}") for column in columns)
+    )
+    supplies = " OR ".join(f"({column} IS NOT NULL AND stamp = newest_{column})" for column in columns)
+    supplying = held.join(newest, ["series_id", "year"]).filter(supplies)
+    return supplying.selectExpr("source_file", "true AS supplies").distinct()

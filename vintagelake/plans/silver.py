@@ -1,7 +1,5 @@
 """Silver: cleaned, typed tables with one row per key."""
 
-from __future__ import annotations
-
 from collections.abc import Mapping
 from functools import partial
 
@@ -9,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from vintagelake.datasets import POPULATION, Dataset
 from vintagelake.operators.latest import newest_cleaned
-from vintagelake.operators.rules import enforce, failing, not_null, passing, stop_on_violations
+from vintagelake.operators.rules import enforce, failing, not_null, passing, report_violations
 from vintagelake.plans import lookups, observations, populations
 from vintagelake.session import run_together
 from vintagelake.storage.lake import Lake
@@ -22,7 +20,7 @@ def from_bronze(dataset: Dataset, bronze: DataFrame) -> DataFrame:
         return populations.current(bronze)
     if dataset.key == observations.KEY:
         return observations.current(observations.typed(bronze), "footnote_codes")
-    return newest_cleaned(bronze, dataset.columns, dataset.key, dataset.conversions)
+    return newest_cleaned(bronze, dataset.cleaned, dataset.key)
 
 
 def from_delivered(dataset: Dataset, delivered: DataFrame) -> DataFrame:
@@ -40,7 +38,7 @@ def set_aside(lake: Lake, name: str, rejected: DataFrame, strict: bool) -> None:
     """Store rejected rows in the audit table ``<name>_quarantine``; in strict mode, raise if there are any."""
     stored = lake.audit(f"{name}_quarantine").replace(rejected)
     if strict:
-        stop_on_violations(f"silver {name}", stored)
+        report_violations(f"silver {name}", stored.rows, strict)
 
 
 def publish(lake: Lake, dataset: Dataset, delivered: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -63,4 +61,4 @@ def _publish(
 ) -> dict[Dataset, DataFrame]:
     writes = [partial(draft, lake, dataset, rows) for dataset, rows in tables.items()]
     *drafts, _ = run_together(lake.spark, [*writes, partial(set_aside, lake, name, rejected, strict)])
-    return {dataset: written.table.replace(written) for dataset, written in zip(tables, drafts)}
+    return {dataset: written.table.replace(written).rows for dataset, written in zip(tables, drafts)}

@@ -1,20 +1,20 @@
 """Raw: land the publisher's files as kept versions and track them in the state table."""
 
-from __future__ import annotations
-
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vintagelake.operators.latest import keep_greatest
-from vintagelake.operators.upsert import upsert, upsert_actions
+from vintagelake.operators.upsert import upsert
 from vintagelake.sources.downloads import SUCCEEDED, versioned_path
 from vintagelake.sources.landing import write_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 # Given the wanted files (file_name, last_modified, url), return the attempts to download them.
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -22,7 +22,7 @@ NAMES_IN_MESSAGE = 20
 
 
 class SyncFailed(Exception):
-    """Some files could not be landed. All others were, and the next run fetches only these."""
+    """Something could not be fetched or landed. The rest was, and the next run fetches only what is missing."""
 
 
 @dataclass(frozen=True)
@@ -35,13 +35,6 @@ class SyncRun:
     def failed(self) -> DataFrame:
         return self.outcomes.filter("outcome = 'failed'").select("file_name", "last_modified", "url", "error")
 
-    def failure(self) -> SyncFailed | None:
-        """An exception that names the failed files, or None if the run succeeded."""
-        names = [row.file_name for row in self.failed.orderBy("file_name").take(NAMES_IN_MESSAGE + 1)]
-        if len(names) > NAMES_IN_MESSAGE:
-            names[-1] = "and more, all listed in the audit table file_syncs"
-        return SyncFailed(f"files that could not be landed: {', '.join(names)}") if names else None
-
 
 def recorded(downloads: DataFrame) -> Fetch:
     """Answer every fetch from a table of download attempts."""
@@ -66,36 +59,47 @@ def classify(listed: DataFrame, state: DataFrame) -> DataFrame:
 def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = False) -> SyncRun:
     """Fetch and land the listed files that are new or updated, then record the successes in the state.
 
-    A failed file keeps its old state row, so the next run tries it again. Strict mode raises
-    :class:`SyncFailed`, but only after the successes are recorded.
+    A failed file keeps its old state row, so the next run tries it again. Failures are reported only
+    after the successes are recorded: as a warning or, in strict mode, by raising :class:`SyncFailed`.
     """
-    state = lake.ingest_state
-    changes = materialize(classify(listed, state.read()))
+    state = lake.ingest_state.read()
+    changes = materialize(classify(listed, state))
     wanted = changes.filter("status != 'unchanged'").select("file_name", "last_modified", "url")
     answers = fetch(wanted).filter(SUCCEEDED).select("file_name", "download_id", "body")
-    payloads = changes.join(keep_greatest(answers, ["file_name"], ["download_id"]), "file_name", "left")
+    payloads = changes.join(keep_greatest(answers, ["file_name"], ["download_id"]).hint("merge"), "file_name", "left")
     receipts = write_files(payloads.withColumn("landed_path", versioned_path()), lake.landed_files)
-    outcome = """CASE WHEN status = 'unchanged' THEN 'unchanged'
-                      WHEN landed_path IS NULL THEN 'failed' ELSE 'landed' END"""
-    reason = "coalesce(error, if(download_id IS NULL, 'no successful download', 'unusable file name'))"
-    outcomes = lake.audit("file_syncs").append(
-        receipts.withColumn("outcome", F.expr(outcome)).withColumns(
-            {"error": F.expr(f"if(outcome = 'failed', {reason}, NULL)"), "run_at": F.current_timestamp()}
-        )
+    outcomes = receipts.selectExpr(
+        "*",
+        """CASE WHEN status = 'unchanged' THEN 'unchanged'
+                WHEN landed_path IS NULL THEN 'failed' ELSE 'landed' END AS outcome""",
+    ).selectExpr(
+        "* EXCEPT (error)",
+        """CASE WHEN outcome != 'failed' THEN NULL WHEN download_id IS NULL THEN 'no successful download'
+                ELSE coalesce(error, 'unusable file name') END AS error""",
+        "current_timestamp() AS run_at",
     )
-    landed = outcomes.filter("outcome = 'landed'")
-    if not landed.isEmpty():
-        state.replace(upsert(state.read(), landed, ["file_name"]))
-    run = SyncRun(outcomes)
-    if strict and (failure := run.failure()):
-        raise failure
+    run = SyncRun(lake.landing_log.append(outcomes).rows)
+    landed = run.outcomes.filter("outcome = 'landed'")
+    lake.ingest_state.replace(upsert(state, landed, ["file_name"]).drop("merge_action"))
+    report_failures("files that could not be landed", run.failed.select("file_name"), strict)
     return run
 
 
+def report_failures(what: str, names: DataFrame, strict: bool) -> None:
+    """Warn about, or in strict mode raise, the failures whose ``names`` are in a one-column DataFrame."""
+    shown = [str(name) for (name,) in names.orderBy(*names.columns).take(NAMES_IN_MESSAGE + 1)]
+    if len(shown) > NAMES_IN_MESSAGE:
+        shown[-1] = "and more, all listed in the audit tables"
+    if shown and strict:
+        raise SyncFailed(f"{what}: {', '.join(shown)}")
+    if shown:
+        logger.warning("the sync failed in part; %s: %s", what, ", ".join(shown))
+
+
 def land_versions(lake: Lake, versions: DataFrame) -> DataFrame:
     """Keep the given file versions whatever the state says, as a backfill does, and return the receipts."""
     receipts = write_files(versions.withColumn("landed_path", versioned_path()), lake.landed_files)
-    return lake.audit("file_landings").append(receipts)
+    return lake.landing_log.append(receipts).rows
 
 
 def record_downloads(lake: Lake, downloads: DataFrame) -> DataFrame:
@@ -103,7 +107,7 @@ def record_downloads(lake: Lake, downloads: DataFrame) -> DataFrame:
     sized = downloads.filter(SUCCEEDED).selectExpr(
         "file_name", "last_modified", "download_id", "octet_length(body) AS size_bytes", "url"
     )
-    source = materialize(keep_greatest(sized, ["file_name"], ["last_modified", "download_id"]))
-    before = lake.ingest_state.read()
-    after = lake.ingest_state.replace(upsert(before, source, ["file_name"]))
-    return after.join(upsert_actions(before, source, ["file_name"]), "file_name")
+    latest = keep_greatest(sized, ["file_name"], ["last_modified", "download_id"])
+    merged = materialize(upsert(lake.ingest_state.read(), latest, ["file_name"]))
+    stored = lake.ingest_state.replace(merged.drop("merge_action")).rows
+    return stored.join(merged.selectExpr("file_name", "merge_action AS action"), "file_name")

@@ -1,6 +1,23 @@
 """Ready-made queries: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` holds the input tables described in :mod:`vintagelake.sources.inputs`. A query that lands
+``data_dir`` holds the input tables described in :mod:`vintagelake.sources.tables`. A query that lands
 files or stores tables does so in a new lake under ``spark.checkpoint.dir``. To work on a lasting lake,
-call the functions in ``plans`` and ``streaming`` that these queries are made of.
+call the functions in ``plans``, ``streaming`` and ``analytics`` that these queries are made of.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vintagelake.queries import bronze, gold, history, jobs, quality, reports, silver, streams, sync
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query, by name."""
+    return {
+        name: query
+        for module in (jobs, sync, bronze, silver, gold, quality, history, reports, streams)
+        for name, query in vars(module).items()
+        if inspect.isfunction(query) and query.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -1,6 +1,7 @@
-"""Queries that land downloaded files and load them into bronze."""
+"""Queries that land downloaded files and load them into bronze.
 
-from __future__ import annotations
+With ``strict`` a wrong header or a bad line raises ``RuleViolation`` instead of rejecting its file.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -9,15 +10,14 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelake.datasets import ALL_DATA, CURRENT_DATA, DELIMITED, LOOKUPS, POPULATION, SERIES, Dataset, dataset_of
+from vintagelake.datasets import ALL_DATA, CURRENT_DATA, DELIMITED, LOOKUPS, POPULATION, SERIES, Dataset
 from vintagelake.functions.text import quoted
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, lookups, responses, sync
-from vintagelake.queries.common import downloaded
+from vintagelake.queries.inputs import Inputs
 from vintagelake.sources import delimited
 from vintagelake.sources.delimited import Headers
-from vintagelake.sources.inputs import read_input
 from vintagelake.storage.lake import Lake
 
 logger = logging.getLogger(__name__)
@@ -27,85 +27,78 @@ RUN_TIMES = (datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 5, 1, tzi
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every version's header with its dataset's declared columns."""
-    return delimited.check_headers(read_input(spark, data_dir, "downloads"))
+    return delimited.check_headers(Inputs(spark, data_dir).table("downloads"))
 
 
 def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with the wrong number of fields, where they stand, and what did not fit."""
-    return delimited.misfit_lines(read_input(spark, data_dir, "downloads"))
+    return delimited.misfit_lines(Inputs(spark, data_dir).table("downloads"))
 
 
-def bronze_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_observations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Both observation tables after loading every version whose header and lines are all in order."""
     datasets = [ALL_DATA, CURRENT_DATA]
-    lake, _ = _loaded(spark, data_dir, datasets)
+    lake = _loaded(spark, data_dir, datasets, strict)
     tables = (lake.bronze(dataset).read().selectExpr(f"'{dataset.name}' AS dataset", "*") for dataset in datasets)
     return union_all(tables).drop("_rescued_data")
 
 
-def bronze_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_series(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The series table after loading every sound version, with codes and padding exactly as delivered."""
-    lake, _ = _loaded(spark, data_dir, [SERIES])
-    return lake.bronze(SERIES).read().drop("_rescued_data")
+    return _loaded(spark, data_dir, [SERIES], strict).bronze(SERIES).read().drop("_rescued_data")
 
 
-def bronze_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_lookups(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The seven lookup tables, shown as one, after loading every sound version."""
-    lake, _ = _loaded(spark, data_dir, LOOKUPS)
+    lake = _loaded(spark, data_dir, LOOKUPS, strict)
     return lookups.combine({lookup: lake.bronze(lookup).read() for lookup in LOOKUPS}, "source_file")
 
 
-def bronze_population(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_population(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The population snapshots that fit the declared shape, each with its columns and number of records."""
     lake = Lake.scratch(spark)
-    responses.land_responses(lake, read_input(spark, data_dir, "api_responses"))
-    bronze.load(lake, [POPULATION])
+    responses.land_responses(lake, Inputs(spark, data_dir).table("api_responses"))
+    bronze.load(lake, [POPULATION], strict=strict)
     loaded = lake.bronze(POPULATION).read()
     return loaded.selectExpr("source_file", "columns AS column_names", "size(data) AS record_count")
 
 
-def bronze_positional(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_positional(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load by column position, whatever the headers say; count each version's lines, bad lines and rows."""
-    lake, landed = _loaded(spark, data_dir, DELIMITED, Headers.IGNORED)
-    verdicts = bronze.load_log(lake, DELIMITED).select("source_file", "line_count", "bad_lines")
+    lake = _loaded(spark, data_dir, DELIMITED, strict, Headers.IGNORED)
+    verdicts = bronze.load_log(lake, DELIMITED).select("source_file", "dataset", "line_count", "bad_lines")
     stored = union_all(lake.bronze(dataset).read().select("source_file") for dataset in DELIMITED)
-    return (
-        landed.select("source_file", dataset_of()["name"].alias("dataset"))
-        .join(verdicts, "source_file", "left")
-        .join(_rows_per_file(stored, "loaded_rows"), "source_file", "left")
-        .fillna(0)
-    )
+    return verdicts.join(_rows_per_file(stored, "loaded_rows"), "source_file", "left").fillna(0)
+
 
+def bronze_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all ten delimited datasets and list the files that were refused, with every reason, for follow-up."""
+    return bronze.rejected_files(_loaded(spark, data_dir, DELIMITED, strict=False), DELIMITED)
 
-def additive_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def additive_schema_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load full-history files with columns added at the end too; show each version's drift and what it stored."""
-    lake, landed = _loaded(spark, data_dir, [ALL_DATA], Headers.ADDITIVE)
+    lake = _loaded(spark, data_dir, [ALL_DATA], strict, Headers.ADDITIVE)
     table = lake.bronze(ALL_DATA).read()
     added = [f"count({quoted(column)})" for column in table.columns if column not in ALL_DATA.bronze_columns]
     stored = table.groupBy("source_file").agg(
         F.count("*").alias("loaded_rows"), F.expr(" + ".join(["0L", *added])).alias("added_values")
     )
     verdicts = bronze.load_log(lake, [ALL_DATA]).select("source_file", "drift", "added_columns")
-    return (
-        landed.select("source_file")
-        .join(verdicts, "source_file", "left")
-        .join(stored, "source_file", "left")
-        .withColumn("added_columns", F.expr("coalesce(added_columns, array())"))
-        .fillna({"drift": "breaking", "loaded_rows": 0, "added_values": 0})
-    )
+    return verdicts.join(stored, "source_file", "left").fillna(0)
 
 
 def bronze_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Load in separate runs as files are fetched, then once more; show which run stored each file's rows.
 
-    There is a run at each of ``run_times`` and one for the remaining files.
+    There is a run at each of ``run_times``, one for the remaining files, and one that finds nothing new.
     """
     lake = Lake.scratch(spark)
+    versions = Inputs(spark, data_dir).downloaded([ALL_DATA])
     due_in_run = sum(((F.col("fetched_at") >= moment).cast("int") for moment in run_times), F.lit(1))
-    versions = downloaded(spark, data_dir, [ALL_DATA])
-    table, added = lake.bronze(ALL_DATA), []
-    for run_no in range(1, len(run_times) + 3):
-        if run_no <= len(run_times) + 1:
+    table, added, idle_run = lake.bronze(ALL_DATA), [], len(run_times) + 2
+    for run_no in range(1, idle_run + 1):
+        if run_no < idle_run:
             sync.land_versions(lake, versions.filter(due_in_run == run_no))
         before = table.pointer()
         bronze.load(lake, [ALL_DATA])
@@ -114,10 +107,10 @@ def bronze_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datet
 
 
 def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load strictly; if that stops, remove the bad lines in place and resume. Count each version's rows."""
+    """Load strictly; if that stops, take the bad lines out in place and resume. Count each version's rows."""
     lake = Lake.scratch(spark)
-    versions = downloaded(spark, data_dir, [ALL_DATA])
-    landed = sync.land_versions(lake, versions.filter(delimited.header_of(F.col("body")) == F.lit(ALL_DATA.header)))
+    versions = Inputs(spark, data_dir).downloaded([ALL_DATA])
+    sync.land_versions(lake, versions.filter(delimited.header_of() == F.lit(ALL_DATA.header)))
     table = lake.bronze(ALL_DATA)
     try:
         bronze.load(lake, [ALL_DATA], strict=True)
@@ -127,7 +120,8 @@ def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = bronze.repair_files(lake, ALL_DATA)
     bronze.load(lake, [ALL_DATA], strict=True)
     return (
-        landed.select("source_file")
+        bronze.load_log(lake, [ALL_DATA])
+        .select("source_file")
         .join(_rows_per_file(removed, "removed_lines"), "source_file", "left")
         .join(_rows_per_file(visible, "rows_before_repair"), "source_file", "left")
         .join(_rows_per_file(table.read(), "row_count"), "source_file", "left")
@@ -137,12 +131,12 @@ def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _loaded(
-    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], headers: Headers = Headers.EXACT
-) -> tuple[Lake, DataFrame]:
+    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], strict: bool, headers: Headers = Headers.EXACT
+) -> Lake:
     lake = Lake.scratch(spark)
-    landed = sync.land_versions(lake, downloaded(spark, data_dir, datasets))
-    bronze.load(lake, datasets, headers=headers)
-    return lake, landed
+    sync.land_versions(lake, Inputs(spark, data_dir).downloaded(datasets))
+    bronze.load(lake, datasets, headers=headers, strict=strict)
+    return lake
 
 
 def _rows_per_file(rows: DataFrame, name: str) -> DataFrame:

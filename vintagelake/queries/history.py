@@ -4,10 +4,10 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.analytics import history, monitoring
+from vintagelake.analytics import history, monitoring, nations
 from vintagelake.datasets import ALL_DATA
 from vintagelake.plans import retention
-from vintagelake.sources.inputs import read_input
+from vintagelake.queries.inputs import TABLE_NAMES, Inputs
 from vintagelake.storage.lake import Lake
 
 AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
@@ -15,48 +15,66 @@ AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 def version_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered version of every table: its stamp, its place in its file's history and its size."""
-    names = ("all_data", "current_data", "series_catalog", "code_lookups", "population_snapshots")
-    tables = {name: read_input(spark, data_dir, name) for name in names}
-    return history.version_inventory(tables, json_tables=("population_snapshots",))
+    return history.version_inventory(_versions(Inputs(spark, data_dir)))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long versions took from release to landing, by table and month, to see when the sync fell behind."""
+    return monitoring.delivery_delays(_versions(Inputs(spark, data_dir)))
 
 
 def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every observation: each value it has had, and from when to when."""
-    return history.value_history(read_input(spark, data_dir, "all_data"))
+    return history.value_history(Inputs(spark, data_dir).table("all_data"))
 
 
 def observations_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS_OF) -> DataFrame:
     """The observations as they stood at a past moment, to reproduce an earlier analysis."""
-    return history.as_of(read_input(spark, data_dir, "all_data"), moment)
+    return history.as_of(Inputs(spark, data_dir).table("all_data"), moment)
 
 
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version of a data file added, removed, changed and kept."""
-    return history.version_diff(read_input(spark, data_dir, "all_data"))
+    return history.version_diff(Inputs(spark, data_dir).table("all_data"))
 
 
 def deleted_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that the publisher has withdrawn but that live on in silver."""
-    return history.deleted_observations(read_input(spark, data_dir, "all_data"))
+    return history.deleted_observations(Inputs(spark, data_dir).table("all_data"))
+
+
+def standing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current observations that the publisher still stands by: silver with the withdrawals applied."""
+    return history.standing_observations(Inputs(spark, data_dir).table("all_data"))
 
 
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each series' figures have moved since their first release."""
-    return history.revision_summary(read_input(spark, data_dir, "all_data"))
+    return history.revision_summary(Inputs(spark, data_dir).table("all_data"))
+
+
+def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The populations that differ from what the service first reported, which shift gold without any notice."""
+    return nations.revisions(Inputs(spark, data_dir).table("population_snapshots"))
 
 
 def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bronze table without the versions that nothing depends on; show the decision on each."""
     lake = Lake.scratch(spark)
-    rows = read_input(spark, data_dir, "all_data")
+    rows = Inputs(spark, data_dir).table("all_data")
     return retention.expire_versions(rows, lake.bronze(ALL_DATA), lake.audit("all_data_retention"))
 
 
 def approx_bronze_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month by month, the rows that arrived and an estimate of the distinct observations behind them."""
-    return monitoring.monthly_growth(read_input(spark, data_dir, "all_data"))
+    return monitoring.monthly_growth(Inputs(spark, data_dir).table("all_data"))
 
 
 def approx_heavy_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series that are republished so often that each holds a thousandth of bronze or more."""
-    return monitoring.heavy_series(read_input(spark, data_dir, "all_data"))
+    return monitoring.heavy_series(Inputs(spark, data_dir).table("all_data"))
+
+
+def _versions(data: Inputs) -> DataFrame:
+    tables = {name: data.table(name) for name in (*TABLE_NAMES.values(), "code_lookups")}
+    return history.delivered_versions(tables, json_tables=["population_snapshots"])

@@ -1,57 +1,52 @@
-"""Queries that run a whole job across the layers."""
+"""Queries that run a whole job across the layers.
+
+With ``strict`` a failed download or a broken rule raises before anything is published.
+"""
 
 from dataclasses import replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import ALL_DATA, DATASETS
-from vintagelake.plans import bronze, daily, gold, refresh, responses, sync
-from vintagelake.queries.common import delivered, downloaded
+from vintagelake.plans import bronze, catalog, daily, gold, refresh, responses, sync
+from vintagelake.queries.inputs import Inputs
 from vintagelake.session import run_together
 from vintagelake.sources.downloads import versions
-from vintagelake.sources.inputs import read_input
 from vintagelake.storage.lake import Lake
 
 SCHEMA_CHANGE = datetime(2026, 4, 1, tzinfo=timezone.utc)
 
 
-def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_run(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run the daily job on a lake that holds the earlier deliveries, and return the best-year table."""
-    lake = Lake.scratch(spark)
-    state, pages, downloads, answers = (
-        read_input(spark, data_dir, name) for name in ("ingest_state", "listing_pages", "downloads", "api_responses")
-    )
-    run_together(
-        spark,
-        [
-            lambda: refresh.import_history(lake, delivered(spark, data_dir, DATASETS)),
-            lambda: lake.ingest_state.replace(state),
-        ],
-    )
-    daily.run_daily(lake, pages, sync.recorded(downloads), answers)
+    data, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    earlier_rows = partial(refresh.import_history, lake, data.delivered(DATASETS))
+    earlier_state = partial(lake.ingest_state.replace, data.table("ingest_state"))
+    run_together(spark, [earlier_rows, earlier_state])
+
+    fetch = sync.recorded(data.table("downloads"))
+    daily.run_daily(lake, daily.Sources(data.table("listing_pages"), fetch, data.table("api_responses")), strict=strict)
     return gold.BEST_YEAR.table(lake).read()
 
 
-def medallion_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def medallion_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land everything that was downloaded, build all 25 tables from it, and count their rows."""
-    lake = Lake.scratch(spark).set_up()
-    run_together(
-        spark,
-        [
-            lambda: sync.land_versions(lake, versions(read_input(spark, data_dir, "downloads"))),
-            lambda: responses.land_responses(lake, read_input(spark, data_dir, "api_responses")),
-        ],
-    )
-    refresh.refresh(lake)
-    return refresh.count_rows(lake).drop("description")
+    data, lake = Inputs(spark, data_dir), Lake.scratch(spark).set_up()
+    land_files = partial(sync.land_versions, lake, versions(data.table("downloads")))
+    land_populations = partial(responses.land_responses, lake, data.table("api_responses"))
+    run_together(spark, [land_files, land_populations])
+
+    refresh.refresh(lake, strict=strict)
+    return catalog.count_rows(lake)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, changed_at: datetime = SCHEMA_CHANGE) -> DataFrame:
     """Load bronze without footnotes until ``changed_at``, then rebuild it with them; return silver."""
     lake = Lake.scratch(spark)
-    kept, early = downloaded(spark, data_dir, [ALL_DATA]), F.col("last_modified") < changed_at
+    kept, early = Inputs(spark, data_dir).downloaded([ALL_DATA]), F.col("last_modified") < changed_at
     sync.land_versions(lake, kept.filter(early))
     bronze.load(lake, [replace(ALL_DATA, unstored=("footnote_codes",))])
 

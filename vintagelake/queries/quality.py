@@ -3,23 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vintagelake.analytics import consistency, rule_metrics
 from vintagelake.datasets import ALL_DATA, CURRENT_DATA, LOOKUPS, SERIES, Dataset
+from vintagelake.functions.codes import QUARTERS
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import gate, observations
-from vintagelake.queries.common import current_lookups, current_series, delivered, releases
+from vintagelake.queries.inputs import Inputs
 from vintagelake.session import run_together
-from vintagelake.sources.inputs import read_input
 from vintagelake.storage.lake import Lake
 
 
 def update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the full-history files without a bad row; show each file's verdict and stored rows."""
     lake = Lake.scratch(spark)
-    table, rows = lake.bronze(ALL_DATA), read_input(spark, data_dir, "all_data")
+    table, rows = lake.bronze(ALL_DATA), Inputs(spark, data_dir).table("all_data")
     verdicts = gate.publish_clean_files(rows, ALL_DATA.rules, table, lake.audit("all_data_updates"))
-    published = table.read().groupBy("source_file").count().withColumnRenamed("count", "published_rows")
+    published = table.read().groupBy("source_file").agg(F.count("*").alias("published_rows"))
     return verdicts.join(published, "source_file", "left").fillna({"published_rows": 0})
 
 
@@ -33,51 +34,53 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             f"'{dataset.name}' AS dataset", "source_file", *observations.KEY, "value", "broken_rules"
         )
 
-    tables = delivered(spark, data_dir, [ALL_DATA, CURRENT_DATA])
+    tables = Inputs(spark, data_dir).delivered([ALL_DATA, CURRENT_DATA])
     return union_all(run_together(spark, (partial(split, dataset, rows) for dataset, rows in tables.items())))
 
 
 def observation_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files that break each rule of the two observation tables."""
-    return rule_metrics.by_dataset(delivered(spark, data_dir, [ALL_DATA, CURRENT_DATA]))
+    return rule_metrics.by_dataset(Inputs(spark, data_dir).delivered([ALL_DATA, CURRENT_DATA]))
 
 
 def dimension_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that break each rule of the series table and the seven lookups."""
-    return rule_metrics.by_dataset(delivered(spark, data_dir, [SERIES, *LOOKUPS])).drop("failing_files")
+    return rule_metrics.by_dataset(Inputs(spark, data_dir).delivered([SERIES, *LOOKUPS])).drop("failing_files")
 
 
 def population_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Snapshots and records that break each population rule."""
-    return rule_metrics.by_population_level(read_input(spark, data_dir, "population_snapshots"))
+    return rule_metrics.by_population_level(Inputs(spark, data_dir).table("population_snapshots"))
 
 
 def missing_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Codes that would go unlabelled in gold, and how many series and observations use them."""
-    return consistency.missing_labels(releases(spark, data_dir), current_lookups(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return consistency.missing_labels(data.releases(), data.lookups())
 
 
 def series_code_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series whose own code columns contradict the codes in their id."""
-    return consistency.code_mismatches(current_series(spark, data_dir))
+    return consistency.code_mismatches(Inputs(spark, data_dir).series())
 
 
 def series_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' declared years against the quarters that were published, with the gaps counted."""
-    return consistency.coverage(releases(spark, data_dir), current_series(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return consistency.coverage(data.releases(), data.series())
 
 
 def current_vs_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations on which the recent-years and the full-history files disagree."""
-    recent = observations.releases(read_input(spark, data_dir, "current_data"))
-    return consistency.disagreements(recent, releases(spark, data_dir))
+    data = Inputs(spark, data_dir)
+    return consistency.disagreements(observations.current(data.releases("current_data")), data.observations())
 
 
 def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Years of index series whose annual average is more than 0.01 off the mean of their quarters."""
-    return consistency.annual_average_gaps(releases(spark, data_dir))
+    return consistency.annual_average_gaps(Inputs(spark, data_dir).observations())
 
 
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly values that are well-formed but implausible, such as slipped decimal points."""
-    return consistency.outliers(releases(spark, data_dir))
+    return consistency.outliers(Inputs(spark, data_dir).observations(QUARTERS))

@@ -4,8 +4,6 @@ Each file in ``sql/`` is named for the relation that it computes. A line ``-- us
 files that it reads as if they were tables; those in ``sql/shared/`` serve several queries.
 """
 
-from __future__ import annotations
-
 import re
 from importlib import resources
 

@@ -3,43 +3,49 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.datasets import CURRENT_DATA
-from vintagelake.sources.inputs import stream_input
+from vintagelake.queries.inputs import Inputs
 from vintagelake.storage.lake import Lake
 from vintagelake.streaming import arrivals, current_values
 
 
 def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every recent observation, and how many rows were seen for it."""
-    return current_values.track_observations(Lake.scratch(spark), stream_input(spark, data_dir, "current_data")).read()
+    rows = Inputs(spark, data_dir).stream("current_data")
+    return current_values.track_observations(Lake.scratch(spark), rows).read()
 
 
 def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best year, maintained while versions add and revise its quarters."""
-    return current_values.track_best_years(Lake.scratch(spark), stream_input(spark, data_dir, "all_data")).read()
+    rows = Inputs(spark, data_dir).stream("all_data")
+    return current_values.track_best_years(Lake.scratch(spark), rows).read()
 
 
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One population per nation and year, upserted as snapshots arrive."""
-    snapshots = stream_input(spark, data_dir, "population_snapshots")
+    snapshots = Inputs(spark, data_dir).stream("population_snapshots")
     return current_values.track_populations(Lake.scratch(spark), snapshots).read()
 
 
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every time a directory page shows a new file or a newer version of one."""
-    return arrivals.watch_listings(Lake.scratch(spark), stream_input(spark, data_dir, "listing_pages")).read()
+    pages = Inputs(spark, data_dir).stream("listing_pages")
+    return arrivals.watch_listings(Lake.scratch(spark), pages).read()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and violations per day of arrival, with an alert above one percent."""
-    return arrivals.track_daily_quality(Lake.scratch(spark), stream_input(spark, data_dir, "all_data")).read()
+    rows = Inputs(spark, data_dir).stream("all_data")
+    return arrivals.track_daily_quality(Lake.scratch(spark), rows).read()
 
 
 def stream_late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that came after a newer version of their file, or came a second time."""
-    return arrivals.flag_late_versions(Lake.scratch(spark), stream_input(spark, data_dir, "all_data")).read()
+    rows = Inputs(spark, data_dir).stream("all_data")
+    return arrivals.flag_late_versions(Lake.scratch(spark), rows).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent-years rows with repeated lines and repeated deliveries stored only once."""
-    rows = stream_input(spark, data_dir, "current_data")
-    return arrivals.append_first_copies(Lake.scratch(spark), CURRENT_DATA, rows).read()
+    rows = Inputs(spark, data_dir).stream("current_data")
+    stored = arrivals.append_first_copies(Lake.scratch(spark), rows, CURRENT_DATA).read()
+    return stored.select("source_file", *CURRENT_DATA.columns, "_rescued_data")

@@ -1,6 +1,5 @@
 """Queries on the raw layer: listings, downloads, landing and the ingestion state."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,48 +7,49 @@ from pyspark.sql import functions as F
 
 from vintagelake.analytics import monitoring
 from vintagelake.plans import responses, sync
+from vintagelake.queries.inputs import Inputs
 from vintagelake.sources import listings
 from vintagelake.sources.downloads import attempted_versions
-from vintagelake.sources.inputs import read_input
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
 
-logger = logging.getLogger(__name__)
-
 FRESHNESS_DATE = date(2026, 7, 1)
 
 
 def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a lake, load the ingestion state, set up again, and return the state, which must be intact."""
-    return _lake_with_state(spark, data_dir).set_up().ingest_state.read()
+    return _lake_with_state(spark, Inputs(spark, data_dir)).set_up().ingest_state.read()
 
 
 def listing_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file entry of every directory page, with its time, size and absolute address."""
-    return listings.entries(read_input(spark, data_dir, "listing_pages")).drop("fetched_at")
+    return listings.entries(Inputs(spark, data_dir).table("listing_pages")).drop("fetched_at")
 
 
 def file_change_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each currently listed file is new, updated or unchanged against the ingestion state."""
-    return sync.classify(_listed(spark, data_dir), read_input(spark, data_dir, "ingest_state"))
+    data = Inputs(spark, data_dir)
+    return sync.classify(listings.listed_files(data.table("listing_pages")), data.table("ingest_state"))
 
 
-def source_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_sync(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land the new and updated files; show each file's outcome and its state row after the run."""
-    lake = _lake_with_state(spark, data_dir)
-    run = _sync(lake, _listed(spark, data_dir), read_input(spark, data_dir, "downloads"))
+    data = Inputs(spark, data_dir)
+    lake, listed = _lake_with_state(spark, data), listings.listed_files(data.table("listing_pages"))
+    run = sync.sync_files(lake, listed, sync.recorded(data.table("downloads")), strict=strict)
     outcomes = run.outcomes.select("file_name", "outcome", "landed_path")
     return outcomes.join(lake.ingest_state.read(), "file_name", "full").fillna({"outcome": "unlisted"})
 
 
 def source_sync_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync with each file's first download attempt, then again with all; show which run landed each file."""
-    lake = _lake_with_state(spark, data_dir)
-    listed = materialize(_listed(spark, data_dir))
-    downloads = read_input(spark, data_dir, "downloads")
+    data = Inputs(spark, data_dir)
+    lake, listed = _lake_with_state(spark, data), materialize(listings.listed_files(data.table("listing_pages")))
+    downloads = data.table("downloads")
     first_ids = downloads.groupBy("file_name", "last_modified").agg(F.min("download_id").alias("download_id"))
-    first = _sync(lake, listed, downloads.join(first_ids, "download_id", "left_semi"))
-    second = _sync(lake, listed, downloads)
+    first = sync.sync_files(lake, listed, sync.recorded(downloads.join(first_ids, "download_id", "left_semi")))
+    second = sync.sync_files(lake, listed, sync.recorded(downloads))
+
     retried = second.outcomes.filter("outcome = 'landed'").selectExpr("file_name", "download_id AS retry_id")
     state = lake.ingest_state.read().selectExpr("file_name", "last_modified AS state_modified")
     return (
@@ -67,13 +67,14 @@ def source_sync_retry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion state after merging in every file's latest download, with what happened to each row."""
-    return sync.record_downloads(_lake_with_state(spark, data_dir), read_input(spark, data_dir, "downloads"))
+    data = Inputs(spark, data_dir)
+    return sync.record_downloads(_lake_with_state(spark, data), data.table("downloads"))
 
 
 def versioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every downloaded version under its own stamped path, with a size and digest as its receipt."""
-    receipts = sync.land_versions(Lake.scratch(spark), attempted_versions(read_input(spark, data_dir, "downloads")))
-    return receipts.selectExpr(
+    versions = attempted_versions(Inputs(spark, data_dir).table("downloads"))
+    return sync.land_versions(Lake.scratch(spark), versions).selectExpr(
         "file_name",
         "last_modified",
         "if(landed_path IS NULL, 'failed', 'landed') AS status",
@@ -84,50 +85,47 @@ def versioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def population_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+def population_landing(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Save the population responses that are JSON, and say for each response what became of it."""
-    return responses.land_responses(Lake.scratch(spark), read_input(spark, data_dir, "api_responses")).drop("error")
+    outcomes = responses.land_responses(Lake.scratch(spark), Inputs(spark, data_dir).table("api_responses"))
+    responses.report_rejected(outcomes, strict)
+    return outcomes.drop("error")
 
 
 def unchanged_snapshot_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save only the population responses that differ from the one before, and name each one's copy."""
-    answers = read_input(spark, data_dir, "api_responses")
+    answers = Inputs(spark, data_dir).table("api_responses")
     return responses.land_changed_responses(Lake.scratch(spark), answers).drop("fetched_at")
 
 
 def download_size_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find cut-off transfers: each successful download's length beside the size that was listed for it."""
-    return monitoring.download_sizes(read_input(spark, data_dir, "downloads"), read_input(spark, data_dir, "listing_pages"))
+    data = Inputs(spark, data_dir)
+    return monitoring.download_sizes(data.table("downloads"), data.table("listing_pages"))
+
+
+def download_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often downloads of each file type fail, and whether retries make up for it."""
+    return monitoring.download_reliability(Inputs(spark, data_dir).table("downloads"))
 
 
 def removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files in the ingestion state that the publisher has stopped listing."""
-    state, pages = (read_input(spark, data_dir, name) for name in ("ingest_state", "listing_pages"))
-    return monitoring.removed_files(state, pages)
+    data = Inputs(spark, data_dir)
+    return monitoring.removed_files(data.table("ingest_state"), data.table("listing_pages"))
 
 
 def unmodelled_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """File types that are being downloaded although no table reads them."""
-    return monitoring.unmodelled_files(read_input(spark, data_dir, "ingest_state"))
+    return monitoring.unmodelled_files(Inputs(spark, data_dir).table("ingest_state"))
 
 
 def source_freshness(spark: SparkSession, data_dir: str, today: date = FRESHNESS_DATE) -> DataFrame:
     """Each file's age on ``today``; more than a quarter without a new version is stale."""
-    return monitoring.freshness(read_input(spark, data_dir, "ingest_state"), today)
+    return monitoring.freshness(Inputs(spark, data_dir).table("ingest_state"), today)
 
 
-def _listed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listings.listed_files(read_input(spark, data_dir, "listing_pages"))
-
-
-def _lake_with_state(spark: SparkSession, data_dir: str) -> Lake:
+def _lake_with_state(spark: SparkSession, data: Inputs) -> Lake:
     lake = Lake.scratch(spark).set_up()
-    lake.ingest_state.append(read_input(spark, data_dir, "ingest_state"))
+    lake.ingest_state.append(data.table("ingest_state"))
     return lake
-
-
-def _sync(lake: Lake, listed: DataFrame, downloads: DataFrame) -> sync.SyncRun:
-    run = sync.sync_files(lake, listed, sync.recorded(downloads))
-    if failure := run.failure():
-        logger.warning("the sync failed: %s", failure)
-    return run

@@ -1,33 +1,61 @@
 """Spark session set-up, scoped settings and concurrent job submission."""
 
-from __future__ import annotations
-
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Observation rows compress to about five bytes, so a megabyte is already worth a task.
-    "spark.sql.files.openCostInBytes": "512k",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TUNING = {
+    # An observation compresses to about five bytes, so far less than a megabyte is worth a task.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # A join partition that holds a hot file or code is split even if that costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session tuned for these jobs. Results are the same in any other session."""
-    builder = SparkSession.builder.appName("vintagelake").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("vintagelake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    return tune((builder.master(master) if master else builder).getOrCreate())
+
+
+def tune(spark: SparkSession) -> SparkSession:
+    """Fill in the performance settings that the session's owner has left unset. No result depends on them."""
+
+    def default(name: str, value: str | int) -> None:
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, str(value))
+
+    for setting in TUNING.items():
+        default(*setting)
+    if is_local(spark):
+        default("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    # Spark would list the landing area with one task per folder, and there is a folder per file name.
+    default("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark))
+    return spark
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks the session is sized for, even while dynamic allocation has started few executors."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 @contextmanager
@@ -46,12 +74,24 @@ def scoped_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows inside a ``with`` block. Lineage is kept, so blocks lost with an executor are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Submit independent Spark actions side by side and return their results in order.
 
     Every action runs to its end even if another fails; the first failure is raised afterwards.
     """
     actions = list(actions)
-    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+    if len(actions) <= 1:
+        return [action() for action in actions]
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in running]

@@ -5,8 +5,6 @@ and an empty field is null. Spark's CSV reader differs on several of these point
 as lines, which also lets many tasks share one large file.
 """
 
-from __future__ import annotations
-
 from collections.abc import Sequence
 from enum import Enum
 
@@ -17,7 +15,8 @@ from pyspark.sql.streaming import DataStreamReader
 from vintagelake.datasets import DELIMITED, Dataset, belongs_to, dataset_of
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import without_stamp
-from vintagelake.operators.rules import violation_bits
+from vintagelake.functions.text import literal, literals, quoted
+from vintagelake.operators.rules import rule_bits, violation_bits
 from vintagelake.sources.downloads import versions
 from vintagelake.storage.folder import Folder
 
@@ -25,6 +24,10 @@ HEADER_RULE = "header_matches"
 
 _UP_TO_HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
+# Cutting bytes is much cheaper than cutting characters, and this runs on every line.
+_WITHOUT_CARRIAGE_RETURN = r"""if(endswith(value, '\r'),
+    string(substring(binary(value), 1, octet_length(value) - 1)), value)"""
+
 
 class Headers(Enum):
     """What a file's header must look like for the file to load."""
@@ -34,75 +37,71 @@ class Headers(Enum):
     IGNORED = "ignored"
 
 
-def read_lines(reader: DataFrameReader | DataStreamReader, landed: Folder, dataset: Dataset) -> DataFrame:
-    """The lines of all landed versions of a dataset, as a batch or a stream according to ``reader``."""
+def read_text(reader: DataFrameReader | DataStreamReader, landed: Folder, dataset: Dataset) -> DataFrame:
+    """The text of all landed versions of a dataset, a row per line, as a batch or a stream by ``reader``."""
     folders = f"{landed.pattern}/{{{dataset.file_type},{dataset.file_type}.[0-9]*}}"
     return reader.text(folders, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_name AS source_file", "_metadata.file_block_start AS block", "value AS line"
+        "_metadata.file_name AS source_file", "_metadata.file_block_start AS block", "value"
     )
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add ``fields`` (null for an empty line) and a ``position`` that orders the lines of a file."""
-    return lines.selectExpr(
+def to_lines(text: DataFrame) -> DataFrame:
+    """A batch from :func:`read_text` as each ``line`` without its end, and a ``position`` that orders a file."""
+    return text.selectExpr(
         "source_file",
         "struct(block, monotonically_increasing_id() AS id) AS position",
-        "line",
-        r"""CASE WHEN line != '' AND line != '\r'
-            THEN split(if(endswith(line, '\r'), string(substring(binary(line), 1, octet_length(line) - 1)), line), '\t')
-        END AS fields""",
+        f"{_WITHOUT_CARRIAGE_RETURN} AS line",
     )
 
 
 def check_lines(lines: DataFrame, dataset: Dataset, headers: Headers = Headers.EXACT) -> DataFrame:
-    """Add ``bits``, the rules that each split line breaks as a data line: 0 for none, null if it is empty."""
+    """Add each line's ``width`` in fields and the ``bits`` of the rules it breaks as data; null if it is empty."""
     misfit = "<" if headers is Headers.ADDITIVE else "!="
-    named = lines.selectExpr(
+    named = lines.selectExpr("*", r"split(nullif(line, ''), '\t') AS fields").selectExpr(
         "*",
-        *(f"get(fields, {index}) AS {column}" for index, column in enumerate(dataset.columns)),
+        "array_size(fields) AS width",
+        *_declared_fields(dataset).values(),
         f"if(size(fields) {misfit} {len(dataset.columns)}, line, NULL) AS _rescued_data",
     )
-    bits = F.when(F.col("fields").isNotNull(), violation_bits(dataset.rules))
-    return named.select(*lines.columns, bits.alias("bits"))
+    bits = F.when(F.expr("fields IS NOT NULL"), violation_bits(dataset.rules))
+    return named.select(*lines.columns, "width", bits.alias("bits"))
 
 
 def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFrame:
     """One verdict per file: its header, its line counts and its ``broken_rules``, empty if it may load.
 
     A single pass checks every line as if it were data and remembers each file's first line, whose
-    own violations are then taken off the counts.
+    own violations are then taken off the counts. A task sends one row per file that it has seen.
     """
-    rules = {name: 1 << bit for bit, name in enumerate(sorted(dataset.rules))}
+    bits = rule_bits(dataset.rules)
     per_file = (
         check_lines(lines, dataset, headers)
-        .selectExpr("source_file", "position", "line", "bits", "array_size(fields) AS width")
         .groupBy("source_file")
         .agg(
-            F.expr("min(if(bits IS NULL, NULL, struct(position, bits, line))) AS head"),
+            F.expr("min(struct(position, bits, line)) FILTER (WHERE bits IS NOT NULL) AS head"),
             F.expr("count(bits) AS lines"),
             F.expr("count_if(bits != 0) AS bad"),
             F.expr("min(width) != max(width) AS ragged"),
-            *(F.expr(f"count_if(bits & {bit} != 0) AS breaking_{bit}") for bit in rules.values()),
+            *(F.expr(f"count_if(bits & {bit} != 0) AS breaking_{bit}") for bit in bits.values()),
         )
     )
-    broken = {name: f"breaking_{bit} > int(head.bits & {bit} != 0)" for name, bit in rules.items()}
+    broken = {name: f"breaking_{bit} > int(head.bits & {bit} != 0)" for name, bit in bits.items()}
     if headers is Headers.ADDITIVE:
         broken |= {HEADER_RULE: "drift = 'breaking'", "no_rescued_data": "ragged"}
     elif headers is Headers.EXACT:
         broken |= {HEADER_RULE: "drift != 'none'"}
-    named = ", ".join(f"if({broken[name]}, '{name}', NULL)" for name in sorted(broken))
-    width = len(dataset.columns)
+    named = ", ".join(f"if({broken[name]}, {literal(name)}, NULL)" for name in sorted(broken))
     return (
         per_file.withColumn("modelled", computed_once(belongs_to([dataset], without_stamp())))
         .filter("modelled")
-        .withColumn("names", header_names(F.col("head.line")))
-        .withColumn("drift", _drift(dataset))
+        .selectExpr("*", f"{_header_names('head.line')} AS names")
+        .selectExpr("*", f"{_drift(dataset)} AS drift")
         .selectExpr(
             "source_file",
-            f"'{','.join(dataset.header)}' AS expected",
+            f"{literal(','.join(dataset.header))} AS expected",
             "array_join(names, ',') AS actual",
             "drift",
-            f"if(drift = 'additive', slice(names, {width + 1}, size(names)), array()) AS added_columns",
+            f"if(drift = 'additive', slice(names, {len(dataset.header) + 1}, size(names)), array()) AS added_columns",
             "greatest(lines - 1, 0) AS line_count",
             "bad - if(head.bits != 0, 1, 0) AS bad_lines",
             f"array_compact(array({named})) AS broken_rules",
@@ -113,40 +112,23 @@ def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFra
 
 def data_rows(lines: DataFrame, accepted: DataFrame, dataset: Dataset, added: Sequence[str] = ()) -> DataFrame:
     """The data lines of the ``accepted`` verdicts' files as bronze rows, with the ``added`` columns last."""
-    width = len(dataset.columns)
-    declared = {column: F.expr(f"nullif(fields[{index}], '')") for index, column in enumerate(dataset.columns)}
-    extra = []
+    values = {**_declared_fields(dataset), "_rescued_data": "string(NULL) AS _rescued_data"}
+    columns = [values.get(column, column) for column in dataset.bronze_columns]
     for name in added:
-        index = F.nullif(F.array_position("added_columns", name), F.lit(0)).cast("int") + width - 1
+        index = f"int(nullif(array_position(added_columns, {literal(name)}), 0)) + {len(dataset.columns) - 1}"
         stored_as = f"added {name}" if name in dataset.bronze_columns else name
-        extra.append(F.nullif(F.get("fields", index), F.lit("")).alias(stored_as))
+        columns.append(f"nullif(get(fields, {index}), '') AS {quoted(stored_as)}")
     return (
-        lines.filter("fields IS NOT NULL")
-        .join(accepted, "source_file")
-        .filter("position != header_position")
-        .withColumns({**declared, "_rescued_data": F.lit(None).cast("string")})
-        .select(*dataset.bronze_columns, *extra)
+        lines.join(accepted.select("source_file", "header_position", "added_columns"), "source_file")
+        .filter("line != '' AND position != header_position")
+        .selectExpr("*", r"split(line, '\t') AS fields")
+        .selectExpr(*columns)
     )
 
 
-def header_names(line: Column) -> Column:
-    """A header line's names, trimmed and in lower case, since the publisher pads and capitalises them."""
-    return F.transform(F.split(line, "\t"), lambda name: F.lower(F.trim(name)))
-
-
-def header_of(body: Column) -> Column:
-    """The :func:`header_names` of a whole file's text; null if it has no line."""
-    return header_names(F.nullif(F.regexp_extract(body, _UP_TO_HEADER, 1), F.lit("")))
-
-
-def _drift(dataset: Dataset) -> Column:
-    expected = f"array{tuple(dataset.header)}"
-    return F.expr(
-        f"""CASE WHEN names = {expected} THEN 'none'
-                 WHEN slice(names, 1, {len(dataset.header)}) = {expected}
-                      AND names = array_distinct(array_remove(names, '')) THEN 'additive'
-                 ELSE 'breaking' END"""
-    )
+def header_of(body: str = "body") -> Column:
+    """The header names of a column that holds a whole file's text; null if it has no line."""
+    return F.expr(_header_names(f"nullif(regexp_extract({body}, r'{_UP_TO_HEADER}', 1), '')"))
 
 
 def check_headers(downloads: DataFrame) -> DataFrame:
@@ -156,7 +138,7 @@ def check_headers(downloads: DataFrame) -> DataFrame:
     """
     modelled = downloads.filter(belongs_to(DELIMITED))
     headed = versions(modelled.withColumn("body", F.regexp_extract("body", _UP_TO_HEADER, 0)))
-    return headed.withColumns({"declared": dataset_of(), "names": header_of(F.col("body"))}).selectExpr(
+    return headed.withColumns({"declared": dataset_of(), "names": header_of()}).selectExpr(
         "source_file",
         "declared.name AS dataset",
         "array_join(declared.header, ',') AS expected",
@@ -167,19 +149,34 @@ def check_headers(downloads: DataFrame) -> DataFrame:
 
 def misfit_lines(downloads: DataFrame) -> DataFrame:
     """The data lines of downloaded versions with too many or too few fields, and the surplus text."""
-    lines = (
+    return (
         versions(downloads.filter(belongs_to(DELIMITED)))
         .withColumn("expected_fields", F.size(dataset_of()["header"]))
-        .select("source_file", "expected_fields", F.posexplode(F.array_remove(F.split("body", "\r?\n"), "")))
-    )
-    return (
-        lines.selectExpr("*", r"octet_length(col) - octet_length(replace(col, '\t', '')) + 1 AS actual_fields")
-        .filter("pos > 0 AND actual_fields != expected_fields")
+        .selectExpr("*", r"posexplode(array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')) AS (index, line)")
+        .selectExpr("*", r"octet_length(line) - octet_length(replace(line, '\t', '')) + 1 AS actual_fields")
+        .filter("index > 0 AND actual_fields != expected_fields")
         .selectExpr(
             "source_file",
-            "bigint(pos + 1) AS line_no",
+            "bigint(index + 1) AS line_no",
             "expected_fields",
             "actual_fields",
-            r"get(split(col, '\t', expected_fields + 1), expected_fields) AS rescued",
+            r"get(split(line, '\t', expected_fields + 1), expected_fields) AS rescued",
         )
     )
+
+
+def _declared_fields(dataset: Dataset) -> dict[str, str]:
+    return {name: f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(dataset.columns)}
+
+
+def _header_names(line: str) -> str:
+    """The publisher pads some names and capitalises others, so they are trimmed and put in lower case."""
+    return rf"transform(split({line}, '\t'), name -> lower(trim(name)))"
+
+
+def _drift(dataset: Dataset) -> str:
+    expected = f"array({literals(dataset.header)})"
+    return f"""CASE WHEN names = {expected} THEN 'none'
+                    WHEN slice(names, 1, {len(dataset.header)}) = {expected}
+                         AND names = array_distinct(array_remove(names, '')) THEN 'additive'
+                    ELSE 'breaking' END"""

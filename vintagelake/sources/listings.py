@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.functions.evaluation import computed_once
-from vintagelake.functions.web import joined_url, unescaped, without_dot_segments
+from vintagelake.functions.links import joined_url, unescaped, without_dot_segments
 from vintagelake.operators.latest import keep_greatest
 
 _COMMENT = r"(?s)<!--.*?-->"
 _PRE_ELEMENT = r"(?is)<pre(?:\s[^>]*)?>.*?(?:</pre\s*>|\z)"
 _DETAILS = r"\d{1,2}/\d{1,2}/\d{4}\s++(?:0?[1-9]|1[0-2]):[0-5]\d\s++[AP]M\s++\d++"
 _ATTRIBUTE_PIECE = r"""(?:[^>"'\s]++|\s|"[^"]*+"|'[^']*+')"""
-_ENTRY = rf"(?s)(?<=>)\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>(.*?)</[aA]\s*>"
+_ENTRY = rf"(?s)\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>(.*?)</[aA]\s*>"
+_ENTRY_AFTER_TAG = f"(?<=>){_ENTRY}"
 _HREF = rf"""(?i)\A{_ATTRIBUTE_PIECE}*?\shref\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 _QUOTES = r"""\A["']|["']\z"""
 
@@ -45,14 +46,14 @@ def listed_files(pages: DataFrame) -> DataFrame:
 
 def _listings(pages: DataFrame) -> DataFrame:
     listing = F.regexp_extract(F.regexp_replace("html", _COMMENT, "<!>"), _PRE_ELEMENT, 0)
-    answered = pages.filter("http_status = 200 AND html IS NOT NULL")
-    return answered.select("listing_id", "url", "fetched_at", computed_once(listing).alias("listing")).filter(
-        "listing != ''"
+    return (
+        pages.filter("http_status = 200 AND html IS NOT NULL")
+        .select("listing_id", "url", "fetched_at", computed_once(listing).alias("listing"))
+        .filter("listing != ''")
     )
 
 
 def _entries_of(listings: DataFrame) -> DataFrame:
-    anchors = listings.withColumn("_entry", F.explode(F.regexp_extract_all("listing", F.lit(_ENTRY), 0)))
     details, attributes, text = (F.regexp_extract("_entry", _ENTRY, group) for group in (1, 2, 3))
     parsed = F.struct(
         F.expr(_LAST_MODIFIED).alias("last_modified"),
@@ -60,17 +61,14 @@ def _entries_of(listings: DataFrame) -> DataFrame:
         F.regexp_extract(attributes, _HREF, 1).alias("href"),
         F.regexp_replace(text, "<[^>]*>", "").alias("text"),
     )
-    files = (
-        anchors.withColumn("_details", F.split(details, r"[\s/:]+"))
+    link = F.trim(F.regexp_replace("_file.href", _QUOTES, ""))
+    return (
+        listings.withColumn("_entry", F.explode(F.regexp_extract_all("listing", F.lit(_ENTRY_AFTER_TAG), 0)))
+        .withColumn("_details", F.split(details, r"[\s/:]+"))
         .withColumn("_file", computed_once(parsed))
         .filter("_file.last_modified IS NOT NULL AND _file.size_bytes IS NOT NULL AND _file.href != ''")
-        .withColumns(
-            {
-                "file_name": unescaped(F.col("_file.text")),
-                "_link": unescaped(F.trim(F.regexp_replace("_file.href", _QUOTES, ""))),
-            }
-        )
-        .withColumn("url", joined_url(F.col("url"), F.col("_link")))
-        .withColumn("url", without_dot_segments(F.col("url")))
+        .withColumns({"file_name": unescaped(F.col("_file.text")), "_link": unescaped(link)})
+        .withColumn("url", F.expr(joined_url("url", "_link")))
+        .withColumn("url", F.expr(without_dot_segments("url")))
+        .selectExpr("listing_id", "fetched_at", "file_name", "_file.last_modified", "_file.size_bytes", "url")
     )
-    return files.select("listing_id", "fetched_at", "file_name", "_file.last_modified", "_file.size_bytes", "url")

@@ -1,7 +1,5 @@
 """Read and judge the population service's JSON snapshots, one document per file."""
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -9,14 +7,17 @@ from pyspark.sql.streaming import DataStreamReader
 from vintagelake.datasets import POPULATION, POPULATION_FIELDS
 from vintagelake.functions.documents import STRICT_JSON
 from vintagelake.functions.evaluation import computed_once
+from vintagelake.functions.text import literals, quoted
 from vintagelake.operators.rules import rule_names, violation_bits
 from vintagelake.storage.folder import Folder
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
 
 def read_documents(reader: DataFrameReader | DataStreamReader, landed: Folder) -> DataFrame:
     """The ``text`` of every JSON file at any depth under ``landed``, as a batch or a stream."""
-    files = reader.text(landed.pattern, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.selectExpr("_metadata.file_name AS source_file", "value AS text")
+    files = reader.load(landed.pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json")
+    return files.selectExpr("_metadata.file_name AS source_file", "string(content) AS text")
 
 
 def parse_snapshots(documents: DataFrame) -> DataFrame:
@@ -25,13 +26,13 @@ def parse_snapshots(documents: DataFrame) -> DataFrame:
     A document that doesn't fit it, by an unknown top-level key or a value of the wrong shape, is
     kept whole in ``_rescued_data``.
     """
-    declared = ", ".join(f"`{column}` {kind}" for column, kind in POPULATION.nested_types.items())
+    declared = ", ".join(f"{quoted(column)} {kind}" for column, kind in POPULATION.nested_types.items())
     parsed = F.from_json("text", f"{declared}, misfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
     fits = f"""parsed.misfit IS NULL
-        AND array_size(array_except(json_object_keys(text), array{POPULATION.columns})) = 0
+        AND array_size(array_except(json_object_keys(text), array({literals(POPULATION.columns)}))) = 0
         AND exists(parsed.data, record -> record IS NULL) IS NOT TRUE"""
     return documents.withColumn("parsed", computed_once(parsed)).selectExpr(
-        *(f"parsed.`{column}`" for column in POPULATION.columns),
+        *(f"parsed.{quoted(column)}" for column in POPULATION.columns),
         f"if({fits}, NULL, text) AS _rescued_data",
         "source_file",
     )

@@ -1,8 +1,6 @@
 """The nine Parquet input tables of a data folder, each stored as ``<name>.parquet``."""
 
-from __future__ import annotations
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES
 from vintagelake.storage.folder import Folder
@@ -28,15 +26,15 @@ SCHEMAS = {
 }
 
 
-def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(folder: Folder, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{Folder(spark, data_dir).pattern}/{name}.parquet")
+    return folder.spark.read.schema(SCHEMAS[name]).parquet(f"{folder.pattern}/{name}.parquet")
 
 
-def stream_input(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(folder: Folder, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Read an input table as a stream of its Parquet files, oldest first."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    reader = folder.spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # Written as a pattern, the path may be a single file as well as a folder.
-    return reader.parquet(f"{Folder(spark, data_dir).pattern}/{{{name}.parquet}}")
+    return reader.parquet(f"{folder.pattern}/{{{name}.parquet}}")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import copy
 import re
 import uuid
+from collections.abc import Sequence
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -13,41 +17,46 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        given = self._path_class(str(path))
-        self.file_system = given.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.hadoop_path = self.file_system.makeQualified(given)
-        self.path: str = self.hadoop_path.toString()
+        self._to_path = self._hadoop_class("Path")
+        given = self._to_path(str(path))
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._files.makeQualified(given).toString()
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        inner = copy.copy(self)
+        inner.path = f"{self.path}/{name}"
+        return inner
 
     def __repr__(self) -> str:
         return f"Folder({self.path!r})"
 
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
     @property
     def pattern(self) -> str:
         """The path for Spark's readers, which would otherwise take brackets and stars as wildcards."""
         return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
 
     def exists(self) -> bool:
-        return self.file_system.exists(self.hadoop_path)
+        return self._files.exists(self._to_path(self.path))
 
     def create(self) -> Folder:
         """Make the folder and its parents if they are missing."""
         if not self.exists():
-            self.file_system.mkdirs(self.hadoop_path)
+            self._files.mkdirs(self._to_path(self.path))
         return self
 
     def names(self) -> list[str]:
         """The names directly inside, sorted, without hidden ones; none if the folder is missing."""
         if not self.exists():
             return []
-        found = (status.getPath().getName() for status in self.file_system.listStatus(self.hadoop_path))
+        found = (status.getPath().getName() for status in self._files.listStatus(self._to_path(self.path)))
         return sorted(name for name in found if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
-        stream = self.file_system.open(self._path_class(self.hadoop_path, name))
+        stream = self._files.open(self._to_path(f"{self.path}/{name}"))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -55,21 +64,38 @@ class Folder:
 
     def add_text(self, name: str, text: str) -> None:
         """Make a new file that appears complete or not at all. An existing one is never replaced."""
-        draft = self._path_class(self.hadoop_path, f".{uuid.uuid4().hex}")
-        target = self._path_class(self.hadoop_path, name)
-        stream = self.file_system.create(draft, False)
+        draft, target = self._to_path(f"{self.path}/.{uuid.uuid4().hex}"), self._to_path(f"{self.path}/{name}")
+        stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
-    @property
-    def has_acls(self) -> bool:
-        return self.file_system.hasPathCapability(self.hadoop_path, "fs.capability.paths.acls")
+    def share_with(self, groups: Sequence[str]) -> bool:
+        """Let ``groups`` read the folder and shut out everyone else but its owner.
+
+        Uses ACLs where the file system has them, else the folder's group and mode, which can express
+        one group only. Returns False if the file system did not take the change, as object stores don't.
+        """
+        path = self._to_path(self.create().path)
+        if self._files.hasPathCapability(path, "fs.capability.paths.acls"):
+            entries = ["user::rwx", "group::---", "other::---", *(f"group:{group}:r-x" for group in groups)]
+            self._files.setAcl(path, self._hadoop_class("permission.AclEntry").parseAclSpec(",".join(entries), True))
+            return True
+        handed_over = len(groups) == 1 and self._set_group(path, groups[0])
+        mode = self._hadoop_class("permission.FsPermission")("750" if handed_over else "700")
+        self._files.setPermission(path, mode)
+        return (handed_over or not groups) and self._files.getFileStatus(path).getPermission().equals(mode)
+
+    def _set_group(self, path: JavaObject, group: str) -> bool:
+        """Fails for a group that the machine doesn't know or that the job's user is not in."""
+        try:
+            self._files.setOwner(path, None, group)
+        except Py4JJavaError:
+            return False
+        return True
 
-    def modify_acl(self, entries: str) -> None:
-        """Add or change ACL entries, written as for ``setfacl -m``."""
-        entry_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.permission.AclEntry")
-        self.file_system.modifyAclEntries(self.hadoop_path, entry_class.parseAclSpec(entries, True))
+    def _hadoop_class(self, name: str) -> JavaObject:
+        return getattr(self.spark._jvm, f"org.apache.hadoop.fs.{name}")

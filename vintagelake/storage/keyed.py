@@ -1,0 +1,79 @@
+"""Tables with one row per key that batches are merged into."""
+
+import uuid
+from collections.abc import Sequence
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vintagelake.operators.upsert import align, upsert
+from vintagelake.session import cached, parallelism
+from vintagelake.storage.folder import Folder
+from vintagelake.storage.table import Pointer, Progress, Table
+
+
+class KeyedTable(Table):
+    """A table partitioned into hash buckets of ``bucket_by``, so that a merge rewrites only those it touches.
+
+    ``bucket_by`` defaults to the whole key; a part of it will do if that has a bounded number of rows.
+    The number of ``buckets`` is fixed by the first merge and defaults to the session's parallelism.
+    """
+
+    def __init__(
+        self,
+        folder: Folder,
+        key: Sequence[str],
+        schema: str,
+        description: str = "",
+        *,
+        bucket_by: Sequence[str] = (),
+        buckets: int | None = None,
+    ):
+        super().__init__(folder, schema, description)
+        self.key = list(key)
+        self.bucket_by = list(bucket_by or key)
+        self._buckets = buckets or parallelism(self.spark)
+
+    def merge(self, changes: DataFrame, when_matched: str = "offered", progress: Progress | None = None) -> None:
+        """Upsert ``changes`` (one row per key), unless ``progress`` shows that this was done before.
+
+        See :func:`vintagelake.operators.upsert.upsert` for ``when_matched``.
+        """
+        pointer = self.pointer()
+        if pointer.includes(progress):
+            return
+        offered = self._bucketed(align(changes, self._schema(pointer)), pointer)
+        if not pointer.folders:
+            self._write(offered.repartition("bucket"), [], pointer, progress)
+            return
+        with cached(offered):
+            touched = self._folders_of(offered, pointer)
+            stored = self._bucketed(self.scan(touched, self._schema(pointer)), pointer)
+            merged = upsert(stored, offered, [*self.key, "bucket"], when_matched, partition_by="bucket")
+            self._write(merged.drop("merge_action"), touched, pointer, progress)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The stored rows that share their ``bucket_by`` columns with ``wanted``; other buckets are not read."""
+        pointer = self.pointer()
+        stored = self.scan(self._folders_of(self._bucketed(wanted, pointer), pointer), self._schema(pointer))
+        return stored.join(wanted.select(self.bucket_by), self.bucket_by, "left_semi")
+
+    def pointer(self) -> Pointer:
+        stored = super().pointer()
+        return replace(stored, buckets=stored.buckets or self._buckets)
+
+    def _bucketed(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.bucket_by), pointer.buckets))
+
+    def _folders_of(self, bucketed: DataFrame, pointer: Pointer) -> list[str]:
+        """The stored folders that may hold these rows' buckets. At most one number per bucket is collected."""
+        buckets = {f"bucket={number}" for (number,) in bucketed.select("bucket").distinct().collect()}
+        return [name for name in pointer.folders if "/" not in name or name.split("/")[1] in buckets]
+
+    def _write(self, bucketed: DataFrame, superseded: list[str], pointer: Pointer, progress: Progress | None) -> None:
+        target = self.folder / f"data/{uuid.uuid4().hex}"
+        bucketed.write.partitionBy("bucket").parquet(target.path)
+        kept = sorted(set(pointer.folders) - set(superseded))
+        written = [f"{target.name}/{bucket}" for bucket in target.names()]
+        self._point(pointer, progress, schema=self._schema(pointer).jsonValue(), folders=kept + written)

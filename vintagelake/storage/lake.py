@@ -11,6 +11,9 @@ from vintagelake.storage.table import Table
 
 LAYERS = ("raw", "bronze", "silver", "gold")
 
+# Logs and quarantines, which operators read and which belong to no layer.
+AUDIT = "audit"
+
 STATE_SCHEMA = "file_name string, last_modified timestamp, size_bytes bigint, url string"
 
 
@@ -51,6 +54,11 @@ class Lake:
     def ingest_state(self) -> Table:
         return Table(self.root / "raw/ingest_state", STATE_SCHEMA, "Each file as of its last successful download")
 
+    @property
+    def landing_log(self) -> Table:
+        """A receipt for every attempt to land one of the publisher's files."""
+        return self.audit("file_landings", "file_name string, landed_path string, landed_bytes bigint")
+
     def bronze(self, dataset: Dataset) -> Table:
         description = f"Every loaded version of the {dataset.description}, as delivered"
         return Table(self.root / f"bronze/{dataset.name}", dataset.bronze_schema, description)
@@ -60,8 +68,7 @@ class Lake:
         return self.table("silver", dataset.name, description)
 
     def audit(self, name: str, schema: str | None = None) -> Table:
-        """A log or quarantine that operators read; it belongs to no layer."""
-        return Table(self.root / f"audit/{name}", schema)
+        return Table(self.root / f"{AUDIT}/{name}", schema)
 
     def table(self, layer: str, name: str, description: str = "") -> Table:
         return Table(self.root / f"{layer}/{name}", description=description)

@@ -5,6 +5,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from vintagelake.session import is_local
 from vintagelake.storage.folder import Folder
 
 
@@ -16,11 +17,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     context = spark.sparkContext
     shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="vintagelake-"))
         shared = context.getCheckpointDir()
-    return Folder(spark, f"{shared}/{purpose}-{uuid.uuid4().hex}")
+    return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

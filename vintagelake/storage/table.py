@@ -1,24 +1,26 @@
 """Parquet tables that change all at once.
 
-Overwriting a Parquet folder leaves a broken table if the job stops halfway. Here every write goes
-to a new folder, and becomes visible only when a small numbered pointer file names it. Readers see
-the old table or the new one. Nothing is overwritten or deleted. A table has one writer at a time.
+Overwriting a Parquet folder leaves a broken table if the job stops halfway. Here Spark writes every
+change to a new folder, which becomes visible only when a small numbered pointer file names it. Readers
+see the old table or the new one. Nothing is overwritten or deleted. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vintagelake.operators.upsert import align, upsert
+from vintagelake.functions.text import quoted
+from vintagelake.operators.upsert import casts
 from vintagelake.storage.folder import Folder
 
+# Per input, the number of the last batch or version that a table includes.
 Progress = Mapping[str, int]
 
 
@@ -30,7 +32,6 @@ class Pointer:
         generation: changes when the table starts over, which also discards its stream's progress.
         folders: the Parquet folders that readers see.
         held: folders that were appended but are not visible until they are released.
-        progress: per input, the last batch or version that the table includes.
     """
 
     version: int = 0
@@ -42,20 +43,21 @@ class Pointer:
     progress: Progress = field(default_factory=dict)
     buckets: int | None = None
 
-    def includes(self, progress: Progress) -> bool:
+    def includes(self, progress: Progress | None) -> bool:
         """Whether these batches or input versions were written before, as happens after a restart."""
-        return all(self.progress.get(name, -1) >= number for name, number in progress.items())
+        return bool(progress) and all(self.progress.get(name, -1) >= number for name, number in progress.items())
 
 
-@dataclass(frozen=True)
+@dataclass
 class Draft:
-    """Rows that are written but not yet part of their table, so that they can be checked first."""
+    """Rows that are written, and can be read and checked, before or without becoming part of their table."""
 
     table: Table
     folder: str
     schema: StructType
 
-    def read(self) -> DataFrame:
+    @cached_property
+    def rows(self) -> DataFrame:
         return self.table.scan([self.folder], self.schema)
 
 
@@ -74,7 +76,7 @@ class Table:
         return Pointer(**json.loads(self._pointers.read_text(names[-1]))) if names else Pointer()
 
     def exists(self) -> bool:
-        return self.pointer().version > 0
+        return bool(self._pointers.names())
 
     @property
     def stream_checkpoint(self) -> Folder:
@@ -83,8 +85,7 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        pointer = self.pointer()
-        return self.scan(pointer.folders, self._schema(pointer))
+        return self.added_since(Pointer())
 
     def added_since(self, earlier: Pointer) -> DataFrame:
         """The rows that were appended after ``earlier`` was the table's pointer."""
@@ -93,40 +94,48 @@ class Table:
 
     def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
         if not folders:
-            return align(self.spark.range(0).drop("id"), schema)
+            return self.spark.range(0).selectExpr(*casts(schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.pattern}/data/{name}" for name in folders))
 
+    def select_statement(self) -> str:
+        """SQL that reads the table as it is now, for a view in a catalog."""
+        pointer = self.pointer()
+        schema = self._schema(pointer)
+        if not pointer.folders:
+            return f"SELECT {', '.join(casts(schema))} LIMIT 0"
+        files = quoted(f"{self.folder.pattern}/data/{{{','.join(pointer.folders)}}}")
+        return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files} WITH (mergeSchema = true)"
+
     def create(self) -> None:
         """Store the empty table with its declared schema, unless it exists."""
-        pointer = self.pointer()
-        if pointer.version == 0:
-            self._point(pointer, schema=self._schema(pointer).jsonValue())
+        if not self.exists():
+            self._point(Pointer(), schema=self._schema(Pointer()).jsonValue())
 
     def draft(self, rows: DataFrame) -> Draft:
         name = uuid.uuid4().hex
         rows.write.parquet(f"{self.folder.path}/data/{name}")
         return Draft(self, name, rows.schema)
 
-    def replace(self, rows: DataFrame | Draft, progress: Progress | None = None) -> DataFrame:
-        """Make ``rows`` the whole table and return them as stored."""
+    def replace(self, rows: DataFrame | Draft, progress: Progress | None = None) -> Draft:
+        """Make ``rows`` the whole table."""
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
         self._point(self.pointer(), progress, schema=draft.schema.jsonValue(), folders=[draft.folder])
-        return draft.read()
+        return draft
 
-    def append(self, rows: DataFrame | Draft, progress: Progress | None = None, *, hold: bool = False) -> DataFrame:
-        """Add rows, unless ``progress`` shows that they were added before, and return them as written.
+    def append(self, rows: DataFrame | Draft, progress: Progress | None = None, *, hold: bool = False) -> Draft:
+        """Add rows, unless ``progress`` shows that they were added before.
 
         New columns extend the table and are null in older rows. With ``hold`` the rows stay
         invisible until :meth:`release`.
         """
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
         pointer = self.pointer()
-        if not (progress and pointer.includes(progress)):
+        if not pointer.includes(progress):
             known = self._schema(pointer) if pointer.schema or self._declared else StructType()
             schema = StructType([*known, *(column for column in draft.schema if column.name not in known.names)])
             added = {"held": [*pointer.held, draft.folder]} if hold else {"folders": [*pointer.folders, draft.folder]}
             self._point(pointer, progress, schema=schema.jsonValue(), **added)
-        return draft.read()
+        return draft
 
     def release(self) -> None:
         """Make all held rows visible."""
@@ -163,66 +172,3 @@ class Table:
             **changes,
         )
         self._pointers.add_text(f"{following.version:010d}.json", json.dumps(asdict(following)))
-
-
-class KeyedTable(Table):
-    """A table with one row per key, partitioned into hash buckets so that merges rewrite only some.
-
-    Rows are bucketed by the first key column. ``buckets`` is fixed by the first merge and defaults
-    to the cluster's parallelism.
-    """
-
-    def __init__(
-        self,
-        folder: Folder,
-        key: Sequence[str],
-        schema: str | None = None,
-        description: str = "",
-        buckets: int | None = None,
-    ):
-        super().__init__(folder, schema, description)
-        self.key = list(key)
-        self._buckets = buckets or self.spark.sparkContext.defaultParallelism
-
-    def merge(
-        self,
-        changes: DataFrame,
-        combine: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = upsert,
-        progress: Progress | None = None,
-    ) -> None:
-        """Merge ``changes`` (one row per key); ``combine(stored, changes, key)`` gives the new rows."""
-        pointer = self.pointer()
-        if progress and pointer.includes(progress):
-            return
-        pointer = replace(pointer, buckets=pointer.buckets or self._buckets)
-        if not pointer.folders:
-            self._rewrite(pointer, [], changes, progress)
-            return
-        changes = changes.select("*").persist()
-        try:
-            touched = self._folders_for(changes, pointer)
-            merged = combine(self.scan(touched, self._schema(pointer)), changes, self.key)
-            self._rewrite(pointer, touched, merged, progress)
-        finally:
-            changes.unpersist()
-
-    def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The stored rows that share their first key column with ``wanted``; other buckets are not read."""
-        pointer = self.pointer()
-        stored = self.scan(self._folders_for(wanted, pointer), self._schema(pointer))
-        return stored.join(wanted.select(self.key[0]).distinct(), self.key[0], "left_semi")
-
-    def _bucket(self, pointer: Pointer) -> str:
-        return f"pmod(xxhash64({self.key[0]}), {pointer.buckets or self._buckets})"
-
-    def _folders_for(self, rows: DataFrame, pointer: Pointer) -> list[str]:
-        buckets = {f"bucket={number}" for (number,) in rows.selectExpr(self._bucket(pointer)).distinct().collect()}
-        return [name for name in pointer.folders if "/" not in name or name.split("/")[1] in buckets]
-
-    def _rewrite(self, pointer: Pointer, superseded: list[str], rows: DataFrame, progress: Progress | None) -> None:
-        name = uuid.uuid4().hex
-        target = self.folder / f"data/{name}"
-        bucketed = rows.withColumn("bucket", F.expr(self._bucket(pointer))).hint("rebalance", "bucket")
-        bucketed.write.partitionBy("bucket").parquet(target.path)
-        folders = sorted(set(pointer.folders) - set(superseded)) + [f"{name}/{bucket}" for bucket in target.names()]
-        self._point(pointer, progress, schema=rows.schema.jsonValue(), folders=folders)

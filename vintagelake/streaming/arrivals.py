@@ -3,8 +3,6 @@
 Every function runs until it has caught up, continues from there next time, and returns its table.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +15,18 @@ from vintagelake.plans import observations
 from vintagelake.sources import listings
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
-from vintagelake.storage.table import KeyedTable, Progress, Table
+from vintagelake.storage.table import Progress, Table
 from vintagelake.streaming.runner import catch_up, catch_up_aggregate
 
 
-def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float = 1) -> KeyedTable:
+def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float = 1) -> Table:
     """Count arriving, invalid and rescued observation rows per UTC day, and ``alert`` on too many invalid.
 
     There is no watermark, since a day's state is three numbers and no late row may be dropped.
     """
-    table = KeyedTable(
-        lake.root / "audit/daily_quality",
-        ["window_start"],
+    table = lake.audit(
+        "daily_quality",
         "window_start timestamp, row_count bigint, invalid_rows bigint, rescued_rows bigint, alert boolean",
-        buckets=1,
     )
     days = delivered.groupBy(F.window("landed_at", "1 day")).agg(
         F.count("*").alias("row_count"),
@@ -44,17 +40,17 @@ def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float =
         "rescued_rows",
         f"invalid_rows * 100 > row_count * {alert_percent} AS alert",
     )
-    catch_up_aggregate(metrics, table, lambda changes, progress: table.merge(changes, progress=progress))
+    catch_up(metrics, table, table.replace, "complete")
     return table
 
 
-def append_first_copies(lake: Lake, dataset: Dataset, delivered: DataFrame) -> Table:
+def append_first_copies(lake: Lake, delivered: DataFrame, dataset: Dataset) -> Table:
     """Append each distinct row once, however often and however far apart its copies arrive.
 
     ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
     the shuffle, and a row is new when the first batch that saw it is also the latest.
     """
-    table = Table(lake.root / f"bronze/distinct_{dataset.name}", dataset.bronze_schema, "Delivered rows without repeats")
+    table = Table(lake.root / f"bronze/distinct_{dataset.name}", dataset.bronze_schema, "Rows without their repeats")
     seen = (
         delivered.withColumn("batch_time", F.current_timestamp())
         .groupBy(*dataset.bronze_columns)
@@ -71,7 +67,8 @@ def flag_late_versions(lake: Lake, delivered: DataFrame) -> Table:
     remembered in a table, so a delivery that spans batches is judged once.
     """
     alerts = lake.audit(
-        "late_versions", "source_file string, landed_at timestamp, late boolean, repeated boolean, newest_stamp timestamp"
+        "late_versions",
+        "source_file string, landed_at timestamp, late boolean, repeated boolean, newest_stamp timestamp",
     )
     ledger = lake.audit("deliveries", "source_file string, landed_at timestamp, stamp timestamp, file_name string")
     delivery = ["source_file", "landed_at"]
@@ -80,7 +77,7 @@ def flag_late_versions(lake: Lake, delivered: DataFrame) -> Table:
         known = ledger.read()
         arrived = with_stamp(batch.select(*delivery).distinct()).filter("stamp IS NOT NULL")
         draft = ledger.draft(arrived.withColumn("file_name", without_stamp()).join(known, delivery, "left_anti"))
-        new = draft.read()
+        new = draft.rows
         history = union_all([new.withColumn("new", F.lit(True)), known.join(new, "file_name", "left_semi")])
         # Deliveries of one instant are ordered by stamp, so that none makes another look late.
         arrivals = Timeline.by_time(["file_name"], "landed_at", "stamp")
@@ -89,9 +86,10 @@ def flag_late_versions(lake: Lake, delivered: DataFrame) -> Table:
             arrivals.with_earlier_max(history, F.col("stamp"), "newest_stamp")
             .filter("new")
             .join(first, "source_file")
-            .selectExpr(*delivery, "newest_stamp > stamp AS late", "first_landed < landed_at AS repeated", "newest_stamp")
+            .selectExpr("*", "newest_stamp > stamp AS late", "first_landed < landed_at AS repeated")
+            .filter("late OR repeated")
         )
-        alerts.append(flagged.filter("late OR repeated"), progress)
+        alerts.append(flagged.select(*delivery, "late", "repeated", "newest_stamp"), progress)
         ledger.append(draft, progress)
 
     catch_up(delivered.select(*delivery), alerts, judge)

@@ -2,21 +2,26 @@
 
 An old version may land at any time and a key may be revised years later, so there is no watermark.
 Every function runs until it has caught up, continues from there next time, and returns its table.
+Batches carry values, not increments, so merging one again after a crash changes nothing.
 """
 
-from __future__ import annotations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import POPULATION
-from vintagelake.functions.codes import QUARTERS, packed_key, unpacked_key
+from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.plans import gold, observations, populations
+from vintagelake.session import cached
+from vintagelake.storage.keyed import KeyedTable
 from vintagelake.storage.lake import Lake
-from vintagelake.storage.table import KeyedTable, Progress
+from vintagelake.storage.table import Progress
 from vintagelake.streaming.runner import catch_up, catch_up_aggregate
 
+_NEWER_POPULATION = """if(
+    struct(offered.stamp, offered.population, offered.nation) > struct(stored.stamp, stored.population, stored.nation),
+    offered, stored)"""
+
 
 def track_observations(lake: Lake, delivered: DataFrame) -> KeyedTable:
     """Maintain every observation's current ``value`` and ``stamp``, and the valid ``rows_seen`` for it."""
@@ -25,14 +30,15 @@ def track_observations(lake: Lake, delivered: DataFrame) -> KeyedTable:
         observations.KEY,
         "series_id string, year int, period string, value double, stamp timestamp, rows_seen bigint",
         "Current observations, kept up to date by a stream",
+        bucket_by=["series_id"],
     )
     state = (
         with_stamp(observations.releases(delivered))
-        .groupBy(packed_key().alias("key"))
+        .groupBy(*observations.KEY)
         .agg(F.expr("max(struct(stamp, value)) AS newest"), F.count("*").alias("rows_seen"))
-        .select(unpacked_key("key"), "newest.value", "newest.stamp", "rows_seen")
+        .selectExpr(*observations.KEY, "newest.value", "newest.stamp", "rows_seen")
     )
-    catch_up_aggregate(state, table, lambda changes, progress: table.merge(changes, progress=progress))
+    catch_up_aggregate(state, table, lambda changes, _: table.merge(changes))
     return table
 
 
@@ -43,20 +49,20 @@ def track_best_years(lake: Lake, delivered: DataFrame) -> KeyedTable:
     batch changes are upserted into a table of totals, from which only their series are ranked again.
     """
     schema = "series_id string, year int, total double, quarter_count int"
-    totals = KeyedTable(lake.root / "silver/live_totals", ["series_id", "year"], schema, "Sums of each year's quarters")
-    best = KeyedTable(lake.root / "gold/live_best_year", ["series_id"], schema, "Best years, kept current by a stream")
-    newest = (
-        F.expr(f"max(if(period = '{quarter}', struct(stamp, value), NULL)).value AS {column}")
-        for quarter, column in zip(QUARTERS, observations.QUARTER_COLUMNS)
+    totals = KeyedTable(
+        lake.root / "silver/live_totals", ["series_id", "year"], schema, "Sums of quarters", bucket_by=["series_id"]
     )
-    years = with_stamp(observations.quarterly(observations.releases(delivered))).groupBy("series_id", "year").agg(*newest)
+    best = KeyedTable(lake.root / "gold/live_best_year", ["series_id"], schema, "Best years, kept current by a stream")
 
-    def rank_again(changes: DataFrame, progress: Progress) -> None:
-        totals.merge(changes)
-        best.merge(gold.best_of(totals.rows_for(changes)), progress=progress)
+    def rank_again(changes: DataFrame, _: Progress) -> None:
+        with cached(changes):
+            totals.merge(changes)
+            best.merge(gold.best_of(totals.rows_for(changes)))
 
-    state = observations.with_total(years).select("series_id", "year", "total", "quarter_count")
-    catch_up_aggregate(state, best, rank_again)
+    released = with_stamp(observations.releases(delivered))
+    state = observations.by_period(released, "struct(stamp, value)", periods=QUARTERS)
+    years = state.withColumns({column: F.col(f"{column}.value") for column in observations.QUARTER_COLUMNS})
+    catch_up_aggregate(observations.with_total(years).drop(*observations.QUARTER_COLUMNS), best, rank_again)
     return best
 
 
@@ -68,9 +74,5 @@ def track_populations(lake: Lake, snapshots: DataFrame) -> KeyedTable:
         "nation_id string, year int, nation string, population bigint, stamp timestamp",
         "Populations by nation and year, kept up to date by a stream",
     )
-
-    def upsert_newer(batch: DataFrame, progress: Progress) -> None:
-        table.merge(populations.newest(batch), lambda old, new, _: populations.winners(old.unionByName(new)), progress)
-
-    catch_up(snapshots, table, upsert_newer)
+    catch_up(snapshots, table, lambda batch, _: table.merge(populations.newest(batch), _NEWER_POPULATION))
     return table

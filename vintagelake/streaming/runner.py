@@ -1,7 +1,5 @@
 """Run a stream until it has caught up, then stop."""
 
-from __future__ import annotations
-
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
@@ -10,7 +8,7 @@ from pyspark.sql import DataFrame
 from vintagelake.session import scoped_settings
 from vintagelake.storage.table import Progress, Table
 
-BatchHandler = Callable[[DataFrame, Progress], None]
+BatchHandler = Callable[[DataFrame, Progress], object]
 
 # State that grows with the number of keys belongs on disk, not on the executors' heaps.
 DISK_STATE = {
@@ -30,12 +28,11 @@ def catch_up(stream: DataFrame, target: Table, handle: BatchHandler, mode: str =
     An exception from ``handle`` stops the stream and reaches the caller unchanged.
     """
     checkpoint = target.stream_checkpoint
-    feed = checkpoint.path.rpartition("/")[2]
     failures: list[Exception] = []
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:
         try:
-            handle(batch, {feed: batch_id})
+            handle(batch, {checkpoint.name: batch_id})
         except Exception as failure:
             failures.append(failure)
             raise
@@ -56,19 +53,9 @@ def catch_up(stream: DataFrame, target: Table, handle: BatchHandler, mode: str =
 
 
 def catch_up_aggregate(aggregate: DataFrame, target: Table, handle: BatchHandler) -> None:
-    """Like :func:`catch_up` for a streaming aggregate: each batch holds the groups that changed.
+    """Like :func:`catch_up` for an aggregate with many groups: each batch holds the groups that changed.
 
-    A batch is computed in full exactly once, because that is what commits the aggregate's state,
-    even where ``handle`` recognises a replay and would not look at it.
+    ``handle`` must read the whole batch, even on a replay, because that is what commits the state.
     """
-
-    def handle_changes(changes: DataFrame, progress: Progress) -> None:
-        changes.persist()
-        try:
-            changes.write.format("noop").mode("append").save()
-            handle(changes, progress)
-        finally:
-            changes.unpersist()
-
     with scoped_settings(aggregate.sparkSession, DISK_STATE):
-        catch_up(aggregate, target, handle_changes, "update")
+        catch_up(aggregate, target, handle, "update")

@@ -218,6 +218,7 @@ def _downloads() -> list[dict]:
         "pr.series.1.2": "not a slice",
         "pr.notes.2": "é",
         "_odd name 100%[1]": "kept",
+        "notes 8:30": "kept",
         ".hidden": "unsafe",
         "../escape": "unsafe",
         "a/b": "unsafe",

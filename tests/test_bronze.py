@@ -85,11 +85,13 @@ def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(
         bronze.load(lake, datasets, strict=True, batch_bytes=1)
     assert stop.value.rules == ["period_format"]
     assert values_in(lake) == values_in(lake, CURRENT_DATA) == []
+    assert [row.source_file for row in bronze.blocking_files(lake).collect()] == [broken.name]
 
     assert rows_of(bronze.repair_files(lake, ALL_DATA)) == [(broken.name, data_line(period="Q06"))]
     assert broken.read_text() == data_file(data_line("2"), data_line("3"))
     bronze.load(lake, datasets, strict=True)
     assert (values_in(lake), values_in(lake, CURRENT_DATA)) == ([1, 2, 3], [9])
+    assert bronze.blocking_files(lake).isEmpty() and bronze.repair_files(lake, ALL_DATA).isEmpty()
 
 
 @pytest.mark.parametrize("appends_before_crash", [1, 2, 3, 4])

@@ -105,6 +105,22 @@ def test_a_downward_revision_moves_the_stored_best_year(spark, lake):
     assert rows_of(table.read()) == [(SERIES_ID, 2019, 5.0), ("PRU00000000", 2020, 1.0)]
 
 
+def test_the_merged_tables_follow_bronze_through_new_batches_and_a_full_refresh(spark, lake):
+    def best_years_after(*rows):
+        lake.bronze(ALL_DATA).append(frame(spark, rows, "all_data"))
+        incremental.follow_bronze(lake)
+        return rows_of(incremental.merged_best_years(lake).read())
+
+    assert best_years_after(observation("9", version=OLD), observation("5", "2019")) == [(SERIES_ID, 2020, 9.0)]
+    assert best_years_after(observation("1", version=NEW)) == [(SERIES_ID, 2019, 5.0)]
+    settled = incremental.merged_observations(lake).pointer()
+    incremental.follow_bronze(lake)
+    assert incremental.merged_observations(lake).pointer() == settled
+
+    lake.bronze(ALL_DATA).start_over()
+    assert best_years_after(observation("2", version=OLD)) == [(SERIES_ID, 2020, 2.0)]
+
+
 def test_retention_expires_versions_without_changing_silver(spark, lake, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/all_data.parquet")
     retention.expire_versions(rows, lake.bronze(ALL_DATA), lake.audit("retention"))

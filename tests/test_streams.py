@@ -46,7 +46,7 @@ def test_a_stream_in_batches_with_a_crash_equals_its_statement(spark, lake, tmp_
         os.utime(arriving / f"{batch}.parquet", (1e9 + batch, 1e9 + batch))
 
     def run() -> Table:
-        return job(lake, stream_table(Folder(spark, tmp_path), table, files_per_batch=1))
+        return job(lake, stream_table(Folder(spark, tmp_path), table, batch_bytes=1))
 
     def commit_then_crash(folder, file_name, text, commit=Folder.add_text):
         commit(folder, file_name, text)

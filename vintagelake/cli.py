@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from vintagelake.datasets import BY_NAME, DELIMITED
 from vintagelake.operators.rules import RuleViolation
-from vintagelake.plans import access, bronze, catalog, daily, refresh, sql_forms
+from vintagelake.plans import access, bronze, catalog, daily, incremental, refresh, sql_forms
 from vintagelake.plans.sync import SyncFailed
 from vintagelake.queries import all_queries
 from vintagelake.session import build_session
@@ -54,14 +54,32 @@ def _refresh(options: argparse.Namespace) -> None:
     _register(lake, options)
 
 
+def _merge(options: argparse.Namespace) -> None:
+    """Load newly landed files into bronze and merge only those into the merged silver and gold tables."""
+    lake = _lake(options)
+    bronze.load(lake, headers=Headers(options.headers), strict=options.strict)
+    incremental.follow_bronze(lake)
+    _register(lake, options)
+
+
 def _repair(options: argparse.Namespace) -> None:
-    """Take the bad lines out of a dataset's landed files, so that a stopped strict refresh can resume."""
+    """Take the bad lines out of the files that stopped a strict refresh, so that it can resume."""
     _deliver(bronze.repair_files(_lake(options), BY_NAME[options.dataset]), options)
 
 
 def _rejected(options: argparse.Namespace) -> None:
     """List the landed files that bronze has refused, and why."""
-    _deliver(bronze.rejected_files(_lake(options)), options)
+    files = bronze.blocking_files if options.blocking else bronze.rejected_files
+    _deliver(files(_lake(options)), options)
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """Print the data folders that no table uses any more. They can be deleted while no job or reader runs."""
+    lake = _lake(options)
+    for layer in (*LAYERS, AUDIT):
+        for table in lake.tables(layer).values():
+            for folder in table.unused_folders():
+                print(folder)
 
 
 def _grant(options: argparse.Namespace) -> None:
@@ -137,8 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--pause", type=float, default=WebClient.pause, help="seconds between requests")
     fetching.add_argument("--readers", metavar="GROUP", help="a group that may read gold")
     command("refresh", _refresh, on_lake, loading).add_argument("--full", action="store_true", help="reload all files")
+    command("merge", _merge, on_lake, loading)
     command("repair", _repair, on_lake, showing).add_argument("dataset", choices=[one.name for one in DELIMITED])
-    command("rejected", _rejected, on_lake, showing)
+    listing = command("rejected", _rejected, on_lake, showing)
+    listing.add_argument("--blocking", action="store_true", help="those that hold up a strict load instead")
+    command("unused", _unused, on_lake)
     command("grant", _grant, on_lake).add_argument("group")
     command("sql", _sql, on_lake, showing).add_argument("statement")
     command("statement", _statement).add_argument("table", choices=sql_forms.statements())

@@ -13,9 +13,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-# About six days. Times that differ by whole seconds give at most this many rows per block, and ten
-# thousand years hold about as many blocks, so both levels of windows are bounded.
-BLOCK_SECONDS = 2**19
+# An hour: a block holds at most 3,600 versions of one file, and a key has 8,760 blocks a year.
+BLOCK_SECONDS = 3600
 
 
 @dataclass(frozen=True)

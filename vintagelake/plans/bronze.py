@@ -7,25 +7,24 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
 from vintagelake.functions.stamps import without_stamp
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation, passing, report_violations
-from vintagelake.session import cached, parallelism, run_together
+from vintagelake.operators.upsert import align
+from vintagelake.session import cached, run_together
 from vintagelake.sources import delimited, snapshots
 from vintagelake.sources.delimited import HEADER_RULE, Headers
 from vintagelake.sources.landing import rewrite_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
 from vintagelake.storage.table import Draft, Progress, Table
-from vintagelake.streaming.runner import catch_up
+from vintagelake.streaming.runner import catch_up, default_batch_bytes
 
 logger = logging.getLogger(__name__)
 
-# A batch is cached between being judged and being stored, so its size follows that of the cluster.
-BATCH_BYTES_PER_TASK = 256 * 2**20
-
 # More new columns than this in one batch are a broken delivery, not schema drift, and stop the load.
 MAX_ADDED_COLUMNS = 1_000
 
@@ -34,6 +33,8 @@ LOG_SCHEMA = (
     "added_columns array<string>, line_count bigint, bad_lines bigint, broken_rules array<string>"
 )
 
+_REPORTED = ("dataset", "source_file", "broken_rules", "line_count", "bad_lines", "expected", "actual")
+
 _FILE_AND_COLUMNS = """concat(source_file, if(expected <=> actual, '',
     concat(' (expected columns: ', expected, '; actual columns: ', coalesce(actual, 'none'), ')')))"""
 
@@ -52,7 +53,7 @@ def load(
     :func:`rejected_files`. In strict mode it raises ``RuleViolation`` instead, and the next load tries
     it again. Rows become visible only when all streams have caught up, so a failed load publishes nothing.
     """
-    batch_bytes = batch_bytes or BATCH_BYTES_PER_TASK * parallelism(lake.spark)
+    batch_bytes = batch_bytes or default_batch_bytes(lake.spark)
     run_together(lake.spark, (_Load(lake, dataset, headers, strict, batch_bytes).run for dataset in datasets))
     run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
 
@@ -64,8 +65,13 @@ def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
 
 def rejected_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The files that did not load, with their broken rules and the expected and actual column names."""
-    rejected = load_log(lake, datasets).filter("size(broken_rules) > 0")
-    return rejected.select("dataset", "source_file", "broken_rules", "line_count", "bad_lines", "expected", "actual")
+    return load_log(lake, datasets).filter("size(broken_rules) > 0").select(*_REPORTED)
+
+
+def blocking_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """Like :func:`rejected_files` for the files at which a strict load stopped, until a load gets past them."""
+    stopped_at = union_all(_blocked(lake, dataset).read() for dataset in datasets)
+    return stopped_at.join(load_log(lake, datasets), "source_file", "left_anti").select(*_REPORTED)
 
 
 def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
@@ -76,23 +82,24 @@ def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
 
 
 def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
-    """Take the bad lines out of landed files, in place, so that a stopped strict load can resume.
+    """Take the bad lines out of the :func:`blocking_files`, in place, so that the stopped load can resume.
 
     Files with a wrong header need a person and are left alone. Repaired files end their lines in LF.
     The lines taken out are returned, and are first saved in the audit table ``<dataset>_removed_lines``.
     """
-    if not lake.landed_files.exists():
-        return _removed_lines(lake, dataset).read().limit(0)
-    lines = delimited.to_lines(delimited.read_text(lake.spark.read, lake.landed_files, dataset))
-    verdicts = delimited.judge_files(lines, dataset, Headers.EXACT)
-    offending = materialize(verdicts.filter("drift = 'none' AND bad_lines > 0").select("source_file"))
+    audit = lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
+    landed_path = F.concat(without_stamp(), F.lit("/"), "source_file")
+    # At most the paths of one batch, which Spark's file source held in the same way.
+    offending = blocking_files(lake, [dataset]).filter("expected = actual").select(landed_path).collect()
+    if not offending:
+        return audit.read().limit(0)
+    text = delimited.read_text(lake.spark.read, [(lake.landed_files / path).pattern for (path,) in offending])
     # Stored first, because a task that is retried must not read files that are already rewritten.
-    own_lines = materialize(delimited.check_lines(lines.join(offending, "source_file"), dataset))
+    own_lines = materialize(delimited.check_lines(delimited.to_lines(text), dataset))
     heads = own_lines.filter("bits IS NOT NULL").groupBy("source_file").agg(F.min("position").alias("head"))
     marked = own_lines.join(heads, "source_file").selectExpr("*", "(bits != 0 AND position != head) IS TRUE AS bad")
-    removed = _removed_lines(lake, dataset).append(marked.filter("bad").select("source_file", "line"))
-    kept = marked.filter("NOT bad").withColumn("landed_path", F.concat(without_stamp(), F.lit("/"), "source_file"))
-    rewrite_files(kept, lake.landed_files)
+    removed = audit.append(marked.filter("bad").select("source_file", "line"))
+    rewrite_files(marked.filter("NOT bad").withColumn("landed_path", landed_path), lake.landed_files)
     return removed.rows
 
 
@@ -100,8 +107,8 @@ def _log(lake: Lake, dataset: Dataset) -> Table:
     return lake.audit(f"{dataset.name}_loads", LOG_SCHEMA)
 
 
-def _removed_lines(lake: Lake, dataset: Dataset) -> Table:
-    return lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
+def _blocked(lake: Lake, dataset: Dataset) -> Table:
+    return lake.audit(f"{dataset.name}_blocked", LOG_SCHEMA)
 
 
 @dataclass(frozen=True)
@@ -127,9 +134,11 @@ class _Load:
         # With the default age limit, a late file could be skipped and a repaired one read twice.
         reader = self.lake.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
         if self.dataset is POPULATION:
-            catch_up(snapshots.read_documents(reader, self.lake.landed_responses.create()), self.table, self._documents)
+            documents = snapshots.read_documents(reader, self.lake.landed_responses.create())
+            catch_up(documents, self.table, self._documents)
         else:
-            catch_up(delimited.read_text(reader, self.lake.landed_files, self.dataset), self.table, self._lines)
+            text = delimited.read_text(reader, delimited.folders_of(self.dataset, self.lake.landed_files))
+            catch_up(text, self.table, self._lines)
 
     def _lines(self, batch: DataFrame, progress: Progress) -> None:
         with cached(delimited.to_lines(batch)) as lines:
@@ -155,8 +164,11 @@ class _Load:
 
     def _store(self, rows: DataFrame, verdicts: Draft, progress: Progress) -> None:
         rejected = verdicts.rows.filter("size(broken_rules) > 0")
-        report = partial(report_violations, f"bronze {self.dataset.name}", rejected, self.strict, _FILE_AND_COLUMNS)
-        _, written = run_together(self.lake.spark, [report, partial(self.table.draft, rows)])
+        report = partial(report_violations, f"bronze {self.dataset.name}", rejected, example=_FILE_AND_COLUMNS)
+        if self.strict and not rejected.isEmpty():
+            _blocked(self.lake, self.dataset).replace(align(rejected, StructType.fromDDL(LOG_SCHEMA)))
+            report(strict=True)
+        written, _ = run_together(self.lake.spark, [partial(self.table.draft, rows), report])
         self.log.append(verdicts, progress)
         self.table.append(written, progress, hold=True)
 

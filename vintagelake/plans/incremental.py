@@ -1,8 +1,9 @@
 """Keep silver and gold current by merging in what is new, instead of recomputing them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.datasets import ALL_DATA
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.plans import gold, observations
@@ -44,9 +45,40 @@ def merge_batch(table: KeyedTable, delivered: DataFrame, batch: int) -> None:
     A key's best row in the batch is inserted, or replaces the stored one if it has a newer stamp, or
     the same stamp and a greater value. So a late old version never wins and a replay changes nothing.
     """
-    offered = observations.newest(with_stamp(observations.releases(delivered)))
-    changes = offered.withColumns({"inserted_batch": F.lit(batch), "written_batch": F.lit(batch)})
-    table.merge(changes, _BETTER_RELEASE, {"batch": batch})
+    _merge_offers(table, _offers(delivered, F.lit(batch)), batch)
+
+
+def merge_backlog(table: KeyedTable, delivered: DataFrame, batch: Column) -> None:
+    """Merge several batches in ascending order; ``batch`` gives each row's batch number.
+
+    One pass reduces the rows to each batch's best, stored by batch, so that a merge reads only its own.
+    """
+    offers = materialize(_offers(delivered, batch), "batch")
+    for (number,) in sorted(offers.select("batch").distinct().collect()):
+        _merge_offers(table, offers.filter(F.col("batch") == number), number)
+
+
+def follow_bronze(lake: Lake) -> None:
+    """Bring both merged tables up to date with the bronze full-history table, reading only its new rows.
+
+    This is the alternative to rebuilding once bronze is large: touched series are ranked from the merged
+    observations, so no earlier version is read again. After a full refresh both tables start over.
+    """
+    bronze, merged, best = lake.bronze(ALL_DATA), merged_observations(lake), merged_best_years(lake)
+    loaded = bronze.pointer()
+    for table in (best, merged):
+        while table.pointer().generation < loaded.generation:
+            table.start_over()
+    batches = len(loaded.folders)
+
+    def unseen_by(table: KeyedTable) -> DataFrame:
+        return bronze.scan(loaded.folders[table.pointer().progress.get("batch", 0) :])
+
+    if best.pointer().includes({"batch": batches}):
+        return
+    merge_batch(merged, unseen_by(merged), batches)
+    touched = materialize(observations.typed(unseen_by(best)).select("series_id").distinct())
+    best.merge(gold.best_years(merged.rows_for(touched)), progress={"batch": batches})
 
 
 def store_best_years(table: KeyedTable, delivered: DataFrame) -> None:
@@ -65,5 +97,17 @@ def refresh_best_years(table: KeyedTable, delivered: DataFrame, arrived: DataFra
     return touched
 
 
+def _offers(delivered: DataFrame, batch: Column) -> DataFrame:
+    released = with_stamp(observations.releases(delivered)).withColumn("batch", batch)
+    return observations.by_period(released, "struct(stamp, value)", "batch")
+
+
+def _merge_offers(table: KeyedTable, offers: DataFrame, batch: int) -> None:
+    changes = observations.stacked(offers, "release").selectExpr(
+        *observations.KEY, "release.*", "batch AS inserted_batch", "batch AS written_batch"
+    )
+    table.merge(changes, _BETTER_RELEASE, {"batch": batch})
+
+
 def _upsert_best_years(table: KeyedTable, released: DataFrame) -> None:
     table.merge(gold.best_years(observations.current(released, periods=QUARTERS)))

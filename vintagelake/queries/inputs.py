@@ -11,6 +11,7 @@ from vintagelake.session import tune
 from vintagelake.sources.downloads import versions
 from vintagelake.sources.tables import read_table, stream_table
 from vintagelake.storage.folder import Folder
+from vintagelake.streaming.runner import default_batch_bytes
 
 TABLE_NAMES = {
     ALL_DATA: "all_data",
@@ -29,8 +30,9 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.folder, name)
 
-    def stream(self, name: str) -> DataFrame:
-        return stream_table(self.folder, name)
+    def stream(self, name: str, in_order: bool = False) -> DataFrame:
+        """A table's files follow no order, so a stream that needs one takes all that have arrived as one batch."""
+        return stream_table(self.folder, name, None if in_order else default_batch_bytes(self.folder.spark))
 
     def delivered(self, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
         """The unchecked rows of each dataset, with its bronze column names."""

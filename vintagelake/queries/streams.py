@@ -28,7 +28,7 @@ def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every time a directory page shows a new file or a newer version of one."""
-    pages = Inputs(spark, data_dir).stream("listing_pages")
+    pages = Inputs(spark, data_dir).stream("listing_pages", in_order=True)
     return arrivals.watch_listings(Lake.scratch(spark), pages).read()
 
 
@@ -40,12 +40,11 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that came after a newer version of their file, or came a second time."""
-    rows = Inputs(spark, data_dir).stream("all_data")
+    rows = Inputs(spark, data_dir).stream("all_data", in_order=True)
     return arrivals.flag_late_versions(Lake.scratch(spark), rows).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent-years rows with repeated lines and repeated deliveries stored only once."""
     rows = Inputs(spark, data_dir).stream("current_data")
-    stored = arrivals.append_first_copies(Lake.scratch(spark), rows, CURRENT_DATA).read()
-    return stored.select("source_file", *CURRENT_DATA.columns, "_rescued_data")
+    return arrivals.append_first_copies(Lake.scratch(spark), rows, CURRENT_DATA).read()

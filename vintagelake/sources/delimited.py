@@ -37,10 +37,14 @@ class Headers(Enum):
     IGNORED = "ignored"
 
 
-def read_text(reader: DataFrameReader | DataStreamReader, landed: Folder, dataset: Dataset) -> DataFrame:
-    """The text of all landed versions of a dataset, a row per line, as a batch or a stream by ``reader``."""
-    folders = f"{landed.pattern}/{{{dataset.file_type},{dataset.file_type}.[0-9]*}}"
-    return reader.text(folders, lineSep="\n", recursiveFileLookup=True).selectExpr(
+def folders_of(dataset: Dataset, landed: Folder) -> str:
+    """A pattern for the landing folders of a dataset's file and its slices; near misses are ignored later."""
+    return f"{landed.pattern}/{{{dataset.file_type},{dataset.file_type}.[0-9]*}}"
+
+
+def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    """The text of the files under ``paths``, a row per line, as a batch or a stream according to ``reader``."""
+    return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
         "_metadata.file_name AS source_file", "_metadata.file_block_start AS block", "value"
     )
 

@@ -31,10 +31,10 @@ def read_table(folder: Folder, name: str) -> DataFrame:
     return folder.spark.read.schema(SCHEMAS[name]).parquet(f"{folder.pattern}/{name}.parquet")
 
 
-def stream_table(folder: Folder, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read an input table as a stream of its Parquet files, oldest first."""
+def stream_table(folder: Folder, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Read an input table as a stream of its Parquet files, oldest first, about ``batch_bytes`` at a time."""
     reader = folder.spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder.pattern}/{{{name}.parquet}}")

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.operators.upsert import align, upsert
@@ -43,37 +43,38 @@ class KeyedTable(Table):
         pointer = self.pointer()
         if pointer.includes(progress):
             return
-        offered = self._bucketed(align(changes, self._schema(pointer)), pointer)
+        offered = align(changes, self._schema(pointer))
         if not pointer.folders:
-            self._write(offered.repartition("bucket"), [], pointer, progress)
+            self._write(offered.repartition(pointer.buckets, *self.bucket_by), [], pointer, progress)
             return
         with cached(offered):
             touched = self._folders_of(offered, pointer)
-            stored = self._bucketed(self.scan(touched, self._schema(pointer)), pointer)
-            merged = upsert(stored, offered, [*self.key, "bucket"], when_matched, partition_by="bucket")
+            stored = self.scan(touched, self._schema(pointer))
+            merged = upsert(stored, offered, self.key, when_matched, (pointer.buckets, self.bucket_by))
             self._write(merged.drop("merge_action"), touched, pointer, progress)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The stored rows that share their ``bucket_by`` columns with ``wanted``; other buckets are not read."""
         pointer = self.pointer()
-        stored = self.scan(self._folders_of(self._bucketed(wanted, pointer), pointer), self._schema(pointer))
-        return stored.join(wanted.select(self.bucket_by), self.bucket_by, "left_semi")
+        stored = self.scan(self._folders_of(wanted, pointer), self._schema(pointer))
+        return stored.join(wanted.select(self.bucket_by).distinct(), self.bucket_by, "left_semi")
 
     def pointer(self) -> Pointer:
         stored = super().pointer()
         return replace(stored, buckets=stored.buckets or self._buckets)
 
-    def _bucketed(self, rows: DataFrame, pointer: Pointer) -> DataFrame:
-        return rows.withColumn("bucket", F.pmod(F.xxhash64(*self.bucket_by), pointer.buckets))
+    def _bucket(self, pointer: Pointer) -> Column:
+        """The same function that ``repartition`` uses, so that each task of a merge writes one bucket."""
+        return F.pmod(F.hash(*self.bucket_by), pointer.buckets)
 
-    def _folders_of(self, bucketed: DataFrame, pointer: Pointer) -> list[str]:
+    def _folders_of(self, rows: DataFrame, pointer: Pointer) -> list[str]:
         """The stored folders that may hold these rows' buckets. At most one number per bucket is collected."""
-        buckets = {f"bucket={number}" for (number,) in bucketed.select("bucket").distinct().collect()}
+        buckets = {f"bucket={number}" for (number,) in rows.select(self._bucket(pointer)).distinct().collect()}
         return [name for name in pointer.folders if "/" not in name or name.split("/")[1] in buckets]
 
-    def _write(self, bucketed: DataFrame, superseded: list[str], pointer: Pointer, progress: Progress | None) -> None:
+    def _write(self, rows: DataFrame, superseded: list[str], pointer: Pointer, progress: Progress | None) -> None:
         target = self.folder / f"data/{uuid.uuid4().hex}"
-        bucketed.write.partitionBy("bucket").parquet(target.path)
+        rows.withColumn("bucket", self._bucket(pointer)).write.partitionBy("bucket").parquet(target.path)
         kept = sorted(set(pointer.folders) - set(superseded))
         written = [f"{target.name}/{bucket}" for bucket in target.names()]
         self._point(pointer, progress, schema=self._schema(pointer).jsonValue(), folders=kept + written)

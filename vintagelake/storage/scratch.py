@@ -24,11 +24,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
     return Folder(spark, shared) / f"{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     They are computed once, survive the loss of executors and have a measured size for join planning.
     """
     folder = scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(folder.path)
+    rows.write.parquet(folder.path, partitionBy=partition_by or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.pattern)

@@ -92,7 +92,9 @@ class Table:
         pointer = self.pointer()
         return self.scan(sorted(set(pointer.folders) - set(earlier.folders)), self._schema(pointer))
 
-    def scan(self, folders: Sequence[str], schema: StructType) -> DataFrame:
+    def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in some of the table's folders."""
+        schema = schema or self._schema(self.pointer())
         if not folders:
             return self.spark.range(0).selectExpr(*casts(schema)).limit(0)
         return self.spark.read.schema(schema).parquet(*(f"{self.folder.pattern}/data/{name}" for name in folders))

@@ -16,7 +16,7 @@ from vintagelake.sources import listings
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
 from vintagelake.storage.table import Progress, Table
-from vintagelake.streaming.runner import catch_up, catch_up_aggregate
+from vintagelake.streaming.runner import catch_up
 
 
 def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float = 1) -> Table:
@@ -47,16 +47,28 @@ def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float =
 def append_first_copies(lake: Lake, delivered: DataFrame, dataset: Dataset) -> Table:
     """Append each distinct row once, however often and however far apart its copies arrive.
 
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
-    the shuffle, and a row is new when the first batch that saw it is also the latest.
+    ``dropDuplicates`` would keep a second copy of the table as state and send all copies of a row to
+    one task. Here copies are merged before the shuffle and the table is its own state: an index of
+    files tells which earlier batches a batch can repeat, and only those are read.
     """
-    table = Table(lake.root / f"bronze/distinct_{dataset.name}", dataset.bronze_schema, "Rows without their repeats")
-    seen = (
-        delivered.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*dataset.bronze_columns)
-        .agg(F.expr("min(batch_time) = max(batch_time) AS is_new"))
-    )
-    catch_up_aggregate(seen, table, lambda rows, progress: table.append(rows.filter("is_new").drop("is_new"), progress))
+    rows = delivered.select("source_file", *dataset.columns, "_rescued_data")
+    table = Table(lake.root / f"bronze/distinct_{dataset.name}", rows.schema.toDDL(), "Rows without their repeats")
+    index = lake.audit(f"distinct_{dataset.name}_files", "source_file string, folder string")
+
+    def stored_rows_of(files: DataFrame) -> DataFrame:
+        holding = index.read().join(files, "source_file", "left_semi").select("folder").distinct()
+        folders = {row.folder for row in holding.collect()} & set(table.pointer().folders)
+        return table.scan(sorted(folders)).join(files, "source_file", "left_semi")
+
+    def append_new(batch: DataFrame, progress: Progress) -> None:
+        new = batch.distinct()
+        if table.exists():
+            new = new.subtract(stored_rows_of(materialize(batch.select("source_file").distinct())))
+        draft = table.draft(new)
+        index.append(draft.rows.select("source_file", F.lit(draft.folder).alias("folder")).distinct())
+        table.append(draft, progress)
+
+    catch_up(rows, table, append_new)
     return table
 
 

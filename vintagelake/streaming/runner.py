@@ -3,9 +3,9 @@
 from collections.abc import Callable
 
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from vintagelake.session import scoped_settings
+from vintagelake.session import parallelism, scoped_settings
 from vintagelake.storage.table import Progress, Table
 
 BatchHandler = Callable[[DataFrame, Progress], object]
@@ -19,6 +19,13 @@ DISK_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
+
+def default_batch_bytes(spark: SparkSession) -> int:
+    """How much input a batch should take: what the cluster can cache, and can afford to repeat after a crash."""
+    return BATCH_BYTES_PER_TASK * parallelism(spark)
+
 
 def catch_up(stream: DataFrame, target: Table, handle: BatchHandler, mode: str = "append") -> None:
     """Hand every batch that ``target`` has not seen yet to ``handle``.

@@ -59,6 +59,10 @@ def test_days_in_the_life_of_a_lake(spark, lake, run_daily, capsys):
     assert main(["refresh", lake.root.path, "--strict"]) == 0
     assert best_year(lake) == [(2021, 7.0, "Adjusted")]
 
+    assert run_daily("7/6/2026", {"pr.data.1.AllData": data_file(data_line("1", "2021"))}, "--merge") == 0
+    assert best_year(lake) == [(2020, 2.0, "Adjusted")]
+    assert rows_of(gold.SERIES_POPULATION.table(lake).read().select("year", "value")) == [(2020, 2.0), (2021, 1.0)]
+
     capsys.readouterr()
     assert main(["sql", lake.root.path, sql_forms.statements()["gold_best_year"]]) == 0
     assert "Adjusted" in capsys.readouterr().out
@@ -72,6 +76,17 @@ def test_a_failed_download_stops_a_strict_run_but_not_the_other_downloads(lake,
     assert rows_of(catalog.count_rows(lake, ["raw", "bronze", "gold"])) == [("raw", "ingest_state", 1)]
 
 
+def test_unchanged_populations_leave_every_table_alone(lake, run_daily):
+    def versions():
+        return {name: table.pointer().version for name, table in lake.tables("gold").items()}
+
+    assert run_daily("1/5/2026", {}, "--skip-unchanged", "--strict") == 0
+    first = versions()
+    assert run_daily("1/5/2026", {}, "--skip-unchanged", "--strict") == 0
+    assert versions() == first and len(files_in(lake.landed_populations)) == 1
+    assert rows_of(lake.table("silver", "population").read()) == [("Homeland", "01000US", 500, 2020)]
+
+
 def test_a_query_can_be_listed_and_written_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())

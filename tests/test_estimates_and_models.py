@@ -83,11 +83,13 @@ def test_forecasts_follow_trend_and_season_and_ignore_slips_and_the_future(spark
         *quarters("PRU00000033", 2020, [*level[:6], level[6] * 10, *level[7:16]]),
         *quarters("PRU00000043", 2020, level[:15]),
         *quarters("PRS00000053", 2020, [1e308, -1e308] * 8),
+        *quarters("PRS00000063", 2020, [100] * 15 + [1000]),
     ]
     found = defaultdict(list)
     for series_id, _, forecast, *_ in rows_of(models.forecasts(frame(spark, rows, SILVER), 2024)):
         found[series_id].append(forecast)
     assert np.isfinite(found.pop("PRS00000053")).all()
+    assert found.pop("PRS00000063") == [100] * 4
     assert found == dict.fromkeys(["PRU00000013", "PRU00000023", "PRU00000033"], pytest.approx(level[16:]))
 
 

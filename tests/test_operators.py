@@ -125,6 +125,12 @@ def test_kmeans_settles_and_does_not_depend_on_partitioning(spark):
     assert rows_of(kmeans.cluster(points.repartition(5), 4)) == found
 
 
+def test_kmeans_recovers_groups_that_lie_apart(spark):
+    cloud = np.repeat(np.eye(6), 30, axis=0) + np.random.default_rng(2).normal(scale=0.1, size=(180, 6))
+    found = rows_of(kmeans.cluster(frame(spark, enumerate(cloud.tolist()), "id int, point array<double>"), 6))
+    assert len({(number // 30, label) for number, _, label, _ in found}) == 6
+
+
 def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(spark):
     points = frame(spark, [([1.0],), ([1.0],), ([2.0],)], "point array<double>")
     found = rows_of(kmeans.cluster(points, 6))

@@ -2,6 +2,7 @@
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from tests.support import awkward
 from tests.support.building import SERIES_ID, frame, observation, record, snapshot
@@ -34,6 +35,11 @@ def test_the_newest_version_of_each_key_wins_and_dropped_keys_survive(spark):
     assert rows_of(found) == [(SERIES_ID, 2019, "Q01", 2.0, ""), (SERIES_ID, 2020, "Q01", 1.0, None)]
 
 
+def test_order_partitioning_and_repeated_deliveries_do_not_change_silver(spark, delivered):
+    jumbled = delivered.union(delivered.sample(0.5, seed=1)).withColumn("landed_at", F.now()).repartition(5)
+    assert rows_of(silver.from_delivered(ALL_DATA, jumbled)) == rows_of(silver.from_delivered(ALL_DATA, delivered))
+
+
 def test_strict_mode_names_the_rule_and_keeps_the_published_table(spark, lake):
     silver.publish(lake, ALL_DATA, frame(spark, [observation("1")], "all_data"), strict=True)
     revised = frame(spark, [observation("2"), observation("3", year="24")], "all_data")
@@ -105,7 +111,7 @@ def test_a_downward_revision_moves_the_stored_best_year(spark, lake):
     assert rows_of(table.read()) == [(SERIES_ID, 2019, 5.0), ("PRU00000000", 2020, 1.0)]
 
 
-def test_the_merged_tables_follow_bronze_through_new_batches_and_a_full_refresh(spark, lake):
+def test_the_merged_tables_follow_bronze_through_new_batches_retention_and_a_full_refresh(spark, lake):
     def best_years_after(*rows):
         lake.bronze(ALL_DATA).append(frame(spark, rows, "all_data"))
         incremental.follow_bronze(lake)
@@ -117,6 +123,9 @@ def test_the_merged_tables_follow_bronze_through_new_batches_and_a_full_refresh(
     incremental.follow_bronze(lake)
     assert incremental.merged_observations(lake).pointer() == settled
 
+    retention.expire_versions(lake.bronze(ALL_DATA).read(), lake.bronze(ALL_DATA), lake.audit("retention"), recent=1)
+    assert best_years_after(observation("7", "2018")) == [(SERIES_ID, 2018, 7.0)]
+
     lake.bronze(ALL_DATA).start_over()
     assert best_years_after(observation("2", version=OLD)) == [(SERIES_ID, 2020, 2.0)]
 

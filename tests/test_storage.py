@@ -50,6 +50,13 @@ def test_held_rows_appear_on_release_and_new_columns_extend_the_table(spark, tab
     assert rows_of(table.read()) == rows_of(spark.sql(table.select_statement())) == [(0, None), (1, "x")]
 
 
+def test_the_latest_of_many_versions_is_found(spark, table):
+    draft = table.draft(spark.range(1))
+    for version in range(1, 20):
+        table.replace(draft)
+        assert table.pointer().version == version
+
+
 def test_a_control_file_is_never_replaced(lake):
     lake.root.add_text("claim", "first")
     with pytest.raises(FileExistsError):

@@ -40,10 +40,12 @@ def test_versions_land_unchanged_and_stay_as_they_are(spark, lake):
         return sync.land_versions(lake, attempted_versions(downloads))
 
     receipts = land(("a", MORNING, "é\r\n"), ("empty", MORNING, ""), ("../up", MORNING, "x"), ("n" * 300, MORNING, "x"))
-    land(("a", MORNING, "another body"), ("a", "2026-05-01", "newer"))
+    land(("a", MORNING, "another body"), ("a", "2026-05-01", "newer"), (":", MORNING, "1"), ("%3A", MORNING, "2"))
 
     assert receipts.filter("landed_path IS NULL").count() == 2 and receipts.filter("error IS NOT NULL").count() == 1
     assert files_in(lake.root / "raw") == {
+        "landing/files/%3A/%3A_20260401_083000": b"1",
+        "landing/files/%253A/%253A_20260401_083000": b"2",
         "landing/files/a/a_20260401_083000": "é\r\n".encode(),
         "landing/files/a/a_20260501_000000": b"newer",
         "landing/files/empty/empty_20260401_083000": b"",
@@ -79,7 +81,7 @@ def test_only_json_responses_are_written(spark, lake, caplog):
     rows = [response(1, MORNING, "[1]"), response(2, MORNING, " [2] "), response(3, MORNING, "[3")]
     outcomes = responses.land_responses(lake, frame(spark, rows, "api_responses"))
     assert files_in(lake.landed_responses) == {"population/population_20260401_083000.json": b" [2] "}
-    assert responses.report_rejected(outcomes).count() == 1 and "3 (not_json)" in caplog.text
+    assert responses.report_rejected(outcomes).count() == 1 and "(response 3, not_json)" in caplog.text
     with pytest.raises(sync.SyncFailed):
         responses.report_rejected(outcomes, strict=True)
 

@@ -35,17 +35,19 @@ def trends(current: DataFrame, origin_year: int = 2015, min_quarters: int = 8) -
 def forecasts(current: DataFrame, year: int) -> DataFrame:
     """Forecast the quarters of ``year`` for index series that have all quarters of the four years before.
 
-    The model is a random walk from the last quarter. Its drift is the median change on the year
-    before; series that are not seasonally adjusted also take each quarter's median step. Medians keep
-    a slipped decimal point out of both. ``baseline`` repeats the year before and ``actual`` is what
-    was published, which the forecast never sees.
+    The model is a random walk from the last quarter, or from the median of the last three if that
+    quarter is implausible. Its drift is the median change on the year before; series that are not
+    seasonally adjusted also take each quarter's median step. Medians keep slipped decimal points out.
+    ``baseline`` repeats the year before and ``actual`` is what was published, which the model never sees.
     """
     last = WINDOW_QUARTERS - 1
     wide = _quarters_side_by_side(current.filter(code_of("duration") == INDEX), year - WINDOW_YEARS, year)
     yearly_changes = [f"v{quarter} - v{quarter - 4}" for quarter in range(4, WINDOW_QUARTERS)]
     steps = [[f"v{at} - v{at - 1}" for at in range(season or 4, WINDOW_QUARTERS, 4)] for season in range(4)]
+    recent = _median([f"v{last - back}" for back in range(3)])
     fitted = wide.select(
         "*",
+        F.expr(f"if(abs(v{last} - {recent}) > abs({recent}) / 2, {recent}, v{last}) AS start"),
         F.expr(f"{_median(yearly_changes)} / 4 AS drift"),
         *(F.expr(f"{_median(changes)} AS step{season}") for season, changes in enumerate(steps)),
         (code_of("seasonal") == SEASONALLY_ADJUSTED).alias("adjusted"),
@@ -55,7 +57,7 @@ def forecasts(current: DataFrame, year: int) -> DataFrame:
         climbed = " + ".join(f"step{season}" for season in range(ahead))
         swing = f"{climbed} - {ahead} * (step0 + step1 + step2 + step3) / 4"
         return f"""struct('{QUARTERS[ahead - 1]}' AS period,
-                          v{last} + {ahead} * drift + if(adjusted, 0, {swing}) AS forecast,
+                          start + {ahead} * drift + if(adjusted, 0, {swing}) AS forecast,
                           v{last + ahead - 4} AS baseline, v{last + ahead} AS actual)"""
 
     rows = fitted.selectExpr("series_id", f"inline(array({', '.join(map(quarter_row, range(1, 5)))}))")

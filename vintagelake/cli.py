@@ -6,9 +6,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from vintagelake.datasets import BY_NAME, DELIMITED
+from vintagelake.datasets import ALL_DATA, BY_NAME, DELIMITED
 from vintagelake.operators.rules import RuleViolation
-from vintagelake.plans import access, bronze, catalog, daily, incremental, refresh, sql_forms
+from vintagelake.plans import access, bronze, catalog, daily, refresh, retention, sql_forms
 from vintagelake.plans.sync import SyncFailed
 from vintagelake.queries import all_queries
 from vintagelake.session import build_session
@@ -43,22 +43,15 @@ def _daily(options: argparse.Namespace) -> None:
     schemes = (*WebClient.schemes, "file") if mirrored else WebClient.schemes
     client = WebClient(options.contact, options.connections, options.pause, schemes=schemes)
     sources = daily.ask_servers(lake, client, options.directory, options.population, strict=options.strict)
-    daily.run_daily(lake, sources, headers=Headers(options.headers), strict=options.strict, readers=options.readers)
+    choices = {"skip_unchanged": options.skip_unchanged, "readers": options.readers, **_load_options(options)}
+    daily.run_daily(lake, sources, **choices)
     _register(lake, options)
 
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load newly landed files into bronze and rebuild silver and gold."""
     lake = _lake(options)
-    refresh.refresh(lake, headers=Headers(options.headers), strict=options.strict, full=options.full)
-    _register(lake, options)
-
-
-def _merge(options: argparse.Namespace) -> None:
-    """Load newly landed files into bronze and merge only those into the merged silver and gold tables."""
-    lake = _lake(options)
-    bronze.load(lake, headers=Headers(options.headers), strict=options.strict)
-    incremental.follow_bronze(lake)
+    refresh.refresh(lake, full=options.full, **_load_options(options))
     _register(lake, options)
 
 
@@ -73,6 +66,13 @@ def _rejected(options: argparse.Namespace) -> None:
     _deliver(files(_lake(options)), options)
 
 
+def _expire(options: argparse.Namespace) -> None:
+    """Rewrite bronze's full history without the old versions that no current observation comes from."""
+    lake = _lake(options)
+    table = lake.bronze(ALL_DATA)
+    _deliver(retention.expire_versions(table.read(), table, lake.audit("all_data_retention"), options.recent), options)
+
+
 def _unused(options: argparse.Namespace) -> None:
     """Print the data folders that no table uses any more. They can be deleted while no job or reader runs."""
     lake = _lake(options)
@@ -117,6 +117,10 @@ def _lake(options: argparse.Namespace) -> Lake:
     return Lake(build_session(), options.lake)
 
 
+def _load_options(options: argparse.Namespace) -> dict:
+    return {"headers": Headers(options.headers), "strict": options.strict, "merge": options.merge}
+
+
 def _register(lake: Lake, options: argparse.Namespace) -> None:
     if options.register is not None:
         catalog.register(lake, options.register)
@@ -142,6 +146,7 @@ def _parser() -> argparse.ArgumentParser:
     on_lake.add_argument("lake", help="the lake's root folder")
     loading.add_argument("--strict", action="store_true", help="stop at a failed download or a broken rule")
     loading.add_argument("--headers", choices=[mode.value for mode in Headers], default=Headers.EXACT.value)
+    loading.add_argument("--merge", action="store_true", help="merge new observations instead of recomputing all")
     loading.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog")
     showing.add_argument("--output", help="write all rows as Parquet to this new folder")
     showing.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print otherwise")
@@ -153,12 +158,14 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--contact", required=True, help="your address, sent to the servers")
     fetching.add_argument("--connections", type=int, default=WebClient.connections, help="downloads at a time")
     fetching.add_argument("--pause", type=float, default=WebClient.pause, help="seconds between requests")
+    fetching.add_argument("--skip-unchanged", action="store_true", help="save populations only when they differ")
     fetching.add_argument("--readers", metavar="GROUP", help="a group that may read gold")
     command("refresh", _refresh, on_lake, loading).add_argument("--full", action="store_true", help="reload all files")
-    command("merge", _merge, on_lake, loading)
     command("repair", _repair, on_lake, showing).add_argument("dataset", choices=[one.name for one in DELIMITED])
     listing = command("rejected", _rejected, on_lake, showing)
     listing.add_argument("--blocking", action="store_true", help="those that hold up a strict load instead")
+    expiring = command("expire", _expire, on_lake, showing)
+    expiring.add_argument("--recent", type=int, default=retention.RECENT_VERSIONS, help="versions to keep of any file")
     command("unused", _unused, on_lake)
     command("grant", _grant, on_lake).add_argument("group")
     command("sql", _sql, on_lake, showing).add_argument("statement")

@@ -3,11 +3,14 @@
 MLlib's k-means promises neither, and its seeds depend on how the rows are partitioned.
 """
 
+from collections import deque
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SEED_CANDIDATES = 512
+SEED_SWEEPS = 4
 MAX_PASSES = 300
 
 # Centres are cut to this many decimals so that the order in which sums are merged has no effect.
@@ -36,19 +39,22 @@ def cluster(points: DataFrame, k: int, unsettled_share: float = 0.005) -> DataFr
 
 
 def _seeds(points: DataFrame, k: int) -> np.ndarray:
-    """Greedy k-means++ among the distinct points with the smallest hashes, a choice that never varies."""
+    """Starting centres from among the distinct points with the smallest hashes, a choice that never varies.
+
+    Each seed in turn gives way to the candidate that best complements the others.
+    """
     sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").take(SEED_CANDIDATES)
     candidates = np.array([row.point for row in sample])
     if len(candidates) <= k:
         return candidates
     gaps = ((candidates[:, None] - candidates[None]) ** 2).sum(axis=2)
-    chosen, nearest = [], np.full(len(candidates), np.inf)
-    for _ in range(k):
-        costs = np.minimum(gaps, nearest).sum(axis=1)
-        costs[chosen] = np.inf
+    chosen = deque(range(k))
+    for _ in range(SEED_SWEEPS * k):
+        chosen.popleft()
+        costs = np.minimum(gaps, gaps[list(chosen)].min(axis=0, initial=np.inf)).sum(axis=1)
+        costs[list(chosen)] = np.inf
         chosen.append(costs.argmin())
-        nearest = np.minimum(nearest, gaps[chosen[-1]])
-    return candidates[chosen]
+    return candidates[list(chosen)]
 
 
 def _reassign(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[dict[int, np.ndarray], float]:

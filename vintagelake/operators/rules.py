@@ -93,7 +93,7 @@ def report_violations(table: str, rejected: DataFrame, strict: bool = False, exa
         .agg(F.expr("count(*) AS cases"), F.expr("min(example) AS example"))
         .collect()
     )
-    detail = "; ".join(f"{row.rule}: {row.cases} times, as in {row.example}" for row in sorted(per_rule))
+    detail = "; ".join(f"{row.cases} with {row.rule} broken, as in {row.example}" for row in sorted(per_rule))
     if per_rule and strict:
         raise RuleViolation(table, [row.rule for row in per_rule], detail)
     if per_rule:

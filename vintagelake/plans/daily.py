@@ -44,24 +44,30 @@ def run_daily(
     *,
     headers: Headers = Headers.EXACT,
     strict: bool = False,
+    merge: bool = False,
+    skip_unchanged: bool = False,
     readers: str | None = None,
 ) -> DailyReport:
     """Sync files and populations side by side, refresh all layers and let the group ``readers`` read gold.
 
     Failed downloads, rejected responses and rejected files are warned about and returned. In strict
     mode any of them stops the run before silver or gold change. Every step records its progress, so
-    after any stop, just run it again.
+    after any stop, just run it again. ``merge`` spares recomputing the full history, and
+    ``skip_unchanged`` saves a population answer only if it differs from the last one.
     """
 
     def sync_files() -> DataFrame:
         return sync.sync_files(lake, listed_files(sources.pages), sources.fetch, strict=strict).failed
 
     def sync_populations() -> DataFrame:
+        if skip_unchanged:
+            responses.land_changed_responses(lake, sources.answers)
+            return responses.report_rejected(responses.unusable(sources.answers), strict)
         return responses.report_rejected(responses.land_responses(lake, sources.answers), strict)
 
     lake.set_up()
     report = DailyReport(lake, *run_together(lake.spark, [sync_files, sync_populations]))
-    refresh.refresh(lake, headers=headers, strict=strict)
+    refresh.refresh(lake, headers=headers, strict=strict, merge=merge)
     if readers:
         access.grant_read(lake, readers)
     return report

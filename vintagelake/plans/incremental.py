@@ -69,16 +69,15 @@ def follow_bronze(lake: Lake) -> None:
     for table in (best, merged):
         while table.pointer().generation < loaded.generation:
             table.start_over()
-    batches = len(loaded.folders)
 
     def unseen_by(table: KeyedTable) -> DataFrame:
-        return bronze.scan(loaded.folders[table.pointer().progress.get("batch", 0) :])
+        return bronze.added_since(bronze.pointer_at(table.pointer().progress.get("batch", 0)))
 
-    if best.pointer().includes({"batch": batches}):
+    if best.pointer().includes({"batch": loaded.version}):
         return
-    merge_batch(merged, unseen_by(merged), batches)
+    merge_batch(merged, unseen_by(merged), loaded.version)
     touched = materialize(observations.typed(unseen_by(best)).select("series_id").distinct())
-    best.merge(gold.best_years(merged.rows_for(touched)), progress={"batch": batches})
+    best.merge(gold.best_years(merged.rows_for(touched)), progress={"batch": loaded.version})
 
 
 def store_best_years(table: KeyedTable, delivered: DataFrame) -> None:

@@ -5,9 +5,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vintagelake.datasets import DATASETS, POPULATION, Dataset
+from vintagelake.datasets import ALL_DATA, DATASETS, POPULATION, Dataset
 from vintagelake.operators.rules import passing
-from vintagelake.plans import bronze, gold, populations, silver
+from vintagelake.plans import bronze, gold, incremental, lookups, populations, silver
 from vintagelake.session import run_together
 from vintagelake.sources.delimited import Headers
 from vintagelake.storage.lake import Lake
@@ -21,17 +21,22 @@ def refresh(
     headers: Headers = Headers.EXACT,
     strict: bool = False,
     full: bool = False,
+    merge: bool = False,
 ) -> None:
     """Load the newly landed files and rebuild what depends on them.
 
     ``full`` first discards bronze and its progress, so that all kept versions are read again, as is
     needed after bronze's schema or rules have changed. Raw files are never touched. Rows that came
     from :func:`import_history` have no raw files and must be imported again afterwards.
+    ``merge`` uses :func:`merge_in` instead of :func:`rebuild`.
     """
     if full:
         bronze.start_over(lake, datasets)
     bronze.load(lake, datasets, headers=headers, strict=strict)
-    rebuild(lake, datasets, strict=strict)
+    if merge:
+        merge_in(lake, strict=strict)
+    else:
+        rebuild(lake, datasets, strict=strict)
 
 
 def rebuild(lake: Lake, datasets: Sequence[Dataset] = DATASETS, *, strict: bool = False) -> None:
@@ -66,6 +71,20 @@ def rebuild(lake: Lake, datasets: Sequence[Dataset] = DATASETS, *, strict: bool
     run_together(lake.spark, (partial(draft.table.replace, draft, progress) for draft, progress in pending))
 
 
+def merge_in(lake: Lake, *, strict: bool = False) -> None:
+    """Publish the same gold as :func:`rebuild` for a lake whose full history is too large to recompute.
+
+    Only bronze's new observations are read. Silver then holds them in ``merged_observations``, not in
+    ``all_data``. Tables are published one after another, and after a stop the next run completes them.
+    """
+    rebuild(lake, [dataset for dataset in DATASETS if dataset is not ALL_DATA], strict=strict)
+    incremental.follow_bronze(lake)
+    labels = lookups.combine({lookup: lake.silver(lookup).read() for lookup in gold.ID_LOOKUPS})
+    gold.BEST_YEAR.table(lake).replace(gold.labelled(incremental.merged_best_years(lake).read(), labels))
+    paired = gold.series_population(incremental.merged_observations(lake).read(), lake.silver(POPULATION).read())
+    gold.SERIES_POPULATION.table(lake).replace(paired)
+
+
 def import_history(lake: Lake, delivered: Mapping[Dataset, DataFrame]) -> None:
     """Start bronze from rows that were read before this lake existed. Only valid rows go in, only once."""
 

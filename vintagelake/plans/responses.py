@@ -18,9 +18,8 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
     ``outcome`` is http_error, not_json, overwritten (a later response has the same second), landed,
     or write_failed if the file system refused. Bodies are checked before anything is written.
     """
-    checked = materialize(
-        responses.select("response_id", _rejection().alias("rejection"), _file_name(F.lit("population")).alias("name"))
-    )
+    name = _file_name(F.lit("population"))
+    checked = materialize(responses.select("response_id", "url", _rejection().alias("rejection"), name.alias("name")))
     winners = checked.filter("rejection IS NULL").groupBy(F.col("name").alias("landed_path"))
     receipts = _write(lake, responses, winners.agg(F.max("response_id").alias("response_id")))
     outcomes = checked.join(receipts, "response_id", "left").selectExpr(
@@ -29,15 +28,21 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
                 WHEN landed_path IS NULL THEN 'overwritten' ELSE 'landed' END AS outcome""",
         "landed_path AS source_file",
         "landed_bytes AS size_bytes",
+        "url",
         "error",
     )
     return lake.audit("response_landings").append(outcomes).rows
 
 
+def unusable(responses: DataFrame) -> DataFrame:
+    """The responses that are never saved, with their ``outcome``: http_error or not_json."""
+    return responses.select("response_id", "url", _rejection().alias("outcome")).filter("outcome IS NOT NULL")
+
+
 def report_rejected(outcomes: DataFrame, strict: bool = False) -> DataFrame:
-    """The outcomes of :func:`land_responses` that are failures, after warning about them or, if strict, raising."""
+    """The outcomes that are failures, after warning about them or, in strict mode, raising."""
     rejected = outcomes.filter("outcome NOT IN ('landed', 'overwritten')")
-    names = rejected.selectExpr("format_string('%d (%s)', response_id, outcome) AS name")
+    names = rejected.selectExpr("format_string('%s (response %d, %s)', url, response_id, outcome) AS name")
     report_failures("population responses that were rejected", names, strict)
     return rejected
 

@@ -89,7 +89,7 @@ def report_failures(what: str, names: DataFrame, strict: bool) -> None:
     """Warn about, or in strict mode raise, the failures whose ``names`` are in a one-column DataFrame."""
     shown = [str(name) for (name,) in names.orderBy(*names.columns).take(NAMES_IN_MESSAGE + 1)]
     if len(shown) > NAMES_IN_MESSAGE:
-        shown[-1] = "and more, all listed in the audit tables"
+        shown[-1] = "and more"
     if shown and strict:
         raise SyncFailed(f"{what}: {', '.join(shown)}")
     if shown:

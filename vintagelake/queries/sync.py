@@ -89,7 +89,7 @@ def population_landing(spark: SparkSession, data_dir: str, strict: bool = False)
     """Save the population responses that are JSON, and say for each response what became of it."""
     outcomes = responses.land_responses(Lake.scratch(spark), Inputs(spark, data_dir).table("api_responses"))
     responses.report_rejected(outcomes, strict)
-    return outcomes.drop("error")
+    return outcomes.drop("url", "error")
 
 
 def unchanged_snapshot_skip(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,8 @@ Every file is written under a hidden name and then renamed, so no reader sees it
 a task that is run twice leaves the same files.
 """
 
-from __future__ import annotations
-
 import hashlib
+import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator
@@ -44,8 +43,8 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
         store, base = _open_store(root)
         for batch in batches:
             receipts = [
-                _keep(store, f"{base}/{path.as_py()}", body.as_buffer()) if path.is_valid and body.is_valid else {}
-                for path, body in zip(batch["landed_path"], batch["body"])
+                _keep(store, f"{base}/{_without_colons(path)}", body.as_buffer()) if path and body.is_valid else {}
+                for path, body in zip(batch["landed_path"].to_pylist(), batch["body"])
             ]
             rest = batch.drop_columns("body")
             columns = [*rest.columns, *pa.RecordBatch.from_pylist(receipts, _RECEIPT).columns]
@@ -87,6 +86,11 @@ def _open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
+def _without_colons(path: str) -> str:
+    """Hadoop cannot search a folder in which any name has a colon, so colons are stored percent-escaped."""
+    return re.sub("%(?=3A|25)", "%25", path).replace(":", "%3A")
+
+
 def _keep(store: fs.FileSystem, path: str, content: pa.Buffer) -> dict:
     try:
         if store.get_file_info(path).is_file:

@@ -81,7 +81,8 @@ class Folder:
         """
         path = self._to_path(self.create().path)
         if self._files.hasPathCapability(path, "fs.capability.paths.acls"):
-            entries = ["user::rwx", "group::---", "other::---", *(f"group:{group}:r-x" for group in groups)]
+            readers = [f"{scope}group:{group}:r-x" for group in groups for scope in ("", "default:")]
+            entries = ["user::rwx", "group::---", "other::---", *readers]
             self._files.setAcl(path, self._hadoop_class("permission.AclEntry").parseAclSpec(",".join(entries), True))
             return True
         handed_over = len(groups) == 1 and self._set_group(path, groups[0])

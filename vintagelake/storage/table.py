@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
@@ -23,6 +24,8 @@ from vintagelake.storage.folder import Folder
 # Per input, the number of the last batch or version that a table includes.
 Progress = Mapping[str, int]
 
+_POINTER_NAME = "{:010d}.json"
+
 
 @dataclass(frozen=True)
 class Pointer:
@@ -72,11 +75,18 @@ class Table:
         self._pointers = folder / "pointers"
 
     def pointer(self) -> Pointer:
-        names = self._pointers.names()
-        return Pointer(**json.loads(self._pointers.read_text(names[-1]))) if names else Pointer()
+        """The current pointer. Versions have no gaps, so it is found by halving, without listing years of them."""
+        missing = 1
+        while self.exists(missing):
+            missing *= 2
+        first_missing = bisect_left(range(missing), True, missing // 2 + 1, key=lambda number: not self.exists(number))
+        return self.pointer_at(first_missing - 1)
+
+    def pointer_at(self, version: int) -> Pointer:
+        return Pointer(**json.loads(self._pointers.read_text(_POINTER_NAME.format(version)))) if version else Pointer()
 
-    def exists(self) -> bool:
-        return bool(self._pointers.names())
+    def exists(self, version: int = 1) -> bool:
+        return (self._pointers / _POINTER_NAME.format(version)).exists()
 
     @property
     def stream_checkpoint(self) -> Folder:
@@ -105,7 +115,8 @@ class Table:
         schema = self._schema(pointer)
         if not pointer.folders:
             return f"SELECT {', '.join(casts(schema))} LIMIT 0"
-        files = quoted(f"{self.folder.pattern}/data/{{{','.join(pointer.folders)}}}")
+        any_folder = pointer.folders[0] if len(pointer.folders) == 1 else "{" + ",".join(pointer.folders) + "}"
+        files = quoted(f"{self.folder.pattern}/data/{any_folder}")
         return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files} WITH (mergeSchema = true)"
 
     def create(self) -> None:
@@ -173,4 +184,4 @@ class Table:
             progress={**current.progress, **(progress or {})},
             **changes,
         )
-        self._pointers.add_text(f"{following.version:010d}.json", json.dumps(asdict(following)))
+        self._pointers.add_text(_POINTER_NAME.format(following.version), json.dumps(asdict(following)))

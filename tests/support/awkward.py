@@ -105,7 +105,7 @@ def _series() -> list[tuple]:
 
 def _lookups() -> list[tuple]:
     def row(kind, code, label, level=None, order=None, stamp="_20240101_000000", rescued=None):
-        abbr = " QTR " if kind == "period" else None
+        abbr = " QTR " if kind in ("period", "class") else None
         return (kind, code, label, abbr, level, level and "T", order, rescued, f"pr.{kind}{stamp}", at("2024-06-01"))
 
     return [
@@ -126,7 +126,7 @@ def _lookups() -> list[tuple]:
         row("seasonal", "S", "Adjusted"),
         row("Seasonal", "U", "Unknown kind"),
         row("period", "Q01", "First quarter"),
-        row("footnote", "A", "Amended"),
+        row("footnote", "A", "Amended", "1", "1"),
         row("footnote", None, "No code"),
     ]
 

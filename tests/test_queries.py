@@ -1,5 +1,6 @@
 """Every query that has a SQL statement returns exactly what that statement does, on three kinds of data."""
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -38,6 +39,11 @@ def test_query_without_a_statement_accepts_empty_tables(spark, empty_dir, name):
     assert result.isEmpty() or name == "gold_read_access"
 
 
+def test_every_query_is_documented(request):
+    listed = re.findall(r"\*\*(\w+)\*\*", (request.config.rootpath / "docs/queries.md").read_text())
+    assert listed == list(all_queries())
+
+
 def test_ordered_queries_come_in_order(spark, sample_dir):
     numbers = [row.row_no for row in gold.series_population_report(spark, str(sample_dir)).collect()]
     series = [row.series_id for row in gold.best_year_all_periods(spark, str(sample_dir)).collect()]

@@ -32,7 +32,7 @@ def not_null(*columns: str) -> dict[str, str]:
 
 def keeps(rules: Rules) -> Column:
     """True for rows that keep every rule, otherwise false or null; made for ``filter``."""
-    return F.expr(" AND ".join(f"({condition})" for condition in rules.values()))
+    return F.expr(" AND ".join(f"({condition})" for condition in rules.values()) or "true")
 
 
 def breaks(rules: Rules) -> Column:
@@ -49,7 +49,7 @@ def rule_bits(rules: Rules) -> dict[str, int]:
 
 def violation_bits(rules: Rules) -> Column:
     """The rules that a row breaks as one number, which ``bit_or`` merges in constant space."""
-    return F.expr(" | ".join(f"if({rules[name]}, 0L, {bit}L)" for name, bit in rule_bits(rules).items()))
+    return F.expr(" | ".join(f"if({rules[name]}, 0L, {bit}L)" for name, bit in rule_bits(rules).items()) or "0L")
 
 
 def rule_names(bits: str, rules: Rules) -> Column:

@@ -42,23 +42,27 @@ def current(delivered: DataFrame) -> DataFrame:
 
 
 def split(combined: DataFrame, *carried: str) -> dict[Dataset, DataFrame]:
-    """The seven tables that a combined table holds, each with its own column names."""
+    """The seven tables that a combined table holds, each with its own column names.
+
+    Columns that a kind's file doesn't have come last. They are usually null, but no value is dropped.
+    """
 
     def own_table(lookup: Dataset) -> DataFrame:
-        shared = _shared_names(lookup)
-        columns = (f"{shared.get(column, column)} AS {column}" for column in lookup.columns)
-        return combined.filter(f"kind = '{lookup.name}'").selectExpr(*columns, *carried)
+        shared = {own: column for column, own in _own_names(lookup).items()}
+        ordered = dict.fromkeys([*lookup.columns, *shared])
+        rows = combined.filter(f"kind = '{lookup.name}'")
+        return rows.selectExpr(*(f"{shared[own]} AS {own}" for own in ordered), *carried)
 
     return {lookup: own_table(lookup) for lookup in LOOKUPS}
 
 
 def combine(tables: Mapping[Dataset, DataFrame], *carried: str) -> DataFrame:
-    """The inverse of :func:`split`; columns that a kind lacks are null."""
+    """The inverse of :func:`split`; columns that a table lacks are null."""
 
     def shared_form(lookup: Dataset, rows: DataFrame) -> DataFrame:
-        own = {_shared_names(lookup).get(column, column): column for column in lookup.columns}
-        values = {**own, "kind": f"'{lookup.name}'"}
-        return rows.selectExpr(*(f"{values.get(column, 'NULL')} AS {column}" for column in COMBINED_COLUMNS), *carried)
+        names = _own_names(lookup).items()
+        values = (f"{own if own in rows.columns else 'string(NULL)'} AS {column}" for column, own in names)
+        return rows.selectExpr(f"'{lookup.name}' AS kind", *values, *carried)
 
     return union_all(shared_form(lookup, rows) for lookup, rows in tables.items())
 
@@ -83,5 +87,7 @@ def with_series_labels(rows: DataFrame, lookups: DataFrame, *kinds: str) -> Data
     return labelled
 
 
-def _shared_names(lookup: Dataset) -> dict[str, str]:
-    return {f"{lookup.name}_code": "code", LABEL_COLUMNS[lookup.name]: "label", f"{lookup.name}_abbr": "abbr"}
+def _own_names(lookup: Dataset) -> dict[str, str]:
+    """What each combined column but ``kind`` is called in a lookup's own table."""
+    renamed = {"code": f"{lookup.name}_code", "label": LABEL_COLUMNS[lookup.name], "abbr": f"{lookup.name}_abbr"}
+    return renamed | {column: column for column in OUTLINE_COLUMNS}

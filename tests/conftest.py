@@ -13,16 +13,17 @@ from vintagelake.storage.lake import Lake
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """The time zone is far from UTC and off the full hour, so that any dependence on it shows."""
+    """Tasks get a second attempt. The time zone is far from UTC, so that any dependence on it shows."""
     settings = {
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.sql.shuffle.partitions": "3",
         "spark.driver.memory": "6g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
         "spark.log.level": "OFF",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     yield session
     session.stop()
 

@@ -2,6 +2,7 @@
 
 import json
 import os
+from contextlib import nullcontext
 from dataclasses import replace
 
 import pytest
@@ -22,7 +23,7 @@ from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, Dataset
 from vintagelake.functions.text import matches
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, refresh, sync
-from vintagelake.session import scoped_settings
+from vintagelake.session import cached, scoped_settings
 from vintagelake.sources.delimited import Headers
 from vintagelake.sources.downloads import versions
 from vintagelake.storage.table import Table
@@ -45,7 +46,9 @@ def test_each_version_is_read_once_even_if_its_file_is_very_old(lake):
     assert values_in(lake) == [1, 2] and lake.bronze(ALL_DATA).pointer() == before
 
 
-def test_a_large_file_is_shared_by_many_tasks_and_still_judged_whole(spark, lake):
+@pytest.mark.parametrize("cache", [cached, nullcontext], ids=["cached", "cache lost"])
+def test_a_large_file_is_shared_by_many_tasks_and_still_judged_whole(spark, lake, monkeypatch, cache):
+    monkeypatch.setattr(bronze, "cached", cache)
     lines = [data_line(str(number)) for number in range(400)]
     land(lake, FILE, JANUARY, "\n" * 3000 + data_file(*lines, end="\r\n"))
     land(lake, FILE, FEBRUARY, data_file(*lines, data_line("x")))

@@ -5,12 +5,14 @@ from datetime import datetime
 from urllib.error import HTTPError
 
 import pytest
+from pyspark import TaskContext
 
 from tests.support.building import download, files_in, frame, listing, page, response
 from tests.support.comparing import rows_of
 from vintagelake.plans import responses, sync
 from vintagelake.sources import listings, web
 from vintagelake.sources.downloads import attempted_versions
+from vintagelake.sources.landing import write_files
 
 MORNING = "2026-04-01T08:30"
 
@@ -52,6 +54,19 @@ def test_versions_land_unchanged_and_stay_as_they_are(spark, lake):
     }
 
 
+def test_a_landing_task_that_is_lost_and_run_again_leaves_the_same_files(spark, lake):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError
+
+    payloads = spark.range(0, 6, numPartitions=2).selectExpr("concat('f/', id) AS landed_path", "string(id) AS body")
+    receipts = write_files(payloads, lake.landed_files)
+    stored = lake.landing_log.append(receipts.mapInArrow(lose_first_attempt, receipts.schema)).rows
+    assert rows_of(stored.select("landed_path", "landed_bytes")) == [(f"f/{number}", 1) for number in range(6)]
+    assert files_in(lake.landed_files) == {f"f/{number}": str(number).encode() for number in range(6)}
+
+
 def test_a_partly_failed_sync_records_its_successes_and_the_next_fetches_only_the_rest(spark, lake):
     html = listing(("a", "4/1/2026 8:30 AM 1"), ("b", "4/1/2026 8:30 AM 1"))
     listed = listings.listed_files(frame(spark, [page(1, "2026-04-02", html)], "listing_pages"))

@@ -39,7 +39,7 @@ def _set_up(options: argparse.Namespace) -> None:
 def _daily(options: argparse.Namespace) -> None:
     """Fetch what is new from both sources and refresh all layers."""
     lake = _lake(options)
-    mirrored = any(url.startswith("file:") for url in (*options.directory, *options.population))
+    mirrored = all(url.startswith("file:") for url in (*options.directory, *options.population))
     schemes = (*WebClient.schemes, "file") if mirrored else WebClient.schemes
     client = WebClient(options.contact, options.connections, options.pause, schemes=schemes)
     sources = daily.ask_servers(lake, client, options.directory, options.population, strict=options.strict)

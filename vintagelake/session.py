@@ -15,6 +15,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh generates far more classes than the default of 100, and many tables share theirs.
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 TUNING = {

@@ -8,7 +8,7 @@ from tests.support import awkward
 from tests.support.building import SERIES_ID, frame, observation, record, snapshot
 from tests.support.comparing import rows_of
 from vintagelake.datasets import ALL_DATA, LOOKUPS, POPULATION
-from vintagelake.operators.rules import RuleViolation
+from vintagelake.operators.rules import RuleViolation, failing
 from vintagelake.plans import gate, gold, incremental, observations, populations, retention, silver
 
 OLD, NEW = "_20230101_000000", "_20240101_000000"
@@ -51,6 +51,13 @@ def test_strict_mode_names_the_rule_and_keeps_the_published_table(spark, lake):
     assert rows_of(lake.audit("all_data_quarantine").read().select("year", "broken_rules")) == [("24", ["year_format"])]
 
 
+def test_the_quarantine_holds_every_invalid_row_unchanged_with_its_repeats_counted(lake, delivered):
+    twice = delivered.union(delivered)
+    silver.publish(lake, ALL_DATA, twice)
+    expected = failing(twice.groupBy(twice.columns).count(), ALL_DATA.rules)
+    assert rows_of(lake.audit("all_data_quarantine").read()) == rows_of(expected)
+
+
 def test_bad_snapshots_and_bad_records_are_both_set_aside(spark, lake):
     rows = [snapshot("20240101_000000", [record("2020", "5"), record("2021", "0")]), snapshot("20240102_000000", [])]
     with pytest.raises(RuleViolation) as stop:

@@ -106,7 +106,8 @@ def delivery_delays(files: DataFrame, allowed_hours: float = DELIVERY_HOURS) ->
 def monthly_growth(delivered: DataFrame) -> DataFrame:
     """Per UTC month of arrival, valid rows (exact) and distinct keys (estimated), each also as a running total.
 
-    One pass builds a fixed-size sketch per month. The running totals merge those, one row per month.
+    One pass builds a fixed-size sketch per month. The running totals merge those in a window without
+    partitions, which sees twelve rows a year however large the table is.
     """
     sketch = F.hll_sketch_agg(F.xxhash64(*observations.KEY), SKETCH_BITS)
     months = (

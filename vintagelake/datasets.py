@@ -80,6 +80,7 @@ def _observations(name: str, file_type: str, description: str) -> Dataset:
 
 ALL_DATA = _observations("all_data", "pr.data.1.AllData", "observations over the full history")
 CURRENT_DATA = _observations("current_data", "pr.data.0.Current", "observations of recent years")
+OBSERVATIONS = (ALL_DATA, CURRENT_DATA)
 
 # The form of each lookup's code. Together they allow 10,153 codes, which bounds the cleaned lookups.
 CODE_PATTERNS = {
@@ -182,7 +183,7 @@ POPULATION = Dataset(
     },
 )
 
-DELIMITED = (ALL_DATA, CURRENT_DATA, SERIES, *LOOKUPS)
+DELIMITED = (*OBSERVATIONS, SERIES, *LOOKUPS)
 DATASETS = (*DELIMITED, POPULATION)
 BY_NAME = {dataset.name: dataset for dataset in DATASETS}
 

@@ -14,6 +14,7 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
 
     Rows are range-partitioned, with runs of tied rows spread over partitions too, and then stored,
     so that a lost executor cannot change them. Only one count per partition is collected.
+    Ties are spread by position, so ``rows`` must come from a stored table, which a retry reads alike.
     """
     ranged = materialize(
         rows.withColumn("_spread", F.monotonically_increasing_id())

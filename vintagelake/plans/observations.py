@@ -1,8 +1,9 @@
 """From delivered observation rows to one current value per series, year and period."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import ALL_DATA
@@ -10,7 +11,8 @@ from vintagelake.functions.codes import ANNUAL_AVERAGE, PERIODS, QUARTERS
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.functions.text import literals
-from vintagelake.operators.rules import keeps
+from vintagelake.operators.rules import breaks, failing, keeps
+from vintagelake.session import cached
 
 # The full-history and the recent-years files have the same columns, key and rules.
 KEY = ALL_DATA.key
@@ -28,7 +30,7 @@ QUARTER_COLUMNS = tuple(PERIOD_COLUMNS[quarter] for quarter in QUARTERS)
 
 
 def typed(bronze: DataFrame) -> DataFrame:
-    """Trim and convert rows that are known to keep the rules; other columns pass through."""
+    """Trim and convert the observation columns without checking them; other columns pass through."""
     return bronze.withColumns({column: F.expr(value) for column, value in ALL_DATA.cleaned.items()})
 
 
@@ -36,7 +38,7 @@ def releases(delivered: DataFrame) -> DataFrame:
     """Every valid row of every version, typed.
 
     The rules are the costly part of the scan. They are kept apart from later filters, which Spark
-    therefore applies first.
+    therefore applies first, to malformed rows as well.
     """
     return typed(delivered.withColumn("_valid", computed_once(keeps(RULES))).filter("_valid").drop("_valid"))
 
@@ -61,6 +63,21 @@ def current(released: DataFrame, *carried: str, periods: Sequence[str] = PERIODS
     return newest(with_stamp(released), *carried, periods=periods).drop("stamp")
 
 
+@contextmanager
+def current_and_rejected(delivered: DataFrame) -> Iterator[tuple[DataFrame, DataFrame]]:
+    """The silver rows, and the invalid rows with their ``broken_rules``, from a single pass over the input.
+
+    Each distinct invalid row goes through the deduplication as a group of its own, and is listed once
+    with its number of ``copies``.
+    """
+    marked = with_stamp(typed(delivered.withColumn("invalid", F.when(breaks(RULES), F.struct("*")))))
+    summaries = [*_period_maxima("struct(stamp, value, footnote_codes)", PERIODS), F.expr("count(*) AS copies")]
+    with cached(marked.groupBy("series_id", "year", "invalid").agg(*summaries)) as years:
+        valid = stacked(years.filter("invalid IS NULL"), "release")
+        invalid = years.filter("invalid IS NOT NULL").select("invalid.*", "copies")
+        yield valid.selectExpr(*KEY, "release.value", "release.footnote_codes"), failing(invalid, RULES)
+
+
 def quarterly(rows: DataFrame) -> DataFrame:
     """Leave out the annual averages, which the publisher lists as a fifth period."""
     return rows.filter(f"period != '{ANNUAL_AVERAGE}'")
@@ -69,8 +86,7 @@ def quarterly(rows: DataFrame) -> DataFrame:
 def by_period(rows: DataFrame, value: str, *group: str, periods: Sequence[str] = PERIODS) -> DataFrame:
     """One row per series, year and ``group``, with each period's greatest ``value`` (SQL) in its own column."""
     chosen = rows if periods == PERIODS else rows.filter(f"period IN ({literals(periods)})")
-    greatest = (f"max({value}) FILTER (WHERE period = '{period}') AS {PERIOD_COLUMNS[period]}" for period in periods)
-    return chosen.groupBy("series_id", "year", *group).agg(*map(F.expr, greatest))
+    return chosen.groupBy("series_id", "year", *group).agg(*_period_maxima(value, periods))
 
 
 def stacked(years: DataFrame, name: str) -> DataFrame:
@@ -97,3 +113,7 @@ def sum_of(*columns: str) -> str:
     """SQL for the rounded sum of the non-null ``columns``, always added in the same order."""
     added = " + ".join(f"coalesce({column}, 0)" for column in columns)
     return f"if(coalesce({', '.join(columns)}) IS NULL, NULL, round({added}, {DECIMALS}))"
+
+
+def _period_maxima(value: str, periods: Sequence[str]) -> list[Column]:
+    return [F.expr(f"max({value}) FILTER (WHERE period = '{one}') AS {PERIOD_COLUMNS[one]}") for one in periods]

@@ -1,11 +1,12 @@
 """Silver: cleaned, typed tables with one row per key."""
 
 from collections.abc import Mapping
+from contextlib import AbstractContextManager, nullcontext
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vintagelake.datasets import POPULATION, Dataset
+from vintagelake.datasets import OBSERVATIONS, POPULATION, Dataset
 from vintagelake.operators.latest import newest_cleaned
 from vintagelake.operators.rules import enforce, failing, not_null, passing, report_violations
 from vintagelake.plans import lookups, observations, populations
@@ -18,7 +19,7 @@ def from_bronze(dataset: Dataset, bronze: DataFrame) -> DataFrame:
     """A dataset's silver rows from bronze rows, which are known to keep its rules."""
     if dataset is POPULATION:
         return populations.current(bronze)
-    if dataset.key == observations.KEY:
+    if dataset in OBSERVATIONS:
         return observations.current(observations.typed(bronze), "footnote_codes")
     return newest_cleaned(bronze, dataset.cleaned, dataset.key)
 
@@ -46,8 +47,8 @@ def publish(lake: Lake, dataset: Dataset, delivered: DataFrame, *, strict: bool
 
     In strict mode one invalid row raises ``RuleViolation`` and the stored table stays as it was.
     """
-    rejected = populations.rejected(delivered) if dataset is POPULATION else failing(delivered, dataset.rules)
-    return _publish(lake, dataset.name, {dataset: from_delivered(dataset, delivered)}, rejected, strict)[dataset]
+    with _sifted(dataset, delivered) as (rows, rejected):
+        return _publish(lake, dataset.name, {dataset: rows}, rejected, strict)[dataset]
 
 
 def publish_lookups(lake: Lake, delivered: DataFrame, *, strict: bool = False) -> DataFrame:
@@ -56,6 +57,14 @@ def publish_lookups(lake: Lake, delivered: DataFrame, *, strict: bool = False) -
     return lookups.combine(_publish(lake, "lookups", tables, failing(delivered, lookups.COMBINED_RULES), strict))
 
 
+def _sifted(dataset: Dataset, delivered: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:
+    """Silver rows and rejected rows. Observations are too many to read once for each."""
+    if dataset in OBSERVATIONS:
+        return observations.current_and_rejected(delivered)
+    rejected = populations.rejected(delivered) if dataset is POPULATION else failing(delivered, dataset.rules)
+    return nullcontext((from_delivered(dataset, delivered), rejected))
+
+
 def _publish(
     lake: Lake, name: str, tables: Mapping[Dataset, DataFrame], rejected: DataFrame, strict: bool
 ) -> dict[Dataset, DataFrame]:

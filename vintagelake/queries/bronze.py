@@ -10,7 +10,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vintagelake.datasets import ALL_DATA, CURRENT_DATA, DELIMITED, LOOKUPS, POPULATION, SERIES, Dataset
+from vintagelake.datasets import ALL_DATA, DELIMITED, LOOKUPS, OBSERVATIONS, POPULATION, SERIES, Dataset
 from vintagelake.functions.text import quoted
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
@@ -37,9 +37,8 @@ def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_observations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Both observation tables after loading every version whose header and lines are all in order."""
-    datasets = [ALL_DATA, CURRENT_DATA]
-    lake = _loaded(spark, data_dir, datasets, strict)
-    tables = (lake.bronze(dataset).read().selectExpr(f"'{dataset.name}' AS dataset", "*") for dataset in datasets)
+    lake = _loaded(spark, data_dir, OBSERVATIONS, strict)
+    tables = (lake.bronze(dataset).read().selectExpr(f"'{dataset.name}' AS dataset", "*") for dataset in OBSERVATIONS)
     return union_all(tables).drop("_rescued_data")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.analytics import consistency, rule_metrics
-from vintagelake.datasets import ALL_DATA, CURRENT_DATA, LOOKUPS, SERIES, Dataset
+from vintagelake.datasets import ALL_DATA, LOOKUPS, OBSERVATIONS, SERIES, Dataset
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import gate, observations
@@ -34,13 +34,13 @@ def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
             f"'{dataset.name}' AS dataset", "source_file", *observations.KEY, "value", "broken_rules"
         )
 
-    tables = Inputs(spark, data_dir).delivered([ALL_DATA, CURRENT_DATA])
+    tables = Inputs(spark, data_dir).delivered(OBSERVATIONS)
     return union_all(run_together(spark, (partial(split, dataset, rows) for dataset, rows in tables.items())))
 
 
 def observation_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and files that break each rule of the two observation tables."""
-    return rule_metrics.by_dataset(Inputs(spark, data_dir).delivered([ALL_DATA, CURRENT_DATA]))
+    return rule_metrics.by_dataset(Inputs(spark, data_dir).delivered(OBSERVATIONS))
 
 
 def dimension_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,9 @@ def test_an_empty_file_stops_a_strict_load_and_is_reported_once(spark, lake):
     assert [row.source_file for row in bronze.rejected_files(lake).collect()] == [f"{FILE}_{JANUARY}"]
 
 
-def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(lake):
+@pytest.mark.parametrize("named_files", [bronze.MAX_NAMED_FILES, 0], ids=["by name", "by scan"])
+def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(lake, monkeypatch, named_files):
+    monkeypatch.setattr(bronze, "MAX_NAMED_FILES", named_files)
     land(lake, CURRENT_DATA.file_type, JANUARY, data_file(data_line("9")))
     os.utime(land(lake, FILE, JANUARY, data_file(data_line("1"))), (1e9, 1e9))
     broken = land(lake, FILE, FEBRUARY, data_file(data_line("2"), data_line(period="Q06"), data_line("3")))

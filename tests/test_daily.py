@@ -7,7 +7,17 @@ import stat
 
 import pytest
 
-from tests.support.building import POPULATION_COLUMNS, SERIES_ID, data_file, data_line, files_in, listing, local, record
+from tests.support.building import (
+    POPULATION_COLUMNS,
+    SERIES_ID,
+    data_file,
+    data_line,
+    files_in,
+    land,
+    listing,
+    local,
+    record,
+)
 from tests.support.comparing import rows_of
 from vintagelake.cli import main
 from vintagelake.plans import access, catalog, gold, sql_forms
@@ -87,9 +97,28 @@ def test_unchanged_populations_leave_every_table_alone(lake, run_daily):
     assert rows_of(lake.table("silver", "population").read()) == [("Homeland", "01000US", 500, 2020)]
 
 
+def test_the_housekeeping_commands(lake, capsys):
+    def output_of(command: str, *arguments: str) -> str:
+        assert main([command, lake.root.path, *arguments]) == 0
+        return capsys.readouterr().out
+
+    output_of("set-up")
+    for month, value in enumerate(["1", "2", "n/a"], 1):
+        land(lake, "pr.data.1.AllData", f"20260{month}01_000000", data_file(data_line(value)))
+    output_of("refresh")
+    assert "value_numeric" in output_of("rejected") and "value_numeric" not in output_of("rejected", "--blocking")
+    assert "expire" in output_of("expire", "--recent", "1")
+    assert "bronze/all_data" in output_of("unused")
+    assert output_of("grant", "analysts") == "analysts may read gold\n"
+
+    output_of("refresh", "--full")
+    assert lake.table("bronze", "all_data").read().count() == 2 and best_year(lake) == [(2020, 2.0, None)]
+
+
 def test_a_query_can_be_listed_and_written_from_the_command_line(spark, sample_dir, tmp_path, capsys):
     assert main(["queries"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(all_queries())
+    assert main(["statement", "silver_series"]) == 0 and "FROM bronze_series" in capsys.readouterr().out
     assert main(["query", "unmodelled_files", str(sample_dir), "--output", str(tmp_path / "result")]) == 0
     assert "file_type" in spark.read.parquet(str(tmp_path / "result")).columns
 

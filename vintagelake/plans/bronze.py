@@ -28,6 +28,9 @@ logger = logging.getLogger(__name__)
 # More new columns than this in one batch are a broken delivery, not schema drift, and stop the load.
 MAX_ADDED_COLUMNS = 1_000
 
+# A repair opens up to this many files by name. Beyond that it finds them in a scan of the dataset's files.
+MAX_NAMED_FILES = 10_000
+
 LOG_SCHEMA = (
     "dataset string, source_file string, expected string, actual string, drift string, "
     "added_columns array<string>, line_count bigint, bad_lines bigint, broken_rules array<string>"
@@ -89,13 +92,15 @@ def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
     """
     audit = lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
     landed_path = F.concat(without_stamp(), F.lit("/"), "source_file")
-    # At most the paths of one batch, which Spark's file source held in the same way.
-    offending = blocking_files(lake, [dataset]).filter("expected = actual").select(landed_path).collect()
-    if not offending:
+    offending = blocking_files(lake, [dataset]).filter("expected = actual")
+    paths = [(lake.landed_files / path).pattern for (path,) in offending.select(landed_path).take(MAX_NAMED_FILES + 1)]
+    if not paths:
         return audit.read().limit(0)
-    text = delimited.read_text(lake.spark.read, [(lake.landed_files / path).pattern for (path,) in offending])
+    if len(paths) > MAX_NAMED_FILES:
+        paths = [delimited.folders_of(dataset, lake.landed_files)]
+    lines = delimited.to_lines(delimited.read_text(lake.spark.read, paths)).join(offending, "source_file", "left_semi")
     # Stored first, because a task that is retried must not read files that are already rewritten.
-    own_lines = materialize(delimited.check_lines(delimited.to_lines(text), dataset))
+    own_lines = materialize(delimited.check_lines(lines, dataset))
     heads = own_lines.filter("bits IS NOT NULL").groupBy("source_file").agg(F.min("position").alias("head"))
     marked = own_lines.join(heads, "source_file").selectExpr("*", "(bits != 0 AND position != head) IS TRUE AS bad")
     removed = audit.append(marked.filter("bad").select("source_file", "line"))

@@ -119,6 +119,8 @@ def _lookups() -> list[tuple]:
         row("sector", "5000", "No level", "top", "7"),
         row("measure", "3", "Lost zero"),
         row("measure", "09", None),
+        row("measure", "09", "Later left blank", stamp="_20230101_000000"),
+        row("measure", "09", None, stamp="_20220101_000000"),
         row("measure", "09", "Has no stamp", stamp=""),
         row("class", "6", "～"),
         row("class", "6", "\U0001f600"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelake.functions.codes import ID_LAYOUT, INDEX, PERIOD_NUMBER, code_of
+from vintagelake.functions.codes import ID_LAYOUT, INDEX, PERIOD_NUMBER, code_of, each_code
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import observations
@@ -16,9 +16,8 @@ def missing_labels(keys: DataFrame, lookups: DataFrame) -> DataFrame:
     ``keys`` are typed observation rows. A key counts once, so they need not be deduplicated.
     """
     per_series = _periods_present(keys).groupBy("series_id").agg(F.expr("sum(bit_count(periods)) AS observed"))
-    codes = F.explode(F.create_map(*(part for kind in ID_LAYOUT for part in (F.lit(kind), code_of(kind)))))
     used = (
-        per_series.select(codes.alias("kind", "code"), "observed")
+        per_series.select(each_code(), "observed")
         .groupBy("kind", "code")
         .agg(F.count("*").alias("series_count"), F.sum("observed").alias("observation_count"))
     )

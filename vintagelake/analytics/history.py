@@ -1,4 +1,4 @@
-"""What the kept versions of the data files tell about revisions and removals.
+"""What the kept versions of the files tell about revisions and removals.
 
 Unless noted, these use the valid rows of versions with a stamp, and where a version holds a key more
 than once, its greatest value.
@@ -10,10 +10,12 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.functions.codes import each_code
 from vintagelake.functions.stamps import with_stamp, without_json_suffix, without_stamp
 from vintagelake.operators.combine import union_all
+from vintagelake.operators.rules import passing
 from vintagelake.operators.timeline import Timeline
-from vintagelake.plans import observations, versions
+from vintagelake.plans import lookups, observations, versions
 from vintagelake.plans.observations import DECIMALS, KEY, PERIOD_COLUMNS
 from vintagelake.storage.scratch import materialize
 
@@ -114,6 +116,31 @@ def standing_observations(delivered: DataFrame) -> DataFrame:
     )
 
 
+def label_changes(delivered_lookups: DataFrame, series: DataFrame) -> DataFrame:
+    """Each time a lookup version gave a code another label, with the number of series whose id has that code."""
+    labels = materialize(
+        with_stamp(passing(delivered_lookups, lookups.COMBINED_RULES))
+        .filter("stamp IS NOT NULL")
+        .groupBy("kind", F.trim("code").alias("code"), "stamp")
+        .agg(F.expr("struct(max(trim(label)) AS label) AS own"))
+    )
+    reach = series.select(each_code()).groupBy("kind", "code").count()
+    return (
+        Timeline.by_time(["kind", "code"], "stamp")
+        .with_previous(labels, "own", "before")
+        .filter("own != before")
+        .join(reach, ["kind", "code"], "left")
+        .selectExpr(
+            "kind",
+            "code",
+            "stamp AS changed_at",
+            "before.label AS previous_label",
+            "own.label",
+            "coalesce(count, 0) AS series_count",
+        )
+    )
+
+
 def delivered_versions(tables: Mapping[str, DataFrame], json_tables: Collection[str] = ()) -> DataFrame:
     """Every version in the named tables, over all rows, with its stamp, its size and when it first landed.
 

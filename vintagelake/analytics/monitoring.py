@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vintagelake.datasets import DELIMITED, belongs_to, file_type_of
 from vintagelake.functions.utc import utc_date, utc_month, whole_seconds
-from vintagelake.plans import observations
+from vintagelake.plans import observations, sync
 from vintagelake.sources import listings
 from vintagelake.sources.downloads import SUCCEEDED
 from vintagelake.storage.scratch import materialize
@@ -55,6 +55,25 @@ def download_reliability(downloads: DataFrame) -> DataFrame:
     )
 
 
+def missed_versions(state: DataFrame, pages: DataFrame, downloads: DataFrame) -> DataFrame:
+    """Listed versions that are newer than the state but have no successful download.
+
+    Such a version is pending while the publisher still offers it, and lost once it is replaced or removed.
+    """
+    version = ["file_name", "last_modified"]
+    listed_between = F.min("fetched_at").alias("first_listed_at"), F.max("fetched_at").alias("last_listed_at")
+    sighted = listings.entries(pages).groupBy(*version).agg(*listed_between)
+    tried = downloads.groupBy(*version).agg(F.expr("count(*) AS tries"), F.expr(f"bool_or({SUCCEEDED}) AS obtained"))
+    offered = listings.listed_files(pages).selectExpr(*version, "true AS offered")
+    return (
+        sync.classify(sighted, state)
+        .join(tried, version, "left")
+        .filter("status != 'unchanged' AND obtained IS NOT TRUE")
+        .join(offered, version, "left")
+        .selectExpr(*sighted.columns, "coalesce(tries, 0) AS attempts", "if(offered, 'pending', 'lost') AS status")
+    )
+
+
 def removed_files(state: DataFrame, pages: DataFrame) -> DataFrame:
     """State rows whose file is no longer listed, with the time it was ``last_listed_at``, if ever."""
     sightings = listings.entries(pages).groupBy("file_name").agg(F.max("fetched_at").alias("last_listed_at"))

@@ -46,6 +46,12 @@ def code_of(kind: str, series_id: Column | str = "series_id") -> Column:
     return F.substring(series_id, part.start, part.length)
 
 
+def each_code() -> Column:
+    """Generates a row for each of the five codes in ``series_id``, with the columns ``kind`` and ``code``."""
+    pairs = (part for kind in ID_LAYOUT for part in (F.lit(kind), code_of(kind)))
+    return F.explode(F.create_map(*pairs)).alias("kind", "code")
+
+
 def decoded(*kinds: str) -> dict[str, Column]:
     """The code columns of the given kinds (default: all five), ready for ``withColumns``."""
     return {ID_LAYOUT[kind].column: code_of(kind) for kind in kinds or ID_LAYOUT}

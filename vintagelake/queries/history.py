@@ -58,6 +58,12 @@ def population_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return nations.revisions(Inputs(spark, data_dir).table("population_snapshots"))
 
 
+def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When the publisher renamed a code and how many series that relabels in gold, where old labels just vanish."""
+    data = Inputs(spark, data_dir)
+    return history.label_changes(data.table("code_lookups"), data.series())
+
+
 def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bronze table without the versions that nothing depends on; show the decision on each."""
     lake = Lake.scratch(spark)

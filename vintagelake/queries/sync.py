@@ -109,6 +109,12 @@ def download_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.download_reliability(Inputs(spark, data_dir).table("downloads"))
 
 
+def missed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions that were listed but never downloaded, which leave gaps in the audit trail once they are replaced."""
+    data = Inputs(spark, data_dir)
+    return monitoring.missed_versions(data.table("ingest_state"), data.table("listing_pages"), data.table("downloads"))
+
+
 def removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files in the ingestion state that the publisher has stopped listing."""
     data = Inputs(spark, data_dir)

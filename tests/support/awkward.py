@@ -207,6 +207,15 @@ def _downloads() -> list[dict]:
         data_file(line + "\tx", header=HEADER + "\tyear"),
         data_file(line + "\t", header=HEADER + "\t"),
         data_file(line, header=HEADER.replace("year\tperiod", "period\tyear")),
+        data_file(line, data_line("9", "1999", footnotes="P"), end="\r\n")[:-1],
+        data_file(line, data_line("9", "1998"), end="\r\n")[:-1],
+        data_file(line, line.rstrip("\t"), end="\r\n")[:-1],
+        data_file(line, "", end="\r\n")[:-1],
+        data_file(line + "\t", header=HEADER + "\tcut", end="\r\n")[:-1],
+        data_file(end="\r\n")[:-1],
+        "\n\r",
+        "\ufeff" + data_file(line),
+        "\ufeff" + data_file(line, "", end="\r\n")[:-1],
     ]
     description = f"{SERIES_ID}\t3000\t6\t03\t2\tS\t-\t\t1987\tQ01\t2026\tQ02"
     others = {

@@ -16,7 +16,7 @@ from vintagelake.operators.rules import RuleViolation, passing, report_violation
 from vintagelake.operators.upsert import align
 from vintagelake.session import cached, run_together
 from vintagelake.sources import delimited, snapshots
-from vintagelake.sources.delimited import HEADER_RULE, Headers
+from vintagelake.sources.delimited import HEADER_RULE, LANDMARKS, Headers
 from vintagelake.sources.landing import rewrite_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
@@ -63,7 +63,7 @@ def load(
 
 def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The verdict on every file that was read."""
-    return union_all(_log(lake, dataset).read() for dataset in datasets).drop("header_position")
+    return union_all(_log(lake, dataset).read() for dataset in datasets).drop(*LANDMARKS)
 
 
 def rejected_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -73,8 +73,8 @@ def rejected_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFr
 
 def blocking_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Like :func:`rejected_files` for the files at which a strict load stopped, until a load gets past them."""
-    stopped_at = union_all(_blocked(lake, dataset).read() for dataset in datasets)
-    return stopped_at.join(load_log(lake, datasets), "source_file", "left_anti").select(*_REPORTED)
+    stopped = union_all(_blocked(lake, dataset).read() for dataset in datasets)
+    return stopped.join(load_log(lake, datasets), "source_file", "left_anti").select(*_REPORTED)
 
 
 def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
@@ -87,7 +87,7 @@ def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
 def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
     """Take the bad lines out of the :func:`blocking_files`, in place, so that the stopped load can resume.
 
-    Files with a wrong header need a person and are left alone. Repaired files end their lines in LF.
+    Files with a wrong header need a person and are left alone. Repaired files have no empty lines and no CRLF.
     The lines taken out are returned, and are first saved in the audit table ``<dataset>_removed_lines``.
     """
     audit = lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
@@ -98,11 +98,11 @@ def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
         return audit.read().limit(0)
     if len(paths) > MAX_NAMED_FILES:
         paths = [delimited.folders_of(dataset, lake.landed_files)]
-    lines = delimited.to_lines(delimited.read_text(lake.spark.read, paths)).join(offending, "source_file", "left_semi")
+    found = delimited.to_lines(delimited.read_text(lake.spark.read, paths)).join(offending, "source_file", "left_semi")
     # Stored first, because a task that is retried must not read files that are already rewritten.
-    own_lines = materialize(delimited.check_lines(lines, dataset))
-    heads = own_lines.filter("bits IS NOT NULL").groupBy("source_file").agg(F.min("position").alias("head"))
-    marked = own_lines.join(heads, "source_file").selectExpr("*", "(bits != 0 AND position != head) IS TRUE AS bad")
+    stored = materialize(found)
+    lines = delimited.lines_of(stored, materialize(delimited.judge_files(stored, dataset, Headers.EXACT)))
+    marked = delimited.check_lines(lines, dataset).selectExpr("*", "bits != 0 AND NOT is_header AS bad")
     removed = audit.append(marked.filter("bad").select("source_file", "line"))
     rewrite_files(marked.filter("NOT bad").withColumn("landed_path", landed_path), lake.landed_files)
     return removed.rows

@@ -22,6 +22,10 @@ from vintagelake.storage.folder import Folder
 
 HEADER_RULE = "header_matches"
 
+# The columns of a verdict that tell where its file's header is, and a last line that ends in a bare CR.
+# Positions hold only within one reading of a file.
+LANDMARKS = ("header_position", "cut_position")
+
 _UP_TO_HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
 
 # Cutting bytes is much cheaper than cutting characters, and this runs on every line.
@@ -45,7 +49,7 @@ def folders_of(dataset: Dataset, landed: Folder) -> str:
 def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     """The text of the files under ``paths``, a row per line, as a batch or a stream according to ``reader``."""
     return reader.text(paths, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "_metadata.file_name AS source_file", "_metadata.file_block_start AS block", "value"
+        "_metadata.file_name AS source_file", "_metadata.file_size", "_metadata.file_block_start AS block", "value"
     )
 
 
@@ -55,6 +59,8 @@ def to_lines(text: DataFrame) -> DataFrame:
         "source_file",
         "struct(block, monotonically_increasing_id() AS id) AS position",
         f"{_WITHOUT_CARRIAGE_RETURN} AS line",
+        r"endswith(value, '\r') AS had_return",
+        "file_size",
     )
 
 
@@ -74,8 +80,8 @@ def check_lines(lines: DataFrame, dataset: Dataset, headers: Headers = Headers.E
 def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFrame:
     """One verdict per file: its header, its line counts and its ``broken_rules``, empty if it may load.
 
-    A single pass checks every line as if it were data and remembers each file's first line, whose
-    own violations are then taken off the counts. A task sends one row per file that it has seen.
+    A single pass checks every line as if it were data and remembers each file's first and last line,
+    for which the counts are then corrected. A task sends one row per file that it has seen.
     """
     bits = rule_bits(dataset.rules)
     per_file = (
@@ -83,22 +89,24 @@ def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFra
         .groupBy("source_file")
         .agg(
             F.expr("min(struct(position, bits, line)) FILTER (WHERE bits IS NOT NULL) AS head"),
+            F.expr("max(struct(position, bits, line, had_return)) AS tail"),
+            F.expr("sum(octet_length(line) + int(had_return) + 1) - max(file_size) AS surplus_bytes"),
             F.expr("count(bits) AS lines"),
             F.expr("count_if(bits != 0) AS bad"),
             F.expr("min(width) != max(width) AS ragged"),
             *(F.expr(f"count_if(bits & {bit} != 0) AS breaking_{bit}") for bit in bits.values()),
         )
+        .withColumn("modelled", computed_once(belongs_to([dataset], without_stamp())))
+        .filter("modelled")
     )
-    broken = {name: f"breaking_{bit} > int(head.bits & {bit} != 0)" for name, bit in bits.items()}
+    broken = {name: f"breaking_{bit} > int(head.bits & {bit} != 0) OR bits & {bit} != 0" for name, bit in bits.items()}
     if headers is Headers.ADDITIVE:
-        broken |= {HEADER_RULE: "drift = 'breaking'", "no_rescued_data": "ragged"}
+        broken |= {HEADER_RULE: "drift = 'breaking'", "no_rescued_data": f"ragged OR {broken['no_rescued_data']}"}
     elif headers is Headers.EXACT:
         broken |= {HEADER_RULE: "drift != 'none'"}
     named = ", ".join(f"if({broken[name]}, {literal(name)}, NULL)" for name in sorted(broken))
     return (
-        per_file.withColumn("modelled", computed_once(belongs_to([dataset], without_stamp())))
-        .filter("modelled")
-        .selectExpr("*", f"{_header_names('head.line')} AS names")
+        check_lines(_with_exact_ends(per_file), dataset, headers)
         .selectExpr("*", f"{_drift(dataset)} AS drift")
         .selectExpr(
             "source_file",
@@ -106,14 +114,30 @@ def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFra
             "array_join(names, ',') AS actual",
             "drift",
             f"if(drift = 'additive', slice(names, {len(dataset.header) + 1}, size(names)), array()) AS added_columns",
-            "greatest(lines - 1, 0) AS line_count",
-            "bad - if(head.bits != 0, 1, 0) AS bad_lines",
+            "greatest(lines - 1, 0) + if(bits IS NOT NULL AND tail.bits IS NULL, 1, 0) AS line_count",
+            "bad - if(head.bits != 0, 1, 0) + if(bits != 0 AND coalesce(tail.bits, 0) = 0, 1, 0) AS bad_lines",
             f"array_compact(array({named})) AS broken_rules",
             "head.position AS header_position",
+            "if(line IS NULL, NULL, tail.position) AS cut_position",
         )
     )
 
 
+def lines_of(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The non-empty lines of the ``verdicts``' files, exactly as delivered, and whether each ``is_header``."""
+    return (
+        lines.join(verdicts.select("source_file", "added_columns", *LANDMARKS), "source_file")
+        .selectExpr(
+            "source_file",
+            "added_columns",
+            "position",
+            r"if(position = cut_position, concat(line, '\r'), line) AS line",
+            "position = header_position AS is_header",
+        )
+        .filter("line != ''")
+    )
+
+
 def data_rows(lines: DataFrame, accepted: DataFrame, dataset: Dataset, added: Sequence[str] = ()) -> DataFrame:
     """The data lines of the ``accepted`` verdicts' files as bronze rows, with the ``added`` columns last."""
     values = {**_declared_fields(dataset), "_rescued_data": "string(NULL) AS _rescued_data"}
@@ -122,12 +146,8 @@ def data_rows(lines: DataFrame, accepted: DataFrame, dataset: Dataset, added: Se
         index = f"int(nullif(array_position(added_columns, {literal(name)}), 0)) + {len(dataset.columns) - 1}"
         stored_as = f"added {name}" if name in dataset.bronze_columns else name
         columns.append(f"nullif(get(fields, {index}), '') AS {quoted(stored_as)}")
-    return (
-        lines.join(accepted.select("source_file", "header_position", "added_columns"), "source_file")
-        .filter("line != '' AND position != header_position")
-        .selectExpr("*", r"split(line, '\t') AS fields")
-        .selectExpr(*columns)
-    )
+    data = lines_of(lines, accepted).filter("NOT is_header")
+    return data.selectExpr("*", r"split(line, '\t') AS fields").selectExpr(*columns)
 
 
 def header_of(body: str = "body") -> Column:
@@ -169,6 +189,20 @@ def misfit_lines(downloads: DataFrame) -> DataFrame:
     )
 
 
+def _with_exact_ends(per_file: DataFrame) -> DataFrame:
+    """Add the header's ``names`` and, if a transfer stopped between CR and LF, the last data ``line`` with that CR.
+
+    Spark's line reader shows neither whether the last line had its LF nor that it dropped a three-byte
+    order mark. Both follow from how the lines' bytes differ from the file's size.
+    """
+    header = r"concat(if(surplus_bytes < 0, '﻿', ''), if(goes_on, head.line, coalesce(cut_line, head.line)))"
+    return per_file.selectExpr(
+        "*",
+        r"if(tail.had_return AND surplus_bytes IN (1, 1 - 3), concat(tail.line, '\r'), NULL) AS cut_line",
+        "head.position < tail.position AS goes_on",
+    ).selectExpr("*", "if(goes_on, cut_line, NULL) AS line", f"{_header_names(header)} AS names")
+
+
 def _declared_fields(dataset: Dataset) -> dict[str, str]:
     return {name: f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(dataset.columns)}
 

@@ -159,12 +159,12 @@ def test_a_new_file_type_needs_only_a_declaration(lake):
         "weights",
         "pr.weights",
         "weights of sectors",
-        columns=("code", "weight"),
-        key=("code",),
-        formats={"code_format": matches("code", "[0-9]+")},
+        columns=("id", "weight"),
+        key=("id",),
+        formats={"id_format": matches("id", "[0-9]+")},
         conversions={"weight": "try_cast(weight AS DOUBLE)"},
     )
-    land(lake, "pr.weights", JANUARY, "Code\tWeight\n01\t0.5\n02\t0.5\n")
-    land(lake, "pr.weights", FEBRUARY, "Code\tWeight\n01 \t0.25\n")
+    land(lake, "pr.weights", JANUARY, "Id\tWeight\n01\t0.5\n02\t0.5\n")
+    land(lake, "pr.weights", FEBRUARY, "Id\tWeight\n01 \t0.25\n")
     refresh.refresh(lake, [weights], strict=True)
     assert rows_of(lake.silver(weights).read()) == [("01", 0.25), ("02", 0.5)]

@@ -104,7 +104,7 @@ def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
     lines = delimited.lines_of(stored, materialize(delimited.judge_files(stored, dataset, Headers.EXACT)))
     marked = delimited.check_lines(lines, dataset).selectExpr("*", "bits != 0 AND NOT is_header AS bad")
     removed = audit.append(marked.filter("bad").select("source_file", "line"))
-    rewrite_files(marked.filter("NOT bad").withColumn("landed_path", landed_path), lake.landed_files)
+    rewrite_files(marked.filter("NOT bad").withColumn("landed_path", landed_path), ["block", "id"], lake.landed_files)
     return removed.rows
 
 

@@ -16,7 +16,7 @@ from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, lookups, responses, sync
 from vintagelake.queries.inputs import Inputs
-from vintagelake.sources import delimited
+from vintagelake.sources import bodies
 from vintagelake.sources.delimited import Headers
 from vintagelake.storage.lake import Lake
 
@@ -27,12 +27,12 @@ RUN_TIMES = (datetime(2026, 3, 1, tzinfo=timezone.utc), datetime(2026, 5, 1, tzi
 
 def header_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every version's header with its dataset's declared columns."""
-    return delimited.check_headers(Inputs(spark, data_dir).table("downloads"))
+    return bodies.check_headers(Inputs(spark, data_dir).table("downloads"))
 
 
 def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines with the wrong number of fields, where they stand, and what did not fit."""
-    return delimited.misfit_lines(Inputs(spark, data_dir).table("downloads"))
+    return bodies.misfit_lines(Inputs(spark, data_dir).table("downloads"))
 
 
 def bronze_observations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -109,7 +109,7 @@ def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly; if that stops, take the bad lines out in place and resume. Count each version's rows."""
     lake = Lake.scratch(spark)
     versions = Inputs(spark, data_dir).downloaded([ALL_DATA])
-    sync.land_versions(lake, versions.filter(delimited.header_of() == F.lit(ALL_DATA.header)))
+    sync.land_versions(lake, versions.filter(bodies.header_of() == F.lit(ALL_DATA.header)))
     table = lake.bronze(ALL_DATA)
     try:
         bronze.load(lake, [ALL_DATA], strict=True)

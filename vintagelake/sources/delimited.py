@@ -8,25 +8,21 @@ as lines, which also lets many tasks share one large file.
 from collections.abc import Sequence
 from enum import Enum
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from vintagelake.datasets import DELIMITED, Dataset, belongs_to, dataset_of
+from vintagelake.datasets import Dataset, belongs_to
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import without_stamp
 from vintagelake.functions.text import literal, literals, quoted
 from vintagelake.operators.rules import rule_bits, violation_bits
-from vintagelake.sources.downloads import versions
 from vintagelake.storage.folder import Folder
 
 HEADER_RULE = "header_matches"
 
-# The columns of a verdict that tell where its file's header is, and a last line that ends in a bare CR.
-# Positions hold only within one reading of a file.
-LANDMARKS = ("header_position", "cut_position")
-
-_UP_TO_HEADER = r"\A(?:\r?\n)*+([^\n]*?)(?:\r?\n|\z)"
+# The columns of a verdict that hold the ids of its file's header and of a last line that ends in a bare CR.
+LANDMARKS = ("header_id", "cut_id")
 
 # Cutting bytes is much cheaper than cutting characters, and this runs on every line.
 _WITHOUT_CARRIAGE_RETURN = r"""if(endswith(value, '\r'),
@@ -54,10 +50,14 @@ def read_text(reader: DataFrameReader | DataStreamReader, paths: str | list[str]
 
 
 def to_lines(text: DataFrame) -> DataFrame:
-    """A batch from :func:`read_text` as each ``line`` without its end, and a ``position`` that orders a file."""
+    """A batch from :func:`read_text` as each ``line`` without its end. ``block`` and ``id`` order a file's lines.
+
+    An id is a line's place in its scan task, so a retried task gives the same ids and another reading does not.
+    """
     return text.selectExpr(
         "source_file",
-        "struct(block, monotonically_increasing_id() AS id) AS position",
+        "block",
+        "monotonically_increasing_id() AS id",
         f"{_WITHOUT_CARRIAGE_RETURN} AS line",
         r"endswith(value, '\r') AS had_return",
         "file_size",
@@ -67,14 +67,16 @@ def to_lines(text: DataFrame) -> DataFrame:
 def check_lines(lines: DataFrame, dataset: Dataset, headers: Headers = Headers.EXACT) -> DataFrame:
     """Add each line's ``width`` in fields and the ``bits`` of the rules it breaks as data; null if it is empty."""
     misfit = "<" if headers is Headers.ADDITIVE else "!="
-    named = lines.selectExpr("*", r"split(nullif(line, ''), '\t') AS fields").selectExpr(
+    # Renamed, so that the dataset's own columns can be called anything.
+    given = [f"_{column}" for column in lines.columns]
+    split = lines.toDF(*given).selectExpr("*", r"split(nullif(_line, ''), '\t') AS _fields")
+    named = split.selectExpr(
         "*",
-        "array_size(fields) AS width",
         *_declared_fields(dataset).values(),
-        f"if(size(fields) {misfit} {len(dataset.columns)}, line, NULL) AS _rescued_data",
+        f"if(size(_fields) {misfit} {len(dataset.columns)}, _line, NULL) AS _rescued_data",
     )
-    bits = F.when(F.expr("fields IS NOT NULL"), violation_bits(dataset.rules))
-    return named.select(*lines.columns, "width", bits.alias("bits"))
+    bits = F.when(F.expr("_fields IS NOT NULL"), violation_bits(dataset.rules))
+    return named.select(*given, F.array_size("_fields"), bits).toDF(*lines.columns, "width", "bits")
 
 
 def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFrame:
@@ -88,8 +90,8 @@ def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFra
         check_lines(lines, dataset, headers)
         .groupBy("source_file")
         .agg(
-            F.expr("min(struct(position, bits, line)) FILTER (WHERE bits IS NOT NULL) AS head"),
-            F.expr("max(struct(position, bits, line, had_return)) AS tail"),
+            F.expr("min(struct(block, id, bits, line)) FILTER (WHERE bits IS NOT NULL) AS head"),
+            F.expr("max(struct(block, id, bits, line, had_return)) AS tail"),
             F.expr("sum(octet_length(line) + int(had_return) + 1) - max(file_size) AS surplus_bytes"),
             F.expr("count(bits) AS lines"),
             F.expr("count_if(bits != 0) AS bad"),
@@ -117,8 +119,8 @@ def judge_files(lines: DataFrame, dataset: Dataset, headers: Headers) -> DataFra
             "greatest(lines - 1, 0) + if(bits IS NOT NULL AND tail.bits IS NULL, 1, 0) AS line_count",
             "bad - if(head.bits != 0, 1, 0) + if(bits != 0 AND coalesce(tail.bits, 0) = 0, 1, 0) AS bad_lines",
             f"array_compact(array({named})) AS broken_rules",
-            "head.position AS header_position",
-            "if(line IS NULL, NULL, tail.position) AS cut_position",
+            "head.id AS header_id",
+            "if(line IS NULL, NULL, tail.id) AS cut_id",
         )
     )
 
@@ -127,14 +129,15 @@ def lines_of(lines: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The non-empty lines of the ``verdicts``' files, exactly as delivered, and whether each ``is_header``."""
     return (
         lines.join(verdicts.select("source_file", "added_columns", *LANDMARKS), "source_file")
+        .filter("line != '' OR id = cut_id")
         .selectExpr(
             "source_file",
             "added_columns",
-            "position",
-            r"if(position = cut_position, concat(line, '\r'), line) AS line",
-            "position = header_position AS is_header",
+            "block",
+            "id",
+            r"if(id = cut_id, concat(line, '\r'), line) AS line",
+            "id = header_id AS is_header",
         )
-        .filter("line != ''")
     )
 
 
@@ -145,71 +148,33 @@ def data_rows(lines: DataFrame, accepted: DataFrame, dataset: Dataset, added: Se
     for name in added:
         index = f"int(nullif(array_position(added_columns, {literal(name)}), 0)) + {len(dataset.columns) - 1}"
         stored_as = f"added {name}" if name in dataset.bronze_columns else name
-        columns.append(f"nullif(get(fields, {index}), '') AS {quoted(stored_as)}")
+        columns.append(f"nullif(get(_fields, {index}), '') AS {quoted(stored_as)}")
     data = lines_of(lines, accepted).filter("NOT is_header")
-    return data.selectExpr("*", r"split(line, '\t') AS fields").selectExpr(*columns)
-
-
-def header_of(body: str = "body") -> Column:
-    """The header names of a column that holds a whole file's text; null if it has no line."""
-    return F.expr(_header_names(f"nullif(regexp_extract({body}, r'{_UP_TO_HEADER}', 1), '')"))
-
-
-def check_headers(downloads: DataFrame) -> DataFrame:
-    """Per downloaded version of a modelled file: the ``expected`` and ``actual`` header and if it ``passed``.
-
-    Bodies are reduced to their header line before versions are chosen, so none is shuffled.
-    """
-    modelled = downloads.filter(belongs_to(DELIMITED))
-    headed = versions(modelled.withColumn("body", F.regexp_extract("body", _UP_TO_HEADER, 0)))
-    return headed.withColumns({"declared": dataset_of(), "names": header_of()}).selectExpr(
-        "source_file",
-        "declared.name AS dataset",
-        "array_join(declared.header, ',') AS expected",
-        "array_join(names, ',') AS actual",
-        "names <=> declared.header AS passed",
-    )
+    return data.selectExpr("*", r"split(line, '\t') AS _fields").selectExpr(*columns)
 
 
-def misfit_lines(downloads: DataFrame) -> DataFrame:
-    """The data lines of downloaded versions with too many or too few fields, and the surplus text."""
-    return (
-        versions(downloads.filter(belongs_to(DELIMITED)))
-        .withColumn("expected_fields", F.size(dataset_of()["header"]))
-        .selectExpr("*", r"posexplode(array_remove(split(replace(body, '\r\n', '\n'), '\n'), '')) AS (index, line)")
-        .selectExpr("*", r"octet_length(line) - octet_length(replace(line, '\t', '')) + 1 AS actual_fields")
-        .filter("index > 0 AND actual_fields != expected_fields")
-        .selectExpr(
-            "source_file",
-            "bigint(index + 1) AS line_no",
-            "expected_fields",
-            "actual_fields",
-            r"get(split(line, '\t', expected_fields + 1), expected_fields) AS rescued",
-        )
-    )
+def header_names(line: str) -> str:
+    """The publisher pads some names and capitalises others, so they are trimmed and put in lower case."""
+    return rf"transform(split({line}, '\t'), name -> lower(trim(name)))"
 
 
 def _with_exact_ends(per_file: DataFrame) -> DataFrame:
     """Add the header's ``names`` and, if a transfer stopped between CR and LF, the last data ``line`` with that CR.
 
-    Spark's line reader shows neither whether the last line had its LF nor that it dropped a three-byte
-    order mark. Both follow from how the lines' bytes differ from the file's size.
+    Spark's line reader hides a missing last LF and drops a byte-order mark. Both show in the lines' bytes,
+    counted with an LF each: the first makes them one more than the file's size, the second three fewer.
     """
-    header = r"concat(if(surplus_bytes < 0, '﻿', ''), if(goes_on, head.line, coalesce(cut_line, head.line)))"
+    mark = "if(surplus_bytes < 0, string(X'EFBBBF'), '')"
+    header = f"concat({mark}, if(goes_on, head.line, coalesce(cut_line, head.line)))"
     return per_file.selectExpr(
         "*",
         r"if(tail.had_return AND surplus_bytes IN (1, 1 - 3), concat(tail.line, '\r'), NULL) AS cut_line",
-        "head.position < tail.position AS goes_on",
-    ).selectExpr("*", "if(goes_on, cut_line, NULL) AS line", f"{_header_names(header)} AS names")
+        "head.id != tail.id AS goes_on",
+    ).selectExpr("*", "if(goes_on, cut_line, NULL) AS line", f"{header_names(header)} AS names")
 
 
 def _declared_fields(dataset: Dataset) -> dict[str, str]:
-    return {name: f"nullif(get(fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(dataset.columns)}
-
-
-def _header_names(line: str) -> str:
-    """The publisher pads some names and capitalises others, so they are trimmed and put in lower case."""
-    return rf"transform(split({line}, '\t'), name -> lower(trim(name)))"
+    return {name: f"nullif(get(_fields, {index}), '') AS {quoted(name)}" for index, name in enumerate(dataset.columns)}
 
 
 def _drift(dataset: Dataset) -> str:

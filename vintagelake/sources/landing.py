@@ -9,7 +9,7 @@ import hashlib
 import re
 import sys
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import groupby
 from operator import itemgetter
 
@@ -60,8 +60,8 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
     )
 
 
-def rewrite_files(lines: DataFrame, folder: Folder) -> None:
-    """Give each file ``landed_path`` under ``folder`` the content of its ``line`` rows, by ``position``.
+def rewrite_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> None:
+    """Give each file ``landed_path`` under ``folder`` the content of its ``line`` rows, in ``order``.
 
     Lines stream from Spark's sort to the file, so no file has to fit in memory.
     """
@@ -74,7 +74,7 @@ def rewrite_files(lines: DataFrame, folder: Folder) -> None:
             _write(store, f"{base}/{path}", (f"{line}\n".encode() for _, line in own))
             yield pa.record_batch({"landed_path": [path]})
 
-    ordered = lines.repartition("landed_path").sortWithinPartitions("landed_path", "position")
+    ordered = lines.repartition("landed_path").sortWithinPartitions("landed_path", *order)
     ordered.select("landed_path", "line").mapInArrow(rewrite, "landed_path string").count()
 
 

@@ -14,7 +14,7 @@ _COMMENT = r"(?s)<!--.*?-->"
 _PRE_ELEMENT = r"(?is)<pre(?:\s[^>]*)?>.*?(?:</pre\s*>|\z)"
 _DETAILS = r"\d{1,2}/\d{1,2}/\d{4}\s++(?:0?[1-9]|1[0-2]):[0-5]\d\s++[AP]M\s++\d++"
 _ATTRIBUTE_PIECE = r"""(?:[^>"'\s]++|\s|"[^"]*+"|'[^']*+')"""
-_ENTRY = rf"(?s)\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>(.*?)</[aA]\s*>"
+_ENTRY = rf"(?s)\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>(.*?)</[aA]\s*(?:>|\z)"
 _ENTRY_AFTER_TAG = f"(?<=>){_ENTRY}"
 _HREF = rf"""(?i)\A{_ATTRIBUTE_PIECE}*?\shref\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 _QUOTES = r"""\A["']|["']\z"""

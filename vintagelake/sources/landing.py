@@ -40,7 +40,7 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
     passed = rows.drop("body")
 
     def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
+        store, base = open_store(root)
         for batch in batches:
             receipts = [
                 _keep(store, f"{base}/{_without_colons(path)}", body.as_buffer()) if path and body.is_valid else {}
@@ -68,7 +68,7 @@ def rewrite_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Non
     root = folder.path
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, base = _open_store(root)
+        store, base = open_store(root)
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for path, own in groupby(rows, key=itemgetter(0)):
             _write(store, f"{base}/{path}", (f"{line}\n".encode() for _, line in own))
@@ -78,7 +78,7 @@ def rewrite_files(lines: DataFrame, order: Sequence[str], folder: Folder) -> Non
     ordered.select("landed_path", "line").mapInArrow(rewrite, "landed_path string").count()
 
 
-def _open_store(root: str) -> tuple[fs.FileSystem, str]:
+def open_store(root: str) -> tuple[fs.FileSystem, str]:
     """Arrow's view of a fully qualified Hadoop path."""
     scheme, _, rest = root.partition(":")
     if scheme == "file":

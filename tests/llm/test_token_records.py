@@ -4,12 +4,13 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
-from vintagelake.llm import token_records
+from vintagelake.llm import token_records, tokenizing
 from vintagelake.llm.queries import TOKENIZER_FILE, read_table, token_files
 
 
@@ -83,6 +84,16 @@ def test_a_cut_off_file_fails_the_read_and_a_set_is_never_overwritten(spark, rec
         token_records.write_records(documents(spark, []), record_set, tokenizer_file(), 1)
 
 
+def test_remembered_words_and_the_separator_itself_encode_alike(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 500)
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 8000)
+    rows = [(seed, prose(seed, 60, 900) + " \x01 x\x01" * (seed == 20)) for seed in range(40)]
+    encoder = tokenizing.load_encoder(tokenizer_file(), 1, by_word=True)
+    found = tokenizing.encode(encoder, pa.array([text.encode() for _, text in rows]))
+    assert [[*np.frombuffer(ids, "<u2"), 1] for ids in found] == [ids for _, ids in encoded(rows)]
+    assert 0 < encoder.words.nbytes + encoder.ids.nbytes <= 8000
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="word by word"):
         token_records.write_records(documents(spark, []), tmp_path, tokenizer_file("byte_bpe_50k.json"), 1, True)

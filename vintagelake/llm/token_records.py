@@ -10,21 +10,20 @@ A checksum is a CRC-32, rotated and offset so that data which holds checksums is
 The index has ``doc_id, part, offset, length, start, n_tokens``. It is written last, so a set that has one is whole.
 """
 
-import os
 import struct
 import uuid
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from vintagelake.llm.dataflow import in_document_order, shuffle_partitions, store, with_part_offsets
 from vintagelake.llm.documents import each, keyed_texts
+from vintagelake.llm.tokenizing import encode, load_encoder
 from vintagelake.sources.landing import open_store
 from vintagelake.storage.folder import Folder
 
@@ -33,10 +32,7 @@ _PAYLOAD_HEAD = "<q?B"
 # The offset that record formats customarily add to a rotated checksum.
 _MASK_OFFSET = 0xA282EAD8
 
-_REMEMBERED_WORDS = 600_000
-_REMEMBERED_WORD_BYTES = 32
 _READ_BYTES = 4 << 20
-_SPACING_PROBE = " Two  words,\nit's 42\tcafés . "
 
 
 class CorruptRecord(ValueError):
@@ -56,24 +52,21 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
     folder = Folder(docs.sparkSession, path)
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
-    tokenizer = _load_tokenizer(tokenizer_file, by_word)
-    width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
+    encoder = load_encoder(tokenizer_file, end_id, by_word)
+    width, end = encoder.width, end_id.to_bytes(encoder.width, "little")
     # A worker keeps a broadcast value from task to task, and with it the words that it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast(encoder)
     root = (folder / "records").create().path
     columns = ["doc_id", "part", "offset", "length", "n_before", "n_tokens"]
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encode, end = _encoder(*shared.value, width, by_word), end_id.to_bytes(width, "little")
         (files, base), part = open_store(root), TaskContext.get().partitionId()
         draft, offset, n_before = f"{base}/.{uuid.uuid4().hex}", 0, 0
         with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
             for batch in batches:
                 entries = []
-                for doc_id, text in zip(each(batch["doc_id"]), each(batch["text"])):
-                    ids = encode(text) + end
+                for doc_id, encoded in zip(each(batch["doc_id"]), encode(shared.value, batch["text"])):
+                    ids = encoded + end
                     head = struct.pack(_PAYLOAD_HEAD, doc_id or 0, doc_id is not None, width)
                     length = stream.write(frame(head + ids))
                     entries.append((part, offset, length, n_before, len(ids) // width))
@@ -151,35 +144,3 @@ def _adjacent_runs(entries: Iterator[dict]) -> Iterator[list[dict]]:
         run.append(entry)
     if run:
         yield run
-
-
-def _load_tokenizer(file: str, by_word: bool) -> Tokenizer:
-    tokenizer = Tokenizer.from_file(file)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    whole, wordwise = (_encoder(tokenizer, {}, 4, split)(_SPACING_PROBE.encode()) for split in (False, True))
-    if by_word and whole != wordwise:
-        raise ValueError(f"{file} encodes white space, so it cannot be applied word by word")
-    return tokenizer
-
-
-def _encoder(tokenizer: Tokenizer, known: dict[bytes, bytes], width: int, by_word: bool) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to packed ids. ``known`` keeps the first words met, and so the frequent ones."""
-    code = "H" if width == 2 else "I"
-
-    def encode(texts: list[bytes]) -> list[bytes]:
-        decoded = [text.decode(errors="replace") for text in texts]
-        encoded = tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}{code}", *encoding.ids) for encoding in encoded]
-
-    def encode_by_word(text: bytes) -> bytes:
-        words = text.split()
-        pieces = list(map(known.get, words))
-        missing = [place for place, piece in enumerate(pieces) if piece is None]
-        for place, ids in zip(missing, encode([words[place] for place in missing])):
-            pieces[place] = ids
-            if len(known) < _REMEMBERED_WORDS and len(words[place]) <= _REMEMBERED_WORD_BYTES:
-                known[words[place]] = ids
-        return b"".join(pieces)
-
-    return encode_by_word if by_word else lambda text: encode([text])[0]

@@ -58,8 +58,9 @@ def test_frequent_terms_without_broadcasts(spark, no_broadcasts):
 def test_proximity_allows_inserted_and_swapped_words(spark, slop, wanted):
     texts = {1: "z a b c d", 2: "a b z c d", 3: "a c b d", 4: "a b z z c d", 5: "a b c", 6: "b c d b c d"}
     index = decontamination.build_index(documents(spark, list(texts.items())))
-    phrases = spark.createDataFrame([("q", list("abcd"))], "item_id string, terms array<string>")
-    assert sorted(row.doc.doc_id for row in decontamination.search(index, phrases, slop).collect()) == wanted
+    phrases = spark.createDataFrame([("q", list("abcd"))], "item_id string, words array<string>")
+    matches = decontamination.search(index, phrases, slop).join(index.filter("key IS NOT NULL"), "doc")
+    assert sorted(row.key.doc_id for row in matches.collect()) == wanted
 
 
 def test_only_contaminated_rows_are_dropped(spark):

@@ -6,8 +6,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# The same words as those of Python's ``bytes.split``.
-WORD = r"[^\x20\x09-\x0D]+"
+# Runs of anything but ASCII white space: the same words as those of Python's ``bytes.split``.
+WORD = r"\S+"
 
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 

@@ -57,7 +57,8 @@ def drop_near_duplicates(
     keepers = store(copies.groupBy("root").agg(first.alias("first")).select("first.doc", "first.count"))
 
     rows = keyed_rows(docs)
-    single = lookup_join(rows, keepers.filter("count = 1").select("doc"), "doc", ["doc"], "left_semi")
+    others = store(copies.join(keepers.filter("count = 1"), "doc", "left_anti").select("doc"))
+    single = lookup_join(rows, others, "doc", ["doc"], "left_anti")
     if (repeated := keepers.filter("count > 1").select("doc")).isEmpty():
         return single.select("row.*")
     place = F.row_number().over(Window.partitionBy("doc").orderBy(F.to_json("row")))

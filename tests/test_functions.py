@@ -44,6 +44,10 @@ def test_whole_numbers_lose_their_fraction_and_nothing_else(either_mode):
         "5120.9": 5120,
         "5.12E+03": 5120,
         "-0.9": 0,
+        "5120.9999999999999": 5120,
+        "0.99999999999999999": 0,
+        " -51209999999999999999999999e-22 ": -5120,
+        ".001e5": 100,
         "9007199254740993.5": 2**53 + 1,
         "9223372036854775807": 2**63 - 1,
         "9223372036854775808": None,
@@ -107,6 +111,15 @@ def test_json_must_be_exactly_one_strict_value(spark):
     assert evaluate(spark, is_json(F.col("text")), good + bad) == {body: body in good for body in good + bad}
 
 
+def test_json_beyond_the_limits_of_the_parser_is_still_json(spark):
+    good = ['["' + "x" * 21_000_000 + '"]', "[" * 1100 + "]" * 1100, "1" * 2000, '{"a":' * 20_000 + "{}" + "}" * 20_000]
+    deep = "[" * 1100 + "%s" + "]" * 1100
+    bad = [deep % fault for fault in ("1,", "1 2", '{"a"}', "{1:2}", "01", '"\n"', "s", "]", "[", "}")]
+    bad.append(deep % 1 + "1")
+    found = frame(spark, enumerate(good + bad), "number int, text string").filter(is_json(F.col("text")))
+    assert rows_of(found.select("number")) == [(0,), (1,), (2,), (3,)]
+
+
 @pytest.mark.parametrize("base", ["https://a.example/b/c/", "https://a.example/b/c/d?q=1", "https://a.example"])
 def test_links_resolve_as_in_a_browser(spark, base):
     targets = ["g", "./g", "g/", "/g", "//b.example/g", "?y", "g?y/./x#s", "#s", ""]

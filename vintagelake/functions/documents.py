@@ -1,18 +1,58 @@
 """Checks on JSON text."""
 
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
+
+# Tasks carry the second check with them, so executors need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Spark's parser limits nesting, numbers, names and strings. A shorter text than this reaches none of the limits.
+_SMALLEST_PARSER_LIMIT = 1000
+
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_OTHER_SCALAR = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null"
+_TOKEN = re.compile(rf"(?P<s>{_STRING})|(?P<v>{_OTHER_SCALAR})|[][{{}}:,]|(?P<x>[^ \t\r\n])")
+# An array or object whose strings are written s, and whose other members, being well-formed, v.
+_CONTAINER = re.compile(r"\[(?:[sv](?:,[sv])*+)?\]|\{(?:s:[sv](?:,s:[sv])*+)?\}")
+
 
 def is_json(text: Column) -> Column:
-    """The text is exactly one well-formed JSON value with nothing but white space around it.
+    """The text is exactly one well-formed JSON value, of any size, with nothing but white space around it.
 
     Spark's parsers stop after the first value and ignore what follows. The text is therefore parsed
     as the first element of an array whose second is the text's own digest, which it cannot contain:
     the digest is found in second place only if precisely one complete value precedes it.
+    Long texts that Spark refuses, and only those, get a second check that has no limits.
     """
+
+    @F.arrow_udf(BooleanType())
+    def check_again(texts: pa.Array) -> pa.Array:
+        return pa.array([one.is_valid and _is_well_formed(one.as_py()) for one in texts], pa.bool_())
+
     digest = F.sha2(text, 256)
     framed = F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]'))
-    return F.coalesce(F.get(F.from_json(framed, "array<string>", STRICT_JSON), 1) == digest, F.lit(False))
+    parsed = F.coalesce(F.get(F.from_json(framed, "array<string>", STRICT_JSON), 1) == digest, F.lit(False))
+    doubtful = (F.octet_length(text) >= _SMALLEST_PARSER_LIMIT) & ~parsed
+    return parsed | check_again(F.when(doubtful, F.make_valid_utf8(text)))
+
+
+def _is_well_formed(text: str) -> bool:
+    levels: list[list[str]] = [[]]
+    for token in _TOKEN.finditer(text):
+        symbol = token.lastgroup or token[0]
+        if symbol in "[{":
+            levels.append([])
+        levels[-1].append(symbol)
+        if symbol in "]}x":
+            if not _CONTAINER.fullmatch("".join(levels.pop())):
+                return False
+            levels[-1].append("v")
+    return levels in ([["s"]], [["v"]])

@@ -9,9 +9,7 @@ from collections.abc import Iterable
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 INTEGER_PATTERN = r"[+-]?[0-9]+"
-
-# Doubles hold every whole number below this; larger ones are converted through decimals.
-_EXACT_DOUBLES = 2**53
+_NUMBER_PARTS = r"\A *([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
 
 
 def quoted(name: str) -> str:
@@ -50,11 +48,17 @@ def as_integer(text: str) -> str:
 
 
 def as_whole_number(text: str) -> str:
-    """A number such as ``5120.7`` or ``5.12E+03`` without its fraction; null beyond 64 bits."""
-    approximate = f"try_cast({text} AS DOUBLE)"
-    return f"""CASE WHEN {matches(text, NUMBER_PATTERN)} THEN CASE
-        WHEN abs({approximate}) < {_EXACT_DOUBLES} THEN try_cast({approximate} AS BIGINT)
-        WHEN abs({approximate}) < 1e19 THEN try_cast(try_cast({text} AS DECIMAL(38, 18)) AS BIGINT)
+    """A number such as ``5120.7`` or ``5.12E+03`` without its fraction; null beyond 64 bits.
+
+    The digits are cut as text, since any conversion would round ``0.99999999999999999`` up first.
+    """
+    size = f"abs(try_cast({text} AS DOUBLE))"
+    sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER_PARTS}', {part})" for part in (1, 2, 3, 4))
+    digits = f"rpad(concat({whole}, {fraction}), length({whole}) + coalesce(try_cast({exponent} AS INT), 0), '0')"
+    return f"""CASE WHEN {matches(text, INTEGER_PATTERN)} THEN try_cast({text} AS BIGINT)
+    WHEN {matches(text, NUMBER_PATTERN)} THEN CASE
+        WHEN {size} < 1 THEN 0L
+        WHEN {size} < 1e19 THEN try_cast(concat({sign}, '0', {digits}) AS BIGINT)
     END END"""
 
 

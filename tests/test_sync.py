@@ -22,6 +22,8 @@ def test_listing_entries_in_all_their_spellings(spark):
         <PRE class="files">09/03/2026 12:05 AM 007 <a class="a>b" HREF = 'a b'> spaced </A><br>
         9/3/2026\t12:05 PM\r\n2<a href=../up>q&amp;a &#233;&eacute; &amp;lt;</a>
         9/3/2026 1:00 PM 3 <a href="/get?a=1&amp;b=2"><b>bold</b></a>
+        9/3/2026 2:00 PM 4 <a href="g?a=1&copy=2">parameter</a>
+        x > 9/3/2026 8:30 AM 1 <a href="x">no tag before</a>
         9/3/2026 13:00 PM 1 <a href="x">no such hour</a>
         2/29/2026 1:00 PM 1 <a href="x">no such day</a>
         on 9/3/2026 1:00 PM 1 <a href="x">five words</a>
@@ -32,6 +34,7 @@ def test_listing_entries_in_all_their_spellings(spark):
     assert rows_of(found.drop("listing_id", "fetched_at")) == [
         (" spaced ", datetime(2026, 9, 3, 0, 5), 7, "https://files.example/pr/a b"),
         ("bold", datetime(2026, 9, 3, 13), 3, "https://files.example/get?a=1&b=2"),
+        ("parameter", datetime(2026, 9, 3, 14), 4, "https://files.example/pr/g?a=1&copy=2"),
         ("q&a éé &lt;", datetime(2026, 9, 3, 12, 5), 2, "https://files.example/up"),
     ]
 
@@ -54,6 +57,20 @@ def test_versions_land_unchanged_and_stay_as_they_are(spark, lake):
     }
 
 
+def test_every_receipt_names_the_file_that_was_written(spark, lake):
+    attempts = [download(number, name, MORNING, name) for number, name in enumerate(["notes 8:30", "%3A", "plain"])]
+    receipts = sync.land_versions(lake, attempted_versions(frame(spark, attempts, "downloads"))).collect()
+    assert {row.landed_path: row.file_name.encode() for row in receipts} == files_in(lake.landed_files)
+
+
+def test_a_failure_report_names_every_file(spark):
+    names = [f"file {number:02d}" for number in range(45)]
+    with pytest.raises(sync.SyncFailed, match="45 in all") as stop:
+        sync.report_failures("files", frame(spark, zip(names), "name string"), strict=True)
+    listed = spark.read.text(str(stop.value).rpartition("listed in ")[2].removesuffix(")"))
+    assert rows_of(listed) == rows_of(stop.value.failures) == list(zip(names))
+
+
 def test_a_landing_task_that_is_lost_and_run_again_leaves_the_same_files(spark, lake):
     def lose_first_attempt(batches):
         yield from batches

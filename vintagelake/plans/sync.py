@@ -4,25 +4,33 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from vintagelake.operators.latest import keep_greatest
 from vintagelake.operators.upsert import upsert
-from vintagelake.sources.downloads import SUCCEEDED, versioned_path
+from vintagelake.sources.downloads import SUCCEEDED, last_successes, versioned_path
 from vintagelake.sources.landing import write_files
 from vintagelake.storage.lake import Lake
-from vintagelake.storage.scratch import materialize
+from vintagelake.storage.scratch import materialize, scratch_folder
 
 logger = logging.getLogger(__name__)
 
 # Given the wanted files (file_name, last_modified, url), return the attempts to download them.
 Fetch = Callable[[DataFrame], DataFrame]
 
-NAMES_IN_MESSAGE = 20
+EXAMPLES_IN_MESSAGE = 20
 
 
 class SyncFailed(Exception):
-    """Something could not be fetched or landed. The rest was, and the next run fetches only what is missing."""
+    """Something could not be fetched or landed. The rest was, and the next run fetches only what is missing.
+
+    ``failures`` holds the name of everything that failed.
+    """
+
+    def __init__(self, message: str, failures: DataFrame):
+        super().__init__(message)
+        self.failures = failures
 
 
 @dataclass(frozen=True)
@@ -65,8 +73,8 @@ def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = Fa
     state = lake.ingest_state.read()
     changes = materialize(classify(listed, state))
     wanted = changes.filter("status != 'unchanged'").select("file_name", "last_modified", "url")
-    answers = fetch(wanted).filter(SUCCEEDED).select("file_name", "download_id", "body")
-    payloads = changes.join(keep_greatest(answers, ["file_name"], ["download_id"]).hint("merge"), "file_name", "left")
+    answers = last_successes(fetch(wanted), "file_name").select("file_name", "download_id", "body")
+    payloads = changes.join(answers.hint("merge"), "file_name", "left")
     receipts = write_files(payloads.withColumn("landed_path", versioned_path()), lake.landed_files)
     outcomes = receipts.selectExpr(
         "*",
@@ -86,14 +94,20 @@ def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = Fa
 
 
 def report_failures(what: str, names: DataFrame, strict: bool) -> None:
-    """Warn about, or in strict mode raise, the failures whose ``names`` are in a one-column DataFrame."""
-    shown = [str(name) for (name,) in names.orderBy(*names.columns).take(NAMES_IN_MESSAGE + 1)]
-    if len(shown) > NAMES_IN_MESSAGE:
-        shown[-1] = "and more"
-    if shown and strict:
-        raise SyncFailed(f"{what}: {', '.join(shown)}")
-    if shown:
-        logger.warning("the sync failed in part; %s: %s", what, ", ".join(shown))
+    """Warn about, or in strict mode raise, the failures whose ``names`` are in a one-column DataFrame.
+
+    If they are too many for a message, it gives their number and a folder of text files that name them all.
+    """
+    shown = [str(name) for (name,) in names.orderBy(*names.columns).take(EXAMPLES_IN_MESSAGE + 1)]
+    if not shown:
+        return
+    if len(shown) > EXAMPLES_IN_MESSAGE:
+        folder, counter = scratch_folder(names.sparkSession, "failures"), Observation()
+        names.observe(counter, F.count("*").alias("count")).write.text(folder.path)
+        shown[-1] = f"... ({counter.get['count']} in all, listed in {folder.path})"
+    if strict:
+        raise SyncFailed(f"{what}: {', '.join(shown)}", names)
+    logger.warning("the sync failed in part; %s: %s", what, ", ".join(shown))
 
 
 def land_versions(lake: Lake, versions: DataFrame) -> DataFrame:

@@ -15,19 +15,27 @@ def attempted_versions(downloads: DataFrame) -> DataFrame:
     ``attempts`` counts the tries. ``download_id``, ``fetched_at`` and ``body`` are those of the last
     successful one, null if none succeeded. ``source_file`` is the version's stamped name.
     """
-    success = F.when(F.expr(SUCCEEDED), F.struct("download_id", "fetched_at", "body"))
-    return (
-        downloads.filter("last_modified IS NOT NULL")
-        .groupBy("file_name", whole_seconds("last_modified").alias("last_modified"))
-        .agg(F.count("*").alias("attempts"), F.max(success).alias("_last"))
-        .withColumn("source_file", stamped("file_name", "last_modified"))
-        .select("file_name", "last_modified", "source_file", "attempts", "_last.*")
+    chosen = (
+        _dated(downloads)
+        .groupBy("file_name", "last_modified", "source_file")
+        .agg(F.count("*").alias("attempts"), F.expr(f"max(download_id) FILTER (WHERE {SUCCEEDED}) AS download_id"))
     )
+    # Bodies compress so well that their size on disk would tempt Spark to broadcast them.
+    bodies = downloads.select("download_id", "fetched_at", "body").hint("merge")
+    return chosen.join(bodies, "download_id", "left").select(*chosen.columns, "fetched_at", "body")
 
 
 def versions(downloads: DataFrame) -> DataFrame:
     """The versions that were downloaded successfully, each with its last good body."""
-    return attempted_versions(downloads.filter(SUCCEEDED)).drop("attempts")
+    kept = last_successes(_dated(downloads), "file_name", "last_modified")
+    return kept.select("file_name", "last_modified", "source_file", "download_id", "fetched_at", "body")
+
+
+def last_successes(downloads: DataFrame, *key: str) -> DataFrame:
+    """Each key's last successful attempt. It is chosen by id alone, so that no body goes through an aggregate."""
+    succeeded = downloads.filter(SUCCEEDED)
+    chosen = succeeded.groupBy(*key).agg(F.max("download_id").alias("download_id"))
+    return succeeded.join(chosen, "download_id", "left_semi")
 
 
 def versioned_path() -> Column:
@@ -37,3 +45,8 @@ def versioned_path() -> Column:
     """
     path = F.concat("file_name", F.lit("/"), stamped("file_name", "last_modified"))
     return F.when(F.col("file_name").rlike(r"\A[^./][^/]*\z"), path)
+
+
+def _dated(downloads: DataFrame) -> DataFrame:
+    dated = downloads.filter("last_modified IS NOT NULL").withColumn("last_modified", whole_seconds("last_modified"))
+    return dated.withColumn("source_file", stamped("file_name", "last_modified"))

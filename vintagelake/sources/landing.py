@@ -6,7 +6,6 @@ a task that is run twice leaves the same files.
 """
 
 import hashlib
-import re
 import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
@@ -16,7 +15,8 @@ from operator import itemgetter
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from vintagelake.storage.folder import Folder
@@ -31,8 +31,8 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
     """Write each row's ``body`` as UTF-8 to ``landed_path`` under ``folder``.
 
     Returns the rows without ``body`` and with a receipt: ``landed_bytes`` and ``sha256`` of the stored
-    file, or the ``error`` that prevented it. ``landed_path`` becomes null wherever no file results,
-    which includes rows without a path or a body. A file that is already there is kept as it is.
+    file, or the ``error`` that prevented it. ``landed_path`` becomes the path that was written, with any
+    colon escaped, or null where no file results, as without a path or a body. An existing file is kept as it is.
 
     The writing happens when the result is computed, so store the result before using it.
     """
@@ -43,7 +43,7 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
         store, base = open_store(root)
         for batch in batches:
             receipts = [
-                _keep(store, f"{base}/{_without_colons(path)}", body.as_buffer()) if path and body.is_valid else {}
+                _keep(store, f"{base}/{path}", body.as_buffer()) if path and body.is_valid else {}
                 for path, body in zip(batch["landed_path"].to_pylist(), batch["body"])
             ]
             rest = batch.drop_columns("body")
@@ -51,7 +51,7 @@ def write_files(rows: DataFrame, folder: Folder) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, [*rest.schema.names, *_RECEIPT.names])
 
     schema = StructType([*passed.schema, *StructType.fromDDL("landed_bytes bigint, sha256 string, error string")])
-    receipts = rows.mapInArrow(land, schema)
+    receipts = rows.withColumn("landed_path", _without_colons("landed_path")).mapInArrow(land, schema)
     return receipts.selectExpr(
         *(
             "if(sha256 IS NULL, NULL, landed_path) AS landed_path" if column == "landed_path" else column
@@ -86,9 +86,9 @@ def open_store(root: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{rest}")
 
 
-def _without_colons(path: str) -> str:
+def _without_colons(path: str) -> Column:
     """Hadoop cannot search a folder in which any name has a colon, so colons are stored percent-escaped."""
-    return re.sub("%(?=3A|25)", "%25", path).replace(":", "%3A")
+    return F.regexp_replace(F.regexp_replace(path, "%(?=3A|25)", "%25"), ":", "%3A")
 
 
 def _keep(store: fs.FileSystem, path: str, content: pa.Buffer) -> dict:

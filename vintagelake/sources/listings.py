@@ -14,8 +14,13 @@ _COMMENT = r"(?s)<!--.*?-->"
 _PRE_ELEMENT = r"(?is)<pre(?:\s[^>]*)?>.*?(?:</pre\s*>|\z)"
 _DETAILS = r"\d{1,2}/\d{1,2}/\d{4}\s++(?:0?[1-9]|1[0-2]):[0-5]\d\s++[AP]M\s++\d++"
 _ATTRIBUTE_PIECE = r"""(?:[^>"'\s]++|\s|"[^"]*+"|'[^']*+')"""
-_ENTRY = rf"(?s)\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>(.*?)</[aA]\s*(?:>|\z)"
-_ENTRY_AFTER_TAG = f"(?<=>){_ENTRY}"
+_TAG = rf"<(?:!|/?[A-Za-z]{_ATTRIBUTE_PIECE}*+)>"
+_UP_TO_NAME = rf"(?s){_TAG}\s*+({_DETAILS})\s*+<[aA](\s{_ATTRIBUTE_PIECE}*+)>"
+# The closing tag is left over, since it may be the tag that precedes the next entry.
+_ENTRY_IN_LISTING = rf"{_UP_TO_NAME}.*?(?=</[aA]\s*(?:>|\z))"
+_ENTRY = f"{_UP_TO_NAME}(.*)"
+# In an address, "&copy=2" is a parameter. Only a number or a closing semicolon makes a character reference.
+_PARAMETER_AMPERSAND = "&(?!#|[A-Za-z0-9]+;)"
 _HREF = rf"""(?i)\A{_ATTRIBUTE_PIECE}*?\shref\s*=\s*("[^"]*"|'[^']*'|\S+)"""
 _QUOTES = r"""\A["']|["']\z"""
 
@@ -39,8 +44,8 @@ def listed_files(pages: DataFrame) -> DataFrame:
 
     Error pages and pages without a listing are ignored, so an outage makes no file disappear.
     """
-    latest = keep_greatest(_listings(pages), ["url"], ["fetched_at", "listing_id"])
-    offered = _entries_of(latest).drop("listing_id", "fetched_at")
+    latest = keep_greatest(_listings(pages).drop("listing"), ["url"], ["fetched_at", "listing_id"])
+    offered = entries(pages.join(latest, "listing_id", "left_semi")).drop("listing_id", "fetched_at")
     return keep_greatest(offered, ["file_name"], ["last_modified", "size_bytes", "url"])
 
 
@@ -61,9 +66,9 @@ def _entries_of(listings: DataFrame) -> DataFrame:
         F.regexp_extract(attributes, _HREF, 1).alias("href"),
         F.regexp_replace(text, "<[^>]*>", "").alias("text"),
     )
-    link = F.trim(F.regexp_replace("_file.href", _QUOTES, ""))
+    link = F.regexp_replace(F.trim(F.regexp_replace("_file.href", _QUOTES, "")), _PARAMETER_AMPERSAND, "&amp;")
     return (
-        listings.withColumn("_entry", F.explode(F.regexp_extract_all("listing", F.lit(_ENTRY_AFTER_TAG), 0)))
+        listings.withColumn("_entry", F.explode(F.regexp_extract_all("listing", F.lit(_ENTRY_IN_LISTING), 0)))
         .withColumn("_details", F.split(details, r"[\s/:]+"))
         .withColumn("_file", computed_once(parsed))
         .filter("_file.last_modified IS NOT NULL AND _file.size_bytes IS NOT NULL AND _file.href != ''")

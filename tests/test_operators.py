@@ -139,6 +139,6 @@ def test_kmeans_makes_no_more_clusters_than_there_are_distinct_points(spark):
 
 
 def test_kmeans_refills_a_cluster_that_runs_empty(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "_seeds", lambda points, k: np.array([[0.0], [500.0], [10.0]]))
+    monkeypatch.setattr(kmeans, "_fitted_centres", lambda *_: np.array([[0.0], [500.0], [10.0]]))
     points = frame(spark, [([value],) for value in (0.0, 1.0, 10.0, 11.0, 30.0)], "point array<double>")
     assert [distance for *_, distance in rows_of(kmeans.cluster(points, 3))] == [0.5, 0.5, 0.5, 0.5, 0]

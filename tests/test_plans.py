@@ -5,12 +5,16 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support.building import frame
 from tests.support.comparing import assert_as_stated
+from vintagelake.analytics.nations import fill_gaps
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.plans import gold, observations
 from vintagelake.queries import all_queries, history, reports
 from vintagelake.queries.inputs import Inputs
 from vintagelake.session import scoped_settings
+from vintagelake.sources.downloads import attempted_versions, versions
+from vintagelake.sources.listings import listed_files
 
 
 @pytest.fixture
@@ -51,6 +55,22 @@ def test_a_filter_on_current_observations_runs_before_the_row_rules(data, final_
     assert plan.index("RLIKE") < plan.index("= 2020") < plan.index("FileScan")
 
 
+def test_rescued_rows_are_skipped_by_the_scan(data, final_plan):
+    assert "PushedFilters: [IsNull(_rescued_data)" in final_plan(data.observations())
+
+
+def test_no_aggregate_carries_bodies_or_pages(data, final_plan):
+    downloads = data.table("downloads")
+    for chosen in (versions(downloads), attempted_versions(downloads), listed_files(data.table("listing_pages"))):
+        assert not re.search(r"Aggregate.*max\(struct\(.*(body|listing)#", final_plan(chosen))
+
+
+def test_a_long_gap_in_populations_is_filled_by_several_tasks(spark):
+    known = frame(spark, [("a", 2020, 1), ("a", 2_020_202, 2)], "nation_id string, year int, population bigint")
+    sizes = [row["count"] for row in fill_gaps(known).groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 2_018_183 and max(sizes) < 0.75 * sum(sizes)
+
+
 def test_top_series_are_cut_before_the_shuffle(spark, sample_dir, final_plan):
     assert re.search("WindowGroupLimit .*Partial", final_plan(reports.top_series_by_measure(spark, str(sample_dir))))
 

@@ -1,16 +1,14 @@
-"""Repeatable k-means that guarantees non-empty clusters and a settled assignment.
-
-MLlib's k-means promises neither, and its seeds depend on how the rows are partitioned.
-"""
-
-from collections import deque
+"""MLlib's k-means, made repeatable and finished so that clusters are non-empty and the assignment is settled."""
 
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SEED_CANDIDATES = 512
-SEED_SWEEPS = 4
+from vintagelake.session import cached
+
+POINTS_PER_TASK = 500_000
 MAX_PASSES = 300
 
 # Centres are cut to this many decimals so that the order in which sums are merged has no effect.
@@ -20,14 +18,15 @@ CENTRE_DECIMALS = 11
 def cluster(points: DataFrame, k: int, unsettled_share: float = 0.005) -> DataFrame:
     """Add a ``cluster`` number and the ``distance`` from ``point`` (an array) to that cluster's mean.
 
-    There are ``k`` clusters, or one per distinct point if that is fewer. Passes over the data repeat
-    until at most ``unsettled_share`` of the rows lie nearer to another cluster's mean, so ``points``
-    should be stored. A pass returns only one row per cluster.
+    There are ``k`` clusters, or one per distinct point if that is fewer. After MLlib has fitted all points,
+    further passes, normally two, make sure that at most ``unsettled_share`` of the rows lie nearer to
+    another cluster's mean. ``points`` should be stored. A pass returns only one row per cluster.
     """
-    centres = means = _seeds(points, k)
-    count = len(centres)
-    if count == 0:
+    n_points, n_distinct = points.agg(F.count("*"), F.count_distinct("point")).first()
+    count = min(k, n_distinct)
+    if count <= 1:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    centres = means = _refilled(points, _fitted_centres(points, n_points, count), count)
     for passes in range(MAX_PASSES):
         next_means, moved_share = _reassign(points, centres, means)
         if passes and len(centres) == count and moved_share <= unsettled_share:
@@ -38,23 +37,11 @@ def cluster(points: DataFrame, k: int, unsettled_share: float = 0.005) -> DataFr
     raise RuntimeError(f"k-means did not settle in {MAX_PASSES} passes")
 
 
-def _seeds(points: DataFrame, k: int) -> np.ndarray:
-    """Starting centres from among the distinct points with the smallest hashes, a choice that never varies.
-
-    Each seed in turn gives way to the candidate that best complements the others.
-    """
-    sample = points.select("point").distinct().orderBy(F.xxhash64("point"), "point").take(SEED_CANDIDATES)
-    candidates = np.array([row.point for row in sample])
-    if len(candidates) <= k:
-        return candidates
-    gaps = ((candidates[:, None] - candidates[None]) ** 2).sum(axis=2)
-    chosen = deque(range(k))
-    for _ in range(SEED_SWEEPS * k):
-        chosen.popleft()
-        costs = np.minimum(gaps, gaps[list(chosen)].min(axis=0, initial=np.inf)).sum(axis=1)
-        costs[list(chosen)] = np.inf
-        chosen.append(costs.argmin())
-    return candidates[list(chosen)]
+def _fitted_centres(points: DataFrame, n_points: int, k: int) -> np.ndarray:
+    """MLlib draws its seeds by partition and position, so the points are first laid out by their values alone."""
+    laid_out = points.repartition(n_points // POINTS_PER_TASK + 1, "point").sortWithinPartitions("point")
+    with cached(laid_out.select(array_to_vector("point").alias("features"))) as vectors:
+        return np.round(KMeans(k=k, seed=0, maxIter=100).fit(vectors).clusterCenters(), CENTRE_DECIMALS)
 
 
 def _reassign(points: DataFrame, before: np.ndarray, centres: np.ndarray) -> tuple[dict[int, np.ndarray], float]:
@@ -87,6 +74,7 @@ def _with_nearest(points: DataFrame, centres: np.ndarray, name: str) -> DataFram
 
 
 def _squared_distances(centres: np.ndarray) -> str:
-    listed = ", ".join("array(" + ", ".join(f"{value!r}D" for value in centre) + ")" for centre in centres.tolist())
-    squares = "zip_with(point, centre, (a, b) -> (a - b) * (a - b))"
-    return f"transform(array({listed}), centre -> aggregate({squares}, 0D, (total, square) -> total + square))"
+    def to_centre(centre: list[float]) -> str:
+        return " + ".join(f"pow(point[{axis}] - {value!r}D, 2)" for axis, value in enumerate(centre))
+
+    return f"array({', '.join(map(to_centre, centres.tolist()))})"

@@ -6,12 +6,12 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.datasets import ALL_DATA
+from vintagelake.datasets import ALL_DATA, NO_RESCUED_DATA
 from vintagelake.functions.codes import ANNUAL_AVERAGE, PERIODS, QUARTERS
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.functions.text import literals
-from vintagelake.operators.rules import breaks, failing, keeps
+from vintagelake.operators.rules import breaks, failing, keeps, passing
 from vintagelake.session import cached
 
 # The full-history and the recent-years files have the same columns, key and rules.
@@ -40,7 +40,8 @@ def releases(delivered: DataFrame) -> DataFrame:
     The rules are the costly part of the scan. They are kept apart from later filters, which Spark
     therefore applies first, to malformed rows as well.
     """
-    return typed(delivered.withColumn("_valid", computed_once(keeps(RULES))).filter("_valid").drop("_valid"))
+    fitting = passing(delivered, NO_RESCUED_DATA)
+    return typed(fitting.withColumn("_valid", computed_once(keeps(ALL_DATA.formats))).filter("_valid").drop("_valid"))
 
 
 def newest(stamped: DataFrame, *carried: str, periods: Sequence[str] = PERIODS) -> DataFrame:

@@ -38,8 +38,11 @@ def download_sizes(downloads: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def download_reliability(downloads: DataFrame) -> DataFrame:
-    """Per file type: attempts that got no body or an error, and versions that a retry saved or that never came."""
-    per_version = downloads.groupBy("file_name", whole_seconds("last_modified")).agg(
+    """Per file type: attempts that got no body or an error, and versions that a retry saved or that never came.
+
+    An attempt without a modification time counts as an attempt but belongs to no version.
+    """
+    per_version = downloads.groupBy("file_name", whole_seconds("last_modified").alias("stamp")).agg(
         F.expr("count(*) AS attempts"),
         F.expr(f"count_if({SUCCEEDED}) AS successes"),
         F.expr("count_if(http_status != 200) AS refused"),
@@ -49,9 +52,9 @@ def download_reliability(downloads: DataFrame) -> DataFrame:
         F.expr("sum(attempts) AS attempts"),
         F.expr("sum(attempts - successes - refused) AS unanswered"),
         F.expr("sum(refused) AS refused"),
-        F.expr("count(*) AS versions"),
-        F.expr("count_if(successes > 0 AND NOT came_at_once) AS recovered_versions"),
-        F.expr("count_if(successes = 0) AS missing_versions"),
+        F.expr("count(stamp) AS versions"),
+        F.expr("count(stamp) FILTER (WHERE successes > 0 AND NOT came_at_once) AS recovered_versions"),
+        F.expr("count(stamp) FILTER (WHERE successes = 0) AS missing_versions"),
     )
 
 

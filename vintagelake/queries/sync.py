@@ -110,7 +110,7 @@ def download_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missed_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Versions that were listed but never downloaded, which leave gaps in the audit trail once they are replaced."""
+    """Listed versions newer than the ingestion state that were never downloaded, and whether they are on offer."""
     data = Inputs(spark, data_dir)
     return monitoring.missed_versions(data.table("ingest_state"), data.table("listing_pages"), data.table("downloads"))
 

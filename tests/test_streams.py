@@ -12,8 +12,9 @@ from tests.support import awkward
 from tests.support.building import arrow_table
 from tests.support.comparing import assert_as_stated
 from vintagelake.datasets import CURRENT_DATA
-from vintagelake.sources.tables import SCHEMAS, stream_table
+from vintagelake.sources.tables import SCHEMAS, replay_in_order, stream_table
 from vintagelake.storage.folder import Folder
+from vintagelake.storage.lake import Lake
 from vintagelake.storage.table import Table
 from vintagelake.streaming import arrivals, current_values
 
@@ -60,3 +61,27 @@ def test_a_stream_in_batches_with_a_crash_equals_its_statement(spark, lake, tmp_
         patch.setattr(Folder, "add_text", commit_then_crash)
         run()
     assert_as_stated(run().read(), name, awkward_dir)
+
+
+@pytest.mark.parametrize("name", [name for name, (*_, order) in STREAMS.items() if order])
+def test_shuffled_parts_are_replayed_in_order_and_stragglers_are_reported(spark, lake, tmp_path, awkward_dir, name):
+    job, table, order = STREAMS[name]
+    rows = awkward.tables()[table]
+    random.Random(4).shuffle(rows)
+    (tmp_path / f"{table}.parquet").mkdir()
+    for part in range(2):
+        pq.write_table(arrow_table(rows[part::2], SCHEMAS[table]), tmp_path / f"{table}.parquet/{part}.parquet")
+    folder = Folder(spark, tmp_path)
+    columns = ["landed_at"] if table == "all_data" else ["fetched_at", "listing_id"]
+    ranges = replay_in_order(folder, table, columns, (folder / f"{table}.parquet").size() // BATCHES + 1)
+    results = [job(lake, stream) for stream in ranges]
+    assert len(results) == BATCHES and not any(audit.endswith("out_of_order") for audit in lake.tables("audit"))
+    assert_as_stated(results[-1].read(), name, awkward_dir)
+
+    backwards, arriving = Lake.scratch(spark), tmp_path / f"backwards/{table}.parquet"
+    arriving.mkdir(parents=True)
+    rows.sort(key=order)
+    for number, half in enumerate([rows[len(rows) // 2 :], rows[: len(rows) // 2]]):
+        pq.write_table(arrow_table(half, SCHEMAS[table]), arriving / f"{number}.parquet")
+        job(backwards, stream_table(folder / "backwards", table))
+    assert any(audit.endswith("out_of_order") for audit in backwards.tables("audit"))

@@ -1,6 +1,6 @@
 """A data folder's input tables and the cleaned views of them that the queries share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,8 +9,9 @@ from vintagelake.functions.codes import PERIODS
 from vintagelake.plans import lookups, observations, populations, silver
 from vintagelake.session import tune
 from vintagelake.sources.downloads import versions
-from vintagelake.sources.tables import read_table, stream_table
+from vintagelake.sources.tables import read_table, replay_in_order, stream_table
 from vintagelake.storage.folder import Folder
+from vintagelake.storage.table import Table
 from vintagelake.streaming.runner import default_batch_bytes
 
 TABLE_NAMES = {
@@ -30,9 +31,14 @@ class Inputs:
     def table(self, name: str) -> DataFrame:
         return read_table(self.folder, name)
 
-    def stream(self, name: str, in_order: bool = False) -> DataFrame:
-        """A table's files follow no order, so a stream that needs one takes all that have arrived as one batch."""
-        return stream_table(self.folder, name, None if in_order else default_batch_bytes(self.folder.spark))
+    def stream(self, name: str) -> DataFrame:
+        return stream_table(self.folder, name, default_batch_bytes(self.folder.spark))
+
+    def replay(self, name: str, order: Sequence[str], job: Callable[[DataFrame], Table]) -> Table:
+        """Run a streaming job that needs its rows in ``order`` over a table, in batches of limited size."""
+        for stream in replay_in_order(self.folder, name, order, default_batch_bytes(self.folder.spark)):
+            result = job(stream)
+        return result
 
     def delivered(self, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
         """The unchecked rows of each dataset, with its bronze column names."""

@@ -1,5 +1,7 @@
 """Queries that read an input table as a stream and return the stored result once it has caught up."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.datasets import CURRENT_DATA
@@ -28,8 +30,8 @@ def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every time a directory page shows a new file or a newer version of one."""
-    pages = Inputs(spark, data_dir).stream("listing_pages", in_order=True)
-    return arrivals.watch_listings(Lake.scratch(spark), pages).read()
+    job = partial(arrivals.watch_listings, Lake.scratch(spark))
+    return Inputs(spark, data_dir).replay("listing_pages", ["fetched_at", "listing_id"], job).read()
 
 
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,8 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that came after a newer version of their file, or came a second time."""
-    rows = Inputs(spark, data_dir).stream("all_data", in_order=True)
-    return arrivals.flag_late_versions(Lake.scratch(spark), rows).read()
+    job = partial(arrivals.flag_late_versions, Lake.scratch(spark))
+    return Inputs(spark, data_dir).replay("all_data", ["landed_at"], job).read()
 
 
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:

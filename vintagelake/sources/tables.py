@@ -1,10 +1,16 @@
 """The nine Parquet input tables of a data folder, each stored as ``<name>.parquet``."""
 
+import math
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES
+from vintagelake.session import parallelism
 from vintagelake.storage.folder import Folder
 from vintagelake.storage.lake import STATE_SCHEMA
+from vintagelake.storage.scratch import materialize, scratch_folder
 
 _FETCH = "url string, fetched_at timestamp, http_status int"
 
@@ -38,3 +44,23 @@ def stream_table(folder: Folder, name: str, batch_bytes: int | None = None) -> D
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # Written as a pattern, the path may be a single file as well as a folder.
     return reader.parquet(f"{folder.pattern}/{{{name}.parquet}}")
+
+
+def replay_in_order(folder: Folder, name: str, order: Sequence[str], batch_bytes: int) -> Iterator[DataFrame]:
+    """Feed a table whose files follow no order to a stream, in ascending ranges of about ``batch_bytes``.
+
+    The same stream is yielded once per range, after that range has arrived. Let the job catch up each time.
+    """
+    n_ranges = math.ceil((folder / f"{name}.parquet").size() / batch_bytes)
+    if n_ranges <= 1:
+        yield stream_table(folder, name)
+        return
+    tasks = parallelism(folder.spark)
+    spread = read_table(folder, name).withColumn("_from", F.spark_partition_id())
+    ranged = spread.repartitionByRange(n_ranges * tasks, *order, "_from").drop("_from")
+    staged = materialize(ranged.withColumn("_range", F.expr(f"spark_partition_id() DIV {tasks}")), "_range")
+    arrivals = scratch_folder(folder.spark, "arrivals")
+    for number in range(n_ranges):
+        arriving = staged.filter(F.col("_range") == number).drop("_range")
+        arriving.write.parquet(f"{arrivals.path}/{name}.parquet", mode="append")
+        yield stream_table(arrivals, name)

@@ -90,6 +90,24 @@ class Folder:
         self._files.setPermission(path, mode)
         return (handed_over or not groups) and self._files.getFileStatus(path).getPermission().equals(mode)
 
+    def access_of(self, group: str) -> str:
+        """What the stored permissions let the members of a group do here: ``none``, ``read`` or ``write``."""
+        path = self._to_path(self.path)
+        status = self._files.getFileStatus(path)
+        mode = status.getPermission()
+        action = mode.getGroupAction() if status.getGroup() == group else mode.getOtherAction()
+        if self._files.hasPathCapability(path, "fs.capability.paths.acls"):
+            acl = self._files.getAclStatus(path)
+            for entry in acl.getEntries():
+                if entry.toString().startswith("group:") and (entry.getName() or status.getGroup()) == group:
+                    action = acl.getEffectivePermission(entry)
+        kinds = self._hadoop_class("permission.FsAction")
+        return "write" if action.implies(kinds.WRITE) else "read" if action.implies(kinds.READ_EXECUTE) else "none"
+
+    def size(self) -> int:
+        """The bytes of all files at any depth."""
+        return self._files.getContentSummary(self._to_path(self.path)).getLength()
+
     def _set_group(self, path: JavaObject, group: str) -> bool:
         """Fails for a group that the machine doesn't know or that the job's user is not in."""
         try:

@@ -3,6 +3,9 @@
 Every function runs until it has caught up, continues from there next time, and returns its table.
 """
 
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,8 @@ from vintagelake.storage.scratch import materialize
 from vintagelake.storage.table import Progress, Table
 from vintagelake.streaming.runner import catch_up
 
+logger = logging.getLogger(__name__)
+
 
 def track_daily_quality(lake: Lake, delivered: DataFrame, alert_percent: float = 1) -> Table:
     """Count arriving, invalid and rescued observation rows per UTC day, and ``alert`` on too many invalid.
@@ -76,7 +81,8 @@ def flag_late_versions(lake: Lake, delivered: DataFrame) -> Table:
     """Alert on deliveries that are ``late`` (a newer version came earlier) or ``repeated``.
 
     Rows must stream in order of ``landed_at``. A batch is first reduced to its deliveries, which are
-    remembered in a table, so a delivery that spans batches is judged once.
+    remembered in a table, so a delivery that spans batches is judged once. Deliveries that come out of
+    order are warned about and listed in the audit table ``deliveries_out_of_order``.
     """
     alerts = lake.audit(
         "late_versions",
@@ -90,6 +96,7 @@ def flag_late_versions(lake: Lake, delivered: DataFrame) -> Table:
         arrived = with_stamp(batch.select(*delivery).distinct()).filter("stamp IS NOT NULL")
         draft = ledger.draft(arrived.withColumn("file_name", without_stamp()).join(known, delivery, "left_anti"))
         new = draft.rows
+        _report_stragglers(lake, ledger, new.select(*delivery), ["landed_at"], progress)
         history = union_all([new.withColumn("new", F.lit(True)), known.join(new, "file_name", "left_semi")])
         # Deliveries of one instant are ordered by stamp, so that none makes another look late.
         arrivals = Timeline.by_time(["file_name"], "landed_at", "stamp")
@@ -112,6 +119,7 @@ def watch_listings(lake: Lake, pages: DataFrame) -> Table:
     """Append an event whenever a listed file is new or has a later time than was ever seen for it.
 
     Pages must stream in order of ``fetched_at``. The stored events are also the stream's memory.
+    Entries from before the last event are warned about and listed in ``listing_changes_out_of_order``.
     """
     events = lake.audit(
         "listing_changes",
@@ -122,6 +130,7 @@ def watch_listings(lake: Lake, pages: DataFrame) -> Table:
     def detect(batch: DataFrame, progress: Progress) -> None:
         per_page = listings.entries(batch).groupBy("listing_id", "file_name", "fetched_at")
         sightings = materialize(per_page.agg(F.max("last_modified").alias("last_modified")))
+        _report_stragglers(lake, events, sightings, ["fetched_at", "listing_id"], progress)
         stored = events.read().groupBy("file_name").agg(F.max("last_modified").alias("stored"))
         changes = (
             Timeline.by_time(["file_name"], "fetched_at", "listing_id")
@@ -134,3 +143,14 @@ def watch_listings(lake: Lake, pages: DataFrame) -> Table:
 
     catch_up(pages, events, detect)
     return events
+
+
+def _report_stragglers(lake: Lake, memory: Table, arrived: DataFrame, order: Sequence[str], progress: Progress) -> None:
+    """Record the rows that precede what a stream has already judged, whose earlier alerts may have missed them."""
+    if not memory.exists() or memory.pointer().includes(progress):
+        return
+    behind = arrived.filter(F.struct(*order) < memory.read().agg(F.max(F.struct(*order))).scalar())
+    if count := behind.count():
+        name = f"{memory.folder.name}_out_of_order"
+        lake.audit(name).append(behind, progress)
+        logger.warning("%d rows arrived behind the stored progress; the audit table %s lists them", count, name)

@@ -11,6 +11,8 @@ from vintagelake.llm import decontamination, mixing, quality, simhash
 from vintagelake.llm.dataflow import store
 from vintagelake.llm.queries import read_table, write_and_verify_tokens
 
+OUTPUT_SETTING = "spark.vintagelake.corpus.output"
+
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove bad lines, and drop the documents that the quality rules reject, null and empty texts among them."""
@@ -33,8 +35,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write one token record per row under ``spark.checkpoint.dir``, and report each as it reads back."""
-    return write_and_verify_tokens(docs)
+    """Write one token record per row, and report each as it reads back. A null text is the end id alone.
+
+    The records go to the new folder that :data:`OUTPUT_SETTING` names, or else under ``spark.checkpoint.dir``.
+    """
+    return write_and_verify_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
 
 
 STAGES = [

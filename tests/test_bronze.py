@@ -16,6 +16,7 @@ from tests.support.building import (
     frame,
     land,
     local,
+    observation,
     record,
 )
 from tests.support.comparing import rows_of
@@ -79,9 +80,7 @@ def test_an_empty_file_stops_a_strict_load_and_is_reported_once(spark, lake):
     assert [row.source_file for row in bronze.rejected_files(lake).collect()] == [f"{FILE}_{JANUARY}"]
 
 
-@pytest.mark.parametrize("named_files", [bronze.MAX_NAMED_FILES, 0], ids=["by name", "by scan"])
-def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(lake, monkeypatch, named_files):
-    monkeypatch.setattr(bronze, "MAX_NAMED_FILES", named_files)
+def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(lake):
     land(lake, CURRENT_DATA.file_type, JANUARY, data_file(data_line("9")))
     os.utime(land(lake, FILE, JANUARY, data_file(data_line("1"))), (1e9, 1e9))
     broken = land(lake, FILE, FEBRUARY, data_file(data_line("2"), data_line(period="Q06"), data_line("3")))
@@ -99,6 +98,26 @@ def test_a_strict_failure_publishes_nothing_anywhere_until_the_file_is_repaired(
     assert bronze.blocking_files(lake).isEmpty() and bronze.repair_files(lake, ALL_DATA).isEmpty()
 
 
+def test_one_repair_covers_bad_files_in_many_batches(lake):
+    faults = {JANUARY: data_line("x"), FEBRUARY: data_line(year="20"), MARCH: data_line(period="Q06")}
+    for value, (stamp, fault) in enumerate(faults.items()):
+        land(lake, FILE, stamp, data_file(data_line(str(value)), fault))
+    with pytest.raises(RuleViolation) as stop:
+        bronze.load(lake, [ALL_DATA], strict=True, batch_bytes=1)
+    assert stop.value.rules == ["period_format", "value_numeric", "year_format"]
+    assert bronze.repair_files(lake, ALL_DATA).count() == 3
+    bronze.load(lake, [ALL_DATA], strict=True, batch_bytes=1)
+    assert values_in(lake) == [0, 1, 2]
+
+
+def test_any_number_of_added_columns_loads(lake):
+    for stamp, numbers in {JANUARY: range(501), FEBRUARY: range(501, 1001)}.items():
+        extra = "".join(f"\tc{number}" for number in numbers)
+        land(lake, FILE, stamp, data_file(data_line() + extra, header=HEADER + extra))
+    bronze.load(lake, [ALL_DATA], headers=Headers.ADDITIVE, strict=True)
+    assert rows_of(lake.bronze(ALL_DATA).read().select("c0", "c1000")) == [(None, "c1000"), ("c0", None)]
+
+
 @pytest.mark.parametrize("appends_before_crash", [1, 2, 3, 4])
 def test_a_load_that_crashes_midway_neither_loses_nor_repeats_rows(lake, monkeypatch, appends_before_crash):
     for value, stamp in enumerate((JANUARY, FEBRUARY)):
@@ -154,6 +173,43 @@ def test_snapshots_load_nested_and_misfits_name_their_rule(lake):
     assert (row.source_file, row.annotations, row.data) == ("good.json", {"rows": "1"}, [record("2020", "5120.0")])
 
 
+def test_a_failed_full_refresh_keeps_the_old_rows_and_a_good_one_the_imported_ones(spark, lake):
+    refresh.import_history(lake, {ALL_DATA: frame(spark, [observation("7", "1990")], "all_data")})
+    land(lake, FILE, JANUARY, data_file(data_line("1")))
+    land(lake, FILE, FEBRUARY, data_file(data_line("2"), data_line("x")))
+    refresh.refresh(lake, [ALL_DATA])
+    with pytest.raises(RuleViolation):
+        refresh.refresh(lake, [ALL_DATA], full=True, strict=True)
+    assert values_in(lake) == [1, 7]
+    bronze.repair_files(lake, ALL_DATA)
+    refresh.refresh(lake, [ALL_DATA], full=True, strict=True)
+    assert values_in(lake) == [1, 2, 7]
+    assert rows_of(lake.silver(ALL_DATA).read().select("year", "value")) == [(1990, 7), (2020, 2)]
+
+
+def test_a_bad_population_record_publishes_nothing_until_it_is_corrected_or_waived(lake):
+    def refresh_with(stamp, *records):
+        document = json.dumps({"columns": POPULATION_COLUMNS, "data": records})
+        (local(lake.landed_populations.create()) / f"population_{stamp}.json").write_text(document)
+        refresh.refresh(lake, [ALL_DATA, POPULATION], strict=True)
+
+    land(lake, FILE, JANUARY, data_file(data_line("1")))
+    with pytest.raises(RuleViolation, match="population_positive"):
+        refresh_with(JANUARY, record(2020, 0))
+    assert values_in(lake) == [] and lake.bronze(POPULATION).read().isEmpty()
+    assert not lake.tables("silver") and not lake.tables("gold")
+    refresh_with(FEBRUARY, record(2020, 5))
+    assert values_in(lake) == [1]
+
+    with pytest.raises(RuleViolation, match="year_not_null"):
+        refresh_with(MARCH, record(2021, 6), record(None, 7))
+    with pytest.raises(RuleViolation, match="has_data"):
+        refresh_with("20260401_000000")
+    assert rows_of(bronze.waive_populations(lake).drop("source_file")) == [(None, ["has_data"]), (2, ["year_not_null"])]
+    refresh.refresh(lake, [POPULATION], strict=True)
+    assert rows_of(lake.silver(POPULATION).read().select("year", "population")) == [(2020, 5), (2021, 6)]
+
+
 def test_a_new_file_type_needs_only_a_declaration(lake):
     weights = Dataset(
         "weights",

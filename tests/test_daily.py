@@ -72,14 +72,17 @@ def test_days_in_the_life_of_a_lake(spark, lake, run_daily, capsys):
     assert run_daily("7/6/2026", {"pr.data.1.AllData": data_file(data_line("1", "2021"))}, "--merge") == 0
     assert best_year(lake) == [(2020, 2.0, "Adjusted")]
     assert rows_of(gold.SERIES_POPULATION.table(lake).read().select("year", "value")) == [(2020, 2.0), (2021, 1.0)]
+    assert rows_of(spark.table("daily_silver.all_data")) == rows_of(lake.table("silver", "all_data").read())
+    assert rows_of(spark.table("daily_silver.all_data").select("year", "value")) == [(2020, 2.0), (2021, 1.0)]
+    assert rows_of(sql_forms.compare_gold(lake).select("differing_rows")) == [(0,)] * 3
 
     capsys.readouterr()
     assert main(["sql", lake.root.path, sql_forms.statements()["gold_best_year"]]) == 0
     assert "Adjusted" in capsys.readouterr().out
 
 
-def test_a_failed_download_stops_a_strict_run_but_not_the_other_downloads(lake, run_daily, caplog):
-    assert run_daily("1/5/2026", {"pr.notes": "kept", "pr.series": None}, "--strict") == 1
+def test_a_failed_download_stops_the_run_by_default_but_not_the_other_downloads(lake, run_daily, caplog):
+    assert run_daily("1/5/2026", {"pr.notes": "kept", "pr.series": None}) == 1
     assert "pr.series" in caplog.text
     assert list(files_in(lake.landed_files)) == ["pr.notes/pr.notes_20260105_083000"]
     assert len(files_in(lake.landed_populations)) == 1
@@ -105,13 +108,13 @@ def test_the_housekeeping_commands(lake, capsys):
     output_of("set-up")
     for month, value in enumerate(["1", "2", "n/a"], 1):
         land(lake, "pr.data.1.AllData", f"20260{month}01_000000", data_file(data_line(value)))
-    output_of("refresh")
+    output_of("refresh", "--no-strict")
     assert "value_numeric" in output_of("rejected") and "value_numeric" not in output_of("rejected", "--blocking")
     assert "expire" in output_of("expire", "--recent", "1")
     assert "bronze/all_data" in output_of("unused")
-    assert output_of("grant", "analysts") == "analysts may read gold\n"
+    assert output_of("grant", "no-such-group") == "gold is granted to no-such-group; access in the storage: none\n"
 
-    output_of("refresh", "--full")
+    output_of("refresh", "--full", "--no-strict")
     assert lake.table("bronze", "all_data").read().count() == 2 and best_year(lake) == [(2020, 2.0, None)]
 
 
@@ -133,9 +136,14 @@ def test_a_grant_opens_gold_including_later_tables_and_closes_the_rest(spark, la
     modes = {name: stat.S_IMODE(local(lake.root / name).stat().st_mode) for name in lake.root.names()}
     assert modes == {"raw": 0o700, "bronze": 0o700, "silver": 0o700, "audit": 0o700, "gold": 0o750}
     assert access.list_grants(lake) == [(group, "gold")]
-    session = access.reader_session(lake, group)
-    assert session.table("gold_later").count() == 3 and not session.catalog.tableExists("silver_private")
-    assert not access.reader_session(lake, "strangers").catalog.tableExists("gold_later")
+    assert rows_of(access.report_access(lake, group).select("table_name", "granted", "access")) == [
+        ("ingest_state", False, "none"),
+        ("later", True, "read"),
+        ("private", False, "none"),
+    ]
+    local(lake.root / "silver").chmod(0o707)
+    assert (lake.root / "silver").access_of("strangers") == "write"
+    assert (lake.root / "gold").access_of("strangers") == "none"
 
 
 def test_a_malformed_group_name_is_refused(lake):
@@ -145,9 +153,9 @@ def test_a_malformed_group_name_is_refused(lake):
 
 def test_the_access_report_admits_what_the_storage_does_not_enforce(spark, awkward_dir):
     report = gold_read_access(spark, str(awkward_dir), "no-such-group")
-    assert rows_of(report.groupBy("layer", "access", "enforced_by").count()) == [
-        ("bronze", "none", "storage", 7),
-        ("gold", "read", "session", 3),
-        ("raw", "none", "storage", 1),
-        ("silver", "none", "storage", 7),
+    assert rows_of(report.groupBy("layer", "access", "granted").count()) == [
+        ("bronze", "none", False, 7),
+        ("gold", "none", True, 3),
+        ("raw", "none", False, 1),
+        ("silver", "none", False, 7),
     ]

@@ -9,7 +9,7 @@ from tests.support.building import SERIES_ID, frame, observation, record, snapsh
 from tests.support.comparing import rows_of
 from vintagelake.datasets import ALL_DATA, LOOKUPS, POPULATION
 from vintagelake.operators.rules import RuleViolation, failing
-from vintagelake.plans import gate, gold, incremental, observations, populations, retention, silver
+from vintagelake.plans import gate, gold, incremental, observations, populations, refresh, retention, silver
 
 OLD, NEW = "_20230101_000000", "_20240101_000000"
 
@@ -72,7 +72,7 @@ def test_lookups_are_stored_as_seven_tables_or_not_at_all(spark, lake):
     assert not lake.tables("silver")
     silver.publish_lookups(lake, rows)
     for lookup in LOOKUPS:
-        assert lake.silver(lookup).read().columns[: len(lookup.columns)] == list(lookup.columns)
+        assert lake.silver(lookup).read().columns == list(lookup.columns)
 
 
 def test_a_null_key_in_silver_fails_the_write(spark, lake):
@@ -118,23 +118,30 @@ def test_a_downward_revision_moves_the_stored_best_year(spark, lake):
     assert rows_of(table.read()) == [(SERIES_ID, 2019, 5.0), ("PRU00000000", 2020, 1.0)]
 
 
-def test_the_merged_tables_follow_bronze_through_new_batches_retention_and_a_full_refresh(spark, lake):
+def test_merging_keeps_the_one_silver_table_through_new_batches_retention_and_a_full_refresh(spark, lake):
+    loaded, table = lake.bronze(ALL_DATA), lake.silver(ALL_DATA)
+
     def best_years_after(*rows):
-        lake.bronze(ALL_DATA).append(frame(spark, rows, "all_data"))
-        incremental.follow_bronze(lake)
-        return rows_of(incremental.merged_best_years(lake).read())
+        loaded.append(frame(spark, rows, "all_data"), hold=True)
+        refresh.rebuild(lake, gold.BEST_YEAR.inputs, merge=True)
+        assert rows_of(table.read()) == rows_of(silver.from_bronze(ALL_DATA, loaded.read()))
+        return rows_of(gold.BEST_YEAR.table(lake).read().select("year", "total"))
 
-    assert best_years_after(observation("9", version=OLD), observation("5", "2019")) == [(SERIES_ID, 2020, 9.0)]
-    assert best_years_after(observation("1", version=NEW)) == [(SERIES_ID, 2019, 5.0)]
-    settled = incremental.merged_observations(lake).pointer()
-    incremental.follow_bronze(lake)
-    assert incremental.merged_observations(lake).pointer() == settled
+    other = observation("3", "1999", series="PRU00000000")
+    assert best_years_after(observation("9", version=OLD), observation("5", "2019"), other) == [(1999, 3), (2020, 9)]
+    before, best_before = table.pointer(), gold.BEST_YEAR.table(lake).pointer()
+    assert best_years_after(observation("1", version=NEW, footnote_codes="R"), other) == [(1999, 3), (2019, 5)]
+    assert table.rows_at(table.pointer(), before).count() == 1
+    assert gold.BEST_YEAR.table(lake).rows_at(gold.BEST_YEAR.table(lake).pointer(), best_before).count() == 1
+    settled = table.pointer()
+    refresh.rebuild(lake, gold.BEST_YEAR.inputs, merge=True)
+    assert table.pointer() == settled
 
-    retention.expire_versions(lake.bronze(ALL_DATA).read(), lake.bronze(ALL_DATA), lake.audit("retention"), recent=1)
-    assert best_years_after(observation("7", "2018")) == [(SERIES_ID, 2018, 7.0)]
+    retention.expire_versions(loaded.read(), loaded, lake.audit("retention"), recent=1)
+    assert best_years_after(observation("7", "2018")) == [(1999, 3), (2018, 7)]
 
-    lake.bronze(ALL_DATA).start_over()
-    assert best_years_after(observation("2", version=OLD)) == [(SERIES_ID, 2020, 2.0)]
+    loaded.start_over()
+    assert best_years_after(observation("2", version=OLD)) == [(2020, 2)]
 
 
 def test_retention_expires_versions_without_changing_silver(spark, lake, sample_dir):
@@ -148,12 +155,15 @@ def test_retention_expires_versions_without_changing_silver(spark, lake, sample_
 def test_passing_and_quarantined_rows_together_are_the_input(lake, delivered):
     table = lake.bronze(ALL_DATA)
     bad = gate.publish_clean_rows(delivered, observations.RULES, table, lake.audit("quarantine"))
+    assert gate.publish_clean_rows(delivered, observations.RULES, table, lake.audit("quarantine")).isEmpty()
     assert rows_of(table.read().unionByName(bad.drop("broken_rules"))) == rows_of(delivered)
 
 
-def test_the_gate_publishes_clean_files_unchanged_and_reports_the_others(spark, lake, caplog):
+def test_the_gate_publishes_clean_files_once_and_reports_the_others(spark, lake, caplog):
     versions = {" 1": OLD, "2": NEW, "-": NEW}
     rows = frame(spark, [observation(value, version=version) for value, version in versions.items()], "all_data")
-    gate.publish_clean_files(rows, observations.RULES, lake.bronze(ALL_DATA), lake.audit("updates"))
+    for _ in range(2):
+        gate.publish_clean_files(rows, observations.RULES, lake.bronze(ALL_DATA), lake.audit("updates"))
+    assert lake.audit("updates").read().count() == 2
     assert rows_of(lake.bronze(ALL_DATA).read()) == rows_of(rows.filter("value = ' 1'"))
     assert "value_numeric" in caplog.text

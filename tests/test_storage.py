@@ -7,7 +7,6 @@ from tests.support.building import frame, local
 from tests.support.comparing import rows_of
 from vintagelake import session
 from vintagelake.storage import scratch
-from vintagelake.storage.keyed import KeyedTable
 from vintagelake.storage.lake import LAYERS
 
 
@@ -45,7 +44,7 @@ def test_a_replayed_batch_is_appended_once(spark, table):
 def test_held_rows_appear_on_release_and_new_columns_extend_the_table(spark, table):
     table.append(spark.range(1))
     table.append(spark.range(1, 2).selectExpr("id", "'x' AS note"), hold=True)
-    assert table.read().count() == 1
+    assert rows_of(table.read()) == [(0,)]
     table.release()
     assert rows_of(table.read()) == rows_of(spark.sql(table.select_statement())) == [(0, None), (1, "x")]
 
@@ -64,19 +63,28 @@ def test_a_control_file_is_never_replaced(lake):
     assert lake.root.read_text("claim") == "first"
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, lake):
-    def opened(buckets):
-        return KeyedTable(lake.root / "silver/keyed", ["id"], "id bigint, n bigint", buckets=buckets)
-
-    opened(8).merge(spark.range(100).selectExpr("id", "5 AS n"))
-    before = set(opened(8).pointer().folders)
-    table = opened(3)
-    table.merge(frame(spark, [(1, 9), (2, 1)], "id int, n int"), "greatest(stored, offered)", {"batch": 1})
-    table.merge(frame(spark, [(1, 99)], "id int, n int"), progress={"batch": 1})
-
-    assert len(before) == 8 and len(before & set(table.pointer().folders)) >= 6
-    assert rows_of(table.read()) == [(key, 9 if key == 1 else 5) for key in range(100)]
-    assert rows_of(table.rows_for(spark.range(1, 3))) == [(1, 9), (2, 5)]
+def test_an_upsert_writes_only_its_own_rows_and_every_reader_resolves_them(spark, lake):
+    table = lake.audit("keyed", "n bigint, id bigint")
+    table.upsert(spark.range(5000).selectExpr("id", "5 AS n"), ["id"])
+    before = table.pointer()
+    table.upsert(spark.range(4990, 5030).selectExpr("id", "1 AS n"), ["id"])
+    assert table.rows_at(table.pointer(), before).count() == 40 and not table.unused_folders()
+
+    expected = sorted((5 if key < 4990 else 1, key) for key in range(5030))
+    assert rows_of(lake.audit("keyed").read()) == rows_of(spark.sql(table.select_statement())) == expected
+    assert rows_of(table.rows_for(spark.range(4989, 4991))) == [(1, 4990), (5, 4989)]
+
+
+def test_upserts_are_combined_and_the_table_is_rewritten_only_when_they_are_large(spark, lake, monkeypatch):
+    monkeypatch.setattr("vintagelake.storage.table.MAX_FOLDERS", 2)
+    table = lake.audit("keyed", "id bigint, n int")
+    first = table.upsert(spark.range(100).selectExpr("id", "9 AS n"), ["id"])
+    for n in (3, 2):
+        table.upsert(spark.range(n).selectExpr("id", f"{n} AS n"), ["id"])
+    assert len(table.pointer().folders) == 2 and table.pointer().folders[0] == first.folder
+    assert rows_of(table.read())[:4] == [(0, 2), (1, 2), (2, 3), (3, 9)]
+    table.upsert(spark.range(1, 100).selectExpr("id", "0 AS n"), ["id"])
+    assert len(table.pointer().folders) == 1 and rows_of(table.read()) == [(0, 2), *((n, 0) for n in range(1, 100))]
 
 
 def test_set_up_creates_what_is_missing_and_keeps_the_rest(spark, lake):

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from vintagelake.datasets import ALL_DATA, BY_NAME, DELIMITED
+from vintagelake.datasets import ALL_DATA, BY_NAME, POPULATION
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import access, bronze, catalog, daily, refresh, retention, sql_forms
 from vintagelake.plans.sync import SyncFailed
@@ -56,8 +56,9 @@ def _refresh(options: argparse.Namespace) -> None:
 
 
 def _repair(options: argparse.Namespace) -> None:
-    """Take the bad lines out of the files that stopped a strict refresh, so that it can resume."""
-    _deliver(bronze.repair_files(_lake(options), BY_NAME[options.dataset]), options)
+    """Let a stopped refresh resume: take the bad lines out of its files, or waive its bad population records."""
+    lake, dataset = _lake(options), BY_NAME[options.dataset]
+    _deliver(bronze.waive_populations(lake) if dataset is POPULATION else bronze.repair_files(lake, dataset), options)
 
 
 def _rejected(options: argparse.Namespace) -> None:
@@ -87,7 +88,7 @@ def _grant(options: argparse.Namespace) -> None:
     lake = _lake(options)
     access.grant_read(lake, options.group)
     for group, layer in access.list_grants(lake):
-        print(f"{group} may read {layer}")
+        print(f"{layer} is granted to {group}; access in the storage: {(lake.root / layer).access_of(group)}")
 
 
 def _sql(options: argparse.Namespace) -> None:
@@ -144,7 +145,9 @@ def _parser() -> argparse.ArgumentParser:
 
     on_lake, loading, showing = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     on_lake.add_argument("lake", help="the lake's root folder")
-    loading.add_argument("--strict", action="store_true", help="stop at a failed download or a broken rule")
+    loading.add_argument(
+        "--strict", action=argparse.BooleanOptionalAction, default=True, help="stop at a failed download or broken rule"
+    )
     loading.add_argument("--headers", choices=[mode.value for mode in Headers], default=Headers.EXACT.value)
     loading.add_argument("--merge", action="store_true", help="merge new observations instead of recomputing all")
     loading.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="name the tables in the catalog")
@@ -161,7 +164,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--skip-unchanged", action="store_true", help="save populations only when they differ")
     fetching.add_argument("--readers", metavar="GROUP", help="a group that may read gold")
     command("refresh", _refresh, on_lake, loading).add_argument("--full", action="store_true", help="reload all files")
-    command("repair", _repair, on_lake, showing).add_argument("dataset", choices=[one.name for one in DELIMITED])
+    command("repair", _repair, on_lake, showing).add_argument("dataset", choices=BY_NAME)
     listing = command("rejected", _rejected, on_lake, showing)
     listing.add_argument("--blocking", action="store_true", help="those that hold up a strict load instead")
     expiring = command("expire", _expire, on_lake, showing)

@@ -24,28 +24,18 @@ def casts(schema: StructType, present: Sequence[str] = ()) -> list[str]:
     ]
 
 
-def upsert(
-    target: DataFrame,
-    source: DataFrame,
-    key: Sequence[str],
-    when_matched: str = "offered",
-    partitioning: tuple[int, Sequence[str]] | None = None,
-) -> DataFrame:
+def upsert(target: DataFrame, source: DataFrame, key: Sequence[str], when_matched: str = "offered") -> DataFrame:
     """The target with the source merged in, and each row's ``merge_action``: updated, inserted or kept.
 
     Each side holds at most one row per key. ``when_matched`` is SQL over the structs ``stored`` and
     ``offered``, which hold the other columns; by default the source row wins whole, nulls included.
-    ``partitioning`` fixes the number of partitions and the key columns of the one shuffle.
     """
     row = f"struct({', '.join(quoted(column) for column in target.columns if column not in key)})"
     stored = target.selectExpr(*key, f"{row} AS stored")
     offered = align(source, target.schema).selectExpr(*key, f"{row} AS offered")
-    sides = union_all([stored, offered])
-    if partitioning:
-        count, columns = partitioning
-        sides = sides.repartition(count, *columns)
     return (
-        sides.groupBy(*key)
+        union_all([stored, offered])
+        .groupBy(*key)
         .agg(F.expr("first(stored, true) AS stored"), F.expr("first(offered, true) AS offered"))
         .selectExpr(
             "*",

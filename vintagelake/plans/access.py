@@ -2,13 +2,13 @@
 
 Open-source Spark has no ``GRANT``; access is decided by the storage. Grants are kept in a table and
 applied to the layer folders as ACLs or, without those, as the folders' group and mode. Where the storage
-takes neither, they only decide what :func:`reader_session` shows, and its own policy has to mirror them.
+takes neither, a grant has no effect until its own policy mirrors it.
 """
 
 import logging
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vintagelake.plans import catalog
@@ -44,26 +44,19 @@ def list_grants(lake: Lake) -> list[tuple[str, str]]:
     return sorted(map(tuple, table.read().collect())) if table.exists() else []
 
 
-def reader_session(lake: Lake, group: str = ANALYSTS) -> SparkSession:
-    """A separate SQL session whose only views are those of the group's layers."""
-    session = lake.spark.newSession()
-    layers = [layer for reader, layer in list_grants(lake) if reader == group]
-    catalog.create_views(Lake(session, lake.root.path), layers)
-    return session
+def report_access(lake: Lake, group: str = ANALYSTS) -> DataFrame:
+    """Every table, whether it is ``granted`` to the group, and the ``access`` that the storage really gives it.
 
-
-def grant_and_report(lake: Lake, group: str = ANALYSTS) -> DataFrame:
-    """Grant gold to a group, then list every table with the ``access`` that the group's own session has.
-
-    ``enforced_by`` is storage where the file system backs that up, else session.
+    ``access`` is none, read or write, as read back from the layer's folder. Where it differs from the
+    grant, the storage did not take the grant, for example because it doesn't know the group.
     """
-    enforced = grant_read(lake, group)
-    visible = [view.viewName for view in reader_session(lake, group).sql("SHOW VIEWS").collect()]
+    granted = [layer for reader, layer in list_grants(lake) if reader == group]
+    actual = F.create_map(*(F.lit(word) for layer in LAYERS for word in (layer, (lake.root / layer).access_of(group))))
     return catalog.count_rows(lake, LAYERS).select(
         F.lit(group).alias("group_name"),
         "*",
-        F.when(F.concat_ws("_", "layer", "table_name").isin(visible), "read").otherwise("none").alias("access"),
-        F.when(F.col("layer").isin(enforced), "storage").otherwise("session").alias("enforced_by"),
+        F.col("layer").isin(granted).alias("granted"),
+        actual[F.col("layer")].alias("access"),
     )
 
 

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
@@ -14,9 +15,10 @@ from vintagelake.functions.stamps import without_stamp
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation, passing, report_violations
 from vintagelake.operators.upsert import align
+from vintagelake.plans import populations
 from vintagelake.session import cached, run_together
 from vintagelake.sources import delimited, snapshots
-from vintagelake.sources.delimited import HEADER_RULE, LANDMARKS, Headers
+from vintagelake.sources.delimited import LANDMARKS, Headers
 from vintagelake.sources.landing import rewrite_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
@@ -25,11 +27,8 @@ from vintagelake.streaming.runner import catch_up, default_batch_bytes
 
 logger = logging.getLogger(__name__)
 
-# More new columns than this in one batch are a broken delivery, not schema drift, and stop the load.
-MAX_ADDED_COLUMNS = 1_000
-
-# A repair opens up to this many files by name. Beyond that it finds them in a scan of the dataset's files.
-MAX_NAMED_FILES = 10_000
+# The progress mark of a table that holds imported rows, which have no raw files.
+IMPORTED = {"history": 0}
 
 LOG_SCHEMA = (
     "dataset string, source_file string, expected string, actual string, drift string, "
@@ -49,16 +48,20 @@ def load(
     headers: Headers = Headers.EXACT,
     strict: bool = False,
     batch_bytes: int | None = None,
+    hold: bool = False,
 ) -> None:
     """Append the landed files that bronze has not seen, with one stream per dataset, side by side.
 
     A file with a wrong header or a bad line adds nothing, is warned about and is listed by
     :func:`rejected_files`. In strict mode it raises ``RuleViolation`` instead, and the next load tries
     it again. Rows become visible only when all streams have caught up, so a failed load publishes nothing.
+    With ``hold`` it is left to the caller to release them.
     """
-    batch_bytes = batch_bytes or default_batch_bytes(lake.spark)
+    # The streams run at once, and each caches its batch.
+    batch_bytes = batch_bytes or max(default_batch_bytes(lake.spark) // len(datasets), 1)
     run_together(lake.spark, (_Load(lake, dataset, headers, strict, batch_bytes).run for dataset in datasets))
-    run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
+    if not hold:
+        run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
 
 
 def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -77,11 +80,37 @@ def blocking_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFr
     return stopped.join(load_log(lake, datasets), "source_file", "left_anti").select(*_REPORTED)
 
 
+def blocking_records(lake: Lake) -> DataFrame:
+    """The bad records of held population snapshots, unless a newer snapshot corrects them or they were waived."""
+    table = lake.bronze(POPULATION)
+    pointer = table.pointer()
+    standing = populations.uncorrected(table.rows_at(pointer.released(), pointer), table.rows_at(pointer.released()))
+    return standing.join(_waived(lake).read(), ["source_file", "record_no"], "left_anti")
+
+
 def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
-    """Discard bronze tables and their progress, so that the next load reads every kept version again."""
+    """Make the next load read every kept version again. Its rows and the imported ones then replace the table."""
     for dataset in datasets:
-        _log(lake, dataset).start_over()
-        lake.bronze(dataset).start_over()
+        table, log = lake.bronze(dataset), _log(lake, dataset)
+        pointer = table.pointer()
+        if not pointer.includes(IMPORTED):
+            table.start_over()
+        elif pointer.restarting:
+            table.start_over(pointer.held[:1], IMPORTED)
+        else:
+            imported = table.read().join(log.read(), "source_file", "left_anti")
+            table.start_over([table.draft(imported).folder], IMPORTED)
+        log.start_over()
+        log.release()
+
+
+def waive_populations(lake: Lake) -> DataFrame:
+    """Let strict updates pass the snapshots and records that stop them now, and return these.
+
+    They stay out of bronze or silver, and are noted in the audit table ``population_waived``.
+    """
+    blocking = union_all([blocking_records(lake), blocking_files(lake, [POPULATION])])
+    return _waived(lake).append(blocking.select("source_file", "record_no", "broken_rules")).rows
 
 
 def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -93,12 +122,10 @@ def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
     audit = lake.audit(f"{dataset.name}_removed_lines", "source_file string, line string")
     landed_path = F.concat(without_stamp(), F.lit("/"), "source_file")
     offending = blocking_files(lake, [dataset]).filter("expected = actual")
-    paths = [(lake.landed_files / path).pattern for (path,) in offending.select(landed_path).take(MAX_NAMED_FILES + 1)]
-    if not paths:
+    if offending.isEmpty():
         return audit.read().limit(0)
-    if len(paths) > MAX_NAMED_FILES:
-        paths = [delimited.folders_of(dataset, lake.landed_files)]
-    found = delimited.to_lines(delimited.read_text(lake.spark.read, paths)).join(offending, "source_file", "left_semi")
+    text = delimited.read_text(lake.spark.read, delimited.folders_of(dataset, lake.landed_files))
+    found = delimited.to_lines(text).join(offending, "source_file", "left_semi")
     # Stored first, because a task that is retried must not read files that are already rewritten.
     stored = materialize(found)
     lines = delimited.lines_of(stored, materialize(delimited.judge_files(stored, dataset, Headers.EXACT)))
@@ -112,6 +139,10 @@ def _log(lake: Lake, dataset: Dataset) -> Table:
     return lake.audit(f"{dataset.name}_loads", LOG_SCHEMA)
 
 
+def _waived(lake: Lake) -> Table:
+    return lake.audit("population_waived", "source_file string, record_no int, broken_rules array<string>")
+
+
 def _blocked(lake: Lake, dataset: Dataset) -> Table:
     return lake.audit(f"{dataset.name}_blocked", LOG_SCHEMA)
 
@@ -138,17 +169,33 @@ class _Load:
         self.table.create()
         # With the default age limit, a late file could be skipped and a repaired one read twice.
         reader = self.lake.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
+        try:
+            catch_up(self._files(reader), self.table, self._documents if self.dataset is POPULATION else self._lines)
+        except RuleViolation:
+            self._report(self._list_blocking_files(), strict=True)
+            raise
+
+    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         if self.dataset is POPULATION:
-            documents = snapshots.read_documents(reader, self.lake.landed_responses.create())
-            catch_up(documents, self.table, self._documents)
+            return snapshots.read_documents(reader, self.lake.landed_responses.create())
+        return delimited.read_text(reader, delimited.folders_of(self.dataset, self.lake.landed_files))
+
+    def _list_blocking_files(self) -> DataFrame:
+        """Judge every file that is not loaded yet, so that one repair also covers the batches still to come."""
+        files = self._files(self.lake.spark.read)
+        if self.dataset is POPULATION:
+            verdicts = snapshots.judge_snapshots(snapshots.parse_snapshots(self._unloaded(files)))
         else:
-            text = delimited.read_text(reader, delimited.folders_of(self.dataset, self.lake.landed_files))
-            catch_up(text, self.table, self._lines)
+            verdicts = self._judge_lines(self._unloaded(delimited.to_lines(files)))
+        blocking = self._offending(verdicts.withColumn("dataset", F.lit(self.dataset.name)))
+        return _blocked(self.lake, self.dataset).replace(align(blocking, StructType.fromDDL(LOG_SCHEMA))).rows
+
+    def _judge_lines(self, lines: DataFrame) -> DataFrame:
+        return delimited.judge_files(union_all([lines, self._empty_files()]), self.dataset, self.headers)
 
     def _lines(self, batch: DataFrame, progress: Progress) -> None:
         with cached(delimited.to_lines(batch)) as lines:
-            files = union_all([lines, self._empty_files()])
-            verdicts = self._draft_verdicts(delimited.judge_files(files, self.dataset, self.headers))
+            verdicts = self._draft_verdicts(self._judge_lines(lines))
             accepted = verdicts.rows.filter("size(broken_rules) = 0")
             added = self._added_columns(accepted) if self.headers is Headers.ADDITIVE else []
             self._store(delimited.data_rows(lines, accepted, self.dataset, added), verdicts, progress)
@@ -161,27 +208,33 @@ class _Load:
     def _empty_files(self) -> DataFrame:
         """Spark reads no row from a file of zero bytes, so those yet to be judged are found by their receipts."""
         empty = self.lake.landing_log.read().filter("landed_bytes = 0")
-        names = empty.selectExpr("substring_index(landed_path, '/', -1) AS source_file")
-        return names.join(self.log.read(), "source_file", "left_anti") if self.log.exists() else names
+        return self._unloaded(empty.selectExpr("substring_index(landed_path, '/', -1) AS source_file"))
+
+    def _unloaded(self, rows: DataFrame) -> DataFrame:
+        return rows.join(self.log.read(), "source_file", "left_anti") if self.log.exists() else rows
+
+    def _offending(self, verdicts: DataFrame) -> DataFrame:
+        rejected = verdicts.filter("size(broken_rules) > 0")
+        if self.dataset is POPULATION:
+            return rejected.join(_waived(self.lake).read(), "source_file", "left_anti")
+        return rejected
+
+    def _report(self, offending: DataFrame, strict: bool) -> None:
+        report_violations(f"bronze {self.dataset.name}", offending, strict, _FILE_AND_COLUMNS)
 
     def _draft_verdicts(self, verdicts: DataFrame) -> Draft:
         return self.log.draft(verdicts.withColumn("dataset", F.lit(self.dataset.name)))
 
     def _store(self, rows: DataFrame, verdicts: Draft, progress: Progress) -> None:
-        rejected = verdicts.rows.filter("size(broken_rules) > 0")
-        report = partial(report_violations, f"bronze {self.dataset.name}", rejected, example=_FILE_AND_COLUMNS)
-        if self.strict and not rejected.isEmpty():
-            _blocked(self.lake, self.dataset).replace(align(rejected, StructType.fromDDL(LOG_SCHEMA)))
-            report(strict=True)
+        report = partial(self._report, self._offending(verdicts.rows), self.strict)
         written, _ = run_together(self.lake.spark, [partial(self.table.draft, rows), report])
         self.log.append(verdicts, progress)
         self.table.append(written, progress, hold=True)
 
     def _added_columns(self, accepted: DataFrame) -> list[str]:
+        """The new columns' names, which the table's schema is about to hold anyway."""
         counts = accepted.select(F.explode("added_columns").alias("name")).groupBy("name").count()
-        found = sorted(counts.take(MAX_ADDED_COLUMNS + 1))
-        if len(found) > MAX_ADDED_COLUMNS:
-            raise RuleViolation(f"bronze {self.dataset.name}", [HEADER_RULE], "Too many added columns.")
+        found = sorted(counts.collect())
         for name, files in found:
             logger.warning("schema drift in %s: column %r was added by %d files", self.dataset.name, name, files)
         return [name for name, _ in found]

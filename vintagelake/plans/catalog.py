@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vintagelake.functions.text import literal, quoted
 from vintagelake.operators.combine import union_all
+from vintagelake.storage.folder import Folder
 from vintagelake.storage.lake import LAYERS, Lake
 
 
@@ -23,7 +24,7 @@ def register(lake: Lake, prefix: str = "") -> None:
     """Publish the tables, with their descriptions, in the session's catalog as ``<prefix><layer>.<name>``.
 
     With a shared metastore, other sessions can then query them without this library. Each name is a
-    view of the table as it is now, so register again after every refresh.
+    view of the table as it is now. The lake remembers the prefix, and every refresh renews the views.
     """
     for layer in LAYERS:
         # A database of views needs a location too. It gets an empty one, so dropping it costs no data.
@@ -32,6 +33,14 @@ def register(lake: Lake, prefix: str = "") -> None:
         for name, table in lake.tables(layer).items():
             view, comment = f"{database}.{quoted(name)}", literal(table.pointer().description)
             lake.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {table.select_statement()}")
+    if f"prefix={prefix}" not in _registrations(lake).names():
+        _registrations(lake).add_text(f"prefix={prefix}", "")
+
+
+def follow(lake: Lake) -> None:
+    """Point all views that :func:`register` has made at the tables as they are now."""
+    for name in _registrations(lake).names():
+        register(lake, name.removeprefix("prefix="))
 
 
 def count_rows(lake: Lake, layers: Sequence[str] = ("bronze", "silver", "gold")) -> DataFrame:
@@ -45,3 +54,7 @@ def count_rows(lake: Lake, layers: Sequence[str] = ("bronze", "silver", "gold"))
     rows = (table.read().selectExpr(f"{number} AS number", "1 AS one") for number, (*_, table) in enumerate(stored))
     counts = union_all([names.selectExpr("number", "0 AS one"), *rows]).groupBy("number").agg(F.sum("one").alias("n"))
     return names.join(counts, "number").selectExpr("layer", "table_name", "n AS row_count")
+
+
+def _registrations(lake: Lake) -> Folder:
+    return lake.root / "catalog/registered"

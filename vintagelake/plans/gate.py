@@ -12,23 +12,31 @@ from vintagelake.storage.table import Table
 def publish_clean_files(delivered: DataFrame, rules: Rules, target: Table, log: Table) -> DataFrame:
     """Append to ``target`` only the files in which every row keeps every rule, and warn about the others.
 
-    Returns the verdict on each file, which is also appended to ``log``.
+    Files that ``log`` holds are skipped. Returns the verdicts on the others, which are appended to it last.
     """
-    verdicts = log.append(judge_groups(delivered, rules, "source_file")).rows
-    blocked = verdicts.filter("bad_rows > 0")
-    clean = delivered.join(blocked, "source_file", "left_anti").select(delivered["*"])
+    new = _files_missing_from(log, delivered)
+    verdicts = log.draft(judge_groups(new, rules, "source_file"))
+    blocked = verdicts.rows.filter("bad_rows > 0")
+    clean = _files_missing_from(target, new.join(blocked, "source_file", "left_anti").select(new["*"]))
     report = partial(report_violations, target.folder.name, blocked)
     run_together(delivered.sparkSession, [partial(target.append, clean), report])
-    return verdicts
+    return log.append(verdicts).rows
 
 
 def publish_clean_rows(delivered: DataFrame, rules: Rules, target: Table, quarantine: Table) -> DataFrame:
     """Append passing rows to ``target`` and the others, with their ``broken_rules``, to ``quarantine``.
 
-    Returns the quarantined rows.
+    Each table takes a file's rows only once. Returns the newly quarantined rows.
     """
-    writes = [partial(target.draft, passing(delivered, rules)), partial(quarantine.draft, failing(delivered, rules))]
+    parts = {target: passing(delivered, rules), quarantine: failing(delivered, rules)}
+    writes = (partial(table.draft, _files_missing_from(table, rows)) for table, rows in parts.items())
     good, bad = run_together(delivered.sparkSession, writes)
     quarantine.append(bad)
     target.append(good)
     return bad.rows
+
+
+def _files_missing_from(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.exists():
+        return rows
+    return rows.join(table.read().select("source_file").distinct(), "source_file", "left_anti").select(rows["*"])

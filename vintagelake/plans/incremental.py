@@ -1,54 +1,54 @@
 """Keep silver and gold current by merging in what is new, instead of recomputing them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vintagelake.datasets import ALL_DATA
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
 from vintagelake.plans import gold, observations
-from vintagelake.storage.keyed import KeyedTable
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
+from vintagelake.storage.table import Table
+
 
-_BETTER_RELEASE = """if(
-    struct(offered.stamp, offered.value) > struct(stored.stamp, stored.value),
-    struct(offered.value, offered.stamp, stored.inserted_batch, offered.written_batch),
-    stored)"""
+def improvements(table: Table, offered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The ``offered`` rows, one per key, that are new or greater by ``order`` than the table's ``stored`` row."""
+    stored = table.rows_for(offered.select(*key)).select(*key, F.struct("*").alias("stored"))
+    is_better = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
+    return offered.join(stored, list(key), "left").filter(F.col("stored").isNull() | is_better)
 
 
-def merged_observations(lake: Lake) -> KeyedTable:
-    """The silver table that :func:`merge_batch` maintains."""
-    return KeyedTable(
+def merged_observations(lake: Lake) -> Table:
+    """The table that :func:`merge_batch` maintains from numbered batches of delivered rows."""
+    return Table(
         lake.root / "silver/merged_observations",
-        observations.KEY,
         "series_id string, year int, period string, value double, stamp timestamp, "
         "inserted_batch int, written_batch int",
         "Current observations, with the batches that first and last wrote each",
-        bucket_by=["series_id"],
     )
 
 
-def merged_best_years(lake: Lake) -> KeyedTable:
-    """The gold table that :func:`refresh_best_years` maintains."""
-    return KeyedTable(
+def merged_best_years(lake: Lake) -> Table:
+    """The table that :func:`refresh_best_years` maintains."""
+    return Table(
         lake.root / "gold/merged_best_year",
-        ["series_id"],
         "series_id string, year int, total double",
         "Each series' best year, refreshed for the series that new files touch",
     )
 
 
-def merge_batch(table: KeyedTable, delivered: DataFrame, batch: int) -> None:
+def merge_batch(table: Table, delivered: DataFrame, batch: int) -> None:
     """Merge one batch of delivered rows into the stored observations; batch numbers must rise.
 
     A key's best row in the batch is inserted, or replaces the stored one if it has a newer stamp, or
     the same stamp and a greater value. So a late old version never wins and a replay changes nothing.
     """
-    _merge_offers(table, _offers(delivered, F.lit(batch)), batch)
+    _merge_offers(table, materialize(_offers(delivered, F.lit(batch))), batch)
 
 
-def merge_backlog(table: KeyedTable, delivered: DataFrame, batch: Column) -> None:
+def merge_backlog(table: Table, delivered: DataFrame, batch: Column) -> None:
     """Merge several batches in ascending order; ``batch`` gives each row's batch number.
 
     One pass reduces the rows to each batch's best, stored by batch, so that a merge reads only its own.
@@ -58,34 +58,12 @@ def merge_backlog(table: KeyedTable, delivered: DataFrame, batch: Column) -> Non
         _merge_offers(table, offers.filter(F.col("batch") == number), number)
 
 
-def follow_bronze(lake: Lake) -> None:
-    """Bring both merged tables up to date with the bronze full-history table, reading only its new rows.
-
-    This is the alternative to rebuilding once bronze is large: touched series are ranked from the merged
-    observations, so no earlier version is read again. After a full refresh both tables start over.
-    """
-    bronze, merged, best = lake.bronze(ALL_DATA), merged_observations(lake), merged_best_years(lake)
-    loaded = bronze.pointer()
-    for table in (best, merged):
-        while table.pointer().generation < loaded.generation:
-            table.start_over()
-
-    def unseen_by(table: KeyedTable) -> DataFrame:
-        return bronze.added_since(bronze.pointer_at(table.pointer().progress.get("batch", 0)))
-
-    if best.pointer().includes({"batch": loaded.version}):
-        return
-    merge_batch(merged, unseen_by(merged), loaded.version)
-    touched = materialize(observations.typed(unseen_by(best)).select("series_id").distinct())
-    best.merge(gold.best_years(merged.rows_for(touched)), progress={"batch": loaded.version})
-
-
-def store_best_years(table: KeyedTable, delivered: DataFrame) -> None:
+def store_best_years(table: Table, delivered: DataFrame) -> None:
     """Upsert the best year of every series in ``delivered``, which must hold their whole history."""
     _upsert_best_years(table, observations.releases(delivered))
 
 
-def refresh_best_years(table: KeyedTable, delivered: DataFrame, arrived: DataFrame) -> DataFrame:
+def refresh_best_years(table: Table, delivered: DataFrame, arrived: DataFrame) -> DataFrame:
     """Recompute and upsert the best year of the series that ``arrived`` names; return those series.
 
     ``delivered`` holds all rows, old and new: a revision can lower the best year, so a touched
@@ -101,12 +79,15 @@ def _offers(delivered: DataFrame, batch: Column) -> DataFrame:
     return observations.by_period(released, "struct(stamp, value)", "batch")
 
 
-def _merge_offers(table: KeyedTable, offers: DataFrame, batch: int) -> None:
-    changes = observations.stacked(offers, "release").selectExpr(
-        *observations.KEY, "release.*", "batch AS inserted_batch", "batch AS written_batch"
+def _merge_offers(table: Table, offers: DataFrame, batch: int) -> None:
+    if table.pointer().includes({"batch": batch}):
+        return
+    offered = observations.stacked(offers, "release").selectExpr(*observations.KEY, "release.*", "batch")
+    winners = improvements(table, offered, observations.KEY, ["stamp", "value"]).selectExpr(
+        "*", "coalesce(stored.inserted_batch, batch) AS inserted_batch", "batch AS written_batch"
     )
-    table.merge(changes, _BETTER_RELEASE, {"batch": batch})
+    table.upsert(winners, observations.KEY, {"batch": batch})
 
 
-def _upsert_best_years(table: KeyedTable, released: DataFrame) -> None:
-    table.merge(gold.best_years(observations.current(released, periods=QUARTERS)))
+def _upsert_best_years(table: Table, released: DataFrame) -> None:
+    table.upsert(gold.best_years(observations.current(released, periods=QUARTERS)), ["series_id"])

@@ -43,6 +43,14 @@ def current(snapshots: DataFrame) -> DataFrame:
     return newest(snapshots).select("nation", "nation_id", "population", "year")
 
 
+def uncorrected(arrived: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """The bad records of ``arrived`` whose nation and year have no valid record in a newer one of ``snapshots``."""
+    bad = failing(records(with_stamp(arrived, without_json_suffix()), "stamp"), RECORD_RULES)
+    corrections = newest(snapshots).selectExpr(*POPULATION.key, "stamp AS corrected_at")
+    compared = bad.join(corrections, list(POPULATION.key), "left")
+    return compared.filter("corrected_at IS NULL OR corrected_at <= stamp").drop("stamp", "corrected_at")
+
+
 def rejected(snapshots: DataFrame) -> DataFrame:
     """What :func:`current` leaves out, with ``broken_rules``; ``record_no`` is null for a whole snapshot."""
     return union_all(

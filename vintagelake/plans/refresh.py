@@ -1,17 +1,18 @@
 """Bring bronze, silver and gold up to date, in dependency order."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from vintagelake.datasets import ALL_DATA, DATASETS, POPULATION, Dataset
-from vintagelake.operators.rules import passing
-from vintagelake.plans import bronze, gold, incremental, lookups, populations, silver
+from vintagelake.datasets import ALL_DATA, DATASETS, OBSERVATIONS, POPULATION, Dataset
+from vintagelake.operators.rules import passing, report_violations
+from vintagelake.plans import bronze, catalog, gold, incremental, populations, silver
 from vintagelake.session import run_together
 from vintagelake.sources.delimited import Headers
 from vintagelake.storage.lake import Lake
-from vintagelake.storage.table import Draft, Progress
+from vintagelake.storage.scratch import materialize
+from vintagelake.storage.table import Draft
 
 
 def refresh(
@@ -23,72 +24,98 @@ def refresh(
     full: bool = False,
     merge: bool = False,
 ) -> None:
-    """Load the newly landed files and rebuild what depends on them.
+    """Load the newly landed files and update what depends on them. A failure leaves all tables as they read before.
 
-    ``full`` first discards bronze and its progress, so that all kept versions are read again, as is
-    needed after bronze's schema or rules have changed. Raw files are never touched. Rows that came
-    from :func:`import_history` have no raw files and must be imported again afterwards.
-    ``merge`` uses :func:`merge_in` instead of :func:`rebuild`.
+    ``full`` reads all kept versions again into new bronze tables, as is needed after bronze's schema or rules
+    have changed. Rows from :func:`import_history` are carried over, and raw files are never touched.
+    See :func:`rebuild` for ``merge``.
     """
     if full:
         bronze.start_over(lake, datasets)
-    bronze.load(lake, datasets, headers=headers, strict=strict)
-    if merge:
-        merge_in(lake, strict=strict)
-    else:
-        rebuild(lake, datasets, strict=strict)
+    bronze.load(lake, datasets, headers=headers, strict=strict, hold=True)
+    rebuild(lake, datasets, strict=strict, merge=merge)
 
 
-def rebuild(lake: Lake, datasets: Sequence[Dataset] = DATASETS, *, strict: bool = False) -> None:
-    """Replace the datasets' silver tables, and the gold tables that can be built from those.
+def rebuild(lake: Lake, datasets: Sequence[Dataset] = DATASETS, *, strict: bool = False, merge: bool = False) -> None:
+    """Publish the datasets' held bronze rows, their silver tables and the gold tables that can be built from those.
 
-    A table whose bronze inputs have not changed is skipped. All others are written before the first
-    is published, so a failure leaves every one as it was.
+    A table whose bronze inputs have not changed is skipped. All others are written before the first is published.
+    With ``merge`` the tables come out the same, but only bronze's new observations are read, only those that
+    win are written to silver, and only their series are ranked again.
     """
-    pending: list[tuple[Draft, Progress]] = []
-    versions = {dataset: lake.bronze(dataset).pointer().version for dataset in datasets}
-
-    def build_silver(dataset: Dataset) -> DataFrame:
-        table, progress = lake.silver(dataset), {dataset.name: versions[dataset]}
-        if table.pointer().includes(progress):
-            return table.read()
-        loaded = lake.bronze(dataset).read()
-        writes = [partial(silver.draft, lake, dataset, silver.from_bronze(dataset, loaded))]
-        if dataset is POPULATION:
-            writes.append(partial(silver.set_aside, lake, dataset.name, populations.rejected(loaded), strict))
-        draft, *_ = run_together(lake.spark, writes)
-        pending.append((draft, progress))
-        return draft.rows
-
-    def build_gold(answer: gold.Answer, tables: Mapping[Dataset, DataFrame]) -> None:
-        table, progress = answer.table(lake), {dataset.name: versions[dataset] for dataset in answer.inputs}
-        if not table.pointer().includes(progress):
-            pending.append((table.draft(answer.build(tables)), progress))
-
-    tables = dict(zip(datasets, run_together(lake.spark, (partial(build_silver, dataset) for dataset in datasets))))
+    update = _Update(lake, datasets, strict, merge)
+    tables = dict(zip(datasets, run_together(lake.spark, (partial(update.silver, dataset) for dataset in datasets))))
     answers = [answer for answer in gold.ANSWERS if set(answer.inputs) <= set(datasets)]
-    run_together(lake.spark, (partial(build_gold, answer, tables) for answer in answers))
-    run_together(lake.spark, (partial(draft.table.replace, draft, progress) for draft, progress in pending))
-
-
-def merge_in(lake: Lake, *, strict: bool = False) -> None:
-    """Publish the same gold as :func:`rebuild` for a lake whose full history is too large to recompute.
-
-    Only bronze's new observations are read. Silver then holds them in ``merged_observations``, not in
-    ``all_data``. Tables are published one after another, and after a stop the next run completes them.
-    """
-    rebuild(lake, [dataset for dataset in DATASETS if dataset is not ALL_DATA], strict=strict)
-    incremental.follow_bronze(lake)
-    labels = lookups.combine({lookup: lake.silver(lookup).read() for lookup in gold.ID_LOOKUPS})
-    gold.BEST_YEAR.table(lake).replace(gold.labelled(incremental.merged_best_years(lake).read(), labels))
-    paired = gold.series_population(incremental.merged_observations(lake).read(), lake.silver(POPULATION).read())
-    gold.SERIES_POPULATION.table(lake).replace(paired)
+    run_together(lake.spark, (partial(update.gold, answer, tables) for answer in answers))
+    run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
+    run_together(lake.spark, update.publications)
+    catalog.follow(lake)
 
 
 def import_history(lake: Lake, delivered: Mapping[Dataset, DataFrame]) -> None:
     """Start bronze from rows that were read before this lake existed. Only valid rows go in, only once."""
 
     def add(dataset: Dataset, rows: DataFrame) -> None:
-        lake.bronze(dataset).append(passing(rows, dataset.rules).select(*dataset.bronze_columns), {"history": 0})
+        lake.bronze(dataset).append(passing(rows, dataset.rules).select(*dataset.bronze_columns), bronze.IMPORTED)
 
     run_together(lake.spark, (partial(add, dataset, rows) for dataset, rows in delivered.items()))
+
+
+class _Update:
+    """Drafts silver and gold from bronze as it will be once released, and notes how to publish each draft."""
+
+    def __init__(self, lake: Lake, datasets: Sequence[Dataset], strict: bool, merge: bool):
+        self.lake, self.strict, self.merge = lake, strict, merge
+        self.loaded = {dataset: lake.bronze(dataset).pointer().released() for dataset in datasets}
+        self.merged: dict[Dataset, Draft] = {}
+        self.publications: list[Callable[[], object]] = []
+
+    def silver(self, dataset: Dataset) -> DataFrame:
+        """Draft a silver table if it is behind, and return its rows as they will be."""
+        table, progress = self.lake.silver(dataset), self._progress([dataset])
+        if table.pointer().includes(progress):
+            return table.read()
+        if self.merge and (arrived := self._arrived_observations(dataset)) is not None:
+            offered = materialize(silver.with_stamps(dataset, arrived))
+            winners = incremental.improvements(table, offered, dataset.key, ["stamp", "value", "footnote_codes"])
+            draft = self.merged[dataset] = silver.draft(self.lake, dataset, winners.drop("stored"))
+            self.publications.append(partial(table.upsert, draft, dataset.key, progress))
+            return table.read().join(draft.rows, list(dataset.key), "left_anti").unionByName(draft.rows.drop("stamp"))
+
+        loaded = self.lake.bronze(dataset).rows_at(self.loaded[dataset])
+        writes = [partial(silver.draft, self.lake, dataset, silver.with_stamps(dataset, loaded))]
+        if dataset is POPULATION:
+            writes.append(partial(self._check_records, loaded))
+        draft, *_ = run_together(self.lake.spark, writes)
+        self.publications.append(partial(table.replace, draft, progress))
+        return draft.rows.drop(*table.hidden)
+
+    def gold(self, answer: gold.Answer, tables: Mapping[Dataset, DataFrame]) -> None:
+        table, progress = answer.table(self.lake), self._progress(answer.inputs)
+        stored = table.pointer()
+        if stored.includes(progress):
+            return
+        mergeable = answer is gold.BEST_YEAR and ALL_DATA in self.merged
+        if mergeable and stored.includes(progress | dict(self.lake.silver(ALL_DATA).pointer().progress)):
+            touched = tables[ALL_DATA].join(self.merged[ALL_DATA].rows, "series_id", "left_semi")
+            draft = table.draft(answer.build({**tables, ALL_DATA: touched}))
+            self.publications.append(partial(table.upsert, draft, ["series_id"], progress))
+        else:
+            self.publications.append(partial(table.replace, table.draft(answer.build(tables)), progress))
+
+    def _progress(self, datasets: Sequence[Dataset]) -> dict[str, int]:
+        return {dataset.name: self.loaded[dataset].version for dataset in datasets}
+
+    def _arrived_observations(self, dataset: Dataset) -> DataFrame | None:
+        """The bronze rows that silver lacks; None unless silver was built from this generation of bronze."""
+        table, stored = self.lake.bronze(dataset), self.lake.silver(dataset).pointer()
+        if dataset not in OBSERVATIONS or dataset.name not in stored.progress or "stamp" not in stored.columns:
+            return None
+        seen = table.pointer_at(stored.progress[dataset.name])
+        return table.rows_at(self.loaded[dataset], seen) if seen.generation == self.loaded[dataset].generation else None
+
+    def _check_records(self, snapshots: DataFrame) -> None:
+        """Quarantine all bad population records. Only those of this update can stop it."""
+        silver.set_aside(self.lake, POPULATION.name, populations.rejected(snapshots), strict=False)
+        if self.strict:
+            report_violations(f"silver {POPULATION.name}", bronze.blocking_records(self.lake), strict=True)

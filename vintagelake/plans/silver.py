@@ -7,11 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from vintagelake.datasets import OBSERVATIONS, POPULATION, Dataset
+from vintagelake.functions.stamps import with_stamp
 from vintagelake.operators.latest import newest_cleaned
 from vintagelake.operators.rules import enforce, failing, not_null, passing, report_violations
 from vintagelake.plans import lookups, observations, populations
 from vintagelake.session import run_together
 from vintagelake.storage.lake import Lake
+from vintagelake.storage.scratch import materialize
 from vintagelake.storage.table import Draft
 
 
@@ -24,6 +26,13 @@ def from_bronze(dataset: Dataset, bronze: DataFrame) -> DataFrame:
     return newest_cleaned(bronze, dataset.cleaned, dataset.key)
 
 
+def with_stamps(dataset: Dataset, bronze: DataFrame) -> DataFrame:
+    """As :func:`from_bronze`, but observations keep the ``stamp`` that later releases are compared with."""
+    if dataset in OBSERVATIONS:
+        return observations.newest(with_stamp(observations.typed(bronze)), "footnote_codes")
+    return from_bronze(dataset, bronze)
+
+
 def from_delivered(dataset: Dataset, delivered: DataFrame) -> DataFrame:
     """A dataset's silver rows from unchecked rows; invalid ones are left out first."""
     return from_bronze(dataset, passing(delivered, dataset.rules))
@@ -53,8 +62,10 @@ def publish(lake: Lake, dataset: Dataset, delivered: DataFrame, *, strict: bool
 
 def publish_lookups(lake: Lake, delivered: DataFrame, *, strict: bool = False) -> DataFrame:
     """Like :func:`publish` for a combined table of lookups: replaces all seven and returns them combined."""
-    tables = lookups.split(lookups.current(delivered))
-    return lookups.combine(_publish(lake, "lookups", tables, failing(delivered, lookups.COMBINED_RULES), strict))
+    combined = materialize(lookups.current(delivered))
+    tables = {lookup: rows.select(*lookup.columns) for lookup, rows in lookups.split(combined).items()}
+    _publish(lake, "lookups", tables, failing(delivered, lookups.COMBINED_RULES), strict)
+    return combined
 
 
 def _sifted(dataset: Dataset, delivered: DataFrame) -> AbstractContextManager[tuple[DataFrame, DataFrame]]:

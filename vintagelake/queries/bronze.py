@@ -79,9 +79,9 @@ def additive_schema_drift(spark: SparkSession, data_dir: str, strict: bool = Fal
     """Load full-history files with columns added at the end too; show each version's drift and what it stored."""
     lake = _loaded(spark, data_dir, [ALL_DATA], strict, Headers.ADDITIVE)
     table = lake.bronze(ALL_DATA).read()
-    added = [f"count({quoted(column)})" for column in table.columns if column not in ALL_DATA.bronze_columns]
+    added = [quoted(column) for column in table.columns if column not in ALL_DATA.bronze_columns]
     stored = table.groupBy("source_file").agg(
-        F.count("*").alias("loaded_rows"), F.expr(" + ".join(["0L", *added])).alias("added_values")
+        F.count("*").alias("loaded_rows"), F.sum(F.size(F.array_compact(F.array(*added)))).alias("added_values")
     )
     verdicts = bronze.load_log(lake, [ALL_DATA]).select("source_file", "drift", "added_columns")
     return verdicts.join(stored, "source_file", "left").fillna(0)
@@ -101,7 +101,7 @@ def bronze_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datet
             sync.land_versions(lake, versions.filter(due_in_run == run_no))
         before = table.pointer()
         bronze.load(lake, [ALL_DATA])
-        added.append(table.added_since(before).selectExpr("source_file", f"{run_no} AS run_no"))
+        added.append(table.rows_at(table.pointer(), before).selectExpr("source_file", f"{run_no} AS run_no"))
     return union_all(added).groupBy("source_file", "run_no").agg(F.count("*").alias("row_count"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from vintagelake.datasets import Dataset
+from vintagelake.datasets import OBSERVATIONS, Dataset
 from vintagelake.storage.folder import Folder
 from vintagelake.storage.scratch import scratch_folder
 from vintagelake.storage.table import Table
@@ -65,7 +65,9 @@ class Lake:
 
     def silver(self, dataset: Dataset) -> Table:
         description = f"The {dataset.description}, cleaned and typed, from the newest version of each key"
-        return self.table("silver", dataset.name, description)
+        # Observations keep their version's stamp, so that new ones can be merged in.
+        hidden = ["stamp"] if dataset in OBSERVATIONS else []
+        return Table(self.root / f"silver/{dataset.name}", description=description, hidden=hidden)
 
     def audit(self, name: str, schema: str | None = None) -> Table:
         return Table(self.root / f"{AUDIT}/{name}", schema)

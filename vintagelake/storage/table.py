@@ -18,7 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from vintagelake.functions.text import quoted
-from vintagelake.operators.upsert import casts
+from vintagelake.operators.combine import union_all
+from vintagelake.operators.latest import keep_greatest
+from vintagelake.operators.upsert import align, casts
 from vintagelake.storage.folder import Folder
 
 # Per input, the number of the last batch or version that a table includes.
@@ -26,6 +28,9 @@ Progress = Mapping[str, int]
 
 _POINTER_NAME = "{:010d}.json"
 
+# Upserted folders are combined once a table has more folders than this.
+MAX_FOLDERS = 12
+
 
 @dataclass(frozen=True)
 class Pointer:
@@ -34,7 +39,10 @@ class Pointer:
     Attributes:
         generation: changes when the table starts over, which also discards its stream's progress.
         folders: the Parquet folders that readers see.
-        held: folders that were appended but are not visible until they are released.
+        held: folders that were appended but are not visible until they are released, with their ``held_schema``.
+        restarting: whether the held folders will replace the visible ones instead of adding to them.
+        key: the columns by which a row in a later folder stands in for one in an earlier folder, if any.
+        hidden: stored columns that readers don't see.
     """
 
     version: int = 0
@@ -43,8 +51,23 @@ class Pointer:
     schema: dict | None = None
     folders: Sequence[str] = ()
     held: Sequence[str] = ()
+    held_schema: dict | None = None
+    restarting: bool = False
+    key: Sequence[str] = ()
+    hidden: Sequence[str] = ()
     progress: Progress = field(default_factory=dict)
-    buckets: int | None = None
+
+    @property
+    def columns(self) -> list[str]:
+        return StructType.fromJson(self.schema).names if self.schema else []
+
+    def released(self) -> Pointer:
+        """The pointer that follows this one when the held rows are released."""
+        if not self.held_schema:
+            return self
+        folders = [*(() if self.restarting else self.folders), *self.held]
+        visible = replace(self, version=self.version + 1, schema=self.held_schema, folders=folders)
+        return replace(visible, held=(), held_schema=None, restarting=False)
 
     def includes(self, progress: Progress | None) -> bool:
         """Whether these batches or input versions were written before, as happens after a restart."""
@@ -65,12 +88,13 @@ class Draft:
 
 
 class Table:
-    """A table that is replaced or appended to. ``schema`` is what it reads as before its first write."""
+    """A table that is replaced, appended to or upserted. ``schema`` is what it reads as before its first write."""
 
-    def __init__(self, folder: Folder, schema: str | None = None, description: str = ""):
+    def __init__(self, folder: Folder, schema: str | None = None, description: str = "", hidden: Sequence[str] = ()):
         self.spark = folder.spark
         self.folder = folder
         self.description = description
+        self.hidden = hidden
         self._declared = schema
         self._pointers = folder / "pointers"
 
@@ -95,12 +119,23 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now; later writes do not change the returned DataFrame."""
-        return self.added_since(Pointer())
-
-    def added_since(self, earlier: Pointer) -> DataFrame:
-        """The rows that were appended after ``earlier`` was the table's pointer."""
         pointer = self.pointer()
-        return self.scan(sorted(set(pointer.folders) - set(earlier.folders)), self._schema(pointer))
+        return self.rows_at(pointer).drop(*pointer.hidden) if pointer.hidden else self.rows_at(pointer)
+
+    def rows_at(self, pointer: Pointer, since: Pointer = Pointer()) -> DataFrame:
+        """The rows, with hidden columns, that the table has at ``pointer`` and that were written after ``since``."""
+        schema, earlier = self._schema(pointer), set(since.folders)
+        folders = [folder for folder in pointer.folders if folder not in earlier]
+        if not pointer.key or len(folders) < 2:
+            return self.scan(folders, schema)
+        # The first folder is the large one. It is only filtered, so small changes don't cause a shuffle of it.
+        unchanged = self.scan(folders[:1], schema).join(self.scan(folders[1:], schema), list(pointer.key), "left_anti")
+        return self._latest(pointer, folders[1:]).unionByName(unchanged)
+
+    def rows_for(self, wanted: DataFrame) -> DataFrame:
+        """The rows, with hidden columns, that equal a row of ``wanted``, which has some or all of the key's columns."""
+        pointer = self.pointer()
+        return self._latest(pointer, pointer.folders, wanted) if pointer.folders else self.rows_at(pointer)
 
     def scan(self, folders: Sequence[str], schema: StructType | None = None) -> DataFrame:
         """The rows in some of the table's folders."""
@@ -113,11 +148,22 @@ class Table:
         """SQL that reads the table as it is now, for a view in a catalog."""
         pointer = self.pointer()
         schema = self._schema(pointer)
+        shown = StructType([column for column in schema if column.name not in pointer.hidden])
+        columns = ", ".join(map(quoted, shown.names))
+
+        def files(folder: str) -> str:
+            return f"parquet.{quoted(f'{self.folder.pattern}/data/{folder}')} WITH (mergeSchema = true)"
+
         if not pointer.folders:
-            return f"SELECT {', '.join(casts(schema))} LIMIT 0"
-        any_folder = pointer.folders[0] if len(pointer.folders) == 1 else "{" + ",".join(pointer.folders) + "}"
-        files = quoted(f"{self.folder.pattern}/data/{any_folder}")
-        return f"SELECT {', '.join(map(quoted, schema.names))} FROM parquet.{files} WITH (mergeSchema = true)"
+            return f"SELECT {', '.join(casts(shown))} LIMIT 0"
+        if len(pointer.folders) == 1:
+            return f"SELECT {columns} FROM {files(pointer.folders[0])}"
+        if not pointer.key:
+            return f"SELECT {columns} FROM {files('{' + ','.join(pointer.folders) + '}')}"
+        layers = (f"SELECT {columns}, {n} AS _layer FROM {files(folder)}" for n, folder in enumerate(pointer.folders))
+        latest = f"max_by(struct({columns}), _layer) AS latest"
+        key = ", ".join(map(quoted, pointer.key))
+        return f"SELECT latest.* FROM (SELECT {latest} FROM ({' UNION ALL '.join(layers)}) GROUP BY {key})"
 
     def create(self) -> None:
         """Store the empty table with its declared schema, unless it exists."""
@@ -144,31 +190,65 @@ class Table:
         draft = rows if isinstance(rows, Draft) else self.draft(rows)
         pointer = self.pointer()
         if not pointer.includes(progress):
-            known = self._schema(pointer) if pointer.schema or self._declared else StructType()
+            extended = pointer.released() if hold else pointer
+            known = self._schema(extended) if extended.schema or self._declared else StructType()
             schema = StructType([*known, *(column for column in draft.schema if column.name not in known.names)])
-            added = {"held": [*pointer.held, draft.folder]} if hold else {"folders": [*pointer.folders, draft.folder]}
-            self._point(pointer, progress, schema=schema.jsonValue(), **added)
+            if hold:
+                self._point(pointer, progress, held_schema=schema.jsonValue(), held=[*pointer.held, draft.folder])
+            else:
+                self._point(pointer, progress, schema=schema.jsonValue(), folders=[*pointer.folders, draft.folder])
+        return draft
+
+    def upsert(self, rows: DataFrame | Draft, key: Sequence[str], progress: Progress | None = None) -> Draft:
+        """Add rows, one per non-null ``key``, that stand in for any stored rows with their keys.
+
+        Only these rows are written. Now and then the upserted folders are combined, and the whole
+        table is rewritten only once they hold a quarter as many rows as its first folder.
+        """
+        pointer = self.pointer()
+        schema = self._schema(pointer)
+        draft = rows if isinstance(rows, Draft) else self.draft(align(rows, schema))
+        upserted = replace(pointer, key=list(key), schema=schema.jsonValue(), folders=[*pointer.folders, draft.folder])
+        first, *later = upserted.folders
+        if len(upserted.folders) > MAX_FOLDERS:
+            if 4 * self.scan(later, schema).count() < self.scan([first], schema).count():
+                later = [self.draft(self._latest(upserted, later)).folder]
+            else:
+                first, later = self.draft(self.rows_at(upserted)).folder, []
+        self._point(upserted, progress, folders=[first, *later])
         return draft
 
     def release(self) -> None:
         """Make all held rows visible."""
         pointer = self.pointer()
-        if pointer.held:
-            self._point(pointer, folders=[*pointer.folders, *pointer.held], held=[])
+        if pointer.held_schema:
+            self._point(replace(pointer.released(), version=pointer.version))
 
-    def start_over(self) -> None:
-        """Empty the table, return to its declared schema and forget its stream's progress."""
+    def start_over(self, folders: Sequence[str] = (), progress: Progress | None = None) -> None:
+        """Begin a new generation with the declared schema, these ``folders`` and no stream progress.
+
+        Readers see the old rows until :meth:`release`.
+        """
         pointer = self.pointer()
-        blank = Pointer(pointer.version, pointer.generation + 1, pointer.description)
-        self._point(blank, schema=self._schema(blank).jsonValue())
+        renewed = replace(pointer, generation=pointer.generation + 1, progress={}, restarting=True)
+        self._point(renewed, progress, held=folders, held_schema=self._schema(Pointer()).jsonValue())
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned data, which can be expired once no job or reader is running."""
         pointer = self.pointer()
-        used = {name.split("/")[0] for name in (*pointer.folders, *pointer.held)}
+        used = {*pointer.folders, *pointer.held}
         data = self.folder / "data"
         return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
+    def _latest(self, pointer: Pointer, folders: Sequence[str], wanted: DataFrame | None = None) -> DataFrame:
+        """Each key's row from the last of the ``folders`` that has it."""
+        schema = self._schema(pointer)
+        rows = union_all(self.scan([name], schema).selectExpr("*", f"{n} AS _layer") for n, name in enumerate(folders))
+        if wanted is not None:
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        latest = keep_greatest(rows, pointer.key, ["_layer"]) if len(folders) > 1 else rows
+        return latest.selectExpr(*map(quoted, schema.names))
+
     def _schema(self, pointer: Pointer) -> StructType:
         if pointer.schema:
             return StructType.fromJson(pointer.schema)
@@ -181,6 +261,7 @@ class Table:
             current,
             version=current.version + 1,
             description=self.description or current.description,
+            hidden=self.hidden or current.hidden,
             progress={**current.progress, **(progress or {})},
             **changes,
         )

@@ -11,26 +11,19 @@ from pyspark.sql import functions as F
 from vintagelake.datasets import POPULATION
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
-from vintagelake.plans import gold, observations, populations
-from vintagelake.session import cached
-from vintagelake.storage.keyed import KeyedTable
+from vintagelake.plans import gold, incremental, observations, populations
 from vintagelake.storage.lake import Lake
-from vintagelake.storage.table import Progress
+from vintagelake.storage.scratch import materialize
+from vintagelake.storage.table import Progress, Table
 from vintagelake.streaming.runner import catch_up, catch_up_aggregate
 
-_NEWER_POPULATION = """if(
-    struct(offered.stamp, offered.population, offered.nation) > struct(stored.stamp, stored.population, stored.nation),
-    offered, stored)"""
 
-
-def track_observations(lake: Lake, delivered: DataFrame) -> KeyedTable:
+def track_observations(lake: Lake, delivered: DataFrame) -> Table:
     """Maintain every observation's current ``value`` and ``stamp``, and the valid ``rows_seen`` for it."""
-    table = KeyedTable(
+    table = Table(
         lake.root / "silver/live_observations",
-        observations.KEY,
         "series_id string, year int, period string, value double, stamp timestamp, rows_seen bigint",
         "Current observations, kept up to date by a stream",
-        bucket_by=["series_id"],
     )
     state = (
         with_stamp(observations.releases(delivered))
@@ -38,26 +31,23 @@ def track_observations(lake: Lake, delivered: DataFrame) -> KeyedTable:
         .agg(F.expr("max(struct(stamp, value)) AS newest"), F.count("*").alias("rows_seen"))
         .selectExpr(*observations.KEY, "newest.value", "newest.stamp", "rows_seen")
     )
-    catch_up_aggregate(state, table, lambda changes, _: table.merge(changes))
+    catch_up_aggregate(state, table, lambda changes, _: table.upsert(changes, observations.KEY))
     return table
 
 
-def track_best_years(lake: Lake, delivered: DataFrame) -> KeyedTable:
+def track_best_years(lake: Lake, delivered: DataFrame) -> Table:
     """Maintain every series' best year.
 
     The stream's state holds the newest release of each quarter, by series and year. The years that a
     batch changes are upserted into a table of totals, from which only their series are ranked again.
     """
     schema = "series_id string, year int, total double, quarter_count int"
-    totals = KeyedTable(
-        lake.root / "silver/live_totals", ["series_id", "year"], schema, "Sums of quarters", bucket_by=["series_id"]
-    )
-    best = KeyedTable(lake.root / "gold/live_best_year", ["series_id"], schema, "Best years, kept current by a stream")
+    totals = Table(lake.root / "silver/live_totals", schema, "Sums of quarters")
+    best = Table(lake.root / "gold/live_best_year", schema, "Best years, kept current by a stream")
 
     def rank_again(changes: DataFrame, _: Progress) -> None:
-        with cached(changes):
-            totals.merge(changes)
-            best.merge(gold.best_of(totals.rows_for(changes)))
+        touched = totals.upsert(changes, ["series_id", "year"]).rows.select("series_id")
+        best.upsert(gold.best_of(totals.rows_for(touched)), ["series_id"])
 
     released = with_stamp(observations.releases(delivered))
     state = observations.by_period(released, "struct(stamp, value)", periods=QUARTERS)
@@ -66,13 +56,18 @@ def track_best_years(lake: Lake, delivered: DataFrame) -> KeyedTable:
     return best
 
 
-def track_populations(lake: Lake, snapshots: DataFrame) -> KeyedTable:
+def track_populations(lake: Lake, snapshots: DataFrame) -> Table:
     """Upsert each batch's winning records; the stored stamps decide, so the stream itself has no state."""
-    table = KeyedTable(
+    table = Table(
         lake.root / "silver/live_population",
-        POPULATION.key,
         "nation_id string, year int, nation string, population bigint, stamp timestamp",
         "Populations by nation and year, kept up to date by a stream",
     )
-    catch_up(snapshots, table, lambda batch, _: table.merge(populations.newest(batch), _NEWER_POPULATION))
+
+    def upsert_winners(batch: DataFrame, _: Progress) -> None:
+        offered = materialize(populations.newest(batch))
+        winners = incremental.improvements(table, offered, POPULATION.key, ["stamp", "population", "nation"])
+        table.upsert(winners, POPULATION.key)
+
+    catch_up(snapshots, table, upsert_winners)
     return table

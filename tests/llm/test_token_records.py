@@ -85,11 +85,10 @@ def test_a_cut_off_file_fails_the_read_and_a_set_is_never_overwritten(spark, rec
 
 
 def test_remembered_words_and_the_separator_itself_encode_alike(monkeypatch):
-    monkeypatch.setattr(tokenizing, "_SLICE_BYTES", 500)
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 8000)
     rows = [(seed, prose(seed, 60, 900) + " \x01 x\x01" * (seed == 20)) for seed in range(40)]
     encoder = tokenizing.load_encoder(tokenizer_file(), 1, by_word=True)
-    found = tokenizing.encode(encoder, pa.array([text.encode() for _, text in rows]))
+    found = [ids for _, text in rows for ids in tokenizing.encode(encoder, pa.array([text.encode()]))]
     assert [[*np.frombuffer(ids, "<u2"), 1] for ids in found] == [ids for _, ids in encoded(rows)]
     assert 0 < encoder.words.nbytes + encoder.ids.nbytes <= 8000
 

@@ -14,6 +14,7 @@ _ROW_OVERHEAD_BYTES = 64
 
 _STEP_SETTINGS = {
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 

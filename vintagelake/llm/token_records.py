@@ -74,6 +74,7 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
                 yield pa.record_batch([batch["doc_id"], *map(pa.array, zip(*entries))], names=columns)
         # A retried task writes the same bytes, so it does not matter whose file gets the name.
         files.move(draft, _file_of(base, part))
+        _release_memory()
 
     ordered = in_document_order(keyed_texts(docs)).select("doc.doc_id", "text")
     written = store(ordered.mapInArrow(write, ", ".join(f"{column} bigint" for column in columns)))
@@ -99,6 +100,7 @@ def read_records(spark: SparkSession, path: str, shuffle_seed: int | None = None
                 content = pa.BufferReader(file.read_at(sum(entry["length"] for entry in run), run[0]["offset"]))
             rows = [{"start": entry["start"], **_decode(unframe(content.read(entry["length"])))} for entry in run]
             yield pa.RecordBatch.from_pylist(rows, schema)
+        _release_memory()
 
     index = spark.read.parquet((folder / "index").pattern)
     order = F.col("start") if shuffle_seed is None else F.xxhash64(F.lit(shuffle_seed), "start")
@@ -129,6 +131,11 @@ def _decode(payload: bytes) -> dict:
     return {"doc_id": doc_id if has_id else None, "n_tokens": len(ids), "ids": ids.astype("<u4").tobytes()}
 
 
+def _release_memory() -> None:
+    """A worker outlives its tasks, and would otherwise keep its peak memory from the executor's later stages."""
+    pa.default_memory_pool().release_unused()
+
+
 def _file_of(base: str, part: int) -> str:
     return f"{base}/part-{part:07d}.rec"
 

@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 
 from vintagelake.llm.documents import each
 
-_SLICE_BYTES = 8 << 20
 _REMEMBERED_BYTES = 32 << 20
 _WORDS_PER_CALL = 256
 _SEPARATOR = b"\x01"
@@ -40,12 +39,8 @@ def encode(encoder: SimpleNamespace, texts: pa.Array) -> Iterator[bytes]:
     # Spark already runs one task per core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if not encoder.by_word:
-        yield from (_packed(encoder, text) for text in each(texts))
-        return
-    slices = np.cumsum(pc.binary_length(texts), dtype=np.int64) // _SLICE_BYTES
-    _, starts, lengths = np.unique(slices, return_index=True, return_counts=True)
-    for start, length in zip(starts, lengths):
-        yield from each(_encode_by_word(encoder, texts.slice(start, length)))
+        return (_packed(encoder, text) for text in each(texts))
+    return each(_encode_by_word(encoder, texts))
 
 
 def _encode_by_word(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:

@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vintagelake.llm.dataflow import lookup_join, store
+from vintagelake.llm.dataflow import lookup_join, shuffle_partitions, store
 from vintagelake.llm.documents import document_key, keyed_rows, or_empty
 
 WINDOW_WORDS = 13
@@ -34,14 +34,16 @@ def term_of(word: Column) -> Column:
     return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(F.translate(word, ascii_uppercase, ascii_lowercase)))
 
 
-def build_index(docs: DataFrame) -> DataFrame:
+def build_index(docs: DataFrame, n_segments: int | None = None) -> DataFrame:
     """Store the postings ``term, doc, position`` of every word of every text.
 
-    As in a search engine, the index is partitioned by document: each task inverts what it reads into a segment
-    in which a term's postings lie together. That needs no shuffle, and no frequent term ends up in one task.
-    ``doc`` numbers the rows; only a row's end posting carries its ``key``.
+    As in a search engine, the index is partitioned by document: each task inverts its texts into a segment in
+    which a term's postings lie together. No posting is shuffled, and no frequent term ends up in one task.
+    Sorting takes ten times the room of the text, so the texts are first dealt evenly over ``n_segments``, by
+    default two per shuffle partition. ``doc`` numbers the rows; only a row's end posting carries its ``key``.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("doc"), document_key().alias("key"), "text")
+    dealt = docs.select(document_key().alias("key"), "text").repartition(n_segments or 2 * shuffle_partitions(docs))
+    numbered = dealt.withColumn("doc", F.monotonically_increasing_id())
     words = F.posexplode(F.array_append(words_of(or_empty()), _END_WORD)).alias("position", "word")
     postings = numbered.select("doc", "key", words).select(
         term_of(F.col("word")).alias("term"),

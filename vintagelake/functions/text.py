@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 INTEGER_PATTERN = r"[+-]?[0-9]+"
+_PLAIN_DECIMAL = rf"{INTEGER_PATTERN}(?:\.[0-9]*)?"
 _NUMBER_PARTS = r"\A *([+-]?)([0-9]*)\.?([0-9]*)[eE]?([+-]?[0-9]*)"
 
 
@@ -55,7 +56,7 @@ def as_whole_number(text: str) -> str:
     size = f"abs(try_cast({text} AS DOUBLE))"
     sign, whole, fraction, exponent = (f"regexp_extract({text}, r'{_NUMBER_PARTS}', {part})" for part in (1, 2, 3, 4))
     digits = f"rpad(concat({whole}, {fraction}), length({whole}) + coalesce(try_cast({exponent} AS INT), 0), '0')"
-    return f"""CASE WHEN {matches(text, INTEGER_PATTERN)} THEN try_cast({text} AS BIGINT)
+    return f"""CASE WHEN {matches(text, _PLAIN_DECIMAL)} THEN try_cast(substring_index({text}, '.', 1) AS BIGINT)
     WHEN {matches(text, NUMBER_PATTERN)} THEN CASE
         WHEN {size} < 1 THEN 0L
         WHEN {size} < 1e19 THEN try_cast(concat({sign}, '0', {digits}) AS BIGINT)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.functions.stamps import with_stamp
+from vintagelake.operators.combine import union_all
 from vintagelake.plans import gold, observations
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
@@ -14,10 +15,19 @@ from vintagelake.storage.table import Table
 
 
 def improvements(table: Table, offered: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The ``offered`` rows, one per key, that are new or greater by ``order`` than the table's ``stored`` row."""
-    stored = table.rows_for(offered.select(*key)).select(*key, F.struct("*").alias("stored"))
+    """The ``offered`` rows, one per key, that are new or greater by ``order`` than the table's ``stored`` row.
+
+    A key's stored rows only ever get better, so the greatest of them is the current one.
+    """
+
+    def packed(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(*key, F.struct(*order, *rows.drop(*key, *order).columns).alias(name))
+
+    stored = table.scan(table.pointer().folders).join(offered, list(key), "left_semi")
+    sides = union_all([packed(stored, "stored"), packed(offered, "offered")]).groupBy(*key)
+    paired = sides.agg(F.max("stored").alias("stored"), F.max("offered").alias("offered"))
     is_better = F.struct(*order) > F.struct(*(f"stored.{column}" for column in order))
-    return offered.join(stored, list(key), "left").filter(F.col("stored").isNull() | is_better)
+    return paired.select(*key, "offered.*", "stored").filter(F.col("stored").isNull() | is_better)
 
 
 def merged_observations(lake: Lake) -> Table:

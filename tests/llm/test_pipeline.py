@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from vintagelake.llm.dataflow import store
+from vintagelake.llm.token_records import read_records
+from vintagelake.session import scoped_settings
 
 
 @pytest.fixture
@@ -35,6 +37,12 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert set(mixed) <= set(staying) and len(mixed) > len(set(mixed)) and records == mixed
 
 
+def test_the_records_go_to_the_folder_that_the_session_names(spark, data_dir):
+    with scoped_settings(spark, {corpus_pipeline.OUTPUT_SETTING: f"{data_dir}/tokens"}):
+        corpus_pipeline.tokenize(spark, table(spark, [(1, None)]), data_dir)
+    assert bag(read_records(spark, f"{data_dir}/tokens").drop("ids")) == [(1, 0, 1)]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_nothing_to_keep_gives_no_records(spark, data_dir, rows):
     table(spark, rows).write.parquet(f"{data_dir}/documents.parquet")

@@ -2,7 +2,7 @@
 
 The index is built once and serves any benchmark. A search starts from the postings of each phrase's rarest
 term and intersects them with the lists of its other terms, moved back by their offsets in the phrase.
-Terms are stored as 64-bit hashes, which makes the index three times cheaper to build and read than strings.
+Terms are stored as 64-bit hashes, which are much cheaper to sort, write and join than strings.
 Only built-in functions are used.
 """
 

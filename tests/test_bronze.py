@@ -205,7 +205,11 @@ def test_a_bad_population_record_publishes_nothing_until_it_is_corrected_or_waiv
         refresh_with(MARCH, record(2021, 6), record(None, 7))
     with pytest.raises(RuleViolation, match="has_data"):
         refresh_with("20260401_000000")
-    assert rows_of(bronze.waive_populations(lake).drop("source_file")) == [(None, ["has_data"]), (2, ["year_not_null"])]
+    assert rows_of(bronze.waive_populations(lake).select("record_no", "broken_rules", "population")) == [
+        (None, ["has_data"], None),
+        (1, ["population_positive"], 0),
+        (2, ["year_not_null"], 7),
+    ]
     refresh.refresh(lake, [POPULATION], strict=True)
     assert rows_of(lake.silver(POPULATION).read().select("year", "population")) == [(2020, 5), (2021, 6)]
 

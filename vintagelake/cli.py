@@ -32,8 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _set_up(options: argparse.Namespace) -> None:
-    """Create whatever is missing of the layers, the landing folders and the state table."""
-    _lake(options).set_up()
+    """Create whatever is missing of the layers, the landing folders and the state table, and give them SQL names."""
+    catalog.set_up(_lake(options), options.prefix)
 
 
 def _daily(options: argparse.Namespace) -> None:
@@ -61,6 +61,11 @@ def _repair(options: argparse.Namespace) -> None:
     _deliver(bronze.waive_populations(lake) if dataset is POPULATION else bronze.repair_files(lake, dataset), options)
 
 
+def _set_aside(options: argparse.Namespace) -> None:
+    """Let a stopped refresh resume without the files that stop it. They stay in the landing folder."""
+    _deliver(bronze.set_aside_files(_lake(options)), options)
+
+
 def _rejected(options: argparse.Namespace) -> None:
     """List the landed files that bronze has refused, and why."""
     files = bronze.blocking_files if options.blocking else bronze.rejected_files
@@ -99,7 +104,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 
 def _statement(options: argparse.Namespace) -> None:
-    """Print the SQL form of a silver or gold table."""
+    """Print the SQL form of a bronze, silver or gold table."""
     print(sql_forms.statements()[options.table])
 
 
@@ -154,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     showing.add_argument("--output", help="write all rows as Parquet to this new folder")
     showing.add_argument("--show", type=int, default=40, metavar="ROWS", help="rows to print otherwise")
 
-    command("set-up", _set_up, on_lake)
+    command("set-up", _set_up, on_lake).add_argument("--prefix", default="", help="put this before each schema name")
     fetching = command("daily", _daily, on_lake, loading)
     fetching.add_argument("--directory", nargs="+", default=[], metavar="URL", help="directory listings to follow")
     fetching.add_argument("--population", nargs="+", default=[], metavar="URL", help="population requests to make")
@@ -165,6 +170,7 @@ def _parser() -> argparse.ArgumentParser:
     fetching.add_argument("--readers", metavar="GROUP", help="a group that may read gold")
     command("refresh", _refresh, on_lake, loading).add_argument("--full", action="store_true", help="reload all files")
     command("repair", _repair, on_lake, showing).add_argument("dataset", choices=BY_NAME)
+    command("set-aside", _set_aside, on_lake, showing)
     listing = command("rejected", _rejected, on_lake, showing)
     listing.add_argument("--blocking", action="store_true", help="those that hold up a strict load instead")
     expiring = command("expire", _expire, on_lake, showing)

@@ -17,10 +17,14 @@ Rules = Mapping[str, str]
 
 
 class RuleViolation(Exception):
-    """A strict update met rows or files that break its rules, and published nothing."""
+    """A strict update met rows or files that break its rules, and published nothing.
 
-    def __init__(self, table: str, rules: Sequence[str], detail: str = ""):
+    ``offending`` holds every one of them, with its ``source_file`` and ``broken_rules``.
+    """
+
+    def __init__(self, table: str, rules: Sequence[str], detail: str = "", offending: DataFrame | None = None):
         self.table = table
+        self.offending = offending
         self.rules = sorted(rules)
         super().__init__(f"update of {table} stopped, broken rules: {', '.join(self.rules)}. {detail}".strip())
 
@@ -95,11 +99,17 @@ def report_violations(table: str, rejected: DataFrame, strict: bool = False, exa
     )
     detail = "; ".join(f"{row.cases} with {row.rule} broken, as in {row.example}" for row in sorted(per_rule))
     if per_rule and strict:
-        raise RuleViolation(table, [row.rule for row in per_rule], detail)
+        raise RuleViolation(table, [row.rule for row in per_rule], detail, rejected)
     if per_rule:
         logger.warning("kept out of %s: %s", table, detail)
 
 
+def broken_per_file(checked: DataFrame) -> DataFrame:
+    """Each ``source_file`` that has a row with ``broken_rules``, and all the rules that its rows break."""
+    broken = checked.select("source_file", F.explode("broken_rules").alias("rule"))
+    return broken.groupBy("source_file").agg(F.sort_array(F.collect_set("rule")).alias("broken_rules"))
+
+
 def judge_groups(rows: DataFrame, rules: Rules, group: str) -> DataFrame:
     """Per value of ``group``: ``row_count``, ``bad_rows`` and the ``broken_rules`` among them."""
     return (

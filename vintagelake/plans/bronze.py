@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
 from vintagelake.functions.stamps import without_stamp
 from vintagelake.operators.combine import union_all
-from vintagelake.operators.rules import RuleViolation, passing, report_violations
+from vintagelake.operators.rules import RuleViolation, broken_per_file, failing, passing, report_violations
 from vintagelake.operators.upsert import align
 from vintagelake.plans import populations
 from vintagelake.session import cached, run_together
@@ -35,6 +35,11 @@ LOG_SCHEMA = (
     "added_columns array<string>, line_count bigint, bad_lines bigint, broken_rules array<string>"
 )
 
+_WAIVED_SCHEMA = (
+    "source_file string, record_no int, broken_rules array<string>, "
+    "nation string, nation_id string, year int, population bigint"
+)
+
 _REPORTED = ("dataset", "source_file", "broken_rules", "line_count", "bad_lines", "expected", "actual")
 
 _FILE_AND_COLUMNS = """concat(source_file, if(expected <=> actual, '',
@@ -64,6 +69,24 @@ def load(
         run_together(lake.spark, (lake.bronze(dataset).release for dataset in datasets))
 
 
+def stream_files(lake: Lake, dataset: Dataset, batch_bytes: int) -> DataFrame:
+    """A dataset's landed files as a stream of lines or, for populations, of documents."""
+    # With the default age limit, a late file could be skipped and a repaired one read twice.
+    return _files(lake, dataset, lake.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"))
+
+
+def held_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """After a load with ``hold``, the files that the release will make visible, with or without data lines."""
+
+    def verdicts(dataset: Dataset) -> DataFrame:
+        # Each batch adds one folder to the log and one to the held rows.
+        log, batches = _log(lake, dataset), len(lake.bronze(dataset).pointer().held)
+        return log.scan(log.pointer().folders[-batches:] if batches else [])
+
+    accepted = union_all(map(verdicts, datasets)).filter("size(broken_rules) = 0")
+    return _not_set_aside(lake, accepted).select("dataset", "source_file")
+
+
 def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The verdict on every file that was read."""
     return union_all(_log(lake, dataset).read() for dataset in datasets).drop(*LANDMARKS)
@@ -76,16 +99,24 @@ def rejected_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFr
 
 def blocking_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Like :func:`rejected_files` for the files at which a strict load stopped, until a load gets past them."""
-    stopped = union_all(_blocked(lake, dataset).read() for dataset in datasets)
+    stopped = _not_set_aside(lake, union_all(_blocked(lake, dataset).read() for dataset in datasets))
     return stopped.join(load_log(lake, datasets), "source_file", "left_anti").select(*_REPORTED)
 
 
+def report_files(table: str, refused: DataFrame, strict: bool) -> None:
+    """Warn about refused files or, in strict mode, raise. A wrong header is shown beside the expected one."""
+    report_violations(table, refused, strict, _FILE_AND_COLUMNS)
+
+
 def blocking_records(lake: Lake) -> DataFrame:
-    """The bad records of held population snapshots, unless a newer snapshot corrects them or they were waived."""
+    """The population records that stop a strict update: bad, current for their key, and not waived.
+
+    Only snapshots that silver has yet to take in count, since a lenient update has already quarantined the others.
+    """
     table = lake.bronze(POPULATION)
-    pointer = table.pointer()
-    standing = populations.uncorrected(table.rows_at(pointer.released(), pointer), table.rows_at(pointer.released()))
-    return standing.join(_waived(lake).read(), ["source_file", "record_no"], "left_anti")
+    taken_in = table.pointer_at(lake.silver(POPULATION).pointer().progress.get(POPULATION.name, 0))
+    arrived = table.rows_at(table.pointer().released(), taken_in)
+    return populations.uncorrected(_unwaived_records(lake)).join(arrived, "source_file", "left_semi")
 
 
 def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
@@ -105,12 +136,28 @@ def start_over(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> None:
 
 
 def waive_populations(lake: Lake) -> DataFrame:
-    """Let strict updates pass the snapshots and records that stop them now, and return these.
+    """Let strict updates pass the snapshots that stop them now and all bad records in bronze, and return these.
 
-    They stay out of bronze or silver, and are noted in the audit table ``population_waived``.
+    Superseded bad records go too, or they would be the next to block. All stay out of bronze or silver,
+    and are kept with their broken rules in the audit table ``population_waived``.
     """
-    blocking = union_all([blocking_records(lake), blocking_files(lake, [POPULATION])])
-    return _waived(lake).append(blocking.select("source_file", "record_no", "broken_rules")).rows
+    waived = union_all([failing(_unwaived_records(lake), populations.RECORD_RULES), blocking_files(lake, [POPULATION])])
+    return _waived(lake).append(align(waived, StructType.fromDDL(_WAIVED_SCHEMA))).rows
+
+
+def set_aside_files(lake: Lake) -> DataFrame:
+    """Make all loads skip the :func:`blocking_files` and the unpublished snapshots with a bad record; return these.
+
+    The files stay where they landed, and are listed with their broken rules in the audit table ``files_set_aside``.
+    """
+    table = lake.bronze(POPULATION)
+    documents = _not_set_aside(lake, _files(lake, POPULATION, lake.spark.read))
+    unpublished = snapshots.parse_snapshots(documents.join(table.read(), "source_file", "left_anti"))
+    bad_records = failing(populations.records(passing(unpublished, POPULATION.rules)), populations.RECORD_RULES)
+    spoiled = broken_per_file(bad_records).withColumn("dataset", F.lit(POPULATION.name))
+    listed = _set_aside(lake).append(union_all([blocking_files(lake), spoiled]))
+    table.filter_held(partial(_not_set_aside, lake))
+    return listed.rows
 
 
 def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
@@ -135,12 +182,34 @@ def repair_files(lake: Lake, dataset: Dataset) -> DataFrame:
     return removed.rows
 
 
+def _files(lake: Lake, dataset: Dataset, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    if dataset is POPULATION:
+        return snapshots.read_documents(reader, lake.landed_responses.create())
+    return delimited.read_text(reader, delimited.folders_of(dataset, lake.landed_files))
+
+
+def _unwaived_records(lake: Lake) -> DataFrame:
+    """The population records in bronze, held ones included, that no repair has set aside."""
+    table = lake.bronze(POPULATION)
+    records = populations.stamped_records(table.rows_at(table.pointer().released()))
+    return records.join(_waived(lake).read(), ["source_file", "record_no"], "left_anti")
+
+
+def _not_set_aside(lake: Lake, rows: DataFrame) -> DataFrame:
+    files = _set_aside(lake)
+    return rows.join(files.read(), "source_file", "left_anti") if files.exists() else rows
+
+
+def _set_aside(lake: Lake) -> Table:
+    return lake.audit("files_set_aside")
+
+
 def _log(lake: Lake, dataset: Dataset) -> Table:
     return lake.audit(f"{dataset.name}_loads", LOG_SCHEMA)
 
 
 def _waived(lake: Lake) -> Table:
-    return lake.audit("population_waived", "source_file string, record_no int, broken_rules array<string>")
+    return lake.audit("population_waived", _WAIVED_SCHEMA)
 
 
 def _blocked(lake: Lake, dataset: Dataset) -> Table:
@@ -167,31 +236,29 @@ class _Load:
 
     def run(self) -> None:
         self.table.create()
-        # With the default age limit, a late file could be skipped and a repaired one read twice.
-        reader = self.lake.spark.readStream.options(maxBytesPerTrigger=self.batch_bytes, maxFileAge="36500d")
+        files = stream_files(self.lake, self.dataset, self.batch_bytes)
         try:
-            catch_up(self._files(reader), self.table, self._documents if self.dataset is POPULATION else self._lines)
+            catch_up(files, self.table, self._documents if self.dataset is POPULATION else self._lines)
         except RuleViolation:
             self._report(self._list_blocking_files(), strict=True)
             raise
 
-    def _files(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        if self.dataset is POPULATION:
-            return snapshots.read_documents(reader, self.lake.landed_responses.create())
-        return delimited.read_text(reader, delimited.folders_of(self.dataset, self.lake.landed_files))
-
     def _list_blocking_files(self) -> DataFrame:
         """Judge every file that is not loaded yet, so that one repair also covers the batches still to come."""
-        files = self._files(self.lake.spark.read)
+        files = _files(self.lake, self.dataset, self.lake.spark.read)
         if self.dataset is POPULATION:
-            verdicts = snapshots.judge_snapshots(snapshots.parse_snapshots(self._unloaded(files)))
+            verdicts = snapshots.judge_snapshots(self._parse(self._unloaded(files)))
         else:
             verdicts = self._judge_lines(self._unloaded(delimited.to_lines(files)))
         blocking = self._offending(verdicts.withColumn("dataset", F.lit(self.dataset.name)))
         return _blocked(self.lake, self.dataset).replace(align(blocking, StructType.fromDDL(LOG_SCHEMA))).rows
 
     def _judge_lines(self, lines: DataFrame) -> DataFrame:
-        return delimited.judge_files(union_all([lines, self._empty_files()]), self.dataset, self.headers)
+        verdicts = delimited.judge_files(union_all([lines, self._empty_files()]), self.dataset, self.headers)
+        return _not_set_aside(self.lake, verdicts)
+
+    def _parse(self, documents: DataFrame) -> DataFrame:
+        return snapshots.parse_snapshots(_not_set_aside(self.lake, documents))
 
     def _lines(self, batch: DataFrame, progress: Progress) -> None:
         with cached(delimited.to_lines(batch)) as lines:
@@ -201,7 +268,7 @@ class _Load:
             self._store(delimited.data_rows(lines, accepted, self.dataset, added), verdicts, progress)
 
     def _documents(self, batch: DataFrame, progress: Progress) -> None:
-        with cached(snapshots.parse_snapshots(batch)) as parsed:
+        with cached(self._parse(batch)) as parsed:
             verdicts = self._draft_verdicts(snapshots.judge_snapshots(parsed))
             self._store(passing(parsed, POPULATION.rules), verdicts, progress)
 
@@ -220,7 +287,7 @@ class _Load:
         return rejected
 
     def _report(self, offending: DataFrame, strict: bool) -> None:
-        report_violations(f"bronze {self.dataset.name}", offending, strict, _FILE_AND_COLUMNS)
+        report_files(f"bronze {self.dataset.name}", offending, strict)
 
     def _draft_verdicts(self, verdicts: DataFrame) -> Draft:
         return self.log.draft(verdicts.withColumn("dataset", F.lit(self.dataset.name)))

@@ -1,6 +1,7 @@
 """Give a lake's tables SQL names, and list them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from vintagelake.functions.text import literal, quoted
 from vintagelake.operators.combine import union_all
+from vintagelake.session import run_together
 from vintagelake.storage.folder import Folder
 from vintagelake.storage.lake import LAYERS, Lake
 
@@ -20,19 +22,27 @@ def create_views(lake: Lake, layers: Sequence[str] = LAYERS) -> dict[str, DataFr
     return views
 
 
+def set_up(lake: Lake, prefix: str = "") -> Lake:
+    """Set up a lake with its layers as named schemas. From then on every refresh names its tables in them."""
+    register(lake.set_up(), prefix)
+    return lake
+
+
 def register(lake: Lake, prefix: str = "") -> None:
     """Publish the tables, with their descriptions, in the session's catalog as ``<prefix><layer>.<name>``.
 
     With a shared metastore, other sessions can then query them without this library. Each name is a
     view of the table as it is now. The lake remembers the prefix, and every refresh renews the views.
     """
+    definitions = []
     for layer in LAYERS:
         # A database of views needs a location too. It gets an empty one, so dropping it costs no data.
         database, location = quoted(prefix + layer), literal(f"{lake.root.path}/catalog/{layer}")
         lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {location}")
         for name, table in lake.tables(layer).items():
             view, comment = f"{database}.{quoted(name)}", literal(table.pointer().description)
-            lake.spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {table.select_statement()}")
+            definitions.append(f"CREATE OR REPLACE VIEW {view} COMMENT {comment} AS {table.select_statement()}")
+    run_together(lake.spark, (partial(lake.spark.sql, definition) for definition in definitions))
     if f"prefix={prefix}" not in _registrations(lake).names():
         _registrations(lake).add_text(f"prefix={prefix}", "")
 

@@ -1,13 +1,16 @@
 """The daily job: from the two sources to the published gold tables."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import access, bronze, refresh, responses, sync
+from vintagelake.plans.run_log import Outcome, logged_run
 from vintagelake.session import run_together
 from vintagelake.sources import web
 from vintagelake.sources.delimited import Headers
@@ -17,12 +20,17 @@ from vintagelake.storage.lake import Lake
 
 @dataclass(frozen=True)
 class Sources:
-    """What the two sources say: directory ``pages``, a way to ``fetch`` files, and population ``answers``."""
+    """What the two sources say: the ``listed`` files, a way to ``fetch`` them, and population ``answers``."""
 
-    pages: DataFrame
+    listed: DataFrame
     fetch: sync.Fetch
     answers: DataFrame
 
+    def without(self, files: DataFrame, answers: DataFrame) -> Self:
+        """Leave out known failures, by ``file_name`` and ``response_id``, so that they hold up no further run."""
+        listed = self.listed.join(files, "file_name", "left_anti")
+        return replace(self, listed=listed, answers=self.answers.join(answers, "response_id", "left_anti"))
+
 
 @dataclass(frozen=True)
 class DailyReport:
@@ -43,31 +51,28 @@ def run_daily(
     sources: Sources,
     *,
     headers: Headers = Headers.EXACT,
-    strict: bool = False,
+    strict: bool = True,
     merge: bool = False,
     skip_unchanged: bool = False,
     readers: str | None = None,
 ) -> DailyReport:
     """Sync files and populations side by side, refresh all layers and let the group ``readers`` read gold.
 
-    Failed downloads, rejected responses and rejected files are warned about and returned. In strict
-    mode any of them stops the run before silver or gold change. Every step records its progress, so
+    Both syncs always run and keep their successes. A failed download or rejected response then raises
+    ``SyncFailed`` and skips the refresh, and a broken rule raises ``RuleViolation``; either way bronze, silver
+    and gold read as before. Without ``strict`` these are warned about and returned instead.
+
+    Each task's outcome is added to the audit table ``task_runs``. Every step records its progress, so
     after any stop, just run it again. ``merge`` spares recomputing the full history, and
     ``skip_unchanged`` saves a population answer only if it differs from the last one.
     """
-
-    def sync_files() -> DataFrame:
-        return sync.sync_files(lake, listed_files(sources.pages), sources.fetch, strict=strict).failed
-
-    def sync_populations() -> DataFrame:
-        if skip_unchanged:
-            responses.land_changed_responses(lake, sources.answers)
-            return responses.report_rejected(responses.unusable(sources.answers), strict)
-        return responses.report_rejected(responses.land_responses(lake, sources.answers), strict)
-
-    lake.set_up()
-    report = DailyReport(lake, *run_together(lake.spark, [sync_files, sync_populations]))
-    refresh.refresh(lake, headers=headers, strict=strict, merge=merge)
+    with logged_run(lake.set_up(), "file_sync", "population_fetch", "refresh") as (files, answers, layers):
+        syncs = [
+            partial(_sync_files, files, lake, sources, strict),
+            partial(_fetch_populations, answers, lake, sources, strict, skip_unchanged),
+        ]
+        report = DailyReport(lake, *run_together(lake.spark, syncs))
+        _refresh_layers(layers, lake, headers, strict, merge)
     if readers:
         access.grant_read(lake, readers)
     return report
@@ -91,4 +96,41 @@ def ask_servers(
     silent = pages.filter("NOT http_status <=> 200")
     sync.report_failures("directories that did not answer", silent.select("url"), strict)
     fetch = partial(web.fetch, client=client, id_column="download_id")
-    return Sources(pages.withColumnRenamed("body", "html"), fetch, answers)
+    return Sources(listed_files(pages.withColumnRenamed("body", "html")), fetch, answers)
+
+
+def _sync_files(outcome: Outcome, lake: Lake, sources: Sources, strict: bool) -> DataFrame:
+    with outcome:
+        run = sync.land_changes(lake, sources.listed, sources.fetch)
+        outcome.new_files, outcome.failures = run_together(lake.spark, [run.landed.count, run.failed.count])
+        if outcome.failures:
+            run.report(strict)
+        return run.failed
+
+
+def _fetch_populations(outcome: Outcome, lake: Lake, sources: Sources, strict: bool, skip_unchanged: bool) -> DataFrame:
+    with outcome:
+        if skip_unchanged:
+            new = responses.land_changed_responses(lake, sources.answers).filter("written")
+            rejected = responses.unusable(sources.answers)
+        else:
+            earlier = lake.response_log.read()
+            landings = responses.land_responses(lake, sources.answers)
+            new = landings.filter("outcome = 'landed'").join(earlier, "source_file", "left_anti")
+            rejected = responses.rejected(landings)
+        outcome.new_files, outcome.failures = run_together(lake.spark, [new.count, rejected.count])
+        return responses.report_rejected(rejected, strict) if outcome.failures else rejected
+
+
+def _refresh_layers(outcome: Outcome, lake: Lake, headers: Headers, strict: bool, merge: bool) -> None:
+    with outcome:
+        try:
+            bronze.load(lake, headers=headers, strict=strict, hold=True)
+        except RuleViolation:
+            # Each dataset's load stops by itself, and this names what stopped any of them.
+            blocking = bronze.blocking_files(lake)
+            outcome.failures = blocking.count()
+            bronze.report_files("bronze", blocking, strict)
+            raise
+        publish = partial(refresh.rebuild, lake, strict=strict, merge=merge)
+        outcome.new_files, _ = run_together(lake.spark, [bronze.held_files(lake).count, publish])

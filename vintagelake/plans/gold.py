@@ -27,11 +27,16 @@ CODE_COLUMNS = tuple(part.column for part in ID_LAYOUT.values())
 TEXT_COLUMNS = tuple(LABEL_COLUMNS[kind] for kind in ID_LAYOUT)
 
 
+def stats_inputs(populations: DataFrame, nation_id: str = NATION_ID, years: tuple[int, int] = STATS_YEARS) -> DataFrame:
+    """The rows that :func:`population_stats` summarises."""
+    return populations.filter((F.col("nation_id") == nation_id) & F.col("year").between(*years))
+
+
 def population_stats(
     populations: DataFrame, nation_id: str = NATION_ID, years: tuple[int, int] = STATS_YEARS
 ) -> DataFrame:
     """One row: mean and sample standard deviation of a nation's population over ``years``, both included."""
-    chosen = populations.filter((F.col("nation_id") == nation_id) & F.col("year").between(*years))
+    chosen = stats_inputs(populations, nation_id, years)
     return chosen.selectExpr("avg(population) AS mean_population", "stddev_samp(population) AS stddev_population")
 
 

@@ -24,6 +24,7 @@ from vintagelake.operators.latest import newest_cleaned
 from vintagelake.operators.rules import passing
 
 COMBINED_COLUMNS = ("kind", "code", "label", "abbr", *OUTLINE_COLUMNS)
+COMBINED_CLEANED = {column: OUTLINE_CONVERSIONS.get(column, f"trim({column})") for column in COMBINED_COLUMNS}
 
 COMBINED_RULES = {
     **NO_RESCUED_DATA,
@@ -37,8 +38,7 @@ COMBINED_RULES = {
 
 def current(delivered: DataFrame) -> DataFrame:
     """One cleaned row per kind and code of a combined table, from the newest valid version."""
-    cleaned = {column: OUTLINE_CONVERSIONS.get(column, f"trim({column})") for column in COMBINED_COLUMNS}
-    return newest_cleaned(passing(delivered, COMBINED_RULES), cleaned, ["kind", "code"])
+    return newest_cleaned(passing(delivered, COMBINED_RULES), COMBINED_CLEANED, ["kind", "code"])
 
 
 def split(combined: DataFrame, *carried: str) -> dict[Dataset, DataFrame]:

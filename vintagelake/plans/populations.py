@@ -27,10 +27,15 @@ def records(snapshots: DataFrame, *carried: str) -> DataFrame:
     return parsed.selectExpr("source_file", "index + 1 AS record_no", "typed.*", *carried)
 
 
-def valid_records(snapshots: DataFrame) -> DataFrame:
+def stamped_records(snapshots: DataFrame, *carried: str) -> DataFrame:
+    """As :func:`records`, each with its snapshot's ``stamp``."""
+    return records(with_stamp(snapshots, without_json_suffix()), "stamp", *carried)
+
+
+def valid_records(snapshots: DataFrame, *carried: str) -> DataFrame:
     """The records that keep their rules, of the snapshots that keep theirs, each with its snapshot's ``stamp``."""
-    stamped = with_stamp(passing(snapshots, POPULATION.rules), without_json_suffix())
-    return passing(records(stamped, "stamp"), RECORD_RULES).selectExpr(*POPULATION.key, "nation", "population", "stamp")
+    valid = passing(stamped_records(passing(snapshots, POPULATION.rules)), RECORD_RULES)
+    return valid.select(*POPULATION.key, "nation", "population", "stamp", *carried)
 
 
 def newest(snapshots: DataFrame) -> DataFrame:
@@ -43,12 +48,12 @@ def current(snapshots: DataFrame) -> DataFrame:
     return newest(snapshots).select("nation", "nation_id", "population", "year")
 
 
-def uncorrected(arrived: DataFrame, snapshots: DataFrame) -> DataFrame:
-    """The bad records of ``arrived`` whose nation and year have no valid record in a newer one of ``snapshots``."""
-    bad = failing(records(with_stamp(arrived, without_json_suffix()), "stamp"), RECORD_RULES)
-    corrections = newest(snapshots).selectExpr(*POPULATION.key, "stamp AS corrected_at")
-    compared = bad.join(corrections, list(POPULATION.key), "left")
-    return compared.filter("corrected_at IS NULL OR corrected_at <= stamp").drop("stamp", "corrected_at")
+def uncorrected(stamped: DataFrame) -> DataFrame:
+    """The bad :func:`stamped_records` that would be current: the newest of their key, then the greatest.
+
+    Null keys equal each other here. No later record can correct them, since it would break the same rule.
+    """
+    return failing(keep_greatest(stamped, POPULATION.key, ["stamp", "population"]), RECORD_RULES).drop("stamp")
 
 
 def rejected(snapshots: DataFrame) -> DataFrame:

@@ -115,7 +115,8 @@ class _Update:
         return table.rows_at(self.loaded[dataset], seen) if seen.generation == self.loaded[dataset].generation else None
 
     def _check_records(self, snapshots: DataFrame) -> None:
-        """Quarantine all bad population records. Only those of this update can stop it."""
+        """Quarantine all bad population records. Those that stop a strict update are also listed by themselves."""
         silver.set_aside(self.lake, POPULATION.name, populations.rejected(snapshots), strict=False)
         if self.strict:
-            report_violations(f"silver {POPULATION.name}", bronze.blocking_records(self.lake), strict=True)
+            blocking = self.lake.audit("population_blocking_records").replace(bronze.blocking_records(self.lake))
+            report_violations(f"silver {POPULATION.name}", blocking.rows, strict=True)

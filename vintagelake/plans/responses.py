@@ -31,7 +31,7 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         "url",
         "error",
     )
-    return lake.audit("response_landings").append(outcomes).rows
+    return lake.response_log.append(outcomes).rows
 
 
 def unusable(responses: DataFrame) -> DataFrame:
@@ -39,12 +39,17 @@ def unusable(responses: DataFrame) -> DataFrame:
     return responses.select("response_id", "url", _rejection().alias("outcome")).filter("outcome IS NOT NULL")
 
 
+def rejected(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that are failures."""
+    return outcomes.filter("outcome NOT IN ('landed', 'overwritten')")
+
+
 def report_rejected(outcomes: DataFrame, strict: bool = False) -> DataFrame:
-    """The outcomes that are failures, after warning about them or, in strict mode, raising."""
-    rejected = outcomes.filter("outcome NOT IN ('landed', 'overwritten')")
-    names = rejected.selectExpr("format_string('%s (response %d, %s)', url, response_id, outcome) AS name")
+    """The :func:`rejected` outcomes, after warning about them or, in strict mode, raising."""
+    failed = rejected(outcomes)
+    names = failed.selectExpr("format_string('%s (response %d, %s)', url, response_id, outcome) AS name")
     report_failures("population responses that were rejected", names, strict)
-    return rejected
+    return failed
 
 
 def land_changed_responses(lake: Lake, responses: DataFrame) -> DataFrame:

@@ -43,6 +43,13 @@ class SyncRun:
     def failed(self) -> DataFrame:
         return self.outcomes.filter("outcome = 'failed'").select("file_name", "last_modified", "url", "error")
 
+    @property
+    def landed(self) -> DataFrame:
+        return self.outcomes.filter("outcome = 'landed'")
+
+    def report(self, strict: bool) -> None:
+        report_failures("files that could not be landed", self.failed.select("file_name"), strict)
+
 
 def recorded(downloads: DataFrame) -> Fetch:
     """Answer every fetch from a table of download attempts."""
@@ -70,6 +77,13 @@ def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = Fa
     A failed file keeps its old state row, so the next run tries it again. Failures are reported only
     after the successes are recorded: as a warning or, in strict mode, by raising :class:`SyncFailed`.
     """
+    run = land_changes(lake, listed, fetch)
+    run.report(strict)
+    return run
+
+
+def land_changes(lake: Lake, listed: DataFrame, fetch: Fetch) -> SyncRun:
+    """As :func:`sync_files`, but it is left to the caller to report the failures."""
     state = lake.ingest_state.read()
     changes = materialize(classify(listed, state))
     wanted = changes.filter("status != 'unchanged'").select("file_name", "last_modified", "url")
@@ -87,9 +101,7 @@ def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = Fa
         "current_timestamp() AS run_at",
     )
     run = SyncRun(lake.landing_log.append(outcomes).rows)
-    landed = run.outcomes.filter("outcome = 'landed'")
-    lake.ingest_state.replace(upsert(state, landed, ["file_name"]).drop("merge_action"))
-    report_failures("files that could not be landed", run.failed.select("file_name"), strict)
+    lake.ingest_state.replace(upsert(state, run.landed, ["file_name"]).drop("merge_action"))
     return run
 
 

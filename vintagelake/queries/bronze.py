@@ -14,7 +14,7 @@ from vintagelake.datasets import ALL_DATA, DELIMITED, LOOKUPS, OBSERVATIONS, POP
 from vintagelake.functions.text import quoted
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
-from vintagelake.plans import bronze, lookups, responses, sync
+from vintagelake.plans import bronze, bronze_sql, lookups, responses, sync
 from vintagelake.queries.inputs import Inputs
 from vintagelake.sources import bodies
 from vintagelake.sources.delimited import Headers
@@ -129,6 +129,15 @@ def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_sql_forms(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Load every bronze table both by its SQL statement, which ignores headers, and by code, and compare them."""
+    by_program, by_sql = Lake.scratch(spark), Lake.scratch(spark)
+    Inputs(spark, data_dir).land_all(by_program)
+    bronze.load(by_program, strict=strict)
+    bronze_sql.load(by_program, by_sql, strict=strict)
+    return bronze_sql.compare(by_sql, by_program)
+
+
 def _loaded(
     spark: SparkSession, data_dir: str, datasets: Sequence[Dataset], strict: bool, headers: Headers = Headers.EXACT
 ) -> Lake:

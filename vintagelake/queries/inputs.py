@@ -1,16 +1,18 @@
 """A data folder's input tables and the cleaned views of them that the queries share."""
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES, Dataset, belongs_to
 from vintagelake.functions.codes import PERIODS
-from vintagelake.plans import lookups, observations, populations, silver
-from vintagelake.session import tune
+from vintagelake.plans import lookups, observations, populations, responses, silver, sync
+from vintagelake.session import run_together, tune
 from vintagelake.sources.downloads import versions
 from vintagelake.sources.tables import read_table, replay_in_order, stream_table
 from vintagelake.storage.folder import Folder
+from vintagelake.storage.lake import Lake
 from vintagelake.storage.table import Table
 from vintagelake.streaming.runner import default_batch_bytes
 
@@ -51,6 +53,12 @@ class Inputs:
         """The successfully downloaded versions of the datasets' files."""
         return versions(self.table("downloads").filter(belongs_to(datasets)))
 
+    def land_all(self, lake: Lake, due: Column | str = "true") -> None:
+        """Land the downloaded versions and population answers, or only those that are ``due`` by ``fetched_at``."""
+        land_files = partial(sync.land_versions, lake, versions(self.table("downloads")).filter(due))
+        land_answers = partial(responses.land_responses, lake, self.table("api_responses").filter(due))
+        run_together(lake.spark, [land_files, land_answers])
+
     def releases(self, name: str = "all_data") -> DataFrame:
         """The valid, typed observation rows of all versions."""
         return observations.releases(self.table(name))

@@ -3,6 +3,7 @@
 With ``strict`` a failed download or a broken rule raises before anything is published.
 """
 
+from contextlib import suppress
 from dataclasses import replace
 from datetime import datetime, timezone
 from functools import partial
@@ -11,13 +12,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import ALL_DATA, DATASETS
-from vintagelake.plans import bronze, catalog, daily, gold, refresh, responses, sync
+from vintagelake.functions.text import literals
+from vintagelake.operators.combine import union_all
+from vintagelake.operators.rules import RuleViolation
+from vintagelake.plans import bronze, catalog, daily, gold, refresh, responses, run_log, sync
 from vintagelake.queries.inputs import Inputs
 from vintagelake.session import run_together
-from vintagelake.sources.downloads import versions
+from vintagelake.sources.listings import listed_files
 from vintagelake.storage.lake import Lake
+from vintagelake.storage.scratch import materialize
 
 SCHEMA_CHANGE = datetime(2026, 4, 1, tzinfo=timezone.utc)
+FIRST_REFRESH = datetime(2026, 5, 1, tzinfo=timezone.utc)
+
+# The column by whose sum a reader can tell one state of a table from another.
+FIGURES = {
+    "silver.all_data": "value",
+    "silver.current_data": "value",
+    "silver.population": "population",
+    "gold.population_stats": "mean_population",
+    "gold.best_year": "total",
+    "gold.series_population": "value",
+}
 
 
 def daily_run(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
@@ -27,18 +43,14 @@ def daily_run(spark: SparkSession, data_dir: str, strict: bool = False) -> DataF
     earlier_state = partial(lake.ingest_state.replace, data.table("ingest_state"))
     run_together(spark, [earlier_rows, earlier_state])
 
-    fetch = sync.recorded(data.table("downloads"))
-    daily.run_daily(lake, daily.Sources(data.table("listing_pages"), fetch, data.table("api_responses")), strict=strict)
+    daily.run_daily(lake, _recorded_sources(data), strict=strict)
     return gold.BEST_YEAR.table(lake).read()
 
 
 def medallion_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land everything that was downloaded, build all 25 tables from it, and count their rows."""
     data, lake = Inputs(spark, data_dir), Lake.scratch(spark).set_up()
-    land_files = partial(sync.land_versions, lake, versions(data.table("downloads")))
-    land_populations = partial(responses.land_responses, lake, data.table("api_responses"))
-    run_together(spark, [land_files, land_populations])
-
+    data.land_all(lake)
     refresh.refresh(lake, strict=strict)
     return catalog.count_rows(lake)
 
@@ -53,3 +65,54 @@ def full_refresh(spark: SparkSession, data_dir: str, changed_at: datetime = SCHE
     sync.land_versions(lake, kept.filter(~early))
     refresh.refresh(lake, [ALL_DATA], full=True)
     return lake.silver(ALL_DATA).read()
+
+
+def job_failure_handling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily job three times, recovering from its failures step by step, and return its run log.
+
+    The second run leaves out the downloads and responses that failed. Before the third, bad files are set aside.
+    """
+    data, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    lake.ingest_state.replace(data.table("ingest_state"))
+
+    def run(sources: daily.Sources) -> None:
+        with suppress(sync.SyncFailed, RuleViolation):
+            daily.run_daily(lake, sources)
+
+    offered = _recorded_sources(data)
+    run(offered)
+    usable = offered.without(sync.SyncRun(lake.landing_log.read()).failed, responses.rejected(lake.response_log.read()))
+    run(usable)
+    bronze.set_aside_files(lake)
+    run(usable)
+    return run_log.task_runs(lake).read().drop("error", "finished_at")
+
+
+def named_tables(spark: SparkSession, data_dir: str, first_refresh: datetime = FIRST_REFRESH) -> DataFrame:
+    """Refresh at ``first_refresh`` and again with all files, each time reading the 25 tables in SQL by name alone."""
+    data, lake = Inputs(spark, data_dir), Lake.scratch(spark)
+    prefix = f"{lake.root.name.replace('-', '_')}_"
+    catalog.set_up(lake, prefix)
+    early, readings = F.col("fetched_at") < first_refresh, []
+    for refresh_no, due in enumerate((early, ~early), 1):
+        data.land_all(lake, due)
+        refresh.refresh(lake)
+        readings.append(materialize(spark.sql(_table_totals(prefix))).selectExpr(f"{refresh_no} AS refresh_no", "*"))
+    return union_all(readings)
+
+
+def _recorded_sources(data: Inputs) -> daily.Sources:
+    listed = listed_files(data.table("listing_pages"))
+    return daily.Sources(listed, sync.recorded(data.table("downloads")), data.table("api_responses"))
+
+
+def _table_totals(prefix: str) -> str:
+    """SQL for the size and the sum of figures of every table. A weightless row stands in for an empty one."""
+    names = [f"{layer}.{dataset.name}" for layer in ("bronze", "silver") for dataset in DATASETS]
+    names += [f"gold.{answer.name}" for answer in gold.ANSWERS]
+    rows = (f"SELECT '{name}', 1, double({FIGURES.get(name, 'NULL')}) FROM {prefix}{name}" for name in names)
+    return f"""SELECT split_part(name, '.', 1) AS layer, split_part(name, '.', 2) AS table_name,
+            sum(weight) AS row_count, sum(figure) AS figure_sum
+        FROM (SELECT explode(array({literals(names)})) AS name, 0 AS weight, double(NULL) AS figure
+            UNION ALL {" UNION ALL ".join(rows)})
+        GROUP BY name"""

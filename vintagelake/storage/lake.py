@@ -59,6 +59,11 @@ class Lake:
         """A receipt for every attempt to land one of the publisher's files."""
         return self.audit("file_landings", "file_name string, landed_path string, landed_bytes bigint")
 
+    @property
+    def response_log(self) -> Table:
+        """What became of every answer of the population service."""
+        return self.audit("response_landings", "response_id bigint, outcome string, source_file string")
+
     def bronze(self, dataset: Dataset) -> Table:
         description = f"Every loaded version of the {dataset.description}, as delivered"
         return Table(self.root / f"bronze/{dataset.name}", dataset.bronze_schema, description)

@@ -10,7 +10,7 @@ from __future__ import annotations
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 
@@ -224,6 +224,13 @@ class Table:
         if pointer.held_schema:
             self._point(replace(pointer.released(), version=pointer.version))
 
+    def filter_held(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Reduce each held folder to the rows that ``keep`` returns of it. Visible rows are not touched."""
+        pointer = self.pointer()
+        if pointer.held:
+            schema = self._schema(pointer.released())
+            self._point(pointer, held=[self.draft(keep(self.scan([name], schema))).folder for name in pointer.held])
+
     def start_over(self, folders: Sequence[str] = (), progress: Progress | None = None) -> None:
         """Begin a new generation with the declared schema, these ``folders`` and no stream progress.
 

@@ -63,7 +63,9 @@ def test_the_audit_recovers_every_conversation(spark):
     audit = chat.audit_examples(examples).collect()
     assert bag(row[:5] for row in audit) == bag(expected(*item) for item in conversations(odd_turns()).items())
     assert sum(row.formatted_chars for row in audit) == sum(len(row.text) for row in examples.collect())
+    assert bag(chat.expand_and_audit(documents(spark, odd_turns(), SCHEMA)).collect()) == bag(audit)
 
 
 def test_no_rows(spark):
     assert chat.audit_examples(chat.expand_conversations(documents(spark, [], SCHEMA))).isEmpty()
+    assert chat.expand_and_audit(documents(spark, [], SCHEMA)).isEmpty()

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from vintagelake.llm.dataflow import shuffle_partitions
 from vintagelake.llm.documents import or_empty
+from vintagelake.operators.combine import union_all
 
 BEGIN, SEPARATOR, END = "<s>", "<sep>", "</s>"
 TRAINED_ROLE = "assistant"
@@ -40,6 +41,20 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
     the last example holds its whole conversation, that must fit in one string. Other columns are ignored,
     and no rows give no examples.
     """
+    return union_all(map(_examples, _short_and_long(_conversations(turns, keep_unanswered))))
+
+
+def expand_and_audit(turns: DataFrame) -> DataFrame:
+    """:func:`audit_examples` of all that :func:`expand_conversations` makes with ``keep_unanswered``.
+
+    The examples of a short conversation are audited in the task that made them, so its text is shuffled only once.
+    """
+    parts = _short_and_long(_conversations(turns, keep_unanswered=True))
+    return union_all(audit_examples(_examples(part)) for part in parts)
+
+
+def _conversations(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
+    """One row per conversation: its ``length``, its ``written`` turns and the ``targets`` at which an example ends."""
     turn = F.struct("turn", or_empty("role").alias("role"), or_empty().alias("text"))
     ordered = turns.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
@@ -51,13 +66,16 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
         example = F.struct((index + 1).alias("n_turns"), trained.alias("trained"), complete.alias("complete"))
         return F.when(trained | (complete & F.lit(keep_unanswered)), example)
 
-    conversations = ordered.select(
+    return ordered.select(
         "conv_id",
         F.size("turns").alias("length"),
         F.transform("turns", written).alias("written"),
         F.array_compact(F.transform("turns", target)).alias("targets"),
     )
-    examples = _spread_long(conversations).select("conv_id", "written", F.inline("targets"))
+
+
+def _examples(conversations: DataFrame) -> DataFrame:
+    examples = conversations.select("conv_id", "written", F.inline("targets"))
     reply_chars = F.length(F.element_at("written", F.col("n_turns"))) - len(BEGIN + TRAINED_ROLE + SEPARATOR + END)
     formatted = examples.withColumns(
         {
@@ -69,15 +87,15 @@ def expand_conversations(turns: DataFrame, keep_unanswered: bool = False) -> Dat
     return formatted.select("conv_id", "n_turns", "text", loss_start, "loss_end", "complete")
 
 
-def _spread_long(conversations: DataFrame) -> DataFrame:
-    """Deal the examples of long conversations over all tasks, since their size grows with the length squared."""
+def _short_and_long(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Short conversations stay in place. The examples of long ones, of quadratic size, are dealt to all tasks."""
     is_long = F.col("length") > 2 * EXAMPLES_PER_BLOCK
     firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_BLOCK))
     blocks = conversations.filter(is_long).withColumn("first", F.explode(firsts))
     dealt = blocks.withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK)).repartition(
         shuffle_partitions(conversations), "conv_id", "first"
     )
-    return conversations.filter(~is_long).unionByName(dealt.drop("first"))
+    return conversations.filter(~is_long), dealt.drop("first")
 
 
 def parse_turns(text: Column) -> Column:

@@ -92,9 +92,9 @@ def _short_and_long(conversations: DataFrame) -> tuple[DataFrame, DataFrame]:
     is_long = F.col("length") > 2 * EXAMPLES_PER_BLOCK
     firsts = F.sequence(F.lit(1), F.greatest(F.size("targets"), F.lit(1)), F.lit(EXAMPLES_PER_BLOCK))
     blocks = conversations.filter(is_long).withColumn("first", F.explode(firsts))
-    dealt = blocks.withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK)).repartition(
-        shuffle_partitions(conversations), "conv_id", "first"
-    )
+    own = blocks.withColumn("targets", F.slice("targets", F.col("first"), EXAMPLES_PER_BLOCK))
+    needed = own.withColumn("written", F.slice("written", 1, F.array_max("targets.n_turns")))
+    dealt = needed.repartition(shuffle_partitions(conversations), "conv_id", "first")
     return conversations.filter(~is_long), dealt.drop("first")
 
 

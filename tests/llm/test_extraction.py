@@ -92,3 +92,11 @@ def test_odd_rows_and_no_rows(spark, tree):
     wanted = [(1, "u", ""), (2, None, ""), (None, "u", "Hi"), (None, "u", "Hi"), (3, "u", "\n\n".join(paragraphs))]
     assert bag(result) == bag(wanted)
     assert extracted(spark, tree, []) == []
+
+
+def test_an_article_is_found_inside_a_page_wide_form_and_whatever_its_subjects():
+    page = """<body><form id="page"><p>Search</p><aside><article>Teaser</article></aside>
+        <article class="post category-social-media tag-cookies"><p>Story</p>
+        <div class="comments"><article>Reply</article></div></article></form></body>"""
+    regions = {text: region for text, *_, region in text_blocks(page)}
+    assert regions == {"Search": "furniture", "Teaser": "furniture", "Story": "article", "Reply": "furniture"}

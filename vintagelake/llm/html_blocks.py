@@ -18,6 +18,7 @@ _UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
+_WITHOUT_ARTICLE_TAGS = _FURNITURE_TAGS - {"form"} | {"header"}
 _CLOSED_BY_THE_NEXT = frozenset("a dd dt li td th tr".split())
 
 # Words of class names, ids and ARIA roles that sites give to what surrounds an article.
@@ -26,6 +27,8 @@ _FURNITURE_NAME = re.compile(
     r"|consent|contentinfo|cookies?|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination"
     r"|popup|promo|related|replies|share|sidebar|social|sponsor[a-z]*|subscribe|widget)(?![a-z])"
 )
+# Publishing systems also list an article's subjects among its classes, and those can be any words.
+_SUBJECT_NAME = re.compile(r"(?<!\S)(?:category|tag|topic)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 
@@ -34,6 +37,7 @@ class _Element(NamedTuple):
     region: str
     unread: bool
     linked: bool
+    may_hold_article: bool
 
 
 def text_blocks(html: str) -> list[tuple[str, int, int, str]]:
@@ -53,7 +57,7 @@ class _Flattener(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[tuple[str, int, int, str]] = []
-        self._open = [_Element("", "unmarked", False, False)]
+        self._open = [_Element("", "unmarked", False, False, True)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._regions: Counter[str] = Counter()
@@ -102,15 +106,19 @@ class _Flattener(HTMLParser):
 
 def _nested(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower() if attributes else ""
+    named_furniture = bool(_FURNITURE_NAME.search(_SUBJECT_NAME.sub("", names) if tag == "article" else names))
     region = parent.region
     if tag == "main" or attributes.get("role") == "main":
         region = "article"
     elif tag in _FURNITURE_TAGS or (tag == "header" and region != "article"):
         region = "furniture"
-    elif tag not in ("html", "body") and _FURNITURE_NAME.search(names):
+    elif tag not in ("html", "body") and named_furniture:
         region = "furniture"
-    elif tag == "article" and region == "unmarked":
+    elif tag == "article" and parent.may_hold_article:
         region = "article"
+    # Some sites wrap the whole page in a form, so a form alone does not rule out an article inside it.
+    rules_out = tag not in ("html", "body") and (named_furniture or tag in _WITHOUT_ARTICLE_TAGS)
+    may_hold_article = parent.may_hold_article and not rules_out
     hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
     linked = parent.linked or (tag == "a" and "href" in attributes)
-    return _Element(tag, region, parent.unread or hidden or tag in _UNREAD_TAGS, linked)
+    return _Element(tag, region, parent.unread or hidden or tag in _UNREAD_TAGS, linked, may_hold_article)

@@ -45,6 +45,8 @@ def test_a_job_fails_by_default_and_recovers_once_a_held_snapshot_is_set_aside(s
     aside = bronze.set_aside_files(lake).select("source_file", "broken_rules")
     assert rows_of(aside) == [("population_20260102_000000.json", ["population_positive"])]
     daily.run_daily(lake, sources)
+    land(lake, ALL_DATA.file_type, "20260201_000000", data_file(data_line("n/a")))
+    daily.run_daily(lake, sources, strict=False)
 
     assert len(files_in(lake.landed_populations)) == 2
     assert rows_of(lake.silver(POPULATION).read().select("year", "population")) == [(2020, 5)]
@@ -55,6 +57,9 @@ def test_a_job_fails_by_default_and_recovers_once_a_held_snapshot_is_set_aside(s
         (2, "file_sync", "succeeded", 0, 0, 1),
         (2, "population_fetch", "succeeded", 0, 0, 1),
         (2, "refresh", "succeeded", 3, 0, 1),
+        (3, "file_sync", "succeeded", 0, 0, 1),
+        (3, "population_fetch", "succeeded", 0, 0, 1),
+        (3, "refresh", "succeeded", 0, 1, 1),
     ]
 
 

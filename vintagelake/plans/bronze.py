@@ -75,16 +75,15 @@ def stream_files(lake: Lake, dataset: Dataset, batch_bytes: int) -> DataFrame:
     return _files(lake, dataset, lake.spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d"))
 
 
-def held_files(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """After a load with ``hold``, the files that the release will make visible, with or without data lines."""
+def held_verdicts(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """After a load with ``hold``, the ``broken_rules`` of every file that was read since the last release."""
 
     def verdicts(dataset: Dataset) -> DataFrame:
         # Each batch adds one folder to the log and one to the held rows.
         log, batches = _log(lake, dataset), len(lake.bronze(dataset).pointer().held)
         return log.scan(log.pointer().folders[-batches:] if batches else [])
 
-    accepted = union_all(map(verdicts, datasets)).filter("size(broken_rules) = 0")
-    return _not_set_aside(lake, accepted).select("dataset", "source_file")
+    return _not_set_aside(lake, union_all(map(verdicts, datasets))).select("dataset", "source_file", "broken_rules")
 
 
 def load_log(lake: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:

@@ -133,4 +133,6 @@ def _refresh_layers(outcome: Outcome, lake: Lake, headers: Headers, strict: bool
             bronze.report_files("bronze", blocking, strict)
             raise
         publish = partial(refresh.rebuild, lake, strict=strict, merge=merge)
-        outcome.new_files, _ = run_together(lake.spark, [bronze.held_files(lake).count, publish])
+        verdicts = bronze.held_verdicts(lake)
+        counts = verdicts.selectExpr("count_if(size(broken_rules) = 0)", "count_if(size(broken_rules) > 0)")
+        (outcome.new_files, outcome.failures), _ = run_together(lake.spark, [counts.first, publish])

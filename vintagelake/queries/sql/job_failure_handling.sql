@@ -6,7 +6,9 @@ judged AS (
     UNION ALL
     SELECT source_file IN (SELECT source_file FROM loaded_documents) FROM population_landing WHERE outcome = 'landed'
 ),
-chosen AS (SELECT DISTINCT ON (nation_id, year) good FROM loaded_records ORDER BY stamp DESC, population DESC NULLS LAST),
+chosen AS (
+    SELECT DISTINCT ON (nation_id, year) good FROM loaded_records ORDER BY stamp DESC, population DESC NULLS LAST
+),
 counts AS (
     SELECT (SELECT count(*) FROM landed) AS files,
            (SELECT count(*) FROM source_sync WHERE outcome = 'failed') AS failed_files,

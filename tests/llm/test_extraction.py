@@ -100,3 +100,41 @@ def test_an_article_is_found_inside_a_page_wide_form_and_whatever_its_subjects()
         <div class="comments"><article>Reply</article></div></article></form></body>"""
     regions = {text: region for text, *_, region in text_blocks(page)}
     assert regions == {"Search": "furniture", "Teaser": "furniture", "Story": "article", "Reply": "furniture"}
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<a b='", "<!--", "<![", "</", "<?", "<script>", "<a b= "])
+def test_unfinished_markup_runs_to_the_end_of_the_page_in_one_pass(unfinished):
+    assert text_blocks("<p>1 < 2" + unfinished * 200_000) == [("1 < 2", 3, 0, "unmarked")]
+
+
+def test_references_of_any_length_are_decoded():
+    page = f"<p>&#{'1' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#{'0' * 5000};"
+    assert text_blocks(page) == [("\ufffd A \ufffd \ufffd", 4, 0, "unmarked")]
+
+
+def test_quotes_and_slashes_inside_tags():
+    page = """<p title="a > b" data-x='</p>'>one <svg/><a HREF=/path/>two</a> <script src="x"/><!-->three"""
+    assert text_blocks(page) == [("one two three", 3, 1, "unmarked")]
+
+
+def test_a_frame_around_the_page_is_no_furniture(spark, tree):
+    body = [prose(1, 7), prose(2, 70), prose(3, 40)]
+    story = f"<h1>{body[0]}</h1><p>{body[1]}<p>{body[2]}</p>"
+    sidebar = f'<div class="sidebar"><p>{prose(4, 60)}</div>'
+    pages = [
+        f'<div class="layout sidebar-right">{menu(5)}<article>{story}</article>{sidebar}</div>',
+        f'{menu(5)}<article class="post comments-open">{story}</article>{sidebar}',
+        f'<form id="page"><div class="nav-closed">{menu(5)}<div>{story}</div>{sidebar}',
+        f"<form><h1>Sign in</h1><label>{prose(6, 12)}</label></form>",
+    ]
+    assert extracted(spark, tree, pages) == ["\n\n".join(body)] * 3 + [""]
+
+
+def test_comments_are_recognised_by_their_heading(spark, tree):
+    story, remark = prose(1, 70), prose(2, 50)
+    pages = [
+        f"{menu(3)}<div><p>{story}</p><h2>Comments</h2><p>{remark}</p></div>",
+        f"<article><p>{story}</p><h3>2 replies</h3><article>{remark}</article></article>",
+        f"<article><p>{story}</p><h2>Comments</h2><p>{remark}</p></article>",
+    ]
+    assert extracted(spark, tree, pages) == [story, story, f"{story}\n\nComments\n\n{remark}"]

@@ -2,9 +2,11 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from collections.abc import Container
 from typing import NamedTuple
 
+from vintagelake.llm.html_tokens import END, START, tokens
+
 BLOCK_TYPE = "struct<text: string, words: int, link_words: int, region: string>"
 
 # HTML elements by the part they play in a page.
@@ -31,6 +33,23 @@ _FURNITURE_NAME = re.compile(
 _SUBJECT_NAME = re.compile(r"(?<!\S)(?:category|tag|topic)-\S+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
+# Headings under which readers' comments follow. Inside a marked article, "Comments" alone names a section.
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?P<alone>comments)|[0-9]+ (?:comments?|responses?|repl(?:y|ies))|comments \([0-9]+\)"
+    r"|(?:reader|user)s?'? comments|(?:add|leave) a (?:comment|reply)):?",
+    re.IGNORECASE,
+)
+# With fewer words, a box around a headline is a sign-in form or a notice even if the page holds nothing else.
+_MIN_FRAME_WORDS = 30
+
+
+class _Block(NamedTuple):
+    text: str
+    words: int
+    link_words: int
+    region: str
+
 
 class _Element(NamedTuple):
     tag: str
@@ -40,85 +59,137 @@ class _Element(NamedTuple):
     may_hold_article: bool
 
 
+class _Box(NamedTuple):
+    """An open form or element with a furniture name: its token's ``number``, and what the page held before it."""
+
+    number: int
+    depth: int
+    words: int
+    headlines: int
+
+
 def text_blocks(html: str) -> list[tuple[str, int, int, str]]:
     """The page's visible blocks in order: text, words, words inside links, and region.
 
-    The region is what the markup claims: ``article``, ``furniture`` or ``unmarked``.
+    The region is what the markup claims: ``article``, ``furniture`` or ``unmarked``. Sites also wrap whole pages
+    in forms or in names such as ``sidebar-right``. So where no article is found, a box with a headline and most of
+    the page's unlinked words is taken for such a frame, and the page is read again without its claim.
     """
-    flattener = _Flattener()
-    # The standard parser raises on malformed marked sections, which browsers read as comments.
-    flattener.feed(html.replace("<![", "<! ["))
-    flattener.close()
-    flattener.end_block()
-    return flattener.blocks
-
-
-class _Flattener(HTMLParser):
-    def __init__(self) -> None:
-        super().__init__()
-        self.blocks: list[tuple[str, int, int, str]] = []
+    page = _Flattener(html)
+    if all(block.region != "article" for block in page.blocks) and (frames := page.frames()):
+        return _Flattener(html, frames).blocks
+    return page.blocks
+
+
+class _Flattener:
+    def __init__(self, html: str, frames: Container[int] = ()) -> None:
+        self.blocks: list[_Block] = []
         self._open = [_Element("", "unmarked", False, False, True)]
         self._depths: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._regions: Counter[str] = Counter()
-        self._link_words = 0
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._link_words = self._plain_words = self._headlines = 0
+        self._boxes: list[_Box] = []
+        self._headed_boxes: dict[int, int] = {}
+        for number, (kind, content, attributes) in enumerate(tokens(html)):
+            if kind == START:
+                self._start(number, content, attributes, number in frames)
+            elif kind == END:
+                self._end(content)
+            else:
+                self._text(content)
+        self._end_block()
+        while len(self._open) > 1:
+            self._pop()
+
+    def frames(self) -> set[int]:
+        needed = max(self._plain_words // 2 + 1, _MIN_FRAME_WORDS)
+        return {number for number, words in self._headed_boxes.items() if words >= needed}
+
+    def _start(self, number: int, tag: str, attributes: dict[str, str], is_frame: bool) -> None:
         if tag in _BLOCK_TAGS:
-            self.end_block()
+            self._end_block()
             self._close("p")
         if tag in _CLOSED_BY_THE_NEXT and self._open[-1].tag == tag:
             self._close(tag)
         if tag == "br":
             self._pieces.append(" ")
-        if tag not in _VOID_TAGS:
-            self._open.append(_nested(self._open[-1], tag, dict(attrs)))
-            self._depths[tag] += 1
-
-    def handle_endtag(self, tag: str) -> None:
-        if tag in _BLOCK_TAGS:
-            self.end_block()
+        if tag in _VOID_TAGS:
+            return
+        parent, named = self._open[-1], _has_furniture_name(tag, attributes)
+        if named or tag == "form":
+            self._boxes.append(_Box(number, len(self._open), self._plain_words, self._headlines))
+        if is_frame and tag == "form":
+            self._open.append(parent._replace(tag=tag))
+        else:
+            self._open.append(_nested(parent, tag, attributes, named and not is_frame))
+        self._depths[tag] += 1
+        self._headlines += tag == "h1"
+
+    def _end(self, tag: str) -> None:
+        ended = self._end_block() if tag in _BLOCK_TAGS else None
         self._close(tag)
+        if ended and tag in _SUBHEADINGS and _opens_comments(ended):
+            self.blocks[-1] = ended._replace(region="furniture")
+            self._open[-1] = self._open[-1]._replace(region="furniture", may_hold_article=False)
 
-    def handle_data(self, data: str) -> None:
+    def _text(self, text: str) -> None:
         element = self._open[-1]
         if not element.unread:
-            self._pieces.append(data)
-            self._regions[element.region] += len(data.strip())
+            self._pieces.append(text)
+            self._regions[element.region] += len(text.strip())
             if element.linked:
-                self._link_words += len(data.split())
+                self._link_words += len(text.split())
 
-    def end_block(self) -> None:
+    def _end_block(self) -> _Block | None:
+        block = None
         if words := "".join(self._pieces).split():
             region = max(self._regions, key=self._regions.get)
-            self.blocks.append((" ".join(words), len(words), min(self._link_words, len(words)), region))
+            block = _Block(" ".join(words), len(words), min(self._link_words, len(words)), region)
+            self.blocks.append(block)
+            self._plain_words += block.words - block.link_words
         self._pieces.clear()
         self._regions.clear()
         self._link_words = 0
+        return block
 
     def _close(self, tag: str) -> None:
         """Close the innermost open ``tag``, if any, and whatever was left open inside it."""
-        if self._depths[tag]:
-            while (closed := self._open.pop().tag) != tag:
-                self._depths[closed] -= 1
-            self._depths[tag] -= 1
+        depth = self._depths[tag]
+        while depth and self._depths[tag] == depth:
+            self._pop()
+
+    def _pop(self) -> None:
+        self._depths[self._open.pop().tag] -= 1
+        if self._boxes and self._boxes[-1].depth == len(self._open):
+            box = self._boxes.pop()
+            if self._headlines > box.headlines:
+                self._headed_boxes[box.number] = self._plain_words - box.words
 
 
-def _nested(parent: _Element, tag: str, attributes: dict[str, str | None]) -> _Element:
-    names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower() if attributes else ""
-    named_furniture = bool(_FURNITURE_NAME.search(_SUBJECT_NAME.sub("", names) if tag == "article" else names))
+def _opens_comments(heading: _Block) -> bool:
+    """A linked heading only leads to the comments, and may stand above the article."""
+    found = _COMMENTS_HEADING.fullmatch(heading.text)
+    return bool(found) and not heading.link_words and not (found["alone"] and heading.region == "article")
+
+
+def _has_furniture_name(tag: str, attributes: dict[str, str]) -> bool:
+    if not attributes or tag in ("html", "body"):
+        return False
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).lower()
+    return bool(_FURNITURE_NAME.search(_SUBJECT_NAME.sub("", names) if tag == "article" else names))
+
+
+def _nested(parent: _Element, tag: str, attributes: dict[str, str], named_furniture: bool) -> _Element:
     region = parent.region
     if tag == "main" or attributes.get("role") == "main":
         region = "article"
-    elif tag in _FURNITURE_TAGS or (tag == "header" and region != "article"):
-        region = "furniture"
-    elif tag not in ("html", "body") and named_furniture:
+    elif named_furniture or tag in _FURNITURE_TAGS or (tag == "header" and region != "article"):
         region = "furniture"
     elif tag == "article" and parent.may_hold_article:
         region = "article"
     # Some sites wrap the whole page in a form, so a form alone does not rule out an article inside it.
-    rules_out = tag not in ("html", "body") and (named_furniture or tag in _WITHOUT_ARTICLE_TAGS)
-    may_hold_article = parent.may_hold_article and not rules_out
-    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style") or ""))
+    may_hold_article = parent.may_hold_article and not (named_furniture or tag in _WITHOUT_ARTICLE_TAGS)
+    hidden = "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
     linked = parent.linked or (tag == "a" and "href" in attributes)
     return _Element(tag, region, parent.unread or hidden or tag in _UNREAD_TAGS, linked, may_hold_article)

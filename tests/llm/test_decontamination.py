@@ -63,6 +63,16 @@ def test_proximity_allows_inserted_and_swapped_words(spark, slop, wanted):
     assert sorted(row.key.doc_id for row in matches.collect()) == wanted
 
 
+def test_a_saved_index_serves_phrases_and_benchmarks(spark, tmp_path):
+    rows = [(1, "A b, c a b"), (1, "A b, c a b"), (None, "x a b"), (2, None), (3, "b a")]
+    decontamination.build_index(documents(spark, rows)).write.parquet(str(tmp_path / "index"))
+    index, items = spark.read.parquet(str(tmp_path / "index")), [(7, "a B"), (7, "a B"), (8, None)]
+    found = decontamination.find_phrases(index, documents(spark, items, ITEMS))
+    assert bag(found) == bag([(7, 1, 0, 2), (7, 1, 3, 2)] * 2 + [(7, None, 1, 2)])
+    measured = decontamination.measure_indexed(index, documents(spark, items, ITEMS))
+    assert bag(measured.drop("matches")) == bag(brute_force(rows, items))
+
+
 def test_only_contaminated_rows_are_dropped(spark):
     rows, items = planted()
     docs = documents(spark, rows)

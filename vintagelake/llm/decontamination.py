@@ -54,6 +54,16 @@ def build_index(docs: DataFrame, n_segments: int | None = None) -> DataFrame:
     return store(postings.sortWithinPartitions("term"))
 
 
+def find_phrases(index: DataFrame, items: DataFrame, slop: int = 0) -> DataFrame:
+    """Where the whole texts of ``items`` (``item_id, text``) occur: ``item_id, doc_id, start, length``, in words.
+
+    ``index`` comes from :func:`build_index`, and may have been saved and read again. See :func:`search` for
+    ``slop``. An item without words occurs nowhere, a repeated item counts once, and a repeated row matches again.
+    """
+    found = search(index, items.select("item_id", words_of(or_empty()).alias("words")), slop)
+    return found.join(_indexed_rows(index), "doc").select("item_id", "key.doc_id", "start", "length")
+
+
 def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """All occurrences of the ``phrases`` (``item_id, words``), as ``item_id, doc, start, length``.
 
@@ -61,6 +71,8 @@ def search(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
     where the rarest word puts it, which finds passages with words inserted or swapped. ``start`` is the
     position that the rarest word implies for the first.
     """
+    if slop < 0:
+        raise ValueError("slop must be at least 0")
     wanted = phrases.filter(F.size("words") > 0).select("item_id", F.transform("words", term_of).alias("terms"))
     numbered = store(wanted.distinct().withColumn("phrase", F.monotonically_increasing_id()))
     steps = store(_by_rarity(index, numbered))
@@ -97,6 +109,8 @@ def _intersect(candidates: DataFrame, index: DataFrame, steps: DataFrame, slop:
 
 def benchmark_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """``item_id`` as a string, and each run of ``window`` of its ``words``. A shorter item is one window."""
+    if window < 1:
+        raise ValueError("window must be at least 1")
     items = benchmark.select(
         F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), words_of(or_empty()).alias("words")
     )
@@ -118,29 +132,34 @@ def measure_contamination(
     its own text, also under a null or repeated id. Items with one id are one item, and a null id is the
     empty string. Other columns are ignored. No documents give no rows; no items leave all documents clean.
     """
-    measured = _contamination(docs, benchmark, window, slop)
+    return measure_indexed(build_index(docs), benchmark, window, slop)
+
+
+def measure_indexed(index: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
+    """As :func:`measure_contamination`, from a kept :func:`build_index`, so that a new benchmark needs no texts."""
+    measured = _contamination(index, benchmark, window, slop)
     return measured.select("key.doc_id", *measured.drop("key").columns)
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS, slop: int = 0) -> DataFrame:
     """The rows that :func:`measure_contamination` finds clean, with all their columns."""
-    contaminated = _contamination(docs, benchmark, window, slop).filter("contaminated")
+    contaminated = _contamination(build_index(docs), benchmark, window, slop).filter("contaminated")
     keys = store(contaminated.selectExpr("key AS doc").distinct())
     return lookup_join(keyed_rows(docs), keys, "doc", ["doc"], "left_anti").select("row.*")
 
 
-def _contamination(docs: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
-    if window < 1 or slop < 0:
-        raise ValueError("window must be at least 1, and slop at least 0")
-    index = build_index(docs)
+def _indexed_rows(index: DataFrame) -> DataFrame:
+    ends = index.filter(F.col("term") == term_of(F.lit(_END_WORD)))
+    return ends.selectExpr("doc", "key", "bigint(position) AS n_words")
+
+
+def _contamination(index: DataFrame, benchmark: DataFrame, window: int, slop: int) -> DataFrame:
     found = search(index, benchmark_windows(benchmark, window), slop).groupBy("doc")
     hits = found.agg(
         F.sort_array(F.collect_set("item_id")).alias("items"),
         F.sort_array(F.collect_set(F.struct("start", "length"))).alias("matches"),
     )
-    ends = index.filter(F.col("term") == term_of(F.lit(_END_WORD)))
-    lengths = ends.selectExpr("doc", "key", "bigint(position) AS n_words")
-    listed = lengths.join(hits, "doc", "left").withColumns(
+    listed = _indexed_rows(index).join(hits, "doc", "left").withColumns(
         {name: F.coalesce(name, F.array()) for name in ("items", "matches")}
     )
     covered = F.flatten(F.transform("matches", lambda match: F.sequence(match.start, match.start + match.length - 1)))

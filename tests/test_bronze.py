@@ -173,6 +173,26 @@ def test_snapshots_load_nested_and_misfits_name_their_rule(lake):
     assert (row.source_file, row.annotations, row.data) == ("good.json", {"rows": "1"}, [record("2020", "5120.0")])
 
 
+def test_snapshots_load_whatever_their_size_and_depth(lake):
+    # The oversized values and the faults are made up for the test.
+    good = {"annotations": {"note": "?"}, "columns": POPULATION_COLUMNS, "data": [record(2020, 5)], "page": None}
+    deep, long = "[" * 1100 + "]" * 1100, "x" * 21_000_000
+    notes = {"deep": deep, "long": f'"{long}"', "number": "1" * 5000}
+    faults = {"key": {"new": 1}, "shape": {"page": [1]}, "record": {"data": [None]}, "scalar": {"data": [1]}}
+    texts = {name: json.dumps(good).replace('"?"', note) for name, note in notes.items()}
+    texts |= {name: json.dumps(good | fault).replace('"?"', deep) for name, fault in faults.items()}
+    texts["cut"] = texts["deep"][:-1]
+    for name, text in texts.items():
+        (local(lake.landed_populations.create()) / f"{name}.json").write_text(text)
+
+    bronze.load(lake, [POPULATION])
+    loaded = lake.bronze(POPULATION).read().selectExpr("source_file", "length(annotations.note)", "data", "page")
+    sizes = {"deep.json": len(deep), "long.json": len(long), "number.json": 5000}
+    assert sorted(loaded.collect()) == [(name, size, [record("2020", "5")], None) for name, size in sizes.items()]
+    rescued = bronze.rejected_files(lake, [POPULATION]).filter("array_contains(broken_rules, 'no_rescued_data')")
+    assert {row.source_file for row in rescued.collect()} == {f"{name}.json" for name in (*faults, "cut")}
+
+
 def test_a_failed_full_refresh_keeps_the_old_rows_and_a_good_one_the_imported_ones(spark, lake):
     refresh.import_history(lake, {ALL_DATA: frame(spark, [observation("7", "1990")], "all_data")})
     land(lake, FILE, JANUARY, data_file(data_line("1")))

@@ -1,5 +1,6 @@
-"""Checks on JSON text."""
+"""Check and read JSON text, also where it exceeds the limits of Spark's parser."""
 
+import json
 import re
 import sys
 
@@ -7,7 +8,8 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import BooleanType, StructType
 
 # Tasks carry the second check with them, so executors need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -44,6 +46,57 @@ def is_json(text: Column) -> Column:
     return parsed | check_again(F.when(doubtful, F.make_valid_utf8(text)))
 
 
+def reparse(refused: Column, schema: StructType) -> Column:
+    """Read documents that ``from_json`` has ``refused``, in case only their size or depth was the reason.
+
+    Null for a text too short to reach a limit, for a malformed one, and for one with a key that ``schema`` lacks or
+    a value of the wrong shape. ``schema`` nests arrays, maps and strings; as a string, any value is its JSON text.
+    """
+    kind = to_arrow_type(schema)
+
+    def read(text: str | None) -> dict | None:
+        try:
+            return _read_as(text.strip(), kind) if text and _is_well_formed(text) else None
+        except (KeyError, ValueError):
+            return None
+
+    @F.arrow_udf(schema)
+    def read_again(texts: pa.Array) -> pa.Array:
+        return pa.array([read(one.as_py()) for one in texts], kind)
+
+    return read_again(F.when(F.octet_length(refused) >= _SMALLEST_PARSER_LIMIT, F.make_valid_utf8(refused)))
+
+
+def _read_as(text: str, kind: pa.DataType) -> object:
+    """Follow ``kind`` into a well-formed value. The depth of the calls is that of the type, not of the text."""
+    if text == "null":
+        return None
+    if pa.types.is_string(kind):
+        return json.loads(text).encode(errors="replace") if text[0] == '"' else text
+    if text[0] != ("[" if pa.types.is_list(kind) else "{"):
+        raise ValueError(f"not a value of type {kind}")
+    inside = _members(text)
+    if pa.types.is_list(kind):
+        return [_read_as(value, kind.value_type) for value in inside]
+    pairs = zip(map(json.loads, inside[::2]), inside[1::2])
+    if pa.types.is_map(kind):
+        return [(name.encode(errors="replace"), _read_as(value, kind.item_type)) for name, value in pairs]
+    return {name: _read_as(value, kind.field(name).type) for name, value in pairs}
+
+
+def _members(container: str) -> list[str]:
+    """The texts directly inside a well-formed array or object. Those of an object are names and values in turn."""
+    found, depth, start = [], 0, 0
+    for token in _TOKEN.finditer(container):
+        symbol = token.lastgroup or token[0]
+        if depth == 1:
+            start = token.start()
+        depth += (symbol in "[{") - (symbol in "]}")
+        if depth == 1 and symbol in "sv]}":
+            found.append(container[start : token.end()])
+    return found
+
+
 def _is_well_formed(text: str) -> bool:
     levels: list[list[str]] = [[]]
     for token in _TOKEN.finditer(text):

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 from vintagelake.datasets import POPULATION, POPULATION_FIELDS
-from vintagelake.functions.documents import STRICT_JSON
+from vintagelake.functions.documents import STRICT_JSON, reparse
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.text import literals, quoted
 from vintagelake.operators.rules import rule_names, violation_bits
@@ -24,14 +25,20 @@ def parse_snapshots(documents: DataFrame) -> DataFrame:
     """Parse documents into bronze rows with the declared nested schema.
 
     A document that doesn't fit it, by an unknown top-level key or a value of the wrong shape, is
-    kept whole in ``_rescued_data``.
+    kept whole in ``_rescued_data``. Its size and depth decide nothing.
     """
     declared = ", ".join(f"{quoted(column)} {kind}" for column, kind in POPULATION.nested_types.items())
     parsed = F.from_json("text", f"{declared}, misfit string", {**STRICT_JSON, "columnNameOfCorruptRecord": "misfit"})
-    fits = f"""parsed.misfit IS NULL
-        AND array_size(array_except(json_object_keys(text), array({literals(POPULATION.columns)}))) = 0
-        AND exists(parsed.data, record -> record IS NULL) IS NOT TRUE"""
-    return documents.withColumn("parsed", computed_once(parsed)).selectExpr(
+    understood = f"""parsed.misfit IS NULL
+        AND array_size(array_except(json_object_keys(text), array({literals(POPULATION.columns)}))) = 0"""
+    tried = (
+        documents.withColumn("parsed", computed_once(parsed))
+        .withColumn("refused", computed_once(F.expr(f"if({understood}, NULL, text)")))
+        .withColumn("reparsed", computed_once(reparse(F.col("refused"), StructType.fromDDL(declared))))
+        .withColumn("parsed", F.coalesce("reparsed", F.col("parsed").dropFields("misfit")))
+    )
+    fits = "(refused IS NULL OR reparsed IS NOT NULL) AND exists(parsed.data, record -> record IS NULL) IS NOT TRUE"
+    return tried.selectExpr(
         *(f"parsed.{quoted(column)}" for column in POPULATION.columns),
         f"if({fits}, NULL, text) AS _rescued_data",
         "source_file",

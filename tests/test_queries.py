@@ -39,6 +39,14 @@ def test_query_without_a_statement_accepts_empty_tables(spark, empty_dir, name):
     assert result.isEmpty() or name == "gold_read_access"
 
 
+def test_queries_leave_the_settings_of_a_session_as_they_were(spark, awkward_dir):
+    untuned = spark.newSession()
+    before = untuned.conf.getAll
+    for name in ("listing_extract", "silver_series", "stream_population_upsert"):
+        assert_as_stated(all_queries()[name](untuned, str(awkward_dir)), name, awkward_dir)
+    assert untuned.conf.getAll == before
+
+
 def test_every_query_is_documented(request):
     listed = re.findall(r"\*\*(\w+)\*\*", (request.config.rootpath / "docs/queries.md").read_text())
     assert listed == list(all_queries())

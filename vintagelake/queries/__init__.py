@@ -3,6 +3,8 @@
 ``data_dir`` holds the input tables described in :mod:`vintagelake.sources.tables`. A query that lands
 files or stores tables does so in a new lake under ``spark.checkpoint.dir``. To work on a lasting lake,
 call the functions in ``plans``, ``streaming`` and ``analytics`` that these queries are made of.
+
+Queries that run jobs when called are marked ``tuned``. None leaves the caller's session settings changed.
 """
 
 import inspect

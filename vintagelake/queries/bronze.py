@@ -16,6 +16,7 @@ from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, bronze_sql, lookups, responses, sync
 from vintagelake.queries.inputs import Inputs
+from vintagelake.session import tuned
 from vintagelake.sources import bodies
 from vintagelake.sources.delimited import Headers
 from vintagelake.storage.lake import Lake
@@ -35,6 +36,7 @@ def rescued_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return bodies.misfit_lines(Inputs(spark, data_dir).table("downloads"))
 
 
+@tuned
 def bronze_observations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Both observation tables after loading every version whose header and lines are all in order."""
     lake = _loaded(spark, data_dir, OBSERVATIONS, strict)
@@ -42,17 +44,20 @@ def bronze_observations(spark: SparkSession, data_dir: str, strict: bool = False
     return union_all(tables).drop("_rescued_data")
 
 
+@tuned
 def bronze_series(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The series table after loading every sound version, with codes and padding exactly as delivered."""
     return _loaded(spark, data_dir, [SERIES], strict).bronze(SERIES).read().drop("_rescued_data")
 
 
+@tuned
 def bronze_lookups(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The seven lookup tables, shown as one, after loading every sound version."""
     lake = _loaded(spark, data_dir, LOOKUPS, strict)
     return lookups.combine({lookup: lake.bronze(lookup).read() for lookup in LOOKUPS}, "source_file")
 
 
+@tuned
 def bronze_population(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """The population snapshots that fit the declared shape, each with its columns and number of records."""
     lake = Lake.scratch(spark)
@@ -62,6 +67,7 @@ def bronze_population(spark: SparkSession, data_dir: str, strict: bool = False)
     return loaded.selectExpr("source_file", "columns AS column_names", "size(data) AS record_count")
 
 
+@tuned
 def bronze_positional(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load by column position, whatever the headers say; count each version's lines, bad lines and rows."""
     lake = _loaded(spark, data_dir, DELIMITED, strict, Headers.IGNORED)
@@ -70,11 +76,13 @@ def bronze_positional(spark: SparkSession, data_dir: str, strict: bool = False)
     return verdicts.join(_rows_per_file(stored, "loaded_rows"), "source_file", "left").fillna(0)
 
 
+@tuned
 def bronze_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all ten delimited datasets and list the files that were refused, with every reason, for follow-up."""
     return bronze.rejected_files(_loaded(spark, data_dir, DELIMITED, strict=False), DELIMITED)
 
 
+@tuned
 def additive_schema_drift(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load full-history files with columns added at the end too; show each version's drift and what it stored."""
     lake = _loaded(spark, data_dir, [ALL_DATA], strict, Headers.ADDITIVE)
@@ -87,6 +95,7 @@ def additive_schema_drift(spark: SparkSession, data_dir: str, strict: bool = Fal
     return verdicts.join(stored, "source_file", "left").fillna(0)
 
 
+@tuned
 def bronze_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datetime] = RUN_TIMES) -> DataFrame:
     """Load in separate runs as files are fetched, then once more; show which run stored each file's rows.
 
@@ -105,6 +114,7 @@ def bronze_restart(spark: SparkSession, data_dir: str, run_times: Sequence[datet
     return union_all(added).groupBy("source_file", "run_no").agg(F.count("*").alias("row_count"))
 
 
+@tuned
 def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load strictly; if that stops, take the bad lines out in place and resume. Count each version's rows."""
     lake = Lake.scratch(spark)
@@ -129,6 +139,7 @@ def bronze_fail_and_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def bronze_sql_forms(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Load every bronze table both by its SQL statement, which ignores headers, and by code, and compare them."""
     by_program, by_sql = Lake.scratch(spark), Lake.scratch(spark)

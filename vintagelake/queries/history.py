@@ -8,21 +8,25 @@ from vintagelake.analytics import history, monitoring, nations
 from vintagelake.datasets import ALL_DATA
 from vintagelake.plans import retention
 from vintagelake.queries.inputs import TABLE_NAMES, Inputs
+from vintagelake.session import tuned
 from vintagelake.storage.lake import Lake
 
 AS_OF = datetime(2024, 7, 1, tzinfo=timezone.utc)
 
 
+@tuned
 def version_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered version of every table: its stamp, its place in its file's history and its size."""
     return history.version_inventory(_versions(Inputs(spark, data_dir)))
 
 
+@tuned
 def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long versions took from release to landing, by table and month, to see when the sync fell behind."""
     return monitoring.delivery_delays(_versions(Inputs(spark, data_dir)))
 
 
+@tuned
 def observation_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The audit trail of every observation: each value it has had, and from when to when."""
     return history.value_history(Inputs(spark, data_dir).table("all_data"))
@@ -33,21 +37,25 @@ def observations_as_of(spark: SparkSession, data_dir: str, moment: datetime = AS
     return history.as_of(Inputs(spark, data_dir).table("all_data"), moment)
 
 
+@tuned
 def version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each version of a data file added, removed, changed and kept."""
     return history.version_diff(Inputs(spark, data_dir).table("all_data"))
 
 
+@tuned
 def deleted_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Observations that the publisher has withdrawn but that live on in silver."""
     return history.deleted_observations(Inputs(spark, data_dir).table("all_data"))
 
 
+@tuned
 def standing_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current observations that the publisher still stands by: silver with the withdrawals applied."""
     return history.standing_observations(Inputs(spark, data_dir).table("all_data"))
 
 
+@tuned
 def revision_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how far each series' figures have moved since their first release."""
     return history.revision_summary(Inputs(spark, data_dir).table("all_data"))
@@ -64,6 +72,7 @@ def label_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.label_changes(data.table("code_lookups"), data.series())
 
 
+@tuned
 def raw_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a bronze table without the versions that nothing depends on; show the decision on each."""
     lake = Lake.scratch(spark)

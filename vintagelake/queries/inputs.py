@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from vintagelake.datasets import ALL_DATA, CURRENT_DATA, POPULATION, SERIES, Dataset, belongs_to
 from vintagelake.functions.codes import PERIODS
 from vintagelake.plans import lookups, observations, populations, responses, silver, sync
-from vintagelake.session import run_together, tune
+from vintagelake.session import run_together
 from vintagelake.sources.downloads import versions
 from vintagelake.sources.tables import read_table, replay_in_order, stream_table
 from vintagelake.storage.folder import Folder
@@ -25,10 +25,10 @@ TABLE_NAMES = {
 
 
 class Inputs:
-    """The tables in ``data_dir``. Opening them applies :func:`vintagelake.session.tune` to the session."""
+    """The tables in ``data_dir``."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
-        self.folder = Folder(tune(spark), data_dir)
+        self.folder = Folder(spark, data_dir)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.folder, name)

@@ -17,7 +17,7 @@ from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, catalog, daily, gold, refresh, responses, run_log, sync
 from vintagelake.queries.inputs import Inputs
-from vintagelake.session import run_together
+from vintagelake.session import run_together, tuned
 from vintagelake.sources.listings import listed_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
@@ -36,6 +36,7 @@ FIGURES = {
 }
 
 
+@tuned
 def daily_run(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Run the daily job on a lake that holds the earlier deliveries, and return the best-year table."""
     data, lake = Inputs(spark, data_dir), Lake.scratch(spark)
@@ -47,6 +48,7 @@ def daily_run(spark: SparkSession, data_dir: str, strict: bool = False) -> DataF
     return gold.BEST_YEAR.table(lake).read()
 
 
+@tuned
 def medallion_refresh(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land everything that was downloaded, build all 25 tables from it, and count their rows."""
     data, lake = Inputs(spark, data_dir), Lake.scratch(spark).set_up()
@@ -55,6 +57,7 @@ def medallion_refresh(spark: SparkSession, data_dir: str, strict: bool = False)
     return catalog.count_rows(lake)
 
 
+@tuned
 def full_refresh(spark: SparkSession, data_dir: str, changed_at: datetime = SCHEMA_CHANGE) -> DataFrame:
     """Load bronze without footnotes until ``changed_at``, then rebuild it with them; return silver."""
     lake = Lake.scratch(spark)
@@ -67,6 +70,7 @@ def full_refresh(spark: SparkSession, data_dir: str, changed_at: datetime = SCHE
     return lake.silver(ALL_DATA).read()
 
 
+@tuned
 def job_failure_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the daily job three times, recovering from its failures step by step, and return its run log.
 
@@ -88,6 +92,7 @@ def job_failure_handling(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_log.task_runs(lake).read().drop("error", "finished_at")
 
 
+@tuned
 def named_tables(spark: SparkSession, data_dir: str, first_refresh: datetime = FIRST_REFRESH) -> DataFrame:
     """Refresh at ``first_refresh`` and again with all files, each time reading the 25 tables in SQL by name alone."""
     data, lake = Inputs(spark, data_dir), Lake.scratch(spark)

@@ -11,10 +11,11 @@ from vintagelake.functions.codes import QUARTERS
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import gate, observations
 from vintagelake.queries.inputs import Inputs
-from vintagelake.session import run_together
+from vintagelake.session import run_together, tuned
 from vintagelake.storage.lake import Lake
 
 
+@tuned
 def update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only the full-history files without a bad row; show each file's verdict and stored rows."""
     lake = Lake.scratch(spark)
@@ -24,6 +25,7 @@ def update_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.join(published, "source_file", "left").fillna({"published_rows": 0})
 
 
+@tuned
 def observation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad observation rows apart, and return the bad ones with every rule they break."""
     lake = Lake.scratch(spark)

@@ -6,46 +6,54 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vintagelake.datasets import CURRENT_DATA
 from vintagelake.queries.inputs import Inputs
+from vintagelake.session import tuned
 from vintagelake.storage.lake import Lake
 from vintagelake.streaming import arrivals, current_values
 
 
+@tuned
 def stream_latest_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every recent observation, and how many rows were seen for it."""
     rows = Inputs(spark, data_dir).stream("current_data")
     return current_values.track_observations(Lake.scratch(spark), rows).read()
 
 
+@tuned
 def stream_best_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series' best year, maintained while versions add and revise its quarters."""
     rows = Inputs(spark, data_dir).stream("all_data")
     return current_values.track_best_years(Lake.scratch(spark), rows).read()
 
 
+@tuned
 def stream_population_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """One population per nation and year, upserted as snapshots arrive."""
     snapshots = Inputs(spark, data_dir).stream("population_snapshots")
     return current_values.track_populations(Lake.scratch(spark), snapshots).read()
 
 
+@tuned
 def stream_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """An event for every time a directory page shows a new file or a newer version of one."""
     job = partial(arrivals.watch_listings, Lake.scratch(spark))
     return Inputs(spark, data_dir).replay("listing_pages", ["fetched_at", "listing_id"], job).read()
 
 
+@tuned
 def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and violations per day of arrival, with an alert above one percent."""
     rows = Inputs(spark, data_dir).stream("all_data")
     return arrivals.track_daily_quality(Lake.scratch(spark), rows).read()
 
 
+@tuned
 def stream_late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries that came after a newer version of their file, or came a second time."""
     job = partial(arrivals.flag_late_versions, Lake.scratch(spark))
     return Inputs(spark, data_dir).replay("all_data", ["landed_at"], job).read()
 
 
+@tuned
 def stream_drop_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recent-years rows with repeated lines and repeated deliveries stored only once."""
     rows = Inputs(spark, data_dir).stream("current_data")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vintagelake.analytics import monitoring
 from vintagelake.plans import responses, sync
 from vintagelake.queries.inputs import Inputs
+from vintagelake.session import tuned
 from vintagelake.sources import listings
 from vintagelake.sources.downloads import attempted_versions
 from vintagelake.storage.lake import Lake
@@ -16,6 +17,7 @@ from vintagelake.storage.scratch import materialize
 FRESHNESS_DATE = date(2026, 7, 1)
 
 
+@tuned
 def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up a lake, load the ingestion state, set up again, and return the state, which must be intact."""
     return _lake_with_state(spark, Inputs(spark, data_dir)).set_up().ingest_state.read()
@@ -32,6 +34,7 @@ def file_change_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.classify(listings.listed_files(data.table("listing_pages")), data.table("ingest_state"))
 
 
+@tuned
 def source_sync(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Land the new and updated files; show each file's outcome and its state row after the run."""
     data = Inputs(spark, data_dir)
@@ -41,6 +44,7 @@ def source_sync(spark: SparkSession, data_dir: str, strict: bool = False) -> Dat
     return outcomes.join(lake.ingest_state.read(), "file_name", "full").fillna({"outcome": "unlisted"})
 
 
+@tuned
 def source_sync_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync with each file's first download attempt, then again with all; show which run landed each file."""
     data = Inputs(spark, data_dir)
@@ -65,12 +69,14 @@ def source_sync_retry(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def state_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ingestion state after merging in every file's latest download, with what happened to each row."""
     data = Inputs(spark, data_dir)
     return sync.record_downloads(_lake_with_state(spark, data), data.table("downloads"))
 
 
+@tuned
 def versioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every downloaded version under its own stamped path, with a size and digest as its receipt."""
     versions = attempted_versions(Inputs(spark, data_dir).table("downloads"))
@@ -85,6 +91,7 @@ def versioned_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@tuned
 def population_landing(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
     """Save the population responses that are JSON, and say for each response what became of it."""
     outcomes = responses.land_responses(Lake.scratch(spark), Inputs(spark, data_dir).table("api_responses"))
@@ -92,6 +99,7 @@ def population_landing(spark: SparkSession, data_dir: str, strict: bool = False)
     return outcomes.drop("url", "error")
 
 
+@tuned
 def unchanged_snapshot_skip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save only the population responses that differ from the one before, and name each one's copy."""
     answers = Inputs(spark, data_dir).table("api_responses")

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import wraps
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -36,18 +37,29 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 def tune(spark: SparkSession) -> SparkSession:
     """Fill in the performance settings that the session's owner has left unset. No result depends on them."""
+    for name, value in _unset_tuning(spark).items():
+        spark.conf.set(name, value)
+    return spark
 
-    def default(name: str, value: str | int) -> None:
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, str(value))
 
-    for setting in TUNING.items():
-        default(*setting)
-    if is_local(spark):
-        default("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+def tuned(job: Callable[..., T]) -> Callable[..., T]:
+    """Give a function of a session the settings of :func:`tune` while it runs, and leave the session as it was."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **options) -> T:
+        with scoped_settings(spark, _unset_tuning(spark)):
+            return job(spark, *args, **options)
+
+    return run
+
+
+def _unset_tuning(spark: SparkSession) -> dict[str, str]:
+    tasks = str(parallelism(spark))
     # Spark would list the landing area with one task per folder, and there is a folder per file name.
-    default("spark.sql.sources.parallelPartitionDiscovery.parallelism", parallelism(spark))
-    return spark
+    wanted = {**TUNING, "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks}
+    if is_local(spark):
+        wanted["spark.sql.shuffle.partitions"] = tasks
+    return {name: value for name, value in wanted.items() if spark.conf.get(name, None) is None}
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -33,8 +33,11 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
     """Join ``rows``, among which any key may be hot, to a ``table`` with few rows per key.
 
     A key's rows are spread over all partitions by their ``spread_by`` columns. Each table row is copied
-    only to the salts that ask for it, so rare keys are not replicated.
+    only to the salts that ask for it, so rare keys are not replicated. Spreading a key by itself would
+    change nothing, so that is a plain join, which reads ``rows`` only once.
     """
+    if list(spread_by) == [on]:
+        return rows.join(table, on, how)
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(rows))))
     wanted = salted.select(on, "_salt").distinct().join(table, on)
     return salted.join(wanted, [on, "_salt"], how).drop("_salt")
@@ -43,16 +46,33 @@ def salted_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[
 def lookup_join(rows: DataFrame, table: DataFrame, on: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
     """As :func:`salted_join`, but ``rows`` stay where they are if ``table`` measures small enough to broadcast.
 
-    The limit is 32 MiB unless the session sets ``spark.vintagelake.lookup.broadcastBytes``.
+    The limit is 32 MiB unless the session sets ``spark.vintagelake.lookup.broadcastBytes``. Beyond it, a join that
+    keeps only matching rows first drops most others in place, by a bitmap of the table's keys within that limit.
     Measuring reads ``table`` once more, so it should come from a stored step.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(_BROADCAST_BYTES)))
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))) + _ROW_OVERHEAD_BYTES)).first()[0] or 0
-    if size <= limit:
+    size, n_rows = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*")))), F.count("*")).first()
+    if (size or 0) + n_rows * _ROW_OVERHEAD_BYTES <= limit:
         return rows.join(F.broadcast(table), on, how)
+    n_words = limit // _ROW_OVERHEAD_BYTES
+    # Equal keys of different types hash differently, and with more keys than bits few rows would be dropped.
+    hash_alike = rows.select(on).dtypes == table.select(on).dtypes
+    if how in ("inner", "left_semi") and hash_alike and n_rows < 64 * n_words:
+        rows = sift(rows, table, on, n_words)
     return salted_join(rows, table, on, spread_by, how)
 
 
+def sift(rows: DataFrame, table: DataFrame, on: str, n_words: int) -> DataFrame:
+    """All ``rows`` whose key is in ``table``, and a few others, without a shuffle of ``rows``.
+
+    Each key's hash sets one bit in ``n_words`` 64-bit words, which bounds the broadcast for a table of any size.
+    """
+    word = F.expr(f"pmod(shiftright(xxhash64({on}), 6), {n_words})")
+    bit = F.expr(f"shiftleft(1L, int(xxhash64({on}) & 63))")
+    bitmap = table.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0), "left_semi")
+
+
 def with_part_offsets(rows: DataFrame, amount: str) -> DataFrame:
     """Add ``part_rows`` and ``part_amount``, the totals of all earlier parts, and the grand ``total`` of ``amount``.
 

@@ -37,9 +37,10 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Write one token record per row, and report each as it reads back. A null text is the end id alone.
 
-    The records go to the new folder that :data:`OUTPUT_SETTING` names, or else under ``spark.checkpoint.dir``.
+    The records stay shuffled as the mix left them, since sorting by id would put a document's copies side by side.
+    They go to the new folder that :data:`OUTPUT_SETTING` names, or else under ``spark.checkpoint.dir``.
     """
-    return write_and_verify_tokens(docs, spark.conf.get(OUTPUT_SETTING, None))
+    return write_and_verify_tokens(docs, spark.conf.get(OUTPUT_SETTING, None), keep_order=True)
 
 
 STAGES = [

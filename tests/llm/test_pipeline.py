@@ -36,6 +36,10 @@ def test_every_stage_takes_effect(spark, data_dir):
     assert bag(results[3].filter("doc_id = 2").select("text", "n_chars")) == [(prose(2, 80), len(prose(2, 80)))]
     assert set(mixed) <= set(staying) and len(mixed) > len(set(mixed)) and records == mixed
 
+    written = [row.doc_id for row in results[-1].orderBy("start").collect()]
+    assert written == [row.doc_id for row in results[-2].collect()]
+    assert list(filter(None, written)) != sorted(filter(None, written))
+
 
 def test_the_records_go_to_the_folder_that_the_session_names(spark, data_dir):
     with scoped_settings(spark, {corpus_pipeline.OUTPUT_SETTING: f"{data_dir}/tokens"}):

@@ -86,14 +86,16 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_verify_tokens(read_table(spark, data_dir, "documents"))
 
 
-def write_and_verify_tokens(docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
-    """Write token records and read back ``doc_id, start, n_tokens, ids_crc32``.
+def write_and_verify_tokens(
+    docs: DataFrame, path: str | None = None, tokenizer_dir: str | None = None, keep_order: bool = False
+) -> DataFrame:
+    """Write token records, by id unless ``keep_order``, and read back ``doc_id, start, n_tokens, ids_crc32``.
 
     ``path`` defaults to a new folder under ``spark.checkpoint.dir``, and ``tokenizer_dir`` to ``$TOKENIZER_DIR``.
     """
     path = path or scratch_folder(docs.sparkSession, "tokens").path
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    token_records.write_records(docs, path, tokenizer_file, END_ID, by_word=True)
+    token_records.write_records(docs, path, tokenizer_file, END_ID, by_word=True, keep_order=keep_order)
     records = token_records.read_records(docs.sparkSession, path)
     return records.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 

@@ -39,12 +39,18 @@ class CorruptRecord(ValueError):
     """A record does not match its checksums or its index entry."""
 
 
-def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> None:
+def write_records(
+    docs: DataFrame, path: str, tokenizer_file: str, end_id: int, by_word: bool = False, keep_order: bool = False
+) -> None:
     """Tokenize every whole text, append ``end_id``, and write one record per row to the new folder ``path``.
 
-    Records are in ascending ``doc_id`` order within and across files. ``tokenizer_file`` is a file of the
-    ``tokenizers`` library on this machine. ``by_word`` is for tokenizers that drop white space and never look
-    across it: it gives the same ids several times faster by encoding each distinct word once per worker.
+    Records are in ascending ``doc_id`` order within and across files. With ``keep_order`` they stay as Spark reads
+    them, which preserves a shuffle and moves no text. ``docs`` should then be read from files, so that a retried
+    task meets its rows in the same order.
+
+    ``tokenizer_file`` is a file of the ``tokenizers`` library on this machine. ``by_word`` is for tokenizers that
+    drop white space and never look across it: it gives the same ids several times faster by encoding each distinct
+    word once per worker.
 
     A null or empty text is a record of ``end_id`` alone. Null ids come first, ties are ordered by the text's
     hash, and repeated rows are repeated records. Other columns are ignored. No rows give an empty set.
@@ -76,7 +82,8 @@ def write_records(docs: DataFrame, path: str, tokenizer_file: str, end_id: int,
         files.move(draft, _file_of(base, part))
         _release_memory()
 
-    ordered = in_document_order(keyed_texts(docs)).select("doc.doc_id", "text")
+    texts = keyed_texts(docs)
+    ordered = (texts if keep_order else in_document_order(texts)).select("doc.doc_id", "text")
     written = store(ordered.mapInArrow(write, ", ".join(f"{column} bigint" for column in columns)))
     shared.unpersist()
     index = with_part_offsets(written, "n_tokens").withColumn("start", F.col("part_amount") + F.col("n_before"))

@@ -25,6 +25,7 @@ from vintagelake.functions.text import matches
 from vintagelake.operators.rules import RuleViolation
 from vintagelake.plans import bronze, refresh, sync
 from vintagelake.session import cached, scoped_settings
+from vintagelake.sources import delimited, landed
 from vintagelake.sources.delimited import Headers
 from vintagelake.sources.downloads import versions
 from vintagelake.storage.table import Table
@@ -248,3 +249,33 @@ def test_a_new_file_type_needs_only_a_declaration(lake):
     land(lake, "pr.weights", FEBRUARY, "Id\tWeight\n01 \t0.25\n")
     refresh.refresh(lake, [weights], strict=True)
     assert rows_of(lake.silver(weights).read()) == [("01", 0.25), ("02", 0.5)]
+
+
+@pytest.mark.parametrize("piece_bytes", [1, 2, 7, 1000])
+def test_pieces_hold_every_line_once_wherever_they_are_cut(lake, monkeypatch, piece_bytes):
+    # The damaged line ends are made up for the test.
+    monkeypatch.setattr(landed, "PIECE_BYTES", piece_bytes)
+    land(lake, FILE, JANUARY, "\r\n\nhead\r\n\nä\n\r\r\nlonger than a piece\r\ncut\r")
+    pieces = landed.read_pieces(delimited.landed_files(lake.landed_files, [ALL_DATA]), lake.landed_files)
+    lines = sorted(delimited.to_lines(pieces).filter("line != ''").select("block", "id", "header", "line").collect())
+    assert [row[2:] for row in lines] == [("head", line) for line in ("ä", "\r", "longer than a piece", "cut\r")]
+
+
+def test_a_stopped_load_resumes_after_its_files_were_corrected_or_removed_by_hand(lake):
+    land(lake, FILE, JANUARY, data_file(data_line("x")))
+    withdrawn = land(lake, FILE, FEBRUARY, data_file(data_line("y")))
+    with pytest.raises(RuleViolation):
+        bronze.load(lake, [ALL_DATA], strict=True)
+    land(lake, FILE, JANUARY, data_file(data_line("1"), data_line("2"), data_line("3")))
+    withdrawn.unlink()
+    bronze.load(lake, [ALL_DATA], strict=True)
+    assert values_in(lake) == [1, 2, 3]
+
+
+def test_progress_without_file_lists_asks_for_a_full_refresh_instead_of_loading_twice(lake):
+    land(lake, FILE, JANUARY, data_file(data_line("1")))
+    (lake.bronze(ALL_DATA).stream_checkpoint / "offsets").add_text("0", "v1")
+    with pytest.raises(RuntimeError, match="full refresh"):
+        bronze.load(lake, [ALL_DATA])
+    refresh.refresh(lake, [ALL_DATA], full=True)
+    assert values_in(lake) == [1]

@@ -2,11 +2,12 @@
 
 import pytest
 
-from tests.support.building import data_file, data_line, land
+from tests.support.building import data_file, data_line, frame, land
 from tests.support.comparing import rows_of
 from vintagelake.datasets import ALL_DATA
-from vintagelake.operators.rules import RuleViolation
+from vintagelake.operators.rules import RuleViolation, broken_per_file
 from vintagelake.plans import bronze, bronze_sql
+from vintagelake.plans.sql_forms import bronze_statement
 from vintagelake.storage.lake import Lake
 
 
@@ -38,3 +39,14 @@ def test_a_strict_load_names_the_rule_and_publishes_nothing(spark, lake):
     with pytest.raises(RuleViolation, match="year_format"):
         bronze_sql.load(lake, by_sql, [ALL_DATA], strict=True, batch_bytes=1)
     assert by_sql.bronze(ALL_DATA).read().isEmpty()
+
+
+def test_lines_are_split_once_and_checked_where_they_are_read(spark, capsys):
+    pieces = [(ALL_DATA.file_type, f"{data_line()}\r\n\n{data_line('n/a')}\n")]
+    frame(spark, pieces, "source_file string, text string").createOrReplaceTempView("landed_all_data")
+    broken = broken_per_file(spark.sql(bronze_statement(ALL_DATA)))
+    spark.catalog.dropTempView("landed_all_data")
+    broken.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("split(_line") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
+    assert rows_of(broken) == [(ALL_DATA.file_type, ["value_numeric"])]

@@ -53,6 +53,10 @@ class Timeline:
         """Add the greatest non-null ``value`` among strictly earlier rows."""
         return self._look_back(rows, name, value, F.max(value), _earlier_max, F.greatest)
 
+    def with_earlier_sum(self, rows: DataFrame, column: str, name: str) -> DataFrame:
+        """Add the sum of a never-null ``column`` over strictly earlier rows; 0 in a key's first row."""
+        return self._look_back(rows, name, F.col(column), F.sum(column), _earlier_sum, lambda near, far: near + far)
+
     def with_position(self, rows: DataFrame, name: str) -> DataFrame:
         """Number each key's rows from 1."""
         counted = self._look_back(rows, name, F.lit(1), F.count("*"), _earlier_sum, lambda near, far: near + far)

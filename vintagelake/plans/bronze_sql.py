@@ -10,13 +10,13 @@ from vintagelake.datasets import DATASETS, POPULATION, Dataset
 from vintagelake.functions.text import literal, quoted
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import broken_per_file, report_violations
-from vintagelake.plans import bronze
+from vintagelake.operators.spread import spread_by
+from vintagelake.plans import intake
 from vintagelake.plans.sql_forms import bronze_statement
 from vintagelake.session import cached, run_together
-from vintagelake.sources.delimited import to_lines
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.table import Progress
-from vintagelake.streaming.runner import catch_up, default_batch_bytes
+from vintagelake.streaming.runner import catch_up
 
 
 def load(
@@ -32,12 +32,12 @@ def load(
     Headers are skipped unread. A file in which a row breaks a rule adds nothing, and is listed in the audit table
     ``<dataset>_sql_rejections``. In strict mode it raises ``RuleViolation`` instead, and no table changes.
     """
-    batch_bytes = batch_bytes or max(default_batch_bytes(landed.spark) // len(datasets), 1)
+    intake.announce_files(landed, target, datasets, batch_bytes)
 
     def follow(dataset: Dataset) -> None:
         table = target.bronze(dataset)
         table.create()
-        catch_up(bronze.stream_files(landed, dataset, batch_bytes), table, partial(_append, target, dataset, strict))
+        catch_up(intake.stream_files(target, dataset), table, partial(_append, landed, target, dataset, strict))
 
     run_together(landed.spark, (partial(follow, dataset) for dataset in datasets))
     run_together(landed.spark, (target.bronze(dataset).release for dataset in datasets))
@@ -57,7 +57,10 @@ def compare(by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASE
     names = by_sql.spark.range(1).select(F.explode(F.lit([dataset.name for dataset in datasets])).alias("table_name"))
     forms = {"in_sql": by_sql, "in_program": by_program}
     rows = union_all([names, *(tallied(lake, dataset, form) for form, lake in forms.items() for dataset in datasets)])
-    copies = rows.groupBy("table_name", "texts").agg(*(F.count(form).alias(form) for form in forms))
+    # Hardly any row repeats, so counting before the shuffle would only fill memory. Rows that share their file
+    # and first column stay together, which lets the shuffle compress them.
+    spread = spread_by(rows.withColumn("part", F.expr("hash(element_at(texts, 1), element_at(texts, -1))")), "part")
+    copies = spread.groupBy("part", "table_name", "texts").agg(*(F.count(form).alias(form) for form in forms))
     return copies.groupBy("table_name").agg(
         F.expr("sum(in_sql) AS sql_rows"),
         F.expr("sum(in_program) AS program_rows"),
@@ -66,9 +69,9 @@ def compare(by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASE
     )
 
 
-def _append(lake: Lake, dataset: Dataset, strict: bool, batch: DataFrame, progress: Progress) -> None:
+def _append(landed: Lake, lake: Lake, dataset: Dataset, strict: bool, batch: DataFrame, progress: Progress) -> None:
     rejections = lake.audit(f"{dataset.name}_sql_rejections")
-    with cached(batch if dataset is POPULATION else to_lines(batch)) as arrived:
+    with cached(intake.read_files(landed, dataset, batch)) as arrived:
         # A stream has a session of its own, so this name is seen by no other load.
         arrived.createOrReplaceTempView(f"landed_{dataset.name}")
         checked = arrived.sparkSession.sql(bronze_statement(dataset))

@@ -1,26 +1,17 @@
 -- The data lines of newly landed files, by column position, each with the rules that it breaks.
-WITH files AS (
-    -- Counted with an LF each, the lines of a file without a last LF have one byte too many,
-    -- or two too few if the reader also dropped a byte-order mark.
-    SELECT source_file,
-           min(struct(block, id)) FILTER (WHERE line != '') AS header,
-           if(sum(octet_length(line) + int(had_return) + 1) - max(file_size) IN (1, -2), max(struct(block, id)), NULL)
-               AS unfinished
+WITH data_lines AS (
+    -- A file arrives in pieces, whose text is whole lines that follow the header.
+    SELECT source_file, explode(split(replace(text, '\r\n', '\n'), '\n')) AS _line
     FROM landed_$name
-    GROUP BY source_file
-    HAVING regexp_replace(max(source_file), r'(\.[0-9]+)?(_[0-9]{8}_[0-9]{6})?\z', '') = $file_type
-),
-data_lines AS (
-    SELECT source_file, if(id = unfinished.id AND had_return, line || '\r', line) AS line
-    FROM landed_$name JOIN files USING (source_file)
-    WHERE id != header.id
+    WHERE regexp_replace(source_file, r'(\.[0-9]+)?(_[0-9]{8}_[0-9]{6})?\z', '') = $file_type
 ),
 named AS (
     SELECT $fields,
            if(size(_fields) = $width, NULL, _line) AS _rescued_data,
            source_file
-    FROM (SELECT source_file, line AS _line, split(line, '\t') AS _fields FROM data_lines WHERE line != '')
+    -- Without the generator, a filter on the rules would split each line again for every field that it tests.
+    FROM (SELECT *, explode(array(split(_line, '\t'))) AS _fields FROM data_lines WHERE _line != '')
 )
-SELECT *, array_compact(array(
-           $rules)) AS broken_rules
+SELECT *, array_remove(array(
+           $rules), '') AS broken_rules
 FROM named

@@ -14,6 +14,6 @@ named AS (
            source_file
     FROM parsed
 )
-SELECT *, array_compact(array(
-           $rules)) AS broken_rules
+SELECT *, array_remove(array(
+           $rules), '') AS broken_rules
 FROM named

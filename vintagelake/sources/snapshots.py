@@ -1,8 +1,7 @@
 """Read and judge the population service's JSON snapshots, one document per file."""
 
-from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from vintagelake.datasets import POPULATION, POPULATION_FIELDS
@@ -10,15 +9,13 @@ from vintagelake.functions.documents import STRICT_JSON, reparse
 from vintagelake.functions.evaluation import computed_once
 from vintagelake.functions.text import literals, quoted
 from vintagelake.operators.rules import rule_names, violation_bits
+from vintagelake.sources.landed import list_files
 from vintagelake.storage.folder import Folder
 
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-
-def read_documents(reader: DataFrameReader | DataStreamReader, landed: Folder) -> DataFrame:
-    """The ``text`` of every JSON file at any depth under ``landed``, as a batch or a stream."""
-    files = reader.load(landed.pattern, "binaryFile", _FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.json")
-    return files.selectExpr("_metadata.file_name AS source_file", "string(content) AS text")
+def landed_files(landed: Folder) -> DataFrame:
+    """Every JSON file at any depth under ``landed`` that is not empty."""
+    return list_files(landed, F.lit(POPULATION.name)).filter("endswith(source_file, '.json') AND file_size > 0")
 
 
 def parse_snapshots(documents: DataFrame) -> DataFrame:

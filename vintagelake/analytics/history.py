@@ -14,6 +14,7 @@ from vintagelake.functions.codes import each_code
 from vintagelake.functions.stamps import with_stamp, without_json_suffix, without_stamp
 from vintagelake.operators.combine import union_all
 from vintagelake.operators.rules import passing
+from vintagelake.operators.spread import spread_by
 from vintagelake.operators.timeline import Timeline
 from vintagelake.plans import lookups, observations, versions
 from vintagelake.plans.observations import DECIMALS, KEY, PERIOD_COLUMNS
@@ -39,8 +40,8 @@ def value_history(delivered: DataFrame, crowded_versions: int = CROWDED_VERSIONS
     held = versions.contents(delivered).filter("stamp IS NOT NULL")
     crowded = held.groupBy(*_YEAR).count().filter(f"count > {crowded_versions}")
     if crowded.isEmpty():
-        return _runs(held.repartition(*_YEAR), Timeline(KEY, ["stamp"]))
-    usual = _runs(held.join(crowded, _YEAR, "left_anti").repartition(*_YEAR), Timeline(KEY, ["stamp"]))
+        return _runs(spread_by(held, *_YEAR), Timeline(KEY, ["stamp"]))
+    usual = _runs(spread_by(materialize(held.join(crowded, _YEAR, "left_anti")), *_YEAR), Timeline(KEY, ["stamp"]))
     return usual.unionByName(_runs(held.join(crowded, _YEAR, "left_semi"), Timeline.by_time(KEY, "stamp")))
 
 

@@ -14,7 +14,8 @@ def contents(delivered: DataFrame) -> DataFrame:
     Only valid rows count, and where a version holds a key more than once, its greatest value.
     Rows are checked once, and what follows reads a fifth as many.
     """
-    return materialize(with_stamp(observations.by_period(observations.releases(delivered), "value", "source_file")))
+    years = observations.by_period(observations.releases(delivered), "value", "source_file")
+    return materialize(with_stamp(years), dense=True)
 
 
 def with_next_stamp(held: DataFrame) -> DataFrame:

@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.building import frame
+from tests.support.building import frame, observation
 from tests.support.comparing import assert_as_stated
 from vintagelake.analytics.nations import fill_gaps
+from vintagelake.analytics.reconciliation import account_for
+from vintagelake.datasets import ALL_DATA
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.plans import gold, observations
 from vintagelake.queries import all_queries, history, reports
@@ -75,6 +77,12 @@ def test_top_series_are_cut_before_the_shuffle(spark, sample_dir, final_plan):
     assert re.search("WindowGroupLimit .*Partial", final_plan(reports.top_series_by_measure(spark, str(sample_dir))))
 
 
+def test_accounting_for_rows_shuffles_only_the_newest_and_only_once(spark, final_plan):
+    plan = final_plan(account_for(ALL_DATA, frame(spark, [observation("1"), observation("2")], "all_data")))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*(series_id|key)#", plan)) == 1
+    assert re.search("WindowGroupLimit .*Partial", plan)
+
+
 def test_no_window_covers_a_whole_files_history(spark, sample_dir, final_plan):
     windows = re.findall(r"Window \[.*", final_plan(history.version_inventory(spark, str(sample_dir))))
     assert windows and all("_block" in window for window in windows)

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import POPULATION, Dataset
@@ -56,32 +56,32 @@ def account_for_lookups(delivered: DataFrame) -> DataFrame:
 def _account(
     stamped: DataFrame, name: Column, valid: Column, cleaned: Mapping[str, str], key: Sequence[str]
 ) -> DataFrame:
-    """Rows are counted per content, then per stamp, then per key, so that no task receives all rows of a hot key.
+    """Only the rows of each key's newest stamp are compared; the other valid ones are superseded.
 
-    The ``cleaned`` columns break ties in their order. Invalid rows pass through as one group with a null key.
+    Spark cuts each task's rows to its newest stamp per key before the shuffle, so a key is no burden however often
+    it was republished, and no further shuffle by key follows. The ``cleaned`` columns break ties in their order.
     """
-
-    def if_valid(columns: Iterable[str]) -> Column:
-        return F.when(F.col("_valid"), F.struct(*(F.expr(f"{cleaned[one]} AS {quoted(one)}") for one in columns)))
-
-    rows = stamped.withColumn("_valid", computed_once(valid)).select(
-        name.alias("table_name"),
-        if_valid(key).alias("key"),
-        F.when(F.col("_valid"), F.col("stamp")).alias("stamp"),
-        if_valid(column for column in cleaned if column not in key).alias("content"),
-    )
-    contents = rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies"))
-    versions = contents.groupBy("table_name", "key", "stamp").agg(
-        F.expr("sum(copies) AS size"), F.expr("max(struct(content, copies)).copies AS winners")
-    )
-    keys = versions.groupBy("table_name", "key").agg(
-        F.expr("sum(size) AS size"),
-        F.expr("max(struct(stamp, size, winners)) FILTER (WHERE key IS NOT NULL) AS newest"),
+    checked = stamped.withColumn("_valid", computed_once(valid)).withColumn("table_name", name)
+    totals = checked.groupBy("table_name").agg(F.expr("count(*) AS input_rows"), F.expr("count_if(_valid) AS valid"))
+    values = (f"{value} AS {quoted(column)}" for column, value in cleaned.items())
+    ranking = ", ".join([*(quoted(column) for column in cleaned if column not in key), "_copies"])
+    newest = (
+        checked.filter("_valid")
+        .selectExpr("table_name", "stamp", *values)
+        .withColumn("_age", F.rank().over(Window.partitionBy(*key).orderBy(F.desc("stamp"))))
+        .filter("_age = 1")
+        .groupBy("table_name", *map(quoted, cleaned))
+        .agg(F.expr("count(*) AS _copies"))
+        .groupBy("table_name", *key)
+        .agg(F.expr("sum(_copies) AS _size"), F.expr(f"max(struct({ranking}))._copies AS _winners"))
+        .groupBy("table_name")
+        .agg(F.expr("count(*) AS keys"), F.expr("sum(_size) AS newest"), F.expr("sum(_winners) AS winners"))
     )
-    return keys.groupBy("table_name").agg(
-        F.expr("sum(size) AS input_rows"),
-        F.expr("sum(size) FILTER (WHERE key IS NULL) AS invalid_rows"),
-        F.expr("sum(size - newest.size) AS superseded_rows"),
-        F.expr("sum(newest.winners - 1) AS repeated_rows"),
-        F.expr("sum(newest.size - newest.winners) AS conflicting_rows"),
+    return totals.join(newest, "table_name", "left").selectExpr(
+        "table_name",
+        "input_rows",
+        "input_rows - valid AS invalid_rows",
+        "valid - newest AS superseded_rows",
+        "winners - keys AS repeated_rows",
+        "newest - winners AS conflicting_rows",
     )

@@ -111,7 +111,11 @@ def data_rows(pieces: DataFrame, accepted: DataFrame, dataset: Dataset, added: S
         index = f"int(nullif(array_position(added_columns, {literal(name)}), 0)) + {len(dataset.columns) - 1}"
         stored_as = f"added {name}" if name in dataset.bronze_columns else name
         columns.append(f"nullif(get(_fields, {index}), '') AS {quoted(stored_as)}")
-    data = to_lines(pieces.join(accepted.select("source_file", "added_columns"), "source_file")).filter("line != ''")
+    # Spark sizes uncached pieces by their list of names, and would broadcast their text in an inner join.
+    sound = pieces.join(accepted, "source_file", "left_semi")
+    if added:
+        sound = sound.join(accepted.select("source_file", "added_columns"), "source_file", "left")
+    data = to_lines(sound).filter("line != ''")
     return data.selectExpr("*", r"split(line, '\t') AS _fields").selectExpr(*columns)
 
 

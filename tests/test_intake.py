@@ -31,3 +31,13 @@ def test_named_tables_are_refreshed_from_one_entry_a_batch(spark, lake):
         land_slices(lake, SOUND, month)
         refresh.refresh(lake, [ALL_DATA])
         assert spark.table("listed_bronze.all_data").count() == month * SLICES and tracked_by_driver(lake) == month
+
+
+def test_files_are_set_aside_within_their_batch(lake):
+    land_slices(lake, SOUND)
+    land_slices(lake, SPOILED, 2)
+    with pytest.raises(RuleViolation):
+        bronze.load(lake, [ALL_DATA], strict=True)
+    assert bronze.set_aside_files(lake).count() == SLICES
+    bronze.load(lake, [ALL_DATA], strict=True)
+    assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1

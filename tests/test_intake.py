@@ -41,3 +41,9 @@ def test_files_are_set_aside_within_their_batch(lake):
     assert bronze.set_aside_files(lake).count() == SLICES
     bronze.load(lake, [ALL_DATA], strict=True)
     assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1
+
+
+def test_files_loaded_by_position_share_a_batch(lake):
+    land_slices(lake, data_file(data_line(), header="other names"))
+    bronze.load(lake, [ALL_DATA], headers=Headers.IGNORED)
+    assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1

@@ -4,11 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.building import frame, observation, write_tables
-from tests.support.comparing import rows_of
+from tests.support.comparing import assert_as_stated, rows_of
 from vintagelake.analytics import history
 from vintagelake.operators import spread
+from vintagelake.queries import all_queries, inputs
 from vintagelake.queries.inputs import Inputs
+from vintagelake.session import bytes_setting
 from vintagelake.storage import dense
+from vintagelake.storage.scratch import materialize
 
 YEARS = range(1000, 2000)
 
@@ -35,3 +38,29 @@ def test_a_value_history_takes_more_tasks_for_more_rows(spark, monkeypatch):
     runs = history.value_history(frame(spark, [observation(year=str(year)) for year in YEARS], "all_data"))
     sizes = [row["count"] for row in runs.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == len(YEARS) and max(sizes) < 100
+
+
+@pytest.fixture
+def run_in_small_tasks(spark, long_history, monkeypatch):
+    """Runs a query and checks that its result was computed with shuffles sized for the input."""
+
+    def run(name):
+        settings, seen = spark.conf.getAll, []
+
+        def store(rows):
+            advised = bytes_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes")
+            seen.append((int(spark.conf.get("spark.sql.shuffle.partitions")), advised))
+            return materialize(rows)
+
+        monkeypatch.setattr(inputs, "materialize", store)
+        result = all_queries()[name](spark, str(long_history))
+        [(partitions, advised)] = seen
+        assert partitions >= 6 * spark.sparkContext.defaultParallelism and advised == dense.SHUFFLE_TASK_BYTES
+        assert spark.conf.getAll == settings
+        return result
+
+    return run
+
+
+def test_lineage_is_traced_in_small_tasks(run_in_small_tasks, long_history):
+    assert_as_stated(run_in_small_tasks("gold_lineage"), "gold_lineage", long_history)

@@ -64,3 +64,7 @@ def run_in_small_tasks(spark, long_history, monkeypatch):
 
 def test_lineage_is_traced_in_small_tasks(run_in_small_tasks, long_history):
     assert_as_stated(run_in_small_tasks("gold_lineage"), "gold_lineage", long_history)
+
+
+def test_years_are_totalled_in_small_tasks(run_in_small_tasks, long_history):
+    assert_as_stated(run_in_small_tasks("yearly_totals"), "yearly_totals", long_history)

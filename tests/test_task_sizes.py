@@ -68,3 +68,7 @@ def test_lineage_is_traced_in_small_tasks(run_in_small_tasks, long_history):
 
 def test_years_are_totalled_in_small_tasks(run_in_small_tasks, long_history):
     assert_as_stated(run_in_small_tasks("yearly_totals"), "yearly_totals", long_history)
+
+
+def test_changes_are_merged_in_small_tasks(run_in_small_tasks, long_history):
+    assert_as_stated(run_in_small_tasks("silver_change_merge"), "silver_change_merge", long_history)

@@ -37,6 +37,7 @@ def merged_observations(lake: Lake) -> Table:
         "series_id string, year int, period string, value double, stamp timestamp, "
         "inserted_batch int, written_batch int",
         "Current observations, with the batches that first and last wrote each",
+        dense=True,
     )
 
 
@@ -55,7 +56,7 @@ def merge_batch(table: Table, delivered: DataFrame, batch: int) -> None:
     A key's best row in the batch is inserted, or replaces the stored one if it has a newer stamp, or
     the same stamp and a greater value. So a late old version never wins and a replay changes nothing.
     """
-    _merge_offers(table, materialize(_offers(delivered, F.lit(batch))), batch)
+    _merge_offers(table, materialize(_offers(delivered, F.lit(batch)), dense=True), batch)
 
 
 def merge_backlog(table: Table, delivered: DataFrame, batch: Column) -> None:
@@ -63,7 +64,7 @@ def merge_backlog(table: Table, delivered: DataFrame, batch: Column) -> None:
 
     One pass reduces the rows to each batch's best, stored by batch, so that a merge reads only its own.
     """
-    offers = materialize(_offers(delivered, batch), "batch")
+    offers = materialize(_offers(delivered, batch), "batch", dense=True)
     for (number,) in sorted(offers.select("batch").distinct().collect()):
         _merge_offers(table, offers.filter(F.col("batch") == number), number)
 

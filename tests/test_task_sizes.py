@@ -72,3 +72,7 @@ def test_years_are_totalled_in_small_tasks(run_in_small_tasks, long_history):
 
 def test_changes_are_merged_in_small_tasks(run_in_small_tasks, long_history):
     assert_as_stated(run_in_small_tasks("silver_change_merge"), "silver_change_merge", long_history)
+
+
+def test_trends_are_fitted_in_small_tasks(run_in_small_tasks, long_history):
+    assert_as_stated(run_in_small_tasks("series_trend"), "series_trend", long_history)

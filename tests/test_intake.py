@@ -43,6 +43,14 @@ def test_files_are_set_aside_within_their_batch(lake):
     assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1
 
 
+def test_visible_snapshots_share_a_batch(lake):
+    document = json.dumps({"columns": POPULATION_COLUMNS, "data": [record(2020, 5)]})
+    for name in ("a.json", "b.json", "_hidden.json", ".draft.json", "notes.txt"):
+        (local(lake.landed_populations.create()) / name).write_text(document)
+    refresh.refresh(lake, [POPULATION])
+    assert lake.bronze(POPULATION).read().count() == 2 and tracked_by_driver(lake, POPULATION) == 1
+
+
 def test_files_loaded_by_position_share_a_batch(lake):
     land_slices(lake, data_file(data_line(), header="other names"))
     bronze.load(lake, [ALL_DATA], headers=Headers.IGNORED)

@@ -55,3 +55,9 @@ def test_files_loaded_by_position_share_a_batch(lake):
     land_slices(lake, data_file(data_line(), header="other names"))
     bronze.load(lake, [ALL_DATA], headers=Headers.IGNORED)
     assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1
+
+
+def test_every_rejected_file_of_a_batch_is_listed(lake):
+    land_slices(lake, SPOILED)
+    bronze.load(lake, [ALL_DATA])
+    assert bronze.rejected_files(lake).count() == SLICES and tracked_by_driver(lake) == 1

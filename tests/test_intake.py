@@ -61,3 +61,12 @@ def test_every_rejected_file_of_a_batch_is_listed(lake):
     land_slices(lake, SPOILED)
     bronze.load(lake, [ALL_DATA])
     assert bronze.rejected_files(lake).count() == SLICES and tracked_by_driver(lake) == 1
+
+
+def test_repaired_files_are_read_again_from_their_batch(lake):
+    land_slices(lake, SPOILED)
+    with pytest.raises(RuleViolation):
+        bronze.load(lake, [ALL_DATA], strict=True)
+    assert bronze.repair_files(lake, ALL_DATA).count() == SLICES
+    bronze.load(lake, [ALL_DATA], strict=True)
+    assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1

@@ -70,3 +70,10 @@ def test_repaired_files_are_read_again_from_their_batch(lake):
     assert bronze.repair_files(lake, ALL_DATA).count() == SLICES
     bronze.load(lake, [ALL_DATA], strict=True)
     assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1
+
+
+def test_a_restart_without_new_files_adds_no_batch(lake):
+    land_slices(lake, SOUND)
+    for _ in range(2):
+        bronze.load(lake, [ALL_DATA])
+    assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1

@@ -81,3 +81,7 @@ def test_trends_are_fitted_in_small_tasks(run_in_small_tasks, long_history):
 def test_quantiles_are_estimated_in_small_tasks(run_in_small_tasks):
     [row] = run_in_small_tasks("approx_value_quantiles").collect()
     assert row.value_count == len(YEARS) and row.p50 == pytest.approx(1499, abs=2)
+
+
+def test_outliers_are_found_in_small_tasks(run_in_small_tasks, long_history):
+    assert_as_stated(run_in_small_tasks("value_outliers"), "value_outliers", long_history)

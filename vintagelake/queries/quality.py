@@ -10,7 +10,7 @@ from vintagelake.datasets import ALL_DATA, LOOKUPS, OBSERVATIONS, SERIES, Datase
 from vintagelake.functions.codes import QUARTERS
 from vintagelake.operators.combine import union_all
 from vintagelake.plans import gate, observations
-from vintagelake.queries.inputs import Inputs
+from vintagelake.queries.inputs import Inputs, sized_for_history
 from vintagelake.session import run_together, tuned
 from vintagelake.storage.lake import Lake
 
@@ -83,6 +83,7 @@ def annual_average_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return consistency.annual_average_gaps(Inputs(spark, data_dir).observations())
 
 
+@sized_for_history
 def value_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarterly values that are well-formed but implausible, such as slipped decimal points."""
     return consistency.outliers(Inputs(spark, data_dir).observations(QUARTERS))

@@ -1,13 +1,13 @@
 import os
 import struct
 import zlib
-from itertools import accumulate
+from itertools import accumulate, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.errors import PythonException
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 from tests.llm.corpus import bag, documents, odd_rows, prose
 from vintagelake.llm import token_records, tokenizing
@@ -27,6 +27,12 @@ def with_ids(records):
     return [(row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in records]
 
 
+def assert_encodes_as_whole_texts(encoder, texts):
+    found = tokenizing.encode(encoder, pa.array(texts, pa.binary()))
+    wanted = encoder.tokenizer.encode_batch([text.decode(errors="replace") for text in texts], False, False)
+    assert [np.frombuffer(ids, f"<u{encoder.width}").tolist() for ids in found] == [whole.ids for whole in wanted]
+
+
 @pytest.fixture
 def record_set(spark, tmp_path):
     rows = [(doc_id, prose(doc_id, 20)) for doc_id in reversed(range(200))]
@@ -93,6 +99,56 @@ def test_remembered_words_and_the_separator_itself_encode_alike(monkeypatch):
     assert 0 < encoder.words.nbytes + encoder.ids.nbytes <= 8000
 
 
+def test_a_word_goes_to_the_tokenizer_once_whatever_its_case_and_marks(monkeypatch):
+    encoder, packed, asked = tokenizing.load_encoder(tokenizer_file(), 1, by_word=True), tokenizing._packed, []
+
+    def recording(encoder, text):
+        asked.append(text)
+        return packed(encoder, text)
+
+    assert_encodes_as_whole_texts(encoder, [b"a, b. c?! d"])
+    monkeypatch.setattr(tokenizing, "_packed", recording)
+    assert_encodes_as_whole_texts(encoder, [b"Harbour harbour, lantern. HARBOUR?!"])
+    assert_encodes_as_whole_texts(encoder, [b"Lantern, harbour. lantern"])
+    assert asked == [b"harbour lantern"]
+
+
+@pytest.mark.parametrize("end_id", [1, 70_000])
+def test_any_mix_of_letters_marks_and_special_tokens_encodes_as_a_whole_text(end_id):
+    # The broken UTF-8 is made up for the test.
+    parts = [b"", b"\xff", *"Word s 's ' . ?! ( 7 é İ Σ \u0301 \xa0 <|endoftext|> <|ENDOFTEXT|>".encode().split()]
+    words = [b"".join(three) for three in product(parts, repeat=3)]
+    encoder = tokenizing.load_encoder(tokenizer_file(), end_id, by_word=True)
+    for texts in ([], [b""], words[::2], words, [b" ".join(words)], []):
+        assert_encodes_as_whole_texts(encoder, texts)
+
+
+def test_every_character_encodes_alike_before_a_mark():
+    encoder = tokenizing.load_encoder(tokenizer_file(), 1, by_word=True)
+    assert_encodes_as_whole_texts(encoder, [f"{one}, A{one}. {one}B!".encode() for one in map(chr, range(0x1000))])
+
+
+def test_words_with_one_checksum_keep_their_own_ids():
+    assert zlib.crc32(b"plumless") == zlib.crc32(b"buckeroo")
+    encoder = tokenizing.load_encoder(tokenizer_file(), 1, by_word=True)
+    for text in (b"plumless", b"buckeroo", b"buckeroo plumless"):
+        assert_encodes_as_whole_texts(encoder, [text])
+
+
+@pytest.mark.parametrize("difference", ["cased", "marks stay attached", "added word"])
+def test_case_and_marks_count_where_the_tokenizer_says_so(tmp_path, difference):
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    if difference == "cased":
+        tokenizer.normalizer = normalizers.NFC()
+    elif difference == "marks stay attached":
+        tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    else:
+        tokenizer.add_special_tokens(["Mr."])
+    tokenizer.save(str(tmp_path / "tokenizer.json"))
+    encoder = tokenizing.load_encoder(str(tmp_path / "tokenizer.json"), 1, by_word=True)
+    assert_encodes_as_whole_texts(encoder, [b"Mr. Harbour met mr. harbour, Mr and HARBOUR."])
+
+
 def test_a_tokenizer_that_keeps_spaces_is_not_applied_by_word(spark, tmp_path):
     with pytest.raises(ValueError, match="word by word"):
         token_records.write_records(documents(spark, []), tmp_path, tokenizer_file("byte_bpe_50k.json"), 1, True)

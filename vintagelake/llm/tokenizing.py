@@ -1,34 +1,58 @@
 """Encode Arrow columns of text with a tokenizer of the ``tokenizers`` library."""
 
+import json
 import os
+import string
 import struct
+import zlib
 from collections.abc import Iterator
+from itertools import batched
 from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from vintagelake.llm.documents import each
 
 _REMEMBERED_BYTES = 32 << 20
+_POSITION_BITS = 32
 _WORDS_PER_CALL = 256
 _SEPARATOR = b"\x01"
 _SPACING_PROBE = " Two  words,\nit's 42\tcafés . ".encode()
 
+# Latin, Greek and Cyrillic letters, but for one that gains a combining dot in lower case.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x180), *range(0x386, 0x460)]))).replace("İ", "")
+_RUN = f"^[{_LETTERS}]+$"
+_MARKS = string.punctuation
+
+# After these steps, which are CLIP's, a run of letters is one piece whatever its case and the marks behind it.
+_PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_LETTER_RUN_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _PIECES}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
 
 def load_encoder(tokenizer_file: str, end_id: int, by_word: bool) -> SimpleNamespace:
     """What a worker needs for :func:`encode`, and the ``words`` and their ``ids`` that it has met so far.
 
-    It holds no class of this package, so it can be broadcast to executors that don't have it.
+    ``index`` finds those words. It is sorted, and each entry is a word's checksum followed by its position.
+    The encoder holds no class of this package, so it can be broadcast to executors that don't have it.
     """
     tokenizer = Tokenizer.from_file(tokenizer_file)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     width = 2 if max(end_id, *tokenizer.get_vocab().values()) < 1 << 16 else 4
     nothing = pa.array([], pa.binary())
-    encoder = SimpleNamespace(tokenizer=tokenizer, width=width, by_word=by_word, words=nothing, ids=nothing)
+    memory = {"words": nothing, "ids": nothing, "index": np.empty(0, np.uint64)}
+    ends_run = _run_ends(tokenizer) if by_word else None
+    encoder = SimpleNamespace(tokenizer=tokenizer, width=width, by_word=by_word, ends_run=ends_run, **memory)
     if by_word and _packed(encoder, _SPACING_PROBE) != b"".join(_packed(encoder, w) for w in _SPACING_PROBE.split()):
         raise ValueError(f"{tokenizer_file} encodes white space, so it cannot be applied word by word")
     return encoder
@@ -43,21 +67,86 @@ def encode(encoder: SimpleNamespace, texts: pa.Array) -> Iterator[bytes]:
     return each(_encode_by_word(encoder, texts))
 
 
+def _run_ends(tokenizer: Tokenizer) -> np.ndarray | None:
+    """Per id, whether it ends a run of letters. None unless the tokenizer is known to encode each run by itself."""
+    settings = json.loads(tokenizer.to_str())
+    normalizer, splitter = settings["normalizer"] or {}, settings["pre_tokenizer"] or {}
+    steps = [*normalizer.get("normalizers", ()), *splitter.get("pretokenizers", ())]
+    suffix, vocabulary = settings["model"].get("end_of_word_suffix"), tokenizer.get_vocab()
+    shows_ends = suffix == "</w>" and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet())
+    if steps != _LETTER_RUN_STEPS or not shows_ends:
+        return None
+    # Added tokens are found before those steps, so none may fit inside a run and its marks.
+    if any(one["normalized"] or not one["content"].lstrip(_LETTERS).rstrip(_MARKS) for one in settings["added_tokens"]):
+        return None
+    ends = np.zeros(max(vocabulary.values()) + 1, bool)
+    ends[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends
+
+
 def _encode_by_word(encoder: SimpleNamespace, texts: pa.Array) -> pa.Array:
-    """Number the words after the remembered ones, encode those that are new, and put the texts together again."""
+    """Number the distinct words, get the ids of each, and put the texts together again."""
     split = pc.ascii_split_whitespace(texts.cast(pa.string(), safe=False))
-    n_known = len(encoder.words)
-    numbered = pa.concat_arrays([encoder.words, split.flatten().cast(pa.binary())]).dictionary_encode()
-    new = numbered.dictionary[n_known:]
-    calls = (new[start : start + _WORDS_PER_CALL].to_pylist() for start in range(0, len(new), _WORDS_PER_CALL))
-    ids = pa.concat_arrays([encoder.ids, *(_encode_words(encoder, words) for words in calls)])
+    numbered = split.flatten().dictionary_encode()
+    ids = (_ids_of if encoder.ends_run is None else _ids_by_stem)(encoder, numbered.dictionary)
+    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices)), b"")
+
+
+def _ids_by_stem(encoder: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """As :func:`_ids_of`, but "Word", "word," and "word." share the work for "word"."""
+    stems = pc.ascii_rtrim(words, _MARKS)
+    plain = pc.match_substring_regex(stems, _RUN)
+    heads = pc.if_else(plain, pc.ascii_lower(stems), words)
+    tails = pc.utf8_ltrim(pc.if_else(plain, words, ""), _LETTERS)
+    parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+    ids = _ids_of(encoder, parts.dictionary).take(parts.indices)
+    return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], b"")
+
+
+def _ids_of(encoder: SimpleNamespace, words: pa.Array) -> pa.Array:
+    """The ids of each of the distinct ``words``. Only those that are not remembered go to the tokenizer."""
+    is_run = np.asarray(pc.match_substring_regex(words, _RUN)) & (encoder.ends_run is not None)
+    words = words.cast(pa.binary())
+    spelled = words.to_numpy(zero_copy_only=False)
+    keys = np.fromiter(map(zlib.crc32, spelled), np.uint64, len(words)) << _POSITION_BITS
+    positions = _find(encoder, words, keys)
+    runs, others = np.flatnonzero((positions < 0) & is_run), np.flatnonzero((positions < 0) & ~is_run)
+    encoded = [_encode_runs(encoder, call) for call in batched(spelled[runs], _WORDS_PER_CALL)]
+    encoded += [_encode_words(encoder, call) for call in batched(spelled[others], _WORDS_PER_CALL)]
+    new = np.concatenate([runs, others])
+    positions[new] = len(encoder.words) + np.arange(len(new))
+    added, ids = words.take(new), pa.concat_arrays([encoder.ids, *encoded])
     # The first words met include the frequent ones, so a full memory is simply left as it is.
-    if numbered.dictionary.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
-        encoder.words, encoder.ids = numbered.dictionary, ids
-    return pc.binary_join(pa.ListArray.from_arrays(split.offsets, ids.take(numbered.indices[n_known:])), b"")
+    if encoder.words.nbytes + added.nbytes + ids.nbytes <= _REMEMBERED_BYTES:
+        entries = np.sort(keys[new] | positions[new].astype(np.uint64))
+        index = np.insert(encoder.index, np.searchsorted(encoder.index, entries), entries)
+        encoder.words, encoder.ids, encoder.index = pa.concat_arrays([encoder.words, added]), ids, index
+    return ids.take(positions)
+
+
+def _find(encoder: SimpleNamespace, words: pa.Array, keys: np.ndarray) -> np.ndarray:
+    """Each word's position among the remembered ones; -1 if its checksum leads to none or to another word."""
+    positions = np.full(len(words), -1)
+    if not len(encoder.index):
+        return positions
+    # Searching in ascending order reads the index front to back instead of at random.
+    order = np.argsort(keys)
+    entries = encoder.index.take(np.searchsorted(encoder.index, keys[order]), mode="clip")
+    positions[order] = entries % (1 << _POSITION_BITS)
+    return np.where(pc.equal(encoder.words.take(positions), words), positions, -1)
+
+
+def _encode_runs(encoder: SimpleNamespace, runs: tuple[bytes, ...]) -> pa.Array:
+    """A separator costs nearly as much as a word. Runs of letters need none, as their ids show where they end."""
+    joined = _packed(encoder, b" ".join(runs))
+    ends = np.flatnonzero(encoder.ends_run[np.frombuffer(joined, f"<u{encoder.width}")]) + 1
+    if len(ends) != len(runs):
+        return _encode_words(encoder, runs)
+    offsets = (np.concatenate([[0], ends]) * encoder.width).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(runs), [None, pa.py_buffer(offsets), pa.py_buffer(joined)])
 
 
-def _encode_words(encoder: SimpleNamespace, words: list[bytes]) -> pa.Array:
+def _encode_words(encoder: SimpleNamespace, words: tuple[bytes, ...]) -> pa.Array:
     """One call for all words halves the cost. Its result is cut at a separator word, unless that is ambiguous."""
     separator = _packed(encoder, _SEPARATOR)
     joined = _packed(encoder, (b" " + _SEPARATOR + b" ").join(words))

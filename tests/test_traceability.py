@@ -1,12 +1,15 @@
-"""Lineage and reconciliation against hand-written rows."""
+"""Lineage and reconciliation against hand-written rows. Damaged rows are made up for the test."""
 
 from datetime import datetime
 
-from tests.support.building import at, frame, observation, record, snapshot
-from tests.support.comparing import rows_of
+import pytest
+
+from tests.support.building import SERIES_ID, at, frame, observation, record, snapshot, write_tables
+from tests.support.comparing import assert_as_stated, rows_of
 from vintagelake.analytics import lineage, reconciliation
 from vintagelake.datasets import ALL_DATA
 from vintagelake.plans import silver
+from vintagelake.queries.silver import layer_reconciliation
 
 NEWER = "_20240201_083000"
 
@@ -40,3 +43,30 @@ def test_each_row_has_one_fate_and_a_table_that_lost_a_row_is_reported(spark, la
     lake.silver(ALL_DATA).replace(published.limit(0))
     reconciliation.reconcile(lake, accounts)
     assert "silver all_data does not add up: 8 rows were delivered, 7 are accounted for" in caplog.text
+
+
+@pytest.mark.parametrize(
+    ("delivered", "fates"),
+    [
+        ([observation("9"), observation("2", version=NEWER), observation("1", version=NEWER)], (6, 0, 2, 1, 2, 1)),
+        ([observation(series=None), observation(year=None), observation(source_file=None)], (6, 4, 0, 1, 0, 1)),
+        ([observation(None), observation(_rescued_data="surplus")], (4, 4, 0, 0, 0, 0)),
+        ([], (0, 0, 0, 0, 0, 0)),
+    ],
+    ids=["all valid", "nulls", "none valid", "empty"],
+)
+def test_repeated_rows_are_accounted_for_in_one_more_scan(spark, tmp_path, monkeypatch, capsys, delivered, fates):
+    reconcile, scans = reconciliation.reconcile, []
+
+    def count_scans(lake, accounts):
+        for account in accounts:
+            account.explain()
+            scans.append(capsys.readouterr().out.count("FileScan parquet [series_id"))
+        return reconcile(lake, accounts)
+
+    monkeypatch.setattr(reconciliation, "reconcile", count_scans)
+    series = [{"series_id": key, "measure_code": "03", "source_file": "pr.series"} for key in (SERIES_ID, None)]
+    result = layer_reconciliation(spark, str(write_tables(tmp_path, all_data=delivered * 2, series_catalog=series * 2)))
+    assert [count for count in scans if count] == [1, 1, 1]
+    assert {("all_data", *fates), ("series", 4, 2, 0, 1, 0, 1)} <= set(rows_of(result))
+    assert_as_stated(result, "layer_reconciliation", tmp_path)

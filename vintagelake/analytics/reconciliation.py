@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import POPULATION, Dataset
@@ -34,17 +34,19 @@ def reconcile(lake: Lake, accounts: Iterable[DataFrame]) -> DataFrame:
     return kept
 
 
-def account_for(dataset: Dataset, delivered: DataFrame) -> DataFrame:
+def account_for(dataset: Dataset, delivered: DataFrame, counter: Observation | None = None) -> DataFrame:
     """Count a dataset's unchecked rows, or its snapshots' records, and those that silver leaves out, by reason.
 
     A row is invalid, or superseded by a newer version of its key, or as new as the published row:
-    then it either repeats that row or conflicts with it.
+    then it either repeats that row or conflicts with it. Given the ``counter`` with which these rows
+    were published, they are read once instead of twice.
     """
+    name = F.lit(dataset.name)
     if dataset is not POPULATION:
-        return _account(with_stamp(delivered), F.lit(dataset.name), keeps(dataset.rules), dataset.cleaned, dataset.key)
+        return _account(with_stamp(delivered), name, keeps(dataset.rules), dataset.cleaned, dataset.key, counter)
     records = populations.stamped_records(delivered.withColumn("sound", keeps(dataset.rules)), "sound")
     ranked = {column: column for column in (*dataset.key, "population", "nation")}
-    return _account(records, F.lit(dataset.name), F.col("sound") & keeps(populations.RECORD_RULES), ranked, dataset.key)
+    return _account(records, name, F.col("sound") & keeps(populations.RECORD_RULES), ranked, dataset.key)
 
 
 def account_for_lookups(delivered: DataFrame) -> DataFrame:
@@ -54,7 +56,12 @@ def account_for_lookups(delivered: DataFrame) -> DataFrame:
 
 
 def _account(
-    stamped: DataFrame, name: Column, valid: Column, cleaned: Mapping[str, str], key: Sequence[str]
+    stamped: DataFrame,
+    name: Column,
+    valid: Column,
+    cleaned: Mapping[str, str],
+    key: Sequence[str],
+    counter: Observation | None = None,
 ) -> DataFrame:
     """Only the rows of each key's newest stamp are compared; the other valid ones are superseded.
 
@@ -62,7 +69,12 @@ def _account(
     it was republished, and no further shuffle by key follows. The ``cleaned`` columns break ties in their order.
     """
     checked = stamped.withColumn("_valid", computed_once(valid)).withColumn("table_name", name)
-    totals = checked.groupBy("table_name").agg(F.expr("count(*) AS input_rows"), F.expr("count_if(_valid) AS valid"))
+    if counter is None:
+        sizes = [F.expr("count(*) AS input_rows"), F.expr("count_if(_valid) AS valid_rows")]
+        totals = checked.groupBy("table_name").agg(*sizes)
+    else:
+        sizes = [F.lit(size).cast("bigint").alias(column) for column, size in counter.get.items()]
+        totals = stamped.sparkSession.range(1, numPartitions=1).select(name.alias("table_name"), *sizes)
     values = (f"{value} AS {quoted(column)}" for column, value in cleaned.items())
     ranking = ", ".join([*(quoted(column) for column in cleaned if column not in key), "_copies"])
     newest = (
@@ -80,8 +92,8 @@ def _account(
     return totals.join(newest, "table_name", "left").selectExpr(
         "table_name",
         "input_rows",
-        "input_rows - valid AS invalid_rows",
-        "valid - newest AS superseded_rows",
+        "input_rows - valid_rows AS invalid_rows",
+        "valid_rows - newest AS superseded_rows",
         "winners - keys AS repeated_rows",
         "newest - winners AS conflicting_rows",
     )

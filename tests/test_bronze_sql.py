@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.support.building import data_file, data_line, frame, land
-from tests.support.comparing import rows_of
+from tests.support.building import data_file, data_line, download, frame, land, write_tables
+from tests.support.comparing import assert_as_stated, rows_of
 from vintagelake.datasets import ALL_DATA
+from vintagelake.operators import spread
 from vintagelake.operators.rules import RuleViolation, broken_per_file
 from vintagelake.plans import bronze, bronze_sql
 from vintagelake.plans.sql_forms import bronze_statement
+from vintagelake.queries.bronze import bronze_sql_forms
 from vintagelake.storage.lake import Lake
 
 
@@ -50,3 +52,29 @@ def test_lines_are_split_once_and_checked_where_they_are_read(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("split(_line") == 1 and plan.count("Exchange") == 1 and "Join" not in plan
     assert rows_of(broken) == [(ALL_DATA.file_type, ["value_numeric"])]
+
+
+def test_the_comparison_is_sized_without_counting_the_stored_rows(spark, tmp_path, monkeypatch, capsys):
+    repeats = spark.sparkContext.defaultParallelism
+    bodies = [
+        data_file(*[data_line()] * repeats),
+        data_file(data_line(), header="other names"),
+        data_file(data_line(), "\t\t\t\t"),
+        "",
+        None,
+    ]
+    downloads = [download(day, ALL_DATA.file_type, f"2026-01-0{day}", body) for day, body in enumerate(bodies, 1)]
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 1)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda rows: pytest.fail("the rows were scanned to count them"))
+    result = bronze_sql_forms(spark, str(write_tables(tmp_path, downloads=downloads)))
+    result.explain()
+    assert f", {2 * (repeats + 1)}), REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert ("all_data", repeats + 1, repeats, 1, 0) in rows_of(result)
+    assert_as_stated(result, "bronze_sql_forms", tmp_path)
+
+
+def test_a_load_counts_the_rows_of_all_its_batches_and_a_rerun_none(spark, lake):
+    for month, values in enumerate([("1", "1"), ("2", "n/a"), (), ("3",)], 1):
+        land(lake, ALL_DATA.file_type, f"20260{month}01_000000", data_file(*map(data_line, values)))
+    by_sql = Lake.scratch(spark)
+    assert [bronze_sql.load(lake, by_sql, [ALL_DATA], batch_bytes=1) for _ in range(2)] == [3, 0]

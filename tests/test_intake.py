@@ -3,12 +3,14 @@
 import json
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.building import POPULATION_COLUMNS, data_file, data_line, land, local, record
-from vintagelake.datasets import ALL_DATA, POPULATION
+from vintagelake.datasets import ALL_DATA, CURRENT_DATA, OBSERVATIONS, POPULATION, SERIES
 from vintagelake.operators.rules import RuleViolation
-from vintagelake.plans import bronze, catalog, refresh
+from vintagelake.plans import bronze, catalog, intake, refresh
 from vintagelake.sources.delimited import Headers
+from vintagelake.storage.folder import Folder
 
 SLICES = 5
 SOUND, SPOILED = data_file(data_line()), data_file(data_line(), data_line("n/a"))
@@ -77,3 +79,40 @@ def test_a_restart_without_new_files_adds_no_batch(lake):
     for _ in range(2):
         bronze.load(lake, [ALL_DATA])
     assert lake.bronze(ALL_DATA).read().count() == SLICES and tracked_by_driver(lake) == 1
+
+
+def test_one_write_announces_the_batches_of_large_and_small_datasets(lake, monkeypatch):
+    write, list_writes = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, path, partitionBy=None):
+        if partitionBy:
+            list_writes.append(path)
+        write(writer, path, partitionBy=partitionBy)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    land_slices(lake, SOUND)
+    land(lake, CURRENT_DATA.file_type, "20260101_000000", "")
+    datasets = [ALL_DATA, CURRENT_DATA, SERIES]
+    for _ in range(2):
+        intake.announce_files(lake, lake, datasets, batch_bytes=2 * len(SOUND))
+    announced = [intake.announced_files(lake, dataset) for dataset in datasets]
+    assert [(files.count(), len(files.inputFiles())) for files in announced] == [(SLICES, 3), (1, 1), (0, 0)]
+    assert len(list_writes) == 1
+
+
+def test_lists_that_were_not_handed_over_are_made_again(lake, monkeypatch):
+    move = Folder.move_to
+
+    def move_or_crash(folder, target):
+        if f"/{CURRENT_DATA.name}/" in target.path:
+            raise ConnectionError
+        move(folder, target)
+
+    for dataset in OBSERVATIONS:
+        land(lake, dataset.file_type, "20260101_000000", SOUND)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(Folder, "move_to", move_or_crash)
+        bronze.load(lake, OBSERVATIONS)
+    bronze.load(lake, OBSERVATIONS)
+    assert [lake.bronze(dataset).read().count() for dataset in OBSERVATIONS] == [1, 1]
+    assert list(lake.tables("bronze")) == [dataset.name for dataset in OBSERVATIONS]

@@ -9,10 +9,12 @@ from vintagelake.session import parallelism
 ROWS_PER_TASK = 200_000
 
 
-def spread_by(stored: DataFrame, *key: str) -> DataFrame:
-    """Partition rows by ``key``, about :data:`ROWS_PER_TASK` to a task. They are counted first, so store them.
+def spread_by(stored: DataFrame, *key: str, expected_rows: int | None = None) -> DataFrame:
+    """Partition rows by ``key``, about :data:`ROWS_PER_TASK` to a task.
 
+    Without ``expected_rows`` they are counted first, so store them.
     Adaptive execution sizes tasks by compressed bytes, which says little about the memory that such rows need.
     """
-    tasks = max(parallelism(stored.sparkSession), math.ceil(stored.count() / ROWS_PER_TASK))
+    size = expected_rows or stored.count()
+    tasks = max(parallelism(stored.sparkSession), math.ceil(size / ROWS_PER_TASK))
     return stored.repartition(tasks, *key)

@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vintagelake.datasets import DATASETS, POPULATION, Dataset
@@ -26,25 +26,33 @@ def load(
     *,
     strict: bool = False,
     batch_bytes: int | None = None,
-) -> None:
+) -> int:
     """Stream the files of ``landed`` that ``target`` has not seen through each dataset's statement into its bronze.
 
     Headers are skipped unread. A file in which a row breaks a rule adds nothing, and is listed in the audit table
     ``<dataset>_sql_rejections``. In strict mode it raises ``RuleViolation`` instead, and no table changes.
+    Returns the number of rows that this call wrote.
     """
     intake.announce_files(landed, target, datasets, batch_bytes)
 
-    def follow(dataset: Dataset) -> None:
-        table = target.bronze(dataset)
+    def follow(dataset: Dataset) -> int:
+        table, store, sizes = target.bronze(dataset), partial(_append, landed, target, dataset, strict), []
         table.create()
-        catch_up(intake.stream_files(target, dataset), table, partial(_append, landed, target, dataset, strict))
+        catch_up(intake.stream_files(target, dataset), table, lambda batch, mark: sizes.append(store(batch, mark)))
+        return sum(sizes)
 
-    run_together(landed.spark, (partial(follow, dataset) for dataset in datasets))
+    written = run_together(landed.spark, (partial(follow, dataset) for dataset in datasets))
     run_together(landed.spark, (target.bronze(dataset).release for dataset in datasets))
+    return sum(written)
 
 
-def compare(by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
-    """Per bronze table, each form's rows and those without a partner of their own in the other. Null equals null."""
+def compare(
+    by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASETS, *, expected_rows: int | None = None
+) -> DataFrame:
+    """Per bronze table, each form's rows and those without a partner of their own in the other. Null equals null.
+
+    ``expected_rows``, of both forms together, spares counting them first. It only sizes the tasks.
+    """
 
     def tallied(lake: Lake, dataset: Dataset, form: str) -> DataFrame:
         texts = (
@@ -59,7 +67,8 @@ def compare(by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASE
     rows = union_all([names, *(tallied(lake, dataset, form) for form, lake in forms.items() for dataset in datasets)])
     # Hardly any row repeats, so counting before the shuffle would only fill memory. Rows that share their file
     # and first column stay together, which lets the shuffle compress them.
-    spread = spread_by(rows.withColumn("part", F.expr("hash(element_at(texts, 1), element_at(texts, -1))")), "part")
+    part = F.expr("hash(element_at(texts, 1), element_at(texts, -1))")
+    spread = spread_by(rows.withColumn("part", part), "part", expected_rows=expected_rows)
     copies = spread.groupBy("part", "table_name", "texts").agg(*(F.count(form).alias(form) for form in forms))
     return copies.groupBy("table_name").agg(
         F.expr("sum(in_sql) AS sql_rows"),
@@ -69,8 +78,8 @@ def compare(by_sql: Lake, by_program: Lake, datasets: Sequence[Dataset] = DATASE
     )
 
 
-def _append(landed: Lake, lake: Lake, dataset: Dataset, strict: bool, batch: DataFrame, progress: Progress) -> None:
-    rejections = lake.audit(f"{dataset.name}_sql_rejections")
+def _append(landed: Lake, lake: Lake, dataset: Dataset, strict: bool, batch: DataFrame, progress: Progress) -> int:
+    rejections, counter = lake.audit(f"{dataset.name}_sql_rejections"), Observation()
     with cached(intake.read_files(landed, dataset, batch)) as arrived:
         # A stream has a session of its own, so this name is seen by no other load.
         arrived.createOrReplaceTempView(f"landed_{dataset.name}")
@@ -78,5 +87,6 @@ def _append(landed: Lake, lake: Lake, dataset: Dataset, strict: bool, batch: Dat
         rejected = rejections.draft(broken_per_file(checked))
         report_violations(f"bronze {dataset.name}", rejected.rows, strict)
         sound = checked.join(rejected.rows, "source_file", "left_anti").select(*map(quoted, dataset.bronze_columns))
-        lake.bronze(dataset).append(sound, progress, hold=True)
+        lake.bronze(dataset).append(sound.observe(counter, F.count("*").alias("count")), progress, hold=True)
         rejections.append(rejected, progress)
+    return counter.get["count"]

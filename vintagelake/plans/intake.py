@@ -5,7 +5,7 @@ The stream follows those lists, so the driver deals with one entry per batch how
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -35,13 +35,17 @@ def announce_files(landed: Lake, target: Lake, datasets: Sequence[Dataset], batc
         found = found.join(union_all(known).hint("merge"), ["dataset", "path"], "left_anti")
     new = materialize(found)
     sizes = dict(new.groupBy("dataset").sum("file_size").collect())
+    if not sizes:
+        return
+    # One job writes the lists of all datasets. It does so inside the lake, so that a rename can hand them over.
+    staged = target.root / f"bronze/_lists/{uuid.uuid4().hex}"
+    numbers = {name: number for number, name in enumerate(sizes, 1)}
+    owner = F.array_position(F.lit(list(numbers)), F.col("dataset"))
+    lists = _in_batches(new, sizes, batch_bytes).withColumn("owner", owner)
+    lists.repartition("owner", "batch").write.parquet(staged.path, partitionBy=["owner", "batch"])
 
     def announce(dataset: Dataset) -> None:
-        files = new.filter(F.col("dataset") == dataset.name).withColumn("before", F.lit(0))
-        if sizes[dataset.name] > batch_bytes:
-            files = _OLDEST_FIRST.with_earlier_sum(files, "file_size", "before")
-        batches = files.selectExpr(*new.columns, f"before DIV {batch_bytes} AS batch").repartition("batch")
-        batches.write.parquet((_lists(target, dataset) / uuid.uuid4().hex).path, partitionBy="batch")
+        (staged / f"owner={numbers[dataset.name]}").move_to(_lists(target, dataset).create() / staged.name)
 
     run_together(landed.spark, (partial(announce, dataset) for dataset in datasets if dataset.name in sizes))
 
@@ -66,6 +70,17 @@ def read_files(landed: Lake, dataset: Dataset, files: DataFrame) -> DataFrame:
     return read_pieces(files, landed.landed_files)
 
 
+def _in_batches(files: DataFrame, sizes: Mapping[str, int], batch_bytes: int) -> DataFrame:
+    """Add each file's ``batch`` within its dataset. Only datasets whose ``sizes`` need several are put in order."""
+    large = [name for name, size in sizes.items() if size > batch_bytes]
+    placed = files.withColumn("before", F.lit(0))
+    if large:
+        is_large = F.col("dataset").isin(large)
+        ordered = _OLDEST_FIRST.with_earlier_sum(placed.filter(is_large), "file_size", "before")
+        placed = ordered if len(large) == len(sizes) else ordered.unionByName(placed.filter(~is_large))
+    return placed.selectExpr(*files.columns, f"before DIV {batch_bytes} AS batch")
+
+
 def _landed_files(lake: Lake, datasets: Sequence[Dataset]) -> DataFrame:
     found = [snapshots.landed_files(lake.landed_responses)] if POPULATION in datasets else []
     if others := [dataset for dataset in datasets if dataset is not POPULATION]:

@@ -145,8 +145,9 @@ def bronze_sql_forms(spark: SparkSession, data_dir: str, strict: bool = False) -
     by_program, by_sql = Lake.scratch(spark), Lake.scratch(spark)
     Inputs(spark, data_dir).land_all(by_program)
     bronze.load(by_program, strict=strict)
-    bronze_sql.load(by_program, by_sql, strict=strict)
-    return bronze_sql.compare(by_sql, by_program)
+    sql_rows = bronze_sql.load(by_program, by_sql, strict=strict)
+    # The code also checks headers, so it stores no more lines than the statements do.
+    return bronze_sql.compare(by_sql, by_program, expected_rows=2 * sql_rows)
 
 
 def _loaded(

@@ -13,6 +13,7 @@ from tests.support.building import (
     frame,
     land,
     listing,
+    local,
     page,
     record,
     response,
@@ -21,8 +22,9 @@ from tests.support.building import (
 from tests.support.comparing import rows_of
 from vintagelake.datasets import ALL_DATA, POPULATION
 from vintagelake.operators.rules import RuleViolation
-from vintagelake.plans import bronze, catalog, daily, refresh, run_log, sync
+from vintagelake.plans import bronze, catalog, daily, intake, refresh, run_log, sync
 from vintagelake.sources.listings import listed_files
+from vintagelake.storage.table import Table
 
 
 def test_a_job_fails_by_default_and_recovers_once_a_held_snapshot_is_set_aside(spark, lake):
@@ -100,3 +102,82 @@ def test_names_follow_a_refresh_and_outlast_a_failed_one(spark, lake):
     assert rows_of(spark.sql("SELECT value FROM lasting_silver.all_data")) == [(1.0,)]
     listed = [table for table in spark.catalog.listTables("lasting_silver") if not table.isTemporary]
     assert [(table.name, table.description) for table in listed] == [("all_data", lake.silver(ALL_DATA).description)]
+
+
+@pytest.fixture
+def files_read(monkeypatch):
+    """The names of the landed files that loads read, once for every time."""
+    read_files, names = intake.read_files, []
+
+    def note_and_read(landed, dataset, files):
+        names.extend(row.source_file for row in files.collect())
+        return read_files(landed, dataset, files)
+
+    monkeypatch.setattr(intake, "read_files", note_and_read)
+    return names
+
+
+@pytest.mark.parametrize("batch_bytes", [None, 1], ids=["one batch", "many batches"])
+def test_a_stopped_load_reads_each_file_once_and_writes_no_rows_in_vain(lake, files_read, batch_bytes):
+    texts = [data_file(data_line()), data_file(data_line("n/a"), data_line("n/a")), data_file(data_line(year="")), ""]
+    names = [land(lake, ALL_DATA.file_type, f"20260{month}01_000000", text).name for month, text in enumerate(texts, 1)]
+    with pytest.raises(RuleViolation) as stop:
+        bronze.load(lake, [ALL_DATA], strict=True, batch_bytes=batch_bytes)
+    assert stop.value.rules == ["header_matches", "value_numeric", "year_format"]
+    assert rows_of(bronze.blocking_files(lake).select("source_file", "broken_rules", "bad_lines")) == [
+        (names[1], ["value_numeric"], 2),
+        (names[2], ["year_format"], 1),
+        (names[3], ["header_matches"], 0),
+    ]
+    assert sorted(files_read) == names
+    assert lake.bronze(ALL_DATA).unused_folders() == []
+
+
+def test_a_stopped_load_reads_each_snapshot_once(lake, files_read):
+    for name, records in {"a.json": [record(2020, 5)], "b.json": None}.items():
+        document = json.dumps({"columns": POPULATION_COLUMNS, "data": records})
+        (local(lake.landed_populations.create()) / name).write_text(document)
+    with pytest.raises(RuleViolation) as stop:
+        bronze.load(lake, [POPULATION], strict=True)
+    assert rows_of(stop.value.offending.select("source_file", "broken_rules")) == [("b.json", ["has_data"])]
+    assert sorted(files_read) == ["a.json", "b.json"]
+
+
+def test_snapshots_without_a_bad_record_are_not_read_again_for_blocking_ones(spark, lake, monkeypatch):
+    draft, inputs = Table.draft, {}
+
+    def note_and_draft(table, rows):
+        inputs[table.folder.name] = rows.inputFiles()
+        return draft(table, rows)
+
+    snapshots = [snapshot("20240101_000000", [record("2020", "5", nation=None)] * 2)] * 2
+    lake.bronze(POPULATION).append(frame(spark, snapshots, "population_snapshots").drop("landed_at"))
+    monkeypatch.setattr(Table, "draft", note_and_draft)
+    refresh.rebuild(lake, [POPULATION], strict=True)
+    blocking = lake.audit("population_blocking_records").read()
+    assert blocking.isEmpty() and blocking.dtypes == bronze.blocking_records(lake).dtypes
+    assert inputs["population_quarantine"] and not inputs["population_blocking_records"]
+
+
+def test_a_sync_counts_its_outcomes_while_it_stores_them(spark, lake, monkeypatch):
+    entries = [(name, "1/5/2026 8:30 AM 1") for name in ("pr.notes", "pr.notes", "pr.series", "pr.class")]
+    downloads = [download(1, "pr.notes", "2026-01-05 08:30", ""), download(2, "pr.series", "2026-01-05 08:30", None)]
+    answers = [response(1, "2026-01-01", "{}"), response(2, "2026-01-01", "[]"), *[response(3, "2026-01-02", None)] * 2]
+    sources = daily.Sources(
+        listed_files(frame(spark, [page(1, "2026-01-06", listing(*entries))], "listing_pages")),
+        sync.recorded(frame(spark, downloads, "downloads")),
+        frame(spark, answers, "api_responses"),
+    )
+    count, counted = type(sources.answers).count, []
+
+    def note_and_count(rows):
+        counted.append(rows)
+        return count(rows)
+
+    monkeypatch.setattr(type(sources.answers), "count", note_and_count)
+    with pytest.raises(sync.SyncFailed):
+        daily.run_daily(lake, sources)
+    logged = run_log.task_runs(lake).read().select("task", "new_files", "failures")
+    assert rows_of(logged) == [("file_sync", 1, 2), ("population_fetch", 1, 2), ("refresh", 0, 0)]
+    # Only telling new snapshots from those of earlier runs needs a job of its own.
+    assert len(counted) == 1

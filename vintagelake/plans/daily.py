@@ -5,7 +5,7 @@ from dataclasses import dataclass, replace
 from functools import partial
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vintagelake.operators.rules import RuleViolation
@@ -101,8 +101,9 @@ def ask_servers(
 
 def _sync_files(outcome: Outcome, lake: Lake, sources: Sources, strict: bool) -> DataFrame:
     with outcome:
-        run = sync.land_changes(lake, sources.listed, sources.fetch)
-        outcome.new_files, outcome.failures = run_together(lake.spark, [run.landed.count, run.failed.count])
+        counter = Observation()
+        run = sync.land_changes(lake, sources.listed, sources.fetch, counter)
+        outcome.new_files, outcome.failures = counter.get["landed"], counter.get["failed"]
         if outcome.failures:
             run.report(strict)
         return run.failed
@@ -113,12 +114,13 @@ def _fetch_populations(outcome: Outcome, lake: Lake, sources: Sources, strict: b
         if skip_unchanged:
             new = responses.land_changed_responses(lake, sources.answers).filter("written")
             rejected = responses.unusable(sources.answers)
+            outcome.new_files, outcome.failures = run_together(lake.spark, [new.count, rejected.count])
         else:
-            earlier = lake.response_log.read()
-            landings = responses.land_responses(lake, sources.answers)
+            earlier, counter = lake.response_log.read(), Observation()
+            landings = responses.land_responses(lake, sources.answers, counter)
             new = landings.filter("outcome = 'landed'").join(earlier, "source_file", "left_anti")
             rejected = responses.rejected(landings)
-        outcome.new_files, outcome.failures = run_together(lake.spark, [new.count, rejected.count])
+            outcome.new_files, outcome.failures = new.count(), counter.get["rejected"]
         return responses.report_rejected(rejected, strict) if outcome.failures else rejected
 
 

@@ -20,6 +20,7 @@ from vintagelake.sources.landed import FILE_SCHEMA, read_pieces, read_whole
 from vintagelake.storage.folder import Folder
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
+from vintagelake.storage.table import Progress
 from vintagelake.streaming.runner import default_batch_bytes
 
 _OLDEST_FIRST = Timeline(["dataset"], ["modified_ns", "path"], "modified_ns DIV 1000000000")
@@ -63,6 +64,12 @@ def stream_files(target: Lake, dataset: Dataset) -> DataFrame:
     return reader.parquet(_lists(target, dataset).create().pattern, recursiveFileLookup=True)
 
 
+def has_later_batches(announced: DataFrame, progress: Progress) -> bool:
+    """Whether any of the :func:`announced_files` follow the batch with this mark. Batches count the lists from 0."""
+    [batch_no] = progress.values()
+    return len(announced.inputFiles()) > batch_no + 1
+
+
 def read_files(landed: Lake, dataset: Dataset, files: DataFrame) -> DataFrame:
     """The text of some of a dataset's ``files``, in pieces or, for populations, as whole documents."""
     if dataset is POPULATION:

@@ -116,7 +116,12 @@ class _Update:
 
     def _check_records(self, snapshots: DataFrame) -> None:
         """Quarantine all bad population records. Those that stop a strict update are also listed by themselves."""
-        silver.set_aside(self.lake, POPULATION.name, populations.rejected(snapshots), strict=False)
-        if self.strict:
-            blocking = self.lake.audit("population_blocking_records").replace(bronze.blocking_records(self.lake))
-            report_violations(f"silver {POPULATION.name}", blocking.rows, strict=True)
+        quarantined = silver.set_aside(self.lake, POPULATION.name, populations.rejected(snapshots), strict=False)
+        if not self.strict:
+            return
+        listed, blocking = self.lake.audit("population_blocking_records"), bronze.blocking_records(self.lake)
+        # Only a bad record can block, so without one the snapshots need not be read and ranked again.
+        if quarantined.isEmpty():
+            listed.replace(blocking.limit(0))
+        else:
+            report_violations(f"silver {POPULATION.name}", listed.replace(blocking).rows, strict=True)

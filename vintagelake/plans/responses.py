@@ -1,6 +1,6 @@
 """Raw: save the population service's answers, named by the time they were fetched."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vintagelake.functions.documents import is_json
@@ -11,12 +11,15 @@ from vintagelake.sources.landing import write_files
 from vintagelake.storage.lake import Lake
 from vintagelake.storage.scratch import materialize
 
+_FAILED = "outcome NOT IN ('landed', 'overwritten')"
 
-def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
+
+def land_responses(lake: Lake, responses: DataFrame, counter: Observation | None = None) -> DataFrame:
     """Save every answer that is JSON as ``population_<stamp>.json`` and return the stored outcomes.
 
     ``outcome`` is http_error, not_json, overwritten (a later response has the same second), landed,
     or write_failed if the file system refused. Bodies are checked before anything is written.
+    A ``counter`` learns how many answers were ``rejected`` while the outcomes are stored.
     """
     name = _file_name(F.lit("population"))
     checked = materialize(responses.select("response_id", "url", _rejection().alias("rejection"), name.alias("name")))
@@ -31,6 +34,8 @@ def land_responses(lake: Lake, responses: DataFrame) -> DataFrame:
         "url",
         "error",
     )
+    if counter is not None:
+        outcomes = outcomes.observe(counter, F.expr(f"count_if({_FAILED}) AS rejected"))
     return lake.response_log.append(outcomes).rows
 
 
@@ -41,7 +46,7 @@ def unusable(responses: DataFrame) -> DataFrame:
 
 def rejected(outcomes: DataFrame) -> DataFrame:
     """The outcomes that are failures."""
-    return outcomes.filter("outcome NOT IN ('landed', 'overwritten')")
+    return outcomes.filter(_FAILED)
 
 
 def report_rejected(outcomes: DataFrame, strict: bool = False) -> DataFrame:

@@ -44,11 +44,12 @@ def draft(lake: Lake, dataset: Dataset, rows: DataFrame) -> Draft:
     return lake.silver(dataset).draft(enforce(rows, rules))
 
 
-def set_aside(lake: Lake, name: str, rejected: DataFrame, strict: bool) -> None:
-    """Store rejected rows in the audit table ``<name>_quarantine``; in strict mode, raise if there are any."""
+def set_aside(lake: Lake, name: str, rejected: DataFrame, strict: bool) -> DataFrame:
+    """Store rejected rows in the audit table ``<name>_quarantine`` and return it. In strict mode any row raises."""
     stored = lake.audit(f"{name}_quarantine").replace(rejected)
     if strict:
         report_violations(f"silver {name}", stored.rows, strict)
+    return stored.rows
 
 
 def publish(

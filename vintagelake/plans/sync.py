@@ -82,8 +82,11 @@ def sync_files(lake: Lake, listed: DataFrame, fetch: Fetch, *, strict: bool = Fa
     return run
 
 
-def land_changes(lake: Lake, listed: DataFrame, fetch: Fetch) -> SyncRun:
-    """As :func:`sync_files`, but it is left to the caller to report the failures."""
+def land_changes(lake: Lake, listed: DataFrame, fetch: Fetch, counter: Observation | None = None) -> SyncRun:
+    """As :func:`sync_files`, but it is left to the caller to report the failures.
+
+    A ``counter`` learns how many files were ``landed`` and how many ``failed`` while the outcomes are stored.
+    """
     state = lake.ingest_state.read()
     changes = materialize(classify(listed, state))
     wanted = changes.filter("status != 'unchanged'").select("file_name", "last_modified", "url")
@@ -100,6 +103,9 @@ def land_changes(lake: Lake, listed: DataFrame, fetch: Fetch) -> SyncRun:
                 ELSE coalesce(error, 'unusable file name') END AS error""",
         "current_timestamp() AS run_at",
     )
+    if counter is not None:
+        counts = (F.count_if(F.col("outcome") == kind).alias(kind) for kind in ("landed", "failed"))
+        outcomes = outcomes.observe(counter, *counts)
     run = SyncRun(lake.landing_log.append(outcomes).rows)
     lake.ingest_state.replace(upsert(state, run.landed, ["file_name"]).drop("merge_action"))
     return run
